@@ -99,12 +99,15 @@ def segment_rollup(bars: DataFrame, listings: DataFrame, window: int = 20) -> Da
         return F.sum(F.col(name) * F.coalesce("copies", F.lit(1)))
 
     totals = [
-        F.coalesce(total("bars"), F.lit(0)).alias("num_rows"),
+        total("bars").alias("num_rows"),
         F.count_distinct("symbol").alias("num_symbols"),
         *(F.try_divide(total(f"{x}_sum"), total(f"{x}_count")).alias(n) for n, x in measures.items()),
     ]
     depth = (len(SEGMENT_COLUMNS) - F.bit_count(F.grouping_id())).alias("depth")
     rolled = per_symbol.join(segments, "symbol", "left").rollup(*SEGMENT_COLUMNS).agg(depth, *totals)
+    # Spark's rollup of no rows has no grand total.
+    top = bars.sparkSession.range(1).select(F.lit(0).alias("depth"))
+    rolled = rolled.join(top, "depth", "full").fillna(0, ["num_rows", "num_symbols"])
     return rolled.select("depth", *SEGMENT_COLUMNS, "num_rows", "num_symbols", *measures)
 
 

@@ -27,5 +27,6 @@ def parse_integer(text: Column) -> Column:
 
 def parse_whole_part(text: Column) -> Column:
     """Any finite number with its fraction cut off; null beyond 64 bits."""
+    whole = F.regexp_replace(text, r"\.\d+$", ".0")
     # A double would lose the last digits of large values, hence the decimal.
-    return F.coalesce(parse_integer(text), text.try_cast("decimal(38,19)").try_cast("bigint"))
+    return F.coalesce(parse_integer(text), whole.try_cast("decimal(38,19)").try_cast("bigint"))

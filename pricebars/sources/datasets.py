@@ -22,12 +22,14 @@ def clustered_by(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
-def write_by_symbol(rows: DataFrame, path: str) -> None:
-    """Replace everything at ``path`` with ``rows``, one folder per symbol. No rows is an error.
+def write_by_symbol(rows: DataFrame, path: str, allow_empty: bool = False) -> None:
+    """Replace everything at ``path`` with ``rows``, one folder per symbol.
 
-    The indicator step leaves rows clustered by symbol; pass others through ``clustered_by``.
+    Having no rows is an error unless allowed, so that a broken feed cannot wipe a dataset. The
+    indicator step leaves rows clustered by symbol; pass others through ``clustered_by``.
     """
-    require_rows(rows, f"the dataset for {path}")
+    if not allow_empty:
+        require_rows(rows, f"the dataset for {path}")
     _replacing_all(rows, "symbol").save(path)
 
 
