@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebars import settings
-from pricebars.analytics.risk import MIN_VARIANCE
-from pricebars.functions.numeric import traded_volume
+from pricebars.functions.numeric import MIN_VARIANCE, traded_volume
 from pricebars.functions.ragged import flat, on_calendar
 from pricebars.operators.daily import daily_bars, daily_returns, pack_histories
 from pricebars.operators.joins import lookup_join
@@ -122,7 +121,8 @@ def _signature(bands: int, bits: int) -> Column:
             heights += on_calendar(dates, returns, block).astype(np.float32) @ normals
         above = heights > 0
         sketch = np.packbits(above[:, :sketch_bits], axis=1).view(np.int64)
-        keys = above[:, sketch_bits:].reshape(-1, bands, bits) @ (1 << np.arange(bits, dtype=np.int32))
+        place_values = 1 << np.arange(bits, dtype=np.int32)
+        keys = above[:, sketch_bits:].reshape(-1, bands, bits) @ place_values
         buckets = keys + (np.arange(bands) << bits)
         return pa.StructArray.from_arrays([list(buckets), list(sketch)], ["buckets", "sketch"])
 
@@ -147,8 +147,8 @@ def _promising_memberships(signed: DataFrame, differs: float) -> DataFrame:
     )
     expected = 64 * _SKETCH_WORDS * differs
     is_close = distance <= expected + 4.5 * math.sqrt(expected * (1 - differs))
-    is_neighbour = (F.col("bucket") == F.col("other_bucket")) & (F.col("item") != F.col("other_item"))
-    promising = sparse.join(others, is_neighbour & is_close, "left_semi")
+    neighbours = [F.col("bucket") == F.col("other_bucket"), F.col("item") != F.col("other_item")]
+    promising = sparse.join(others, [*neighbours, is_close], "left_semi")
     return promising.unionByName(marked.where(F.col("crowd").isNotNull())).select("item", "bucket")
 
 

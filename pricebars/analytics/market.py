@@ -1,8 +1,9 @@
 """The market as a whole: movers, breadth, indices, momentum and activity across symbols."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricebars.functions.dates import each_period
 from pricebars.functions.numeric import clearly_above, simple_return
 from pricebars.operators.daily import daily_bars, daily_returns, history, last_bars
 from pricebars.operators.indicators import (
@@ -22,8 +23,9 @@ QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 def latest_snapshot(bars: DataFrame) -> DataFrame:
     """Each symbol's last dated bar with its indicators, and its ``days_behind`` the newest bar."""
     newest_date = bars.agg(F.max("date")).scalar()
+    closes = bars.select("symbol", "bar_id", "date", "close")
     return (
-        latest_indicators(bars.select("symbol", "bar_id", "date", "close"), series=BY_DATE_AND_LOAD_ORDER)
+        latest_indicators(closes, series=BY_DATE_AND_LOAD_ORDER)
         .where(F.col("date").isNotNull())
         .withColumn("days_behind", F.datediff(newest_date, "date"))
     )
@@ -95,16 +97,23 @@ def segment_rollup(bars: DataFrame, listings: DataFrame, window: int = 20) -> Da
     )
     segments = listings.groupBy("symbol", *SEGMENT_COLUMNS).agg(F.count("*").alias("copies"))
 
-    def total(name: str):
+    def total(name: str) -> Column:
         return F.sum(F.col(name) * F.coalesce("copies", F.lit(1)))
 
-    totals = [
-        total("bars").alias("num_rows"),
-        F.count_distinct("symbol").alias("num_symbols"),
-        *(F.try_divide(total(f"{x}_sum"), total(f"{x}_count")).alias(n) for n, x in measures.items()),
+    means = [
+        F.try_divide(total(f"{column}_sum"), total(f"{column}_count")).alias(name)
+        for name, column in measures.items()
     ]
-    depth = (len(SEGMENT_COLUMNS) - F.bit_count(F.grouping_id())).alias("depth")
-    rolled = per_symbol.join(segments, "symbol", "left").rollup(*SEGMENT_COLUMNS).agg(depth, *totals)
+    rolled = (
+        per_symbol.join(segments, "symbol", "left")
+        .rollup(*SEGMENT_COLUMNS)
+        .agg(
+            (len(SEGMENT_COLUMNS) - F.bit_count(F.grouping_id())).alias("depth"),
+            total("bars").alias("num_rows"),
+            F.count_distinct("symbol").alias("num_symbols"),
+            *means,
+        )
+    )
     # Spark's rollup of no rows has no grand total.
     top = bars.sparkSession.range(1).select(F.lit(0).alias("depth"))
     rolled = rolled.join(top, "depth", "full").fillna(0, ["num_rows", "num_symbols"])
@@ -116,7 +125,7 @@ def momentum_fifths(bars: DataFrame, months: int = 6) -> DataFrame:
     month_number = F.year("month_start") * 12 + F.month("month_start")
     by_month = Window.partitionBy("symbol").orderBy("month_number")
 
-    def close_in(offset: int):
+    def close_in(offset: int) -> Column:
         return F.max("close").over(by_month.rangeBetween(offset, offset))
 
     growth = (
@@ -162,16 +171,11 @@ def active_symbols(bars: DataFrame, precision_bits: int = 14) -> DataFrame:
     """
     # Hashing first lets the empty string count, which the sketch would skip.
     sketch = F.hll_sketch_agg(F.xxhash64("symbol"), precision_bits)
-    starts = {"day": F.col("date"), **{grain: F.trunc("date", grain) for grain in ("month", "year")}}
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
-        for grain, start in starts.items()
-    ]
     return (
         bars.where(F.col("date").isNotNull() & (F.col("volume") > 0))
         .groupBy("date")
         .agg(F.count("*").alias("bars"), sketch.alias("symbols"))
-        .select(F.inline(F.array(*periods)), "bars", "symbols")
+        .select(each_period("day", "month", "year"), "bars", "symbols")
         .groupBy("grain", "period_start")
         .agg(
             F.sum("bars").alias("num_rows"),

@@ -1,16 +1,17 @@
 """Data quality: broken rules, repeated bars, restated values, stale prices and bad ticks."""
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricebars.functions.numeric import is_finite, is_usable_price
+from pricebars.functions.dates import is_weekend
+from pricebars.functions.numeric import MIN_VOLATILITY, is_finite, is_usable_price
 from pricebars.operators.daily import (
     daily_bars,
     history,
-    is_weekend,
     so_far,
     with_bar_number,
     with_returns,
@@ -19,9 +20,6 @@ from pricebars.operators.joins import narrowed_to
 from pricebars.operators.versions import newest_bars, newest_values
 from pricebars.schema import DAY_KEY, PRICE_COLUMNS, VALUE_COLUMNS
 
-# Volatility below this is rounding noise, against which any move would look extreme.
-MIN_VOLATILITY = 0.000001
-
 # A move counts as undone if the closes before and after it have a ratio inside these bounds.
 UNDONE_BETWEEN = (0.95, 1.05)
 
@@ -164,5 +162,5 @@ def outlying_returns(bars: DataFrame, window: int = 20, min_score: float = 5.0)
     )
 
 
-def _any(conditions) -> Column:
+def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)

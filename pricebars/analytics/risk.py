@@ -5,22 +5,21 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricebars.functions.numeric import MIN_VARIANCE
 from pricebars.operators.daily import (
     daily_bars,
     daily_returns,
     history,
-    last_bars,
     so_far,
+    whole_history,
     with_bar_number,
 )
+from pricebars.operators.frames import SUM, with_long_frames
 from pricebars.operators.joins import broadcast_calendar
 from pricebars.schema import DAY_KEY
 
 SESSIONS_PER_YEAR = 252
 
-# A variance below this is rounding noise, and nothing is divided by it.
-MIN_VARIANCE = 1e-12
-
 
 def deepest_drawdowns(bars: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from a peak, with the dates of peak, trough and recovery."""
@@ -34,12 +33,11 @@ def deepest_drawdowns(bars: DataFrame) -> DataFrame:
         .withColumn("peak_date", F.max(F.when(sets_peak, date)).over(so_far()))
         .withColumn("change", close / F.col("peak") - 1)
     )
-    whole = history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     trough = F.col("trough")
     recovered = (date > trough.date) & (close >= trough.peak)
     fell = F.when(F.col("change") < 0, F.struct("change", "date", "peak", "peak_date"))
     return (
-        falls.withColumn("trough", F.min(fell).over(whole))
+        falls.withColumn("trough", F.min(fell).over(whole_history()))
         .groupBy("symbol")
         .agg(
             F.coalesce(-F.min(trough.change), F.lit(0.0)).alias("max_drawdown"),
@@ -81,21 +79,16 @@ def market_betas(bars: DataFrame, window: int = 60) -> DataFrame:
     returns = daily_returns(bars, clipped=True)
     market = returns.groupBy("date").agg(F.avg("return_1d").alias("market_return"))
     own, common = F.col("return_1d"), F.col("market_return")
-    frame = last_bars(window)
-    moments = with_bar_number(returns.join(broadcast_calendar(market), "date")).withColumns(
-        {
-            "covariance": F.covar_pop(own, common).over(frame),
-            "own_variance": F.var_pop(own).over(frame),
-            "market_variance": F.var_pop(common).over(frame),
-        }
-    )
-    own_variance, market_variance = (
-        F.when(F.col(name) >= MIN_VARIANCE, F.col(name))
-        for name in ("own_variance", "market_variance")
-    )
-    return moments.where(F.col("bar_number") >= window).select(
+    terms = {"x": own, "y": common, "xx": own * own, "yy": common * common, "xy": own * common}
+    paired = with_bar_number(returns.join(broadcast_calendar(market), "date").withColumns(terms))
+    sums = with_long_frames(paired, history(), window, {name: (SUM, F.col(name)) for name in terms})
+
+    x, y, xx, yy, xy = (F.col(name) / window for name in terms)
+    covariance = xy - x * y
+    own_variance, market_variance = (F.when(v >= MIN_VARIANCE, v) for v in (xx - x * x, yy - y * y))
+    return sums.where(F.col("bar_number") >= window).select(
         *DAY_KEY,
         common,
-        (F.col("covariance") / market_variance).alias("beta"),
-        (F.col("covariance") / F.sqrt(own_variance * market_variance)).alias("correlation"),
+        (covariance / market_variance).alias("beta"),
+        (covariance / F.sqrt(own_variance * market_variance)).alias("correlation"),
     )

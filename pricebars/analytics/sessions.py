@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pricebars.functions.dates import each_period, is_weekend
 from pricebars.functions.numeric import is_usable_price, traded_volume, usable_price
-from pricebars.operators.daily import daily_bars, history, is_weekend
+from pricebars.operators.daily import daily_bars, history
 from pricebars.operators.indicators import DEFAULT_WINDOWS, IndicatorWindows, step_return
 from pricebars.operators.joins import broadcast_calendar
 from pricebars.schema import DAY_KEY
@@ -30,7 +31,8 @@ def gaps(bars: DataFrame) -> DataFrame:
         )
         .where(F.col("first") <= F.col("last"))
     )
-    dated = _with_date(_with_date(missing, sessions, "first", "gap_start"), sessions, "last", "gap_end")
+    dated = _with_date(missing, sessions, "first", "gap_start")
+    dated = _with_date(dated, sessions, "last", "gap_end")
     length = (F.col("last") - F.col("first") + 1).cast("bigint")
     return dated.select("symbol", "gap_start", "gap_end", length.alias("missing_sessions"))
 
@@ -88,16 +90,11 @@ def calendar_day_indicators(
 
 def resample(bars: DataFrame, grains: tuple[str, ...] = ("week", "month")) -> DataFrame:
     """Roll daily bars up to each grain (week, month, quarter or year), with period returns."""
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), F.trunc("date", grain).alias("period_start"))
-        for grain in grains
-    ]
     opened_on = F.when(is_usable_price(F.col("open")), F.col("date"))
     in_order = Window.partitionBy("symbol", "grain").orderBy("period_start")
     return (
         daily_bars(bars, "open", "high", "low", "volume")
-        .repartition("symbol")
-        .select("*", F.inline(F.array(*periods)))
+        .select("*", each_period(*grains))
         .groupBy("symbol", "grain", "period_start")
         .agg(
             F.min_by("open", opened_on).alias("open"),

@@ -24,7 +24,8 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
         shape = Ragged.of(closes)
         positions = shape.positions
         quick, steady = (_smooth(flat(closes), positions, 2 / (span + 1)) for span in (fast, slow))
-        lines = [quick, steady, quick - steady, _smooth(quick - steady, positions, 2 / (signal + 1))]
+        spread = quick - steady
+        lines = [quick, steady, spread, _smooth(spread, positions, 2 / (signal + 1))]
         return pa.StructArray.from_arrays([shape.lists(line) for line in lines], names)
 
     packed = pack_histories(daily_bars(bars), "close").withColumn("lines", averages("close"))
@@ -64,7 +65,7 @@ def strength_and_range(bars: DataFrame, period: int = 14) -> DataFrame:
 
 
 def _smooth(values: np.ndarray, positions: np.ndarray, rate: float, mean_of: int = 1) -> np.ndarray:
-    """Start each series at the mean of its first values, then move towards each next by ``rate``."""
+    """Start each series at the mean of its first values; move towards later ones by ``rate``."""
     weight = np.where(positions < mean_of, 1 / (positions + 1), rate)
     return linear_recurrence(1 - weight, weight * values)
 

@@ -1,8 +1,5 @@
 """Trend following: crossing averages, bands, yearly extremes, and rising and falling phases."""
 
-import math
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +11,7 @@ from pricebars.operators.daily import (
     pack_histories,
     with_bar_number,
 )
+from pricebars.operators.frames import MAX, MIN, with_long_frames
 from pricebars.schema import DAY_KEY
 
 
@@ -56,8 +54,10 @@ def crossover_backtest(bars: DataFrame, fast: int = 20, slow: int = 50) -> DataF
 def bands(bars: DataFrame, window: int = 20, width: float = 2.0, year: int = 252) -> DataFrame:
     """Bands ``width`` deviations around the moving average, and the extremes of ``year`` bars."""
     close, mean = F.col("close"), F.col(f"ma_{window}")
-    rows = _with_earlier_extremes(daily_bars(bars), year - 1).withColumns(
+    extremes = {"earlier_high": (MAX, close), "earlier_low": (MIN, close)}
+    rows = with_long_frames(daily_bars(bars), history(), year - 1, extremes).withColumns(
         {
+            **{name: F.lag(name).over(history()) for name in extremes},
             f"ma_{window}": F.avg(close).over(last_bars(window)),
             "half_width": width * F.stddev_pop(close).over(last_bars(window)),
         }
@@ -145,27 +145,3 @@ def _with_signal(bars: DataFrame, fast: int, slow: int) -> DataFrame:
         .withColumn("is_above", F.when(F.col("bar_number") >= slow, is_above))
         .withColumn("was_above", F.lag("is_above").over(history()))
     )
-
-
-def _with_earlier_extremes(daily: DataFrame, length: int) -> DataFrame:
-    """Add ``earlier_high`` and ``earlier_low`` over the ``length`` closes before the current one.
-
-    Spark aggregates a sliding frame afresh for every row. Covering it with a few short blocks,
-    whose extremes are computed once, takes about ``2 * sqrt(length)`` steps instead of ``length``.
-    """
-    block = math.isqrt(length)
-    oldest = length - block + 1
-    lags = [*range(1, oldest + 1, block), oldest]
-
-    def over_blocks(name: str, combine: Callable[..., Column]) -> Column:
-        return combine(*(F.lag(name, lag).over(history()) for lag in lags))
-
-    frame = last_bars(block)
-    return daily.withColumns(
-        {"earlier_high": F.max("close").over(frame), "earlier_low": F.min("close").over(frame)}
-    ).withColumns(
-        {
-            "earlier_high": over_blocks("earlier_high", F.greatest),
-            "earlier_low": over_blocks("earlier_low", F.least),
-        }
-    )

@@ -22,24 +22,25 @@ def non_blank_lines(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_NON_BLANK_LINE), 1)
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted. Commas inside quotes do not separate."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+def split_fields(line: Column, strip: bool = False) -> Column:
+    """The unquoted fields of a line. ``strip`` also removes blanks, inside and outside quotes."""
 
+    def content(field: Column) -> Column:
+        return _strip_blanks(_unquote(_strip_blanks(field))) if strip else _unquote(field)
 
-def unquote(field: Column) -> Column:
-    """A field without its enclosing quotes, and with doubled quotes made single."""
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1), content)
+
+
+def empty_as_null(text: Column) -> Column:
+    """Null in place of empty text. A blank is not empty."""
+    return F.when(text != "", text)
+
+
+def _unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
     inside = F.substring(field, 2, F.length(field) - 2)
     return F.when(quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def strip_blanks(text: Column) -> Column:
-    """The text without leading and trailing spaces and tabs."""
+def _strip_blanks(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t"))
-
-
-def empty_as_null(text: Column) -> Column:
-    """Null in place of empty text. A blank is not empty."""
-    return F.when(text != "", text)

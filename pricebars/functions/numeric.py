@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Two means of the same flat prices can differ in their last bits; this margin absorbs that.
 ROUNDING_MARGIN = 1.000000001
 
+# Returns that vary less than this are rounding noise, and nothing is measured against them.
+MIN_VOLATILITY = 1e-6
+MIN_VARIANCE = 1e-12
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities (Spark orders NaN above infinity), null for null."""

@@ -15,9 +15,12 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
-def parse_number(text: Column) -> Column:
-    """A decimal number, NaN or infinity, without currency signs or separators."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+def parse_number(text: Column, no_letters: Column | bool = False) -> Column:
+    """A decimal number, NaN or infinity, without currency signs or separators.
+
+    Where the text is known to have ``no_letters``, the cast alone is strict enough, and faster.
+    """
+    return F.when(F.lit(no_letters) | text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def parse_integer(text: Column) -> Column:

@@ -6,12 +6,12 @@ Mahalanobis distance from that norm.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebars.analytics.quality import breaks_a_rule
 from pricebars.models.linear import Moments, weighted_sum
-from pricebars.operators.daily import daily_bars, history, with_returns
+from pricebars.operators.daily import daily_bars, history, typical_size, with_returns
 from pricebars.operators.joins import lookup_join
 from pricebars.operators.series import Series, with_rank
 from pricebars.schema import DAY_KEY
@@ -51,9 +51,11 @@ def score_bars(bars: DataFrame, threshold: float = 10.0) -> DataFrame:
     )
     is_suspect = F.col("score") > threshold
     scored = scored.withColumn("is_suspect", is_suspect)
-    suspects = materialize(scored.where(is_suspect).withColumn("trust", -F.col("score")), "suspects")
-    queue = with_rank(suspects, Series(("is_suspect",), ("trust", "bar_id")), "review_rank", "size")
-    return queue.drop("trust", "size").unionByName(scored.where(~is_suspect), allowMissingColumns=True)
+    suspects = scored.where(is_suspect).withColumn("trust", -F.col("score"))
+    worst_first = Series(("is_suspect",), ("trust", "bar_id"))
+    queue = with_rank(materialize(suspects, "suspects"), worst_first, "review_rank", "size")
+    others = scored.where(~is_suspect)
+    return queue.drop("trust", "size").unionByName(others, allowMissingColumns=True)
 
 
 def _distance(normal: Moments) -> Column:
@@ -69,48 +71,59 @@ def _distance(normal: Moments) -> Column:
 
 def _describe(bars: DataFrame) -> DataFrame:
     """The features of each bar. Price differences are in units of the surrounding volatility."""
-    log_close, log_factor = F.log("close"), F.log("adj_close") - F.log("close")
-    log_volume = F.log1p("volume")
-    whole = history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    surroundings = materialize(_surroundings(bars), "surroundings")
+    joined = lookup_join(_with_logs(bars), surroundings, DAY_KEY, "inner", ["bar_id"])
+    volatility = F.col("volatility")
+    features = (
+        _beyond("log_close", "close") / volatility,
+        _beyond("log_factor", "factor") / volatility,
+        (F.col("log_close") - F.log("open")) / volatility,
+        (F.log("high") - F.log("low")) / volatility,
+        _beyond("log_close", "average") / volatility,
+        F.when(F.col("volume") > 0, _beyond("log_volume", "volume")).otherwise(0.0),
+    )
+    named = (feature.alias(name) for name, feature in zip(FEATURES, features))
+    return joined.select("bar_id", *DAY_KEY, "close", *named)
+
 
-    def either_side(value: Column) -> Column:
-        return F.array(F.lag(value).over(history()), F.lead(value).over(history()))
+def _surroundings(bars: DataFrame) -> DataFrame:
+    """Per symbol and date, what the days ``_before`` and ``_after`` it look like."""
+    daily = _with_logs(with_returns(daily_bars(bars, "adj_close", "volume"), clipped=True))
 
-    def means_either_side(value: Column, skip: int = 0) -> Column:
-        before = F.avg(value).over(history().rowsBetween(-NEIGHBOURS, -1))
-        after = F.avg(value).over(history().rowsBetween(1 + skip, NEIGHBOURS + skip))
-        return F.array(before, after)
+    def mean(name: str, first: int, last: int) -> Column:
+        return F.avg(name).over(history().rowsBetween(first, last))
 
+    sides = {}
+    for name, column, days in [
+        ("close", "log_close", 1),
+        ("factor", "log_factor", 1),
+        ("average", "log_close", NEIGHBOURS),
+        ("volume", "log_volume", NEIGHBOURS),
+    ]:
+        sides[f"{name}_before"] = mean(column, -days, -1)
+        sides[f"{name}_after"] = mean(column, 1, days)
     # A bad close spoils two returns, its own and the next, so neither counts as surroundings.
-    move = F.abs("return_1d")
-    local_move = F.array_min(means_either_side(move, skip=1))
-    usual_move = F.percentile_approx(F.nullifzero(move), 0.5).over(whole)
-    surroundings = with_returns(daily_bars(bars, "adj_close", "volume"), clipped=True).select(
-        *DAY_KEY,
-        F.greatest(local_move, usual_move, F.lit(VOLATILITY_FLOOR)).alias("volatility"),
-        either_side(log_close).alias("closes"),
-        either_side(log_factor).alias("factors"),
-        means_either_side(log_close).alias("averages"),
-        means_either_side(F.when(F.col("volume") > 0, log_volume)).alias("volumes"),
+    local = F.least(mean("move", -NEIGHBOURS, -1), mean("move", 2, NEIGHBOURS + 1))
+    sides["volatility"] = F.greatest(local, typical_size(F.col("move")), F.lit(VOLATILITY_FLOOR))
+    return daily.withColumn("move", F.abs("return_1d")).select(
+        *DAY_KEY, *(value.cast("float").alias(name) for name, value in sides.items())
     )
-    joined = lookup_join(bars, materialize(surroundings, "days"), DAY_KEY, "inner", ["bar_id"])
 
-    volatility = F.col("volatility")
-    features = (
-        _beyond(log_close, "closes") / volatility,
-        _beyond(log_factor, "factors") / volatility,
-        (log_close - F.log("open")) / volatility,
-        (F.log("high") - F.log("low")) / volatility,
-        _beyond(log_close, "averages") / volatility,
-        F.when(F.col("volume") > 0, _beyond(log_volume, "volumes")).otherwise(0.0),
+
+def _with_logs(bars: DataFrame) -> DataFrame:
+    return bars.withColumns(
+        {
+            "log_close": F.log("close"),
+            "log_factor": F.log("adj_close") - F.log("close"),
+            "log_volume": F.log("volume"),
+        }
     )
-    named = (feature.alias(name) for name, feature in zip(FEATURES, features))
-    return joined.select("bar_id", *DAY_KEY, "close", *named)
 
 
-def _beyond(value: Column, sides: str) -> Column:
-    """How far ``value`` lies outside the span of the values on its two sides.
+def _beyond(column: str, side: str) -> Column:
+    """How far ``column`` lies outside the span of the values before and after it.
 
     This is 0 at a lasting step, such as a split, and large only for a move that is undone.
     """
-    return value - F.least(F.greatest(value, F.array_min(sides)), F.array_max(sides))
+    ends = f"{side}_before", f"{side}_after"
+    return F.col(column) - F.least(F.greatest(column, F.least(*ends)), F.greatest(*ends))

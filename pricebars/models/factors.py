@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebars.functions.ragged import flat, on_calendar
+from pricebars.functions.ragged import on_calendar
 from pricebars.operators.daily import daily_returns, pack_histories
 from pricebars.sources.scratch import materialize
 
@@ -67,7 +67,9 @@ def common_factors(bars: DataFrame, factors: int = 3, min_returns: int = 60) ->
     return matrix.mapInArrow(loadings, schema)
 
 
-def _strongest(matrix: DataFrame, calendar: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _strongest(
+    matrix: DataFrame, calendar: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The greatest eigenvalues of ``X'X`` and their vectors, by block Krylov iteration.
 
     Each pass over the data adds a block of vectors to a basis (Musco and Musco, 2015), until the

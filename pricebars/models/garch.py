@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebars.analytics.risk import MIN_VARIANCE
+from pricebars.functions.numeric import MIN_VARIANCE
 from pricebars.functions.ragged import linear_recurrence
 from pricebars.operators.daily import daily_returns, pack_histories
 

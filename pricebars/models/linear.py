@@ -50,9 +50,10 @@ class Moments:
 
     def standardised(self) -> dict[str, Column]:
         """Each column with mean 0 and deviation 1; a constant one becomes 0."""
+        scales = zip(self.columns, self.mean.tolist(), self.deviation.tolist())
         return {
             name: (F.col(name) - mean) / deviation if deviation > MIN_DEVIATION else F.lit(0.0)
-            for name, mean, deviation in zip(self.columns, self.mean.tolist(), self.deviation.tolist())
+            for name, mean, deviation in scales
         }
 
 
@@ -86,7 +87,8 @@ def fit_logistic(rows: DataFrame, priors: Mapping[str, float], label: str) -> Co
         return F.lit((positive + 1) / (total + 2))
     terms = [F.col(name) * prior for name, prior in priors.items()]
     training = rows.select(
-        array_to_vector(F.array(*terms)).alias("features"), F.col(label).cast("double").alias("label")
+        array_to_vector(F.array(*terms)).alias("features"),
+        F.col(label).cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=1 / total, standardization=False).fit(training)
     log_odds = clip(weighted_sum(model.coefficients, terms, model.intercept), MAX_LOG_ODDS)

@@ -12,15 +12,15 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebars.functions.ragged import Ragged, flat
 from pricebars.operators.daily import (
     daily_bars,
-    history,
     last_bars,
     pack_histories,
+    typical_size,
     unpack_histories,
     with_returns,
 )
@@ -100,7 +100,6 @@ def fit_regimes(signs: DataFrame, max_passes: int = 25) -> RegimeModel:
 
 def _signs_by_symbol(bars: DataFrame, window: int) -> DataFrame:
     name = f"vol_{window}d"
-    whole = history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def against_usual(size: Column) -> Column:
         ratio = F.coalesce(F.try_divide(size, "usual"), F.lit(0.0))
@@ -109,7 +108,7 @@ def _signs_by_symbol(bars: DataFrame, window: int) -> DataFrame:
     measured = (
         with_returns(daily_bars(bars), clipped=True)
         .withColumn(name, F.stddev_pop("return_1d").over(last_bars(window)))
-        .withColumn("usual", F.percentile_approx(F.nullifzero(name), 0.5).over(whole))
+        .withColumn("usual", typical_size(F.col(name)))
         .withColumn("move", against_usual(F.abs("return_1d")))
         .withColumn("unrest", against_usual(F.col(name)))
     )
@@ -129,7 +128,8 @@ def _expected_sums(signs: DataFrame, model: RegimeModel) -> dict[str, np.ndarray
                 "switches": switches,
                 "likelihood": likelihood,
             }
-            yield pa.record_batch({"name": list(sums), "values": list(map(np.ravel, sums.values()))})
+            flattened = [np.ravel(total) for total in sums.values()]
+            yield pa.record_batch({"name": list(sums), "values": flattened})
 
     totals = (
         signs.select(*SIGNS)

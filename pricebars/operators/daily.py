@@ -7,9 +7,10 @@ what makes a window or an array per symbol safe here, where it is not on raw bar
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricebars.functions.numeric import clip, is_usable_price
-from pricebars.operators.indicators import BY_DATE, RETURN_COLUMN, step_return, trailing
-from pricebars.operators.versions import newest_bars
+from pricebars.functions.numeric import MIN_VOLATILITY, clip, is_usable_price
+from pricebars.operators.frames import trailing
+from pricebars.operators.indicators import BY_DATE, RETURN_COLUMN, step_return
+from pricebars.operators.versions import newest_bars_by_symbol
 
 # Splits and bad ticks would dominate any statistic, so models confine returns to this size.
 RETURN_LIMIT = 0.25
@@ -30,18 +31,24 @@ def so_far() -> WindowSpec:
     return history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def is_weekend() -> Column:
-    """Whether ``date`` is a Saturday or a Sunday."""
-    return F.weekday("date") >= 5
+def whole_history() -> WindowSpec:
+    """The frame of all of a symbol's daily bars."""
+    return history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def typical_size(size: Column) -> Column:
+    """A symbol's geometric mean of a move or volatility, which halts and spikes hardly affect."""
+    return F.exp(F.avg(F.when(size > MIN_VOLATILITY, F.log(size))).over(whole_history()))
 
 
 def daily_bars(bars: DataFrame, *columns: str) -> DataFrame:
     """``symbol``, ``date``, ``close`` and ``columns`` of the last loaded bar of each day.
 
-    A day is dropped if that bar's close is not finite and positive.
+    A day is dropped if that bar's close is not finite and positive. The result is partitioned by
+    symbol and sorted by date, so windows and groupings by symbol add no shuffle.
     """
-    newest = newest_bars(bars, columns=("close", *columns))
-    return newest.where(is_usable_price(F.col("close"))).drop("bar_id")
+    newest = newest_bars_by_symbol(bars, ("close", *columns))
+    return newest.where(is_usable_price(F.col("close")))
 
 
 def with_returns(daily: DataFrame, clipped: bool = False) -> DataFrame:

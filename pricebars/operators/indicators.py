@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pricebars.functions.numeric import simple_return
+from pricebars.operators.frames import trailing
 from pricebars.operators.series import Series, last_rows, over_trailing_rows
 from pricebars.validation import require_columns
 
@@ -62,11 +63,6 @@ class IndicatorWindows:
 DEFAULT_WINDOWS = IndicatorWindows()
 
 
-def trailing(window: WindowSpec, length: int) -> WindowSpec:
-    """The frame of the last ``length`` rows, the current one included."""
-    return window.rowsBetween(1 - length, 0)
-
-
 def step_return(price: str, window: WindowSpec) -> Column:
     """The return since the previous row."""
     return simple_return(F.col(price), F.lag(price).over(window))

@@ -134,7 +134,8 @@ def _sample_marks(rows: DataFrame, series: Series, overlap: int) -> DataFrame |
     """
     total = rows.count()
     stride = max(MIN_SAMPLES_PER_PIECE, SAMPLES_PER_OVERLAP_ROW * overlap)
-    piece_rows = rows_per_piece(rows.sparkSession, total, min(MAX_PIECES, MAX_SAMPLE_ROWS // stride))
+    max_pieces = min(MAX_PIECES, MAX_SAMPLE_ROWS // stride)
+    piece_rows = rows_per_piece(rows.sparkSession, total, max_pieces)
     stride = max(min(stride, piece_rows), overlap + 1)
     if total <= max(piece_rows, stride):
         return None

@@ -2,11 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricebars import settings
+from pricebars.operators.series import MIN_SAMPLES_PER_PIECE
 from pricebars.schema import DAY_KEY, VALUE_COLUMNS
 
+# With more hot symbols than this, all symbols are treated as hot.
+MAX_HOT_SYMBOLS = 1_000
+
 
 def newest_values(version: str, columns: Sequence[str]) -> list[Column]:
     """Aggregates giving a group's highest ``version`` and that row's ``columns``, nulls included.
@@ -30,3 +35,37 @@ def newest_bars(
     """The newest bar of each symbol and date. Undated rows are left out."""
     dated = bars.where(F.col("date").isNotNull()).select(*DAY_KEY, *columns, version)
     return newest_rows(dated, DAY_KEY, version)
+
+
+def newest_bars_by_symbol(bars: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
+    """``columns`` of each symbol and date's last loaded bar, partitioned by symbol, in date order.
+
+    Aggregating by day and then regrouping by symbol would shuffle the table twice. Only hot symbols
+    need that, to shrink to a row per day before they reach one task. All others are shuffled once.
+    """
+    rows = bars.where(F.col("date").isNotNull()).select(*DAY_KEY, *columns, "bar_id")
+    hot = _hot_symbols(bars)
+    if hot:
+        is_hot = F.col("symbol").isin(hot) if len(hot) <= MAX_HOT_SYMBOLS else F.lit(True)
+        others = rows.where(~is_hot.eqNullSafe(True))
+        rows = others.unionByName(newest_rows(rows.where(is_hot), DAY_KEY, "bar_id"))
+    return last_of_each_day(rows, "bar_id").drop("bar_id")
+
+
+def last_of_each_day(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """The last row by ``order`` of each symbol and date, for dated rows without a hot symbol.
+
+    It shuffles and sorts as a window over a symbol's dates does, so such a window comes free.
+    """
+    in_order = Window.partitionBy("symbol").orderBy("date", *order)
+    is_last = ~F.lead("date").over(in_order).eqNullSafe(F.col("date"))
+    return rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
+
+
+def _hot_symbols(bars: DataFrame) -> list[str]:
+    """The symbols that a sample shows to have too many rows for one task."""
+    limit = settings.MIN_PIECE_ROWS.of(bars.sparkSession)
+    fraction = min(1.0, MIN_SAMPLES_PER_PIECE / limit)
+    counts = bars.select("symbol").sample(fraction, seed=0).groupBy("symbol").count()
+    hot = counts.where(F.col("count") > limit * fraction).orderBy("symbol")
+    return [row.symbol for row in hot.take(MAX_HOT_SYMBOLS + 1)]

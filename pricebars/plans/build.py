@@ -67,7 +67,7 @@ def build_dataset(
         dataset=dataset,
         ingested=prices.counts,
         enriched=reports.log_counts("enriched", per_symbol),
-        preview=reports.preview(spark, windows, BY_VALUES),
+        preview=reports.preview(spark, windows, BY_VALUES, symbols=per_symbol),
         summary=per_symbol.orderBy("symbol"),
     )
     _log_head("preview", result.preview)

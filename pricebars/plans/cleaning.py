@@ -14,7 +14,7 @@ def store_deduplicated(bars: DataFrame, output_path: str, quarantine_path: str)
 
 
 def store_audited(bars: DataFrame, output_path: str, quarantine_path: str) -> DataFrame:
-    """Store the bars that break no rule. Quarantine the others with their ``rules``; return them."""
+    """Store the bars that break no rule. Quarantine and return the others, with ``rules``."""
     is_suspect = quality.breaks_a_rule()
     write_plain(bars.where(~is_suspect), output_path)
     suspects = bars.where(is_suspect).withColumn("rules", quality.broken_rules())

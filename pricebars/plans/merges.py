@@ -7,6 +7,7 @@ replays after a stop and the order of batches make no difference.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricebars.operators.joins import narrowed_to
 from pricebars.operators.listings import conform_listings, daily_notices, is_usable_notice
 from pricebars.operators.versions import newest_bars, newest_rows
 from pricebars.schema import BAR_SCHEMA, DAY_KEY, LISTING_SCHEMA
@@ -29,15 +30,15 @@ def listing_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ("symbol",))
 
 
-def starting_bars(bars: DataFrame) -> DataFrame:
-    """The last loaded bar of each symbol and date, with a null ``update_id``."""
-    return newest_bars(bars).drop("bar_id").withColumn("update_id", F.lit(None).cast("bigint"))
+def not_updated(bars: DataFrame) -> DataFrame:
+    """Add the null ``update_id`` of a bar that came from the history rather than the feed."""
+    return bars.withColumn("update_id", F.lit(None).cast("bigint"))
 
 
 def start_price_table(table: KeyedTable, bars: DataFrame) -> None:
     """Fill the table from raw ``bars``, unless an earlier run has."""
     if not table.exists():
-        table.replace(starting_bars(bars).withColumn("action", F.lit("kept")))
+        table.replace(not_updated(newest_bars(bars)).withColumn("action", F.lit("kept")))
 
 
 def merge_price_updates(
@@ -45,15 +46,19 @@ def merge_price_updates(
 ) -> None:
     """Let the highest ``update_id`` of each symbol and date win. Undated updates are set aside."""
     write_batch(updates.where(F.col("date").isNull()), quarantine_path, batch)
-    stored = table.read(updates.select(*DAY_KEY)).select(
-        *DAY_KEY, F.col("update_id").alias("stored_id"), F.col("action").alias("stored_action")
+    stored = (
+        narrowed_to(table.versions(), updates.select(*DAY_KEY))
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.max("update_id").alias("stored_id"),
+            F.bool_or(F.col("action") != "inserted").alias("was_there_at_start"),
+        )
     )
-    was_there_at_start = F.col("stored_action").isin("kept", "updated")
     changes = (
         newest_bars(updates, "update_id")
         .join(stored, list(DAY_KEY), "left")
         .where(F.col("stored_id").isNull() | (F.col("update_id") > F.col("stored_id")))
-        .withColumn("action", F.when(was_there_at_start, "updated").otherwise("inserted"))
+        .withColumn("action", F.when(F.col("was_there_at_start"), "updated").otherwise("inserted"))
     )
     table.upsert(changes, batch)
 

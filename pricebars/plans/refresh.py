@@ -3,23 +3,22 @@
 import datetime
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebars.operators.daily import history
+from pricebars.operators.daily import history, so_far
 from pricebars.operators.indicators import (
     BY_DATE_AND_LOAD_ORDER,
     DEFAULT_WINDOWS,
     IndicatorWindows,
     indicators_over,
-    trailing,
     with_indicators,
 )
 from pricebars.operators.joins import lookup_join
 from pricebars.operators.series import last_rows
-from pricebars.operators.versions import newest_bars
-from pricebars.plans.merges import starting_bars
-from pricebars.schema import BAR_SCHEMA, DAY_KEY
+from pricebars.operators.versions import last_of_each_day, newest_bars, newest_bars_by_symbol
+from pricebars.plans.merges import not_updated
+from pricebars.schema import DAY_KEY
 from pricebars.sources.datasets import replace_dates
 from pricebars.sources.keyed_table import KeyedTable
 from pricebars.sources.scratch import materialize
@@ -30,8 +29,14 @@ log = logging.getLogger(__name__)
 def indicator_table(
     spark: SparkSession, path: str, windows: IndicatorWindows = DEFAULT_WINDOWS
 ) -> KeyedTable:
-    """One bar per symbol and date, with its indicators."""
-    return KeyedTable(spark, path, f"{BAR_SCHEMA}, update_id bigint, {windows.schema}", DAY_KEY)
+    """The close of each symbol and date, with its indicators."""
+    schema = f"symbol string, date date, close double, update_id bigint, {windows.schema}"
+    return KeyedTable(spark, path, schema, DAY_KEY)
+
+
+def starting_closes(bars: DataFrame) -> DataFrame:
+    """The last loaded close of each symbol and date, before any update."""
+    return not_updated(newest_bars_by_symbol(bars, ["close"]))
 
 
 def start_indicator_table(
@@ -39,27 +44,21 @@ def start_indicator_table(
 ) -> None:
     """Fill the table from raw ``bars``, unless an earlier run has."""
     if not table.exists():
-        table.replace(indicators_over(starting_bars(bars), history(), windows))
+        table.replace(indicators_over(starting_closes(bars), history(), windows))
 
 
 def overlay_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The histories of the symbols that have a dated update, with the updates applied.
+    """The closes of the symbols that have a dated update, with the updates applied.
 
-    ``stored`` has one row per symbol and date, with an ``update_id``. The result has its columns
-    and ``is_new``, which marks the bars that an update replaced or inserted.
+    ``stored`` has at most a few versions of each symbol and date, told apart by ``update_id``. In
+    the result, ``is_new`` marks the closes that an update replaced or inserted.
     """
-    values = [name for name in stored.columns if name not in (*DAY_KEY, "update_id")]
-    incoming = newest_bars(updates, "update_id", values)
+    incoming = newest_bars(updates, "update_id", ["close"])
     symbols = updates.where(F.col("date").isNotNull()).select("symbol").distinct()
-    touched = lookup_join(stored, symbols, ["symbol"], "left_semi")
-    oldest_first = Window.partitionBy("symbol").orderBy("date", "update_id", F.desc("is_new"))
-    return (
-        touched.withColumn("is_new", F.lit(False))
-        .unionByName(incoming.withColumn("is_new", F.lit(True)))
-        .withColumn("superseded", F.lead("date").over(oldest_first).eqNullSafe(F.col("date")))
-        .where(~F.col("superseded"))
-        .drop("superseded")
-    )
+    touched = lookup_join(stored.select(*incoming.columns), symbols, ["symbol"], "left_semi")
+    old = touched.withColumn("is_new", F.lit(False))
+    new = incoming.withColumn("is_new", F.lit(True))
+    return last_of_each_day(old.union(new), "update_id", F.desc("is_new"))
 
 
 def refresh_indicators(
@@ -67,13 +66,20 @@ def refresh_indicators(
 ) -> None:
     """Apply one batch of updates.
 
-    Only the symbols that it touches are recomputed, and of their rows only those whose frames
-    reach a changed bar are written.
+    Only the symbols that it touches are shuffled, and of their rows only those whose frames reach a
+    changed close are recomputed and written.
     """
-    merged = overlay_updates(table.read().drop(*windows.columns), updates)
-    reaches_change = F.max("is_new").over(trailing(history(), windows.lookback + 1))
-    recomputed = indicators_over(merged, history(), windows).withColumn("stale", reaches_change)
-    table.upsert(recomputed.where("stale"), batch)
+    reach = windows.lookback
+    changes = F.col("changes_so_far")
+    out_of_reach = F.lag(changes, reach + 1, 0).over(history())
+    change_ahead = F.coalesce(F.lead(changes, reach).over(history()) > changes, F.lit(True))
+    around_changes = (
+        overlay_updates(table.versions(), updates)
+        .withColumn("changes_so_far", F.count_if("is_new").over(so_far()))
+        .withColumns({"is_stale": changes > out_of_reach, "warms_up": change_ahead})
+        .where(F.col("is_stale") | F.col("warms_up"))
+    )
+    table.upsert(indicators_over(around_changes, history(), windows).where("is_stale"), batch)
 
 
 def refresh_by_month(

@@ -25,11 +25,10 @@ def salvage_prices(files: CsvFiles) -> Salvage:
     fields = price_files.read_fields(files)
     parsed = materialize(price_files.parse_bars(fields, lenient=True), "bars")
     report = price_files.header_report(files)
-    malformed = F.map_filter("malformed", lambda name, text: text.isNotNull()).alias("malformed")
     return Salvage(
         bars=parsed.select("file_path", "symbol", *BAR_COLUMNS),
         bad_files=report.where(~F.col("passed")).drop("passed", "extra_columns"),
-        bad_lines=parsed.where(F.col("line").isNotNull()).select("file_path", "line", malformed),
+        bad_lines=parsed.where(F.col("line").isNotNull()).select("file_path", "line", "malformed"),
     )
 
 

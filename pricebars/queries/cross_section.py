@@ -21,7 +21,8 @@ def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_TOP_MOVERS_SQL = f"""
 SELECT date, CASE WHEN return_1d > 0 THEN 'gainer' ELSE 'loser' END AS side,
-       row_number() OVER (PARTITION BY date, side ORDER BY abs(return_1d) DESC, symbol)::INT AS place,
+       row_number() OVER (PARTITION BY date, side ORDER BY abs(return_1d) DESC, symbol)::INT
+           AS place,
        symbol, close, return_1d
 FROM ({DAILY_BARS_SQL}) WHERE return_1d <> 0 QUALIFY place <= 10"""
 

@@ -26,7 +26,8 @@ ATTRIBUTES_SQL = """
 
 LISTINGS_SQL = f"SELECT upper(symbol) AS symbol, {ATTRIBUTES_SQL} FROM listings"
 
-EXCHANGES_SQL = "SELECT upper(symbol) AS symbol, min(listing_exchange) AS exchange FROM listings GROUP BY 1"
+EXCHANGES_SQL = """
+SELECT upper(symbol) AS symbol, min(listing_exchange) AS exchange FROM listings GROUP BY 1"""
 
 NEWEST_BARS_SQL = """
 SELECT * FROM price_bars WHERE date IS NOT NULL

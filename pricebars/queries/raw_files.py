@@ -10,8 +10,7 @@ from pricebars.sources.tables import read_table
 
 
 def _archived_price_files(spark: SparkSession, data_dir: str) -> CsvTexts:
-    files = read_table(spark, data_dir, "price_files")
-    return CsvTexts(files.where(price_files.is_price_file(F.col("file_path"))))
+    return price_files.price_texts(read_table(spark, data_dir, "price_files"))
 
 
 def csv_lines_sql(files: str) -> str:
@@ -57,7 +56,8 @@ FILE_SYMBOLS_SQL = f"SELECT file_path, symbol FROM ({PRICE_FILES_SQL})"
 
 def price_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every line under the standard column names, whatever its file calls them."""
-    return price_files.read_fields(_archived_price_files(spark, data_dir)).drop("line")
+    fields = price_files.read_fields(_archived_price_files(spark, data_dir))
+    return fields.select("file_path", *BAR_COLUMNS)
 
 
 PRICE_FIELDS_SQL = f"""

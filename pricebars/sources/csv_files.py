@@ -39,9 +39,13 @@ class Layout:
         ]
         return F.when(self.accepts(header), F.array(*found))
 
-    def field(self, name: str) -> Column:
-        """The still quoted text of a column in a record; null if the line or file lacks it."""
-        return F.get("fields", F.get("positions", list(self.spellings).index(name)))
+    def bind(self, records: DataFrame, fields: Column) -> DataFrame:
+        """Pick each column out of a record's ``fields``; null if it is empty or absent."""
+        picked = {
+            name: csv_text.empty_as_null(F.get("fields", F.get("positions", index)))
+            for index, name in enumerate(self.spellings)
+        }
+        return records.withColumn("fields", fields).withColumns(picked).drop("fields", "positions")
 
 
 class CsvFiles(Protocol):
@@ -51,30 +55,38 @@ class CsvFiles(Protocol):
         """``file_path`` and ``header``, the array of column names, of every file."""
 
     def records(self, layout: Layout) -> DataFrame:
-        """``file_path``, ``line``, ``fields`` and ``positions`` of each accepted file's lines."""
+        """``file_path``, ``line`` and ``positions`` for each line after an accepted header."""
 
 
 @dataclass(frozen=True)
 class CsvTexts:
-    """CSV files held as rows of ``file_path`` and ``file_text``."""
+    """CSV files held as rows of ``file_path`` and ``file_text``.
+
+    A table of compressed texts can hold much work in few partitions. If they are fewer than
+    ``min_tasks``, the lines are dealt over that many tasks before they are parsed.
+    """
 
     files: DataFrame
+    min_tasks: int = 0
 
     def headers(self) -> DataFrame:
         return self.files.select("file_path", self._header())
 
     def records(self, layout: Layout) -> DataFrame:
         body = F.slice(csv_text.non_blank_lines(F.col("file_text")), 2, _ALL_THE_REST)
-        lines = (
+        records = (
             self.files.select("file_path", "file_text", self._header())
             .withColumn("positions", layout.positions(F.col("header")))
             .withColumn("line", F.explode(F.when(F.col("positions").isNotNull(), body)))
+            .select("file_path", "line", "positions")
         )
-        return _split_lines(lines)
+        if self.min_tasks and self.files.rdd.getNumPartitions() < self.min_tasks:
+            return records.repartition(self.min_tasks)
+        return records
 
     @staticmethod
     def _header() -> Column:
-        return _column_names(csv_text.first_line(F.col("file_text"))).alias("header")
+        return csv_text.split_fields(csv_text.first_line(F.col("file_text"))).alias("header")
 
 
 class CsvFolder:
@@ -160,7 +172,7 @@ class CsvFolder:
             .withColumn("read_order", F.monotonically_increasing_id())
             .groupBy("file_path")
             .agg(F.min_by("value", "read_order").alias("line"))
-            .select("file_path", _column_names(F.col("line")).alias("header"))
+            .select("file_path", csv_text.split_fields(F.col("line")).alias("header"))
         )
         return materialize(headers, "headers")
 
@@ -173,7 +185,7 @@ class CsvFolder:
         lines = self._selected(scan.where(self._is_large()))
         positions = layout.positions(F.col("header")).alias("positions")
         accepted = self._large_headers.select("file_path", positions).dropna()
-        return _split_lines(lookup_join(lines, accepted, ["file_path"], "inner"))
+        return lookup_join(lines, accepted, ["file_path"], "inner")
 
 
 def relative_path(uri: Column, absolute_folder: str) -> Column:
@@ -190,12 +202,3 @@ def times_supplied(header: Column, spellings: Sequence[str]) -> Column:
 
 def _is_one_of(spellings: Sequence[str]) -> Callable[[Column], Column]:
     return lambda name: name.isin(*spellings)
-
-
-def _column_names(line: Column) -> Column:
-    return F.transform(csv_text.split_fields(line), csv_text.unquote)
-
-
-def _split_lines(lines: DataFrame) -> DataFrame:
-    fields = csv_text.split_fields(F.col("line")).alias("fields")
-    return lines.select("file_path", "line", fields, "positions")

@@ -14,6 +14,15 @@ from pricebars.validation import require_rows
 MAX_LISTED_SYMBOLS = 10_000
 
 
+def read_parquet(
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None
+) -> DataFrame:
+    """Read a folder of Parquet files. A ``schema`` also fixes the partition columns' types."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    with filesystem.batched_listing(spark):
+        return reader.parquet(filesystem.literal(path))
+
+
 def clustered_by(rows: DataFrame, column: str) -> DataFrame:
     """Bring the rows of each partition folder together, so that it gets few files.
 
@@ -42,16 +51,16 @@ def write_table(rows: DataFrame, name: str, path: str | None = None) -> None:
     writer = _replacing_all(rows, "symbol")
     if path is not None:
         writer = writer.option("path", filesystem.qualified(rows.sparkSession, path))
-    writer.saveAsTable(name)
+    with filesystem.batched_listing(rows.sparkSession):
+        writer.saveAsTable(name)
 
 
 def read_by_symbol(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a dataset partitioned by symbol. Symbols keep their text: ``0050`` is not 50."""
-    pattern = filesystem.literal(path)
     if schema is None:
-        stored = spark.read.option("recursiveFileLookup", True).parquet(pattern).schema
+        stored = read_parquet(spark, path).drop("symbol").schema
         schema = T.StructType([T.StructField("symbol", T.StringType()), *stored])
-    return _with_exact_symbols(spark.read.schema(schema).parquet(pattern)).select(*_quoted(schema))
+    return _with_exact_symbols(read_parquet(spark, path, schema)).select(*_quoted(schema))
 
 
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
@@ -76,7 +85,7 @@ def write_by_year(rows: DataFrame, path: str) -> DataFrame:
     dated = rows.withColumn("year", F.year("date"))
     in_order = clustered_by(dated, "year").sortWithinPartitions("year", "symbol", "date")
     _replacing_all(in_order, "year").save(path)
-    return rows.sparkSession.read.schema(dated.schema).parquet(filesystem.literal(path))
+    return read_parquet(rows.sparkSession, path, dated.schema)
 
 
 def replace_dates(
@@ -101,14 +110,13 @@ def replace_dates(
         rewritten = {f"date={row.date}" for row in rows.select("date").distinct().collect()}
         for name in earlier - rewritten:
             rows.drop("date").limit(0).write.parquet(filesystem.join(path, name), mode="overwrite")
-    stored = spark.read.schema(rows.schema).parquet(filesystem.literal(path))
-    return stored.where(in_range).select(*_quoted(rows.schema))
+    return read_parquet(spark, path, rows.schema).where(in_range).select(*_quoted(rows.schema))
 
 
 def write_plain(rows: DataFrame, path: str) -> DataFrame:
     """Replace everything at ``path`` with ``rows``, unpartitioned, and read them back."""
     rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))
+    return read_parquet(rows.sparkSession, path, rows.schema)
 
 
 def write_batch(rows: DataFrame, path: str, batch: str) -> None:

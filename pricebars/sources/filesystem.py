@@ -1,9 +1,13 @@
 """Questions about paths, answered by the Hadoop file system that Spark itself would use."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -47,3 +51,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not filesystem.isDirectory(location):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Have Spark list many folders in one task per core, not one per folder, unless configured."""
+    is_configured = spark.conf.get(_LISTING_TASKS, None) is not None
+    if not is_configured:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if not is_configured:
+            spark.conf.unset(_LISTING_TASKS)

@@ -14,7 +14,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebars.operators.joins import narrowed_to
 from pricebars.operators.versions import newest_rows
 from pricebars.sources import filesystem
 
@@ -59,22 +58,23 @@ class KeyedTable:
         """Fold the changes into a new snapshot. Earlier folders are not read any more."""
         self.replace(self.read(), "compacted")
 
-    def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The current rows.
-
-        ``wanted`` holds values of some or all key columns. Rows that match none of them may be
-        left out, which spares a merge from shuffling the rest of the table.
-        """
+    def read(self) -> DataFrame:
+        """The current rows."""
         live = self._live_folders()
-        snapshot = self._scan([folder for folder in live if folder.kind == "snapshot"])
+        rows = self._scan([folder for folder in live if folder.kind == "snapshot"])
         batches = [folder for folder in live if folder.kind == "changes"]
-        rows = snapshot
         if batches:
             changes = self._scan(batches)
-            untouched = snapshot.join(changes, list(self.keys), "left_anti")
-            rows = newest_rows(changes, self.keys, "_folder").unionByName(untouched)
-        rows = rows.drop("_folder")
-        return rows if wanted is None or not live else narrowed_to(rows, wanted)
+            newest = newest_rows(changes, self.keys, "_folder") if len(batches) > 1 else changes
+            rows = newest.unionByName(rows.join(changes, list(self.keys), "left_anti"))
+        return rows.drop("_folder")
+
+    def versions(self) -> DataFrame:
+        """The current rows, along with replaced ones that no compaction has dropped yet.
+
+        This is a plain scan. A merge that picks each key's newest version anyway needs no more.
+        """
+        return self._scan(self._live_folders()).drop("_folder")
 
     def _scan(self, folders: list[_Folder]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _folder int")

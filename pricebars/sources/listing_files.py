@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebars.functions import csv_text
+from pricebars.functions.csv_text import split_fields
 from pricebars.functions.parsing import parse_number
 from pricebars.operators.listings import conform_listings
 from pricebars.schema import LISTING_HEADERS
@@ -73,9 +73,5 @@ def extract_report(files: CsvFiles) -> DataFrame:
 
 def read_extracts(files: CsvFiles) -> DataFrame:
     """The conformed rows of all extracts that have the key. A column a file lacks is null."""
-    names = EXTRACT_LAYOUT.spellings
-    texts = files.records(EXTRACT_LAYOUT).select(
-        "file_path", *(csv_text.unquote(EXTRACT_LAYOUT.field(name)).alias(name) for name in names)
-    )
-    values = texts.withColumns({name: csv_text.empty_as_null(F.col(name)) for name in names})
+    values = EXTRACT_LAYOUT.bind(files.records(EXTRACT_LAYOUT), split_fields(F.col("line")))
     return conform_listings(values, keep=("file_path",))

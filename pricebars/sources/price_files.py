@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricebars.functions import csv_text, parsing
 from pricebars.operators.reports import Counts, log_counts, rows_per_symbol
 from pricebars.schema import BAR_COLUMNS, PRICE_COLUMNS, PRICE_HEADERS
-from pricebars.sources.csv_files import CsvFiles, CsvFolder, Layout, times_supplied
+from pricebars.sources.csv_files import CsvFiles, CsvFolder, CsvTexts, Layout, times_supplied
 from pricebars.sources.scratch import materialize
 from pricebars.validation import InputError
 
@@ -47,9 +47,10 @@ def price_folder(
     return folder
 
 
-def is_price_file(file_path: Column) -> Column:
-    """Whether a path names a visible file that ends in ``.csv`` in any case."""
-    return file_path.rlike(r"(^|/)[^/_.][^/]*\.[cC][sS][vV]\z")
+def price_texts(files: DataFrame) -> CsvTexts:
+    """The rows of ``file_path`` and ``file_text`` that are visible files ending in ``.csv``."""
+    is_price_file = F.col("file_path").rlike(r"(^|/)[^/_.][^/]*\.[cC][sS][vV]\z")
+    return CsvTexts(files.where(is_price_file), files.sparkSession.sparkContext.defaultParallelism)
 
 
 def symbol_of(file_path: Column) -> Column:
@@ -86,17 +87,16 @@ def header_report(files: CsvFiles) -> DataFrame:
 def read_fields(files: CsvFiles, extra_columns: Sequence[str] = ()) -> DataFrame:
     """``file_path``, ``line`` and the seven columns as text, from each file with a good header.
 
-    The text is unquoted and stripped of blanks, and null if that leaves nothing. The values of
-    ``extra_columns`` come in the array ``extra``.
+    The text is unquoted and stripped of blanks, and null if that leaves nothing. ``is_plain`` marks
+    the usual line of bare numbers, which needs none of that. The values of ``extra_columns`` come
+    in the array ``extra``.
     """
     extras = {f"extra_{index}": (name,) for index, name in enumerate(extra_columns)}
     layout = replace(PRICE_LAYOUT, spellings={**PRICE_HEADERS, **extras})
-    rows = files.records(layout).select(
-        "file_path", "line", *(layout.field(name).alias(name) for name in layout.spellings)
-    )
-    steps = (csv_text.strip_blanks, csv_text.unquote, csv_text.strip_blanks, csv_text.empty_as_null)
-    for step in steps:
-        rows = rows.withColumns({name: step(F.col(name)) for name in layout.spellings})
+    line = F.col("line")
+    records = files.records(layout).withColumn("is_plain", line.rlike(r"^[0-9.,-]*+$"))
+    cleaned = csv_text.split_fields(line, strip=True)
+    rows = layout.bind(records, F.when(F.col("is_plain"), F.split(line, ",")).otherwise(cleaned))
     return rows.withColumn("extra", F.array(*extras)).drop(*extras) if extras else rows
 
 
@@ -104,12 +104,12 @@ def parse_bars(fields: DataFrame, lenient: bool = False) -> DataFrame:
     """Type the output of ``read_fields`` and add the ``symbol``.
 
     A malformed value becomes null. Only rows that have one keep their ``line``, and get the map
-    ``malformed`` from column name to bad text, null for the good columns. A ``lenient`` parse
-    takes any number as a volume, not only integer text.
+    ``malformed`` from column name to bad text. A ``lenient`` parse takes any number as a volume,
+    not only integer text.
     """
     parsers = {
         "date": parsing.parse_date,
-        **dict.fromkeys(PRICE_COLUMNS, parsing.parse_number),
+        **dict.fromkeys(PRICE_COLUMNS, partial(parsing.parse_number, no_letters=F.col("is_plain"))),
         "volume": parsing.parse_whole_part if lenient else parsing.parse_integer,
     }
     texts = {name: f"{name}_text" for name in parsers}
@@ -118,21 +118,21 @@ def parse_bars(fields: DataFrame, lenient: bool = False) -> DataFrame:
     )
     bad_texts = [F.when(F.col(name).isNull(), F.col(text)) for name, text in texts.items()]
     any_bad = reduce(or_, (text.isNotNull() for text in bad_texts))
-    malformed = F.map_from_arrays(F.lit(list(parsers)), F.array(*bad_texts))
+    by_column = F.map_from_arrays(F.lit(list(parsers)), F.array(*bad_texts))
+    malformed = F.map_filter(by_column, lambda name, text: text.isNotNull())
     return typed.withColumns(
         {
             "symbol": symbol_of(F.col("file_path")),
             "line": F.when(any_bad, F.col("line")),
             "malformed": F.when(any_bad, malformed),
         }
-    ).drop(*texts.values())
+    ).drop("is_plain", *texts.values())
 
 
 def malformed_values(parsed: DataFrame) -> DataFrame:
     """Per file and column of ``parse_bars``' output, the number of bad values and an example."""
     return (
         parsed.select("file_path", F.inline(F.map_entries("malformed")))
-        .where(F.col("value").isNotNull())
         .groupBy("file_path", F.col("key").alias("column_name"))
         .agg(F.count("*").alias("bad_values"), F.min("value").alias("example"))
     )
@@ -190,5 +190,5 @@ def _check_values(parsed: DataFrame, path: str) -> None:
     bad_lines = parsed.where(F.col("line").isNotNull())
     findings = malformed_values(bad_lines).orderBy("file_path").take(FILES_NAMED_IN_ERRORS)
     if findings:
-        bad = "; ".join(f"{row.file_path} has {row.column_name} {row.example!r}" for row in findings)
-        raise InputError(f"malformed values in {path}: {bad}")
+        bad = [f"{row.file_path} has {row.column_name} {row.example!r}" for row in findings]
+        raise InputError(f"malformed values in {path}: {'; '.join(bad)}")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricebars.functions.numeric import is_usable_price
 from pricebars.operators.listings import with_exchange
 from pricebars.sources import filesystem
-from pricebars.sources.datasets import clustered_by
+from pricebars.sources.datasets import clustered_by, read_parquet
 from pricebars.sources.keyed_table import KeyedTable
 
 _COUNTS_SCHEMA = (
@@ -27,9 +27,8 @@ class FeedMonitor:
         self.spark = spark
         self.path = path
         self.listings = listings
-        self.table = KeyedTable(
-            spark, filesystem.join(path, "hourly"), _COUNTS_SCHEMA, ("hour_start", "listing_exchange")
-        )
+        keys = ("hour_start", "listing_exchange")
+        self.table = KeyedTable(spark, filesystem.join(path, "hourly"), _COUNTS_SCHEMA, keys)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         entries = _ledger_entries(rows)
@@ -39,7 +38,7 @@ class FeedMonitor:
         ledger_path = filesystem.join(self.path, "ledger")
         clustered_by(entries, "day").write.parquet(ledger_path, mode="append", partitionBy="day")
 
-        ledger = self.spark.read.schema(entries.schema).parquet(filesystem.literal(ledger_path))
+        ledger = read_parquet(self.spark, ledger_path, entries.schema)
         on_touched_days = ledger.where(F.col("day").isin(touched["day"].unique().to_pylist()))
         hours = self.spark.createDataFrame(touched)
         self.table.upsert(self._count(on_touched_days.join(hours, ["day", "hour"], "semi")), batch)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pricebars.plans.salvage import salvage_prices
 from pricebars.schema import BAR_SCHEMA
 from pricebars.sources import filesystem
-from pricebars.sources.csv_files import CsvTexts, relative_path
+from pricebars.sources.csv_files import relative_path
 from pricebars.sources.datasets import write_batch
-from pricebars.sources.price_files import CSV_NAMES, is_price_file
+from pricebars.sources.price_files import CSV_NAMES, price_texts
 
 _BAR_TABLE_SCHEMA = f"file_path string, {BAR_SCHEMA}"
 
@@ -35,7 +35,7 @@ class FileIngest:
     path: str
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        salvage = salvage_prices(CsvTexts(rows.where(is_price_file(F.col("file_path")))))
+        salvage = salvage_prices(price_texts(rows))
         write_batch(salvage.bad_files, filesystem.join(self.path, "quarantine", "files"), batch)
         write_batch(salvage.bad_lines, filesystem.join(self.path, "quarantine", "lines"), batch)
         write_batch(salvage.bars, filesystem.join(self.path, "bars"), batch)

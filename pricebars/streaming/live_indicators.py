@@ -12,8 +12,7 @@ from pricebars.operators.indicators import (
 )
 from pricebars.operators.series import last_rows
 from pricebars.operators.versions import newest_values
-from pricebars.plans.merges import starting_bars
-from pricebars.plans.refresh import overlay_updates
+from pricebars.plans.refresh import overlay_updates, starting_closes
 from pricebars.sources import filesystem
 from pricebars.sources.keyed_table import KeyedTable
 
@@ -39,7 +38,7 @@ class LiveIndicators:
     def warm_up(self, bars: DataFrame) -> None:
         """Start from a history of raw bars, unless an earlier run has."""
         if not self.table.exists():
-            self.table.replace(self._state(starting_bars(bars), is_live=False))
+            self.table.replace(self._state(starting_closes(bars), is_live=False))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         tails = self.table.read().select("symbol", F.inline("tail"))

@@ -168,7 +168,9 @@ def _awkward_bars(rng: random.Random, symbols: list[str]) -> list[tuple]:
 AWKWARD_PRICE_FILES = {
     "stocks/aaa.csv": f"{HEADER}\n2024-01-03,1,2,0.5,1.5,1.4,10\n2024-1-2,1,2,0.5,0,1.4,11\n",
     "stocks/AAA.CSV": f"\ufeff\r\n \r\n{HEADER}\r\n\r\n2024-01-03 00:00:00,1,2,0.5,1.25,1.4,10",
-    "stocks/0050.csv": "volume,Adj_Close,Close,Low,High,Open,Date\n7,6,5,4,3,2,2024-01-02\n,,,,,,\n",
+    "stocks/0050.csv": (
+        "volume,Adj_Close,Close,Low,High,Open,Date\n7,6,5,4,3,2,2024-01-02\n,,,,,,\n"
+    ),
     "stocks/B.B.csv": f'{HEADER}\n"2024-01-02"," 1 ", 2 ,"",NaN,1e2,"5000000000"\n2024-01-03,1\n',
     "stocks/P#Q+R %41=é.csv": HEADER + "\n2024-01-02,1,1,1,3,1,1" * 60,
     "stocks/EMPTY.csv": f"{HEADER}\n",

@@ -59,7 +59,8 @@ def indicators_by_loop(bars: list[tuple], windows: IndicatorWindows) -> list[tup
     for bar_id, row in sorted(enumerate(bars), key=lambda item: (item[1][1] or day(-9), item[0])):
         closes, returns = seen.setdefault(row[0], ([], []))
         close = row[5]
-        returns.append(close / closes[-1] - 1 if closes and closes[-1] and close is not None else None)
+        previous = closes[-1] if closes else None
+        returns.append(close / previous - 1 if previous and close is not None else None)
         closes.append(close)
         means = [over(closes, length, mean) for length in windows.means]
         rows.append((bar_id, returns[-1], over(returns, windows.volatility, deviation), *means))
@@ -84,7 +85,9 @@ def indicators_by_loop(bars: list[tuple], windows: IndicatorWindows) -> list[tup
         min_size=60,
         max_size=120,
     ),
-    windows=st.builds(IndicatorWindows, st.lists(st.integers(1, 12), max_size=2), st.integers(1, 6)),
+    windows=st.builds(
+        IndicatorWindows, st.lists(st.integers(1, 12), max_size=2), st.integers(1, 6)
+    ),
 )
 def test_cutting_series_into_pieces_changes_no_value(spark, scaled_down, bars, windows):
     result = with_indicators(bars_frame(spark, bars), windows, BY_DATE_AND_LOAD_ORDER)

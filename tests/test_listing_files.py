@@ -21,7 +21,8 @@ def test_known_columns_keep_their_text_and_absent_ones_are_left_out(spark, tmp_p
     )
     listings = load(spark, tmp_path, text)
     assert listings.columns == ["symbol", "security_name", "is_etf", "round_lot_size", "cqs_symbol"]
-    assert_rows(listings, [("ABC ", ' A, "B" \\ 電 ', "Y", 100, "abc"), (None, "#x", " ", None, None)])
+    expected = [("ABC ", ' A, "B" \\ 電 ', "Y", 100, "abc"), (None, "#x", " ", None, None)]
+    assert_rows(listings, expected)
 
 
 def test_a_quoted_name_may_span_lines(spark, tmp_path):

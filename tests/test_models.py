@@ -143,7 +143,7 @@ def test_clusters_are_tight_and_repeatable(spark, data_dir):
 @pytest.mark.parametrize("distinct", [1, 3, 5])
 def test_each_distinct_point_gets_a_cluster_if_there_are_few(spark, distinct):
     volumes = [10**power for power in range(distinct)] + [1] * 30
-    bars = [bar(f"S{n}", day(d), 2.0, volume) for n, volume in enumerate(volumes) for d in range(21)]
+    bars = [bar(f"S{n}", day(d), 2.0, size) for n, size in enumerate(volumes) for d in range(21)]
     rows = clusters.cluster_by_risk(bars_frame(spark, bars)).collect()
     assert {row.cluster_id for row in rows} == set(range(distinct))
 

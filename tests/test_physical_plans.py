@@ -4,22 +4,23 @@ import re
 
 import pytest
 
+from pricebars import settings
 from pricebars.queries import audits, cross_section, enriched, indicators, notices, trends
 
 SHUFFLES = {
     indicators.technical_indicators: 1,
     enriched.enriched_prices: 1,
-    indicators.indicators_calendar_days: 2,
-    indicators.adjusted_indicators: 2,
-    audits.stale_price_runs: 2,
-    audits.return_outliers: 2,
-    trends.resample_bars: 2,
-    trends.crossover_rule_returns: 2,
-    trends.price_bands: 2,
-    trends.max_drawdown: 2,
-    trends.yearly_risk_return: 2,
-    trends.bull_bear_phases: 2,
-    cross_section.daily_top_movers: 3,
+    indicators.indicators_calendar_days: 1,
+    indicators.adjusted_indicators: 1,
+    audits.stale_price_runs: 1,
+    audits.return_outliers: 1,
+    trends.resample_bars: 1,
+    trends.crossover_rule_returns: 1,
+    trends.price_bands: 1,
+    trends.max_drawdown: 1,
+    trends.yearly_risk_return: 1,
+    trends.bull_bear_phases: 1,
+    cross_section.daily_top_movers: 2,
 }
 
 
@@ -49,6 +50,13 @@ def test_cutting_a_hot_symbol_adds_neither_a_scan_nor_a_shuffle(plan_of, scaled_
     assert (shuffles(plan), plan.count("FileScan"), plan.count("Sort ")) == (1, 1, 1)
 
 
+def test_a_hot_symbol_is_reduced_to_days_before_it_reaches_one_task(plan_of, configure):
+    configure({settings.MIN_PIECE_ROWS.key: 2_400})
+    plan = plan_of(trends.max_drawdown)
+    assert shuffles(plan) == 2
+    assert "partial_max_by" in plan and "EqualTo(symbol" in plan
+
+
 def test_listings_are_broadcast_only_if_small(plan_of, request):
     assert "SortMergeJoin" not in plan_of(enriched.bars_with_listings)
     request.getfixturevalue("scaled_down")
@@ -56,7 +64,8 @@ def test_listings_are_broadcast_only_if_small(plan_of, request):
 
 
 def test_daily_bars_read_only_the_columns_they_need(plan_of):
-    assert re.search(r"parquet \[bar_id\S+,symbol\S+,date\S+,close#\d+\]", plan_of(trends.price_bands))
+    plan = plan_of(trends.price_bands)
+    assert re.search(r"parquet \[bar_id\S+,symbol\S+,date#\d+,close#\d+\]", plan)
 
 
 def test_top_rows_are_trimmed_before_the_shuffle(plan_of):

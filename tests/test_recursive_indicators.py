@@ -54,7 +54,8 @@ def test_bull_and_bear_phases(spark, data_dir):
         runs = [[]]
         for date, close in zip(bars.date, bars.close):
             closes = [close for _, close in runs[-1]]
-            if closes and (close < 0.8 * max(closes) if len(runs) % 2 else close > 1.2 * min(closes)):
+            is_bull = len(runs) % 2 == 1
+            if closes and (close < 0.8 * max(closes) if is_bull else close > 1.2 * min(closes)):
                 runs.append([])
             runs[-1].append((date, close))
         for index, run in enumerate(runs):

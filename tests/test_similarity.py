@@ -39,7 +39,8 @@ def test_items_of_a_bucket_meet_exactly_once_in_small_tiles(spark, scaled_down):
         ends = left["item"].to_pylist(), right["item"].to_pylist()
         met = combinations(ends[0], 2) if left is right else product(*ends)
         rows = [{"pair": sorted(pair), "tile": max(map(len, ends))} for pair in met]
-        return pa.Table.from_pylist(rows, pa.schema({"pair": pa.list_(pa.int64()), "tile": "int64"}))
+        schema = pa.schema({"pair": pa.list_(pa.int64()), "tile": pa.int64()})
+        return pa.Table.from_pylist(rows, schema)
 
     meetings = compare_in_tiles(
         spark.range(60).toDF("item"),
