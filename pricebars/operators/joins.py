@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricebars import settings
+from pricebars.functions.names import quoted
 from pricebars.operators.search import with_count_at_most
 from pricebars.operators.series import MIN_SAMPLES_PER_PIECE, rows_per_piece
 
@@ -44,22 +45,23 @@ def lookup_join(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
+    # The hint stops Spark from broadcasting a lookup that only looks small because it compresses.
     salts = _salts_of_hot_keys(facts, keys)
     if salts is None:
-        return facts.join(lookup, keys, how)
+        return facts.join(lookup.hint("merge"), keys, how)
     count = F.coalesce("_salts", F.lit(1))
-    own_salt = F.pmod(F.xxhash64(*(spread_by or facts.columns)), count)
+    own_salt = F.pmod(F.xxhash64(*(spread_by or quoted(facts.columns))), count)
     every_salt = F.explode(F.sequence(F.lit(0), count - 1))
     dealt = facts.join(salts, keys, "left").withColumn("_salt", own_salt).drop("_salts")
     copied = lookup.join(salts, keys, "left").withColumn("_salt", every_salt).drop("_salts")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Ahead of a join, drop the rows that match none of ``wanted``, if that takes no shuffle."""
     if not fits_broadcast(wanted):
         return rows
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi").select(*rows.columns)
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi").select(*quoted(rows.columns))
 
 
 def as_of_join(
@@ -87,7 +89,8 @@ def as_of_join(
     joined = lookup_join(facts, timelines, [key], spread_by=spread_by)
     found = with_count_at_most(joined, "_started", F.col("_starts"), F.col(date), longest)
     current = F.get("_versions", F.col("_started") - 1).alias("_current")
-    return found.select(*facts.columns, current).select(*facts.columns, "_current.*")
+    kept = quoted(facts.columns)
+    return found.select(*kept, current).select(*kept, "_current.*")
 
 
 def _salts_of_hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:

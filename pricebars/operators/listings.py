@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricebars.functions.names import quoted
 from pricebars.functions.parsing import parse_number
 from pricebars.operators.joins import as_of_join, lookup_join
 from pricebars.operators.versions import newest_rows
@@ -34,7 +35,7 @@ def attach_listings(
     attributes = [name for name in listings.columns if name != "symbol"]
     joinable = listings.where(F.col("symbol").isNotNull())
     joined = lookup_join(bars, joinable, ["symbol"], spread_by=spread_by)
-    return joined.select(*bars.columns, *attributes)
+    return joined.select(*quoted(bars.columns), *attributes)
 
 
 def with_exchange(rows: DataFrame, listings: DataFrame) -> DataFrame:
@@ -86,4 +87,4 @@ def attach_listings_as_of(
     columns = ("change_id", "effective_date", *attributes)
     versions = daily_notices(notices).select("symbol", *columns)
     joined = as_of_join(bars, versions, "symbol", "date", "effective_date")
-    return joined.select(*bars.columns, *columns)
+    return joined.select(*quoted(bars.columns), *columns)

@@ -1,7 +1,5 @@
 """Loads of unchecked downloads: what can be read is kept, the rest is set aside with a reason."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,36 +9,27 @@ from pricebars.sources.csv_files import CsvFiles, CsvFolder
 from pricebars.sources.scratch import materialize
 
 
-@dataclass(frozen=True)
-class Salvage:
-    """The bars of the readable files, the files skipped, and the lines with malformed values."""
-
-    bars: DataFrame
-    bad_files: DataFrame
-    bad_lines: DataFrame
+def parse_leniently(files: CsvFiles) -> DataFrame:
+    """A bar for every line of the files with a good header, with null for malformed values."""
+    return price_files.parse_bars(price_files.read_fields(files), lenient=True)
 
 
-def salvage_prices(files: CsvFiles) -> Salvage:
-    """Parse price files once, leniently. A bad line still gives a bar, with nulls in it."""
-    fields = price_files.read_fields(files)
-    parsed = materialize(price_files.parse_bars(fields, lenient=True), "bars")
+def rejects(files: CsvFiles, parsed: DataFrame) -> dict[str, DataFrame]:
+    """The tables of a quarantine: the skipped ``files``, and the ``lines`` with bad values."""
     report = price_files.header_report(files)
-    return Salvage(
-        bars=parsed.select("file_path", "symbol", *BAR_COLUMNS),
-        bad_files=report.where(~F.col("passed")).drop("passed", "extra_columns"),
-        bad_lines=parsed.where(F.col("line").isNotNull()).select("file_path", "line", "malformed"),
-    )
+    return {
+        "files": report.where(~F.col("passed")).drop("passed", "extra_columns"),
+        "lines": parsed.where(F.col("line").isNotNull()).select("file_path", "line", "malformed"),
+    }
 
 
 def load_prices_leniently(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:
-    """The bars of all price files below ``path``.
-
-    The quarantine gets the skipped files under ``files`` and the bad lines under ``lines``.
-    """
-    salvage = salvage_prices(CsvFolder(spark, path, price_files.CSV_NAMES, recursive=True))
-    datasets.write_plain(salvage.bad_files, filesystem.join(quarantine_path, "files"))
-    datasets.write_plain(salvage.bad_lines, filesystem.join(quarantine_path, "lines"))
-    return salvage.bars
+    """The bars of all price files below ``path``. The ``rejects`` go to the quarantine."""
+    folder = CsvFolder(spark, path, price_files.CSV_NAMES, recursive=True)
+    parsed = materialize(parse_leniently(folder), "bars")
+    for name, rows in rejects(folder, parsed).items():
+        datasets.write_plain(rows, filesystem.join(quarantine_path, name))
+    return parsed.select("file_path", "symbol", *BAR_COLUMNS)
 
 
 def load_listing_extracts(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:

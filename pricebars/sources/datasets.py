@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricebars.functions.names import quoted
 from pricebars.operators.joins import lookup_join
 from pricebars.sources import filesystem
 from pricebars.validation import require_rows
@@ -60,7 +61,7 @@ def read_by_symbol(spark: SparkSession, path: str, schema: T.StructType | None =
     if schema is None:
         stored = read_parquet(spark, path).drop("symbol").schema
         schema = T.StructType([T.StructField("symbol", T.StringType()), *stored])
-    return _with_exact_symbols(read_parquet(spark, path, schema)).select(*_quoted(schema))
+    return _with_exact_symbols(read_parquet(spark, path, schema)).select(*quoted(schema.names))
 
 
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
@@ -77,7 +78,7 @@ def only_symbols(dataset: DataFrame, symbols: DataFrame) -> DataFrame:
     listed = wanted.take(MAX_LISTED_SYMBOLS + 1)
     if len(listed) <= MAX_LISTED_SYMBOLS:
         return dataset.where(F.col("symbol").isin([row.symbol for row in listed]))
-    return lookup_join(dataset, wanted, ["symbol"], "left_semi").select(*_quoted(dataset.schema))
+    return lookup_join(dataset, wanted, ["symbol"], "left_semi").select(*quoted(dataset.columns))
 
 
 def write_by_year(rows: DataFrame, path: str) -> DataFrame:
@@ -110,7 +111,7 @@ def replace_dates(
         rewritten = {f"date={row.date}" for row in rows.select("date").distinct().collect()}
         for name in earlier - rewritten:
             rows.drop("date").limit(0).write.parquet(filesystem.join(path, name), mode="overwrite")
-    return read_parquet(spark, path, rows.schema).where(in_range).select(*_quoted(rows.schema))
+    return read_parquet(spark, path, rows.schema).where(in_range).select(*quoted(rows.columns))
 
 
 def write_plain(rows: DataFrame, path: str) -> DataFrame:
@@ -119,9 +120,9 @@ def write_plain(rows: DataFrame, path: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def write_batch(rows: DataFrame, path: str, batch: str) -> None:
-    """Store one batch's ``rows`` in a folder of their own, which a replay of it replaces."""
-    rows.write.parquet(filesystem.join(path, f"batch={batch}"), mode="overwrite")
+def write_batch(rows: DataFrame, path: str, batch: str) -> DataFrame:
+    """Like ``write_plain``, into a folder of the batch's own, which a replay of it replaces."""
+    return write_plain(rows, filesystem.join(path, f"batch={batch}"))
 
 
 def _replacing_all(rows: DataFrame, partition: str) -> DataFrameWriter:
@@ -132,7 +133,3 @@ def _replacing_all(rows: DataFrame, partition: str) -> DataFrameWriter:
 def _with_exact_symbols(stored: DataFrame) -> DataFrame:
     # Spark files the empty string under the folder for null, and a bar's symbol is never null.
     return stored.fillna("", ["symbol"])
-
-
-def _quoted(schema: T.StructType) -> list[str]:
-    return ["`" + name.replace("`", "``") + "`" for name in schema.names]

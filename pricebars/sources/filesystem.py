@@ -4,12 +4,14 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and qualified ``Path`` of ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     filesystem = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return filesystem, filesystem.makeQualified(location)
@@ -27,27 +29,27 @@ def literal(path: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with its scheme and authority."""
-    return _resolve(spark, path)[1].toString()
+    return resolve(spark, path)[1].toString()
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, without scheme or authority."""
-    return _resolve(spark, path)[1].toUri().getPath()
+    return resolve(spark, path)[1].toUri().getPath()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.isDirectory(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly in ``folder``; none if it does not exist."""
-    filesystem, location = _resolve(spark, folder)
+    filesystem, location = resolve(spark, folder)
     if not filesystem.isDirectory(location):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))

@@ -58,6 +58,14 @@ class KeyedTable:
         """Fold the changes into a new snapshot. Earlier folders are not read any more."""
         self.replace(self.read(), "compacted")
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders before the latest snapshot, for a retention job to remove.
+
+        Removing them also forgets their batches, whose replay a merge must then tolerate.
+        """
+        oldest_live = min((folder.number for folder in self._live_folders()), default=0)
+        return [folder.path for folder in self._folders() if folder.number < oldest_live]
+
     def read(self) -> DataFrame:
         """The current rows."""
         live = self._live_folders()

@@ -34,9 +34,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder, and read that.
 
     Unlike a cache, the table cuts the lineage, outlives lost executors and lets later steps read
-    only the columns they need.
+    only the columns they need. It is removed when the application ends.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    store, created = filesystem.resolve(spark, path)
+    store.deleteOnExit(created)
     return spark.read.schema(rows.schema).parquet(filesystem.literal(path))

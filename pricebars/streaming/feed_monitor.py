@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricebars.functions.numeric import is_usable_price
 from pricebars.operators.listings import with_exchange
 from pricebars.sources import filesystem
-from pricebars.sources.datasets import clustered_by, read_parquet
+from pricebars.sources.datasets import clustered_by
 from pricebars.sources.keyed_table import KeyedTable
 
 _COUNTS_SCHEMA = (
@@ -38,10 +38,12 @@ class FeedMonitor:
         ledger_path = filesystem.join(self.path, "ledger")
         clustered_by(entries, "day").write.parquet(ledger_path, mode="append", partitionBy="day")
 
-        ledger = read_parquet(self.spark, ledger_path, entries.schema)
-        on_touched_days = ledger.where(F.col("day").isin(touched["day"].unique().to_pylist()))
+        days = touched["day"].unique().cast("string").to_pylist()
+        folders = [filesystem.literal(filesystem.join(ledger_path, f"day={day}")) for day in days]
+        with filesystem.batched_listing(self.spark):
+            ledger = self.spark.read.load(folders, "parquet", entries.schema, basePath=ledger_path)
         hours = self.spark.createDataFrame(touched)
-        self.table.upsert(self._count(on_touched_days.join(hours, ["day", "hour"], "semi")), batch)
+        self.table.upsert(self._count(ledger.join(hours, ["day", "hour"], "left_semi")), batch)
 
     def counts(self) -> DataFrame:
         """The counts of every hour so far."""

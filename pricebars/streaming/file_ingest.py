@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebars.plans.salvage import salvage_prices
+from pricebars.plans.salvage import parse_leniently, rejects
 from pricebars.schema import BAR_SCHEMA
 from pricebars.sources import filesystem
 from pricebars.sources.csv_files import relative_path
@@ -35,10 +35,10 @@ class FileIngest:
     path: str
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        salvage = salvage_prices(price_texts(rows))
-        write_batch(salvage.bad_files, filesystem.join(self.path, "quarantine", "files"), batch)
-        write_batch(salvage.bad_lines, filesystem.join(self.path, "quarantine", "lines"), batch)
-        write_batch(salvage.bars, filesystem.join(self.path, "bars"), batch)
+        files = price_texts(rows)
+        parsed = write_batch(parse_leniently(files), filesystem.join(self.path, "bars"), batch)
+        for name, rejected in rejects(files, parsed).items():
+            write_batch(rejected, filesystem.join(self.path, "quarantine", name), batch)
 
     def bars(self) -> DataFrame:
         """All bars ingested so far, each with the path of its file."""

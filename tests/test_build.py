@@ -49,6 +49,12 @@ def test_reports_and_table_follow_the_options(spark, run):
     assert_rows(spark.table("built").select("symbol", "vol_7d", "ma_2"), [("0050", None, 9)])
 
 
+def test_extra_columns_reach_the_dataset_on_request(run, tmp_path, either_limits):
+    write_files(tmp_path, {"stocks/x.csv": f"{HEADER},Div. Paid\n2024-01-02,1,1,1,1,1,1,0.5\n"})
+    dataset = run("--file-glob=x.csv", "--keep-extra-columns").dataset
+    assert_rows(dataset.select("symbol", "`Div. Paid`"), [("X", "0.5")])
+
+
 def test_a_rerun_replaces_what_a_stopped_run_left(run, tmp_path):
     first = run().dataset.toArrow()
     write_files(tmp_path / "out", {"symbol=GONE/part.parquet": "torn", "_temporary/0/x": ""})

@@ -37,6 +37,17 @@ def test_a_hot_series_is_cut_into_small_pieces(spark, scaled_down, hot_key):
     assert_same_rows(result.drop("piece_rows"), compute(rows, BY_TICK.window()).drop("piece_rows"))
 
 
+@pytest.mark.parametrize("kind", ["timestamp", "decimal(20, 3)", "float", "string"])
+def test_cuts_work_for_any_type_of_order(spark, scaled_down, kind):
+    def compute(rows, window):
+        return rows.withColumn("previous", F.lag("id").over(window))
+
+    # As timestamps, these ticks span an hour that the session's zone goes through twice.
+    tick = (1_730_606_400 + F.col("id") * 7.001).cast(kind)
+    rows = spark.range(3_000).withColumns({"key": F.lit(1), "tick": tick})
+    assert_same_rows(over_trailing_rows(rows, BY_TICK, 1, compute), compute(rows, BY_TICK.window()))
+
+
 def test_ranks_equal_row_numbers(spark, either_limits):
     rows = skewed(spark, None)
     expected = rows.withColumns(

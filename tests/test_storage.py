@@ -94,6 +94,7 @@ def test_compaction_keeps_the_rows_and_the_record_of_batches(table):
     assert all("compacted" in name for name in table.read().inputFiles())
     assert_rows(table.read(), [("a", 3), *((str(number), 0) for number in range(4))])
     assert table.has_batch("b0")
+    assert [path[-2:] for path in table.obsolete_folders()] == ["b0", "b1", "b2", "b3"]
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
