@@ -8,6 +8,7 @@ from pricebars.functions.numeric import is_usable_price, traded_volume, usable_p
 from pricebars.operators.daily import daily_bars, history
 from pricebars.operators.indicators import DEFAULT_WINDOWS, IndicatorWindows, step_return
 from pricebars.operators.joins import broadcast_calendar
+from pricebars.operators.versions import newest_bars_by_symbol
 from pricebars.schema import DAY_KEY
 
 
@@ -21,9 +22,9 @@ def trading_sessions(bars: DataFrame) -> DataFrame:
 def gaps(bars: DataFrame) -> DataFrame:
     """The runs of sessions that a symbol lacks between its first and its last."""
     sessions = trading_sessions(bars)
-    present = bars.where(~is_weekend()).select(*DAY_KEY).distinct()
     missing = (
-        present.join(broadcast_calendar(sessions), "date")
+        newest_bars_by_symbol(bars, columns=())
+        .join(broadcast_calendar(sessions), "date")
         .select(
             "symbol",
             (F.lag("session").over(history()) + 1).alias("first"),

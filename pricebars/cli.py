@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -52,15 +52,19 @@ def run(spark: SparkSession, options: argparse.Namespace) -> BuildResult:
     )
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run the job in a session of its own. The exit status is 1 if the input is refused."""
-    options = parse_options(argv)
+def run_in_own_session(app_name: str, job: Callable[[SparkSession], object]) -> int:
+    """Run ``job`` with logging on, and give the exit status: 1 if the input is refused, else 0."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pricebars").setLevel(logging.INFO)
-    with SparkSession.builder.appName(options.app_name).getOrCreate() as spark:
+    with SparkSession.builder.appName(app_name).getOrCreate() as spark:
         try:
-            run(spark, options)
+            job(spark)
         except InputError as error:
             log.error("%s", error)
             return 1
     return 0
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    options = parse_options(argv)
+    return run_in_own_session(options.app_name, lambda spark: run(spark, options))

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from pricebars.analytics.quality import breaks_a_rule
 from pricebars.models.linear import Moments, weighted_sum
-from pricebars.operators.daily import daily_bars, history, typical_size, with_returns
+from pricebars.operators.daily import (
+    daily_bars,
+    history,
+    typical_size,
+    whole_history,
+    with_returns,
+)
 from pricebars.operators.joins import lookup_join
 from pricebars.operators.series import Series, with_rank
 from pricebars.schema import DAY_KEY
@@ -20,7 +26,10 @@ from pricebars.sources.scratch import materialize
 FEATURES = ("close_spike", "adjustment_spike", "open_to_close", "range", "trend_gap", "volume")
 
 NEIGHBOURS = 10
+
+# The least volatility assumed for any symbol, and for one of which only a single day is known.
 VOLATILITY_FLOOR = 0.002
+UNKNOWN_VOLATILITY = 0.05
 
 # No feature is taken to vary less than this, or its rounding noise would make bars suspect.
 VARIANCE_FLOOR = 0.05
@@ -104,7 +113,8 @@ def _surroundings(bars: DataFrame) -> DataFrame:
         sides[f"{name}_after"] = mean(column, 1, days)
     # A bad close spoils two returns, its own and the next, so neither counts as surroundings.
     local = F.least(mean("move", -NEIGHBOURS, -1), mean("move", 2, NEIGHBOURS + 1))
-    sides["volatility"] = F.greatest(local, typical_size(F.col("move")), F.lit(VOLATILITY_FLOOR))
+    floor = VOLATILITY_FLOOR + UNKNOWN_VOLATILITY / F.count("*").over(whole_history())
+    sides["volatility"] = F.greatest(local, typical_size(F.col("move")), floor)
     return daily.withColumn("move", F.abs("return_1d")).select(
         *DAY_KEY, *(value.cast("float").alias(name) for name, value in sides.items())
     )

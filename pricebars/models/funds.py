@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 from pricebars.functions.numeric import traded_volume, usable_price
 from pricebars.models.linear import Moments, fit_logistic
 from pricebars.operators.daily import daily_bars, with_returns
-from pricebars.operators.joins import broadcast_calendar
 from pricebars.sources.scratch import materialize
 
 # Expected sizes of the weights. A basket moves less than its parts, which is the main evidence.
 FEATURE_PRIORS = {
-    "typical_move": 3.0,
-    "volatility": 0.3,
-    "typical_range": 0.3,
-    "market_correlation": 0.3,
-    "log_volume": 0.1,
-    "log_price": 0.1,
+    "typical_move": 0.5,
+    "volatility": 0.15,
+    "typical_range": 0.15,
+    "log_volume": 0.05,
+    "log_price": 0.05,
 }
 
 # Moves smaller than this all count alike, so that a flat price has a finite logarithm.
@@ -32,7 +30,8 @@ def fund_scores(
     """Per symbol, its listed ``is_etf`` flag if that is unambiguous, and a learned ``prob_etf``.
 
     Symbols are dealt into ``folds`` by hash, and each fold is scored by a model trained on the
-    others. No score has seen its own label, so scores can also be used to question labels.
+    others. No score has seen its own label, so scores can also be used to question labels. Funds
+    and shares weigh the same in training, which keeps the folds' scores comparable.
     """
     spark = bars.sparkSession
     labelled = _behaviour(bars, min_returns).join(_fund_flags(listings), "symbol", "left")
@@ -48,7 +47,8 @@ def fund_scores(
     @inheritable_thread_target(spark)
     def score_of(fold: int) -> Column:
         training = examples.where(F.col("is_fund").isNotNull() & (F.col("fold") != fold))
-        return F.when(F.col("fold") == fold, fit_logistic(training, FEATURE_PRIORS, "is_fund"))
+        score = fit_logistic(training, FEATURE_PRIORS, "is_fund", balanced=True)
+        return F.when(F.col("fold") == fold, score)
 
     with ThreadPoolExecutor(folds) as pool:
         scores = list(pool.map(score_of, range(folds)))
@@ -62,35 +62,21 @@ def _fund_flags(listings: DataFrame) -> DataFrame:
 
 def _behaviour(bars: DataFrame, min_returns: int) -> DataFrame:
     change = F.col("return_1d")
-    daily = with_returns(daily_bars(bars, "high", "low", "volume"), clipped=True)
     spread = (usable_price(F.col("high")) - usable_price(F.col("low"))) / F.col("close")
-    returns = daily.where(change.isNotNull()).select(
-        "symbol",
-        "date",
-        change,
-        F.when(spread.between(0, 1), spread).alias("spread"),
-        F.log1p(traded_volume(F.col("volume"))).alias("log_volume"),
-        F.log("close").alias("log_price"),
-    )
-    market = returns.groupBy("date").agg(F.avg(change).alias("market"))
-    correlation = F.try_divide(
-        F.covar_pop(change, "market"), F.stddev_pop(change) * F.stddev_pop("market")
-    )
 
     def log_size(move: Column) -> Column:
         return F.log(F.coalesce(move, F.lit(0.0)) + SMALLEST_MOVE)
 
     return (
-        returns.join(broadcast_calendar(market), "date")
+        with_returns(daily_bars(bars, "high", "low", "volume"), clipped=True)
         .groupBy("symbol")
         .agg(
-            F.count("*").alias("num_returns"),
+            F.count(change).alias("num_returns"),
             log_size(F.median(F.abs(change))).alias("typical_move"),
             log_size(F.stddev_pop(change)).alias("volatility"),
-            log_size(F.avg("spread")).alias("typical_range"),
-            F.coalesce(correlation, F.lit(0.0)).alias("market_correlation"),
-            F.avg("log_volume").alias("log_volume"),
-            F.avg("log_price").alias("log_price"),
+            log_size(F.avg(F.when(spread.between(0, 1), spread))).alias("typical_range"),
+            F.avg(F.log1p(traded_volume(F.col("volume")))).alias("log_volume"),
+            F.avg(F.log("close")).alias("log_price"),
         )
         .where(F.col("num_returns") >= min_returns)
     )

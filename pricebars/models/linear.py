@@ -75,21 +75,26 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str) -> C
     return F.lit(None).cast("double")
 
 
-def fit_logistic(rows: DataFrame, priors: Mapping[str, float], label: str) -> Column:
+def fit_logistic(
+    rows: DataFrame, priors: Mapping[str, float], label: str, balanced: bool = False
+) -> Column:
     """The probability, strictly between 0 and 1, that the boolean ``label`` is true.
 
     ``priors`` gives for each feature the size that its weight is expected to have. Weights shrink
     towards 0 accordingly, so weak features cost little when rows are few and still count when they
-    are many.
+    are many. A ``balanced`` model takes both labels to be equally common.
     """
     total, positive = rows.agg(F.count("*"), F.count_if(label)).first()
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
     terms = [F.col(name) * prior for name, prior in priors.items()]
+    class_size = F.when(F.col(label), positive).otherwise(total - positive)
     training = rows.select(
         array_to_vector(F.array(*terms)).alias("features"),
         F.col(label).cast("double").alias("label"),
+        (total / 2 / class_size if balanced else F.lit(1.0)).alias("weight"),
     )
-    model = LogisticRegression(regParam=1 / total, standardization=False).fit(training)
+    learner = LogisticRegression(regParam=1 / total, standardization=False, weightCol="weight")
+    model = learner.fit(training)
     log_odds = clip(weighted_sum(model.coefficients, terms, model.intercept), MAX_LOG_ODDS)
     return 1 / (1 + F.exp(-log_odds))

@@ -10,10 +10,11 @@ from pricebars.operators.enrichment import enrich
 from pricebars.operators.indicators import DEFAULT_WINDOWS, IndicatorWindows
 from pricebars.operators.series import Series
 from pricebars.schema import BAR_COLUMNS
-from pricebars.sources import datasets
+from pricebars.sources import datasets, filesystem
 from pricebars.sources.listing_files import load_listings
 from pricebars.sources.price_files import load_prices
 from pricebars.sources.scratch import materialize
+from pricebars.validation import InputError
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +53,9 @@ def build_dataset(
     reports come from the written files, which stay exposed as the view ``prices_enriched``. With
     ``table``, the dataset is also registered in the catalog under that name.
     """
+    for path in (prices_path, listings_path):
+        if filesystem.lies_within(spark, path, output_path):
+            raise InputError(f"replacing {output_path} would destroy the input {path}")
     prices = load_prices(spark, prices_path, file_glob, keep_extra_columns)
     listings = load_listings(spark, listings_path)
     rows = enrich(prices.bars, listings, windows, _BY_VALUES_THEN_ID).drop("bar_id")

@@ -37,6 +37,11 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return resolve(spark, path)[1].toUri().getPath()
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or anything below it."""
+    return join(qualified(spark, path), "").startswith(join(qualified(spark, folder), ""))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = resolve(spark, path)
     return filesystem.exists(location)

@@ -77,6 +77,11 @@ def test_a_failed_check_leaves_the_target_alone(run, tmp_path, damage):
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["earlier.txt"]
 
 
+def test_the_output_may_not_contain_an_input(run, tmp_path):
+    with pytest.raises(InputError, match="would destroy"):
+        run(f"--output-path={tmp_path}")
+
+
 def test_the_command_line_refuses_a_window_below_one(run, capsys):
     with pytest.raises(SystemExit):
         run("--vol-window=0")
