@@ -39,10 +39,7 @@ def restated_bars(bars: DataFrame, windows: IndicatorWindows = DEFAULT_WINDOWS)
         *((F.col(x) * F.col("adj_close") / F.col("close")).alias(f"adj_{x}") for x in prices),
         "adj_close",
     )
-    full_from = {
-        windows.volatility_column: windows.volatility + 1,
-        **dict(zip(windows.mean_columns, windows.means)),
-    }
+    full_from = {windows.volatility_column: windows.volatility + 1, **windows.mean_lengths}
     masked = {name: F.when(F.col("bar_number") >= n, F.col(name)) for name, n in full_from.items()}
     computed = indicators_over(with_bar_number(adjusted), history(), windows, "adj_close")
     return computed.withColumns(masked).drop("bar_number")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pricebars.functions.dates import each_period
 from pricebars.functions.numeric import clearly_above, simple_return
-from pricebars.operators.daily import daily_bars, daily_returns, history, last_bars
+from pricebars.operators.daily import daily_bars, daily_returns, history, with_bar_number
+from pricebars.operators.frames import with_moving_means
 from pricebars.operators.indicators import (
     BY_DATE_AND_LOAD_ORDER,
     IndicatorWindows,
@@ -48,18 +49,17 @@ def top_movers(bars: DataFrame, places: int = 10) -> DataFrame:
 def breadth(bars: DataFrame, window: int = 50) -> DataFrame:
     """Per day, how many symbols rose, fell and stand above their moving average."""
     close, previous = F.col("close"), F.col("previous")
-    has_full_frame = F.row_number().over(history()) >= window
-    mean = F.when(has_full_frame, F.avg(close).over(last_bars(window)))
+    daily = with_bar_number(daily_bars(bars)).withColumn("previous", F.lag(close).over(history()))
+    is_above = (F.col("bar_number") >= window) & clearly_above(close, F.col("mean"))
     per_day = (
-        daily_bars(bars)
-        .withColumns({"previous": F.lag(close).over(history()), "mean": mean})
+        with_moving_means(daily, history(), "close", {"mean": window})
         .groupBy("date")
         .agg(
             F.count("*").alias("num_symbols"),
             F.count_if(close > previous).alias("advancers"),
             F.count_if(close < previous).alias("decliners"),
             F.count_if(close == previous).alias("unchanged"),
-            F.count_if(clearly_above(close, F.col("mean"))).alias(f"above_ma_{window}"),
+            F.count_if(is_above).alias(f"above_ma_{window}"),
         )
     )
     # One row per date is left by now, so a window over all of them is small.

@@ -14,7 +14,7 @@ from pricebars.operators.daily import (
     whole_history,
     with_bar_number,
 )
-from pricebars.operators.frames import SUM, with_long_frames
+from pricebars.operators.frames import SUM, Frame, with_frames
 from pricebars.operators.joins import broadcast_calendar
 from pricebars.schema import DAY_KEY
 
@@ -81,7 +81,7 @@ def market_betas(bars: DataFrame, window: int = 60) -> DataFrame:
     own, common = F.col("return_1d"), F.col("market_return")
     terms = {"x": own, "y": common, "xx": own * own, "yy": common * common, "xy": own * common}
     paired = with_bar_number(returns.join(broadcast_calendar(market), "date").withColumns(terms))
-    sums = with_long_frames(paired, history(), window, {name: (SUM, F.col(name)) for name in terms})
+    sums = with_frames(paired, history(), {name: Frame(SUM, name, window) for name in terms})
 
     x, y, xx, yy, xy = (F.col(name) / window for name in terms)
     covariance = xy - x * y

@@ -74,10 +74,9 @@ def calendar_day_indicators(
     def last_days(days: int) -> WindowSpec:
         return by_day.rangeBetween(1 - days, 0)
 
-    means = [F.avg("close").over(last_days(days)) for days in windows.means]
     framed = {
         windows.volatility_column: F.stddev_pop("return_1d").over(last_days(windows.volatility)),
-        **dict(zip(windows.mean_columns, means)),
+        **{name: F.avg("close").over(last_days(n)) for name, n in windows.mean_lengths.items()},
         f"bars_{windows.volatility}": F.count("*").over(last_days(windows.volatility)),
     }
     return (

@@ -11,7 +11,7 @@ from pricebars.operators.daily import (
     pack_histories,
     with_bar_number,
 )
-from pricebars.operators.frames import MAX, MIN, with_long_frames
+from pricebars.operators.frames import MAX, MIN, Frame, with_frames, with_moving_means
 from pricebars.schema import DAY_KEY
 
 
@@ -54,8 +54,11 @@ def crossover_backtest(bars: DataFrame, fast: int = 20, slow: int = 50) -> DataF
 def bands(bars: DataFrame, window: int = 20, width: float = 2.0, year: int = 252) -> DataFrame:
     """Bands ``width`` deviations around the moving average, and the extremes of ``year`` bars."""
     close, mean = F.col("close"), F.col(f"ma_{window}")
-    extremes = {"earlier_high": (MAX, close), "earlier_low": (MIN, close)}
-    rows = with_long_frames(daily_bars(bars), history(), year - 1, extremes).withColumns(
+    extremes = {
+        "earlier_high": Frame(MAX, "close", year - 1),
+        "earlier_low": Frame(MIN, "close", year - 1),
+    }
+    rows = with_frames(daily_bars(bars), history(), extremes).withColumns(
         {
             **{name: F.lag(name).over(history()) for name in extremes},
             f"ma_{window}": F.avg(close).over(last_bars(window)),
@@ -137,11 +140,10 @@ def _state(closed: Column, open_phase: Column) -> Column:
 
 def _with_signal(bars: DataFrame, fast: int, slow: int) -> DataFrame:
     """Daily bars with both averages, ``is_above`` and ``was_above``, null until frames are full."""
-    means = {f"ma_{length}": F.avg("close").over(last_bars(length)) for length in (fast, slow)}
+    lengths = {f"ma_{length}": length for length in (fast, slow)}
     is_above = clearly_above(F.col(f"ma_{fast}"), F.col(f"ma_{slow}"))
     return (
-        with_bar_number(daily_bars(bars))
-        .withColumns(means)
+        with_moving_means(with_bar_number(daily_bars(bars)), history(), "close", lengths)
         .withColumn("is_above", F.when(F.col("bar_number") >= slow, is_above))
         .withColumn("was_above", F.lag("is_above").over(history()))
     )

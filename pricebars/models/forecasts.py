@@ -15,6 +15,7 @@ from pricebars.operators.daily import (
     with_bar_number,
     with_returns,
 )
+from pricebars.operators.frames import with_moving_means
 from pricebars.schema import DAY_KEY
 from pricebars.sources.scratch import materialize
 
@@ -65,12 +66,12 @@ def forecast_direction(
     ``went_up`` is the outcome, null on a symbol's last bar.
     """
     close, volatility = F.col("close"), F.col("volatility") + VOLATILITY_FLOOR
-    measured = with_bar_number(with_returns(daily_bars(bars), clipped=True)).withColumns(
+    daily = with_bar_number(with_returns(daily_bars(bars), clipped=True))
+    lengths = {"fast_mean": fast, "slow_mean": slow}
+    measured = with_moving_means(daily, history(), "close", lengths).withColumns(
         {
             "previous": F.lag(close).over(history()),
             "volatility": F.stddev_pop("return_1d").over(last_bars(fast)),
-            "fast_mean": F.avg(close).over(last_bars(fast)),
-            "slow_mean": F.avg(close).over(last_bars(slow)),
             "went_up": F.lead(close).over(history()) > close,
             "known_on": F.lead("date").over(history()),
         }

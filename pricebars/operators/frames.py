@@ -1,26 +1,46 @@
-"""Sums and extremes over long sliding frames."""
+"""Sums, means and extremes over sliding frames.
+
+Spark aggregates a sliding frame afresh for every row. Here a long frame is tiled with short blocks,
+which are aggregated once and then looked up. That takes about ``sqrt(length)`` steps per row
+instead of ``length``. Unlike a difference of running totals it loses no precision, and a NaN spoils
+only the frames that hold it.
+"""
 
-import math
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+# Looking up a block costs about as much as aggregating this many rows.
+_LOOKUP_COST = 3
+
 
 class Reduction(NamedTuple):
-    """An aggregate, and how to combine its results for two frames."""
+    """An aggregate, how to combine its results for two frames, and its result for no rows."""
 
-    aggregate: Callable[[Column], Column]
+    aggregate: Callable[[str], Column]
     combine: Callable[[Column, Column], Column]
+    empty: int | None
+
+    def over(self, column: str, frame: WindowSpec) -> Column:
+        return F.coalesce(self.aggregate(column).over(frame), F.lit(self.empty))
+
 
+SUM = Reduction(F.sum, operator.add, 0)
+COUNT = Reduction(F.count, operator.add, 0)
+MAX = Reduction(F.max, F.greatest, None)
+MIN = Reduction(F.min, F.least, None)
 
-# A sum is meaningful only once its frame is full; the extremes also allow short frames.
-SUM = Reduction(F.sum, operator.add)
-MAX = Reduction(F.max, F.greatest)
-MIN = Reduction(F.min, F.least)
+
+class Frame(NamedTuple):
+    """A reduction of ``column`` over the last ``length`` rows. Nulls are skipped."""
+
+    reduction: Reduction
+    column: str
+    length: int
 
 
 def trailing(window: WindowSpec, length: int) -> WindowSpec:
@@ -28,30 +48,43 @@ def trailing(window: WindowSpec, length: int) -> WindowSpec:
     return window.rowsBetween(1 - length, 0)
 
 
-def with_long_frames(
-    rows: DataFrame,
-    window: WindowSpec,
-    length: int,
-    columns: Mapping[str, tuple[Reduction, Column]],
-) -> DataFrame:
-    """Add each of ``columns``: a reduction of a value over the last ``length`` rows.
-
-    Spark aggregates a sliding frame afresh for every row. Tiling it with short blocks, which are
-    aggregated once and then looked up, takes about ``2 * sqrt(length)`` steps instead of
-    ``length``. Unlike a difference of running totals, it loses no precision.
-    """
-    block = math.isqrt(length)
-    head = length % block
+def with_frames(rows: DataFrame, window: WindowSpec, frames: Mapping[str, Frame]) -> DataFrame:
+    """Add a column for each of ``frames``. Those that differ only in length share their blocks."""
+    size = _block_size({frame.length for frame in frames.values()})
+    names = {(frame.reduction, frame.column): f"_block_{name}" for name, frame in frames.items()}
     blocks = {
-        f"_block_{name}": reduction.aggregate(value).over(trailing(window, block))
-        for name, (reduction, value) in columns.items()
+        name: reduction.over(column, trailing(window, size))
+        for (reduction, column), name in names.items()
     }
 
-    def combined(name: str, reduction: Reduction, value: Column) -> Column:
-        parts = [F.lag(f"_block_{name}", lag).over(window) for lag in range(head, length, block)]
+    def tiled(reduction: Reduction, column: str, length: int) -> Column:
+        block, head = names[reduction, column], length % size
+        parts = [
+            F.lag(block, lag, reduction.empty).over(window) if lag else F.col(block)
+            for lag in range(head, length, size)
+        ]
         if head:
-            parts.append(reduction.aggregate(value).over(trailing(window, head)))
+            parts.append(reduction.over(column, trailing(window, head)))
         return reduce(reduction.combine, parts)
 
-    results = {name: combined(name, *definition) for name, definition in columns.items()}
+    results = {name: tiled(*frame) for name, frame in frames.items()}
     return rows.withColumns(blocks).withColumns(results).drop(*blocks)
+
+
+def with_moving_means(
+    rows: DataFrame, window: WindowSpec, column: str, lengths: Mapping[str, int]
+) -> DataFrame:
+    """Add, under each name in ``lengths``, the mean of ``column`` over that many rows."""
+    if not lengths:
+        return rows
+    sums = {name: Frame(SUM, column, length) for name, length in lengths.items()}
+    counts = {f"_count_{name}": Frame(COUNT, column, length) for name, length in lengths.items()}
+    means = {name: F.try_divide(name, count) for name, count in zip(sums, counts)}
+    return with_frames(rows, window, sums | counts).withColumns(means).drop(*counts)
+
+
+def _block_size(lengths: Collection[int]) -> int:
+    def steps(size: int) -> int:
+        return size + sum(_LOOKUP_COST * ((n - 1) // size) + n % size for n in lengths)
+
+    return min(range(1, max(lengths) + 1), key=steps)

@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from pricebars.functions.names import quoted
 from pricebars.functions.numeric import simple_return
-from pricebars.operators.frames import trailing
+from pricebars.operators.frames import trailing, with_moving_means
 from pricebars.operators.series import Series, last_rows, over_trailing_rows
 from pricebars.validation import require_columns
 
@@ -47,9 +48,13 @@ class IndicatorWindows:
     def volatility_column(self) -> str:
         return f"vol_{self.volatility}d"
 
+    @property
+    def mean_lengths(self) -> dict[str, int]:
+        return {f"ma_{length}": length for length in self.means}
+
     @property
     def mean_columns(self) -> list[str]:
-        return [f"ma_{length}" for length in self.means]
+        return list(self.mean_lengths)
 
     @property
     def columns(self) -> list[str]:
@@ -104,9 +109,10 @@ def indicators_over(
 ) -> DataFrame:
     """The indicators over one plain window, for series known to be short, such as daily bars."""
     volatility = F.stddev_pop(RETURN_COLUMN).over(trailing(window, windows.volatility))
-    means = [F.avg(price).over(trailing(window, length)) for length in windows.means]
-    framed = {windows.volatility_column: volatility, **dict(zip(windows.mean_columns, means))}
-    return rows.withColumn(RETURN_COLUMN, step_return(price, window)).withColumns(framed)
+    rows = rows.withColumn(RETURN_COLUMN, step_return(price, window))
+    rows = with_moving_means(rows, window, price, windows.mean_lengths)
+    kept = quoted(name for name in rows.columns if name not in windows.columns)
+    return rows.withColumn(windows.volatility_column, volatility).select(*kept, *windows.columns)
 
 
 def latest_indicators(

@@ -10,6 +10,7 @@ from pricebars import settings
 from pricebars.functions.names import quoted
 from pricebars.operators.search import with_count_at_most
 from pricebars.operators.series import MIN_SAMPLES_PER_PIECE, rows_per_piece
+from pricebars.sources.scratch import materialize
 
 _WORD_BYTES = 8
 
@@ -85,6 +86,7 @@ def as_of_join(
         .agg(F.sort_array(F.collect_list(F.struct(valid_from, *attributes))).alias("_versions"))
         .withColumn("_starts", F.col("_versions")[valid_from])
     )
+    timelines = materialize(timelines, "timelines")
     longest = timelines.agg(F.max(F.size("_starts"))).first()[0] or 0
     joined = lookup_join(facts, timelines, [key], spread_by=spread_by)
     found = with_count_at_most(joined, "_started", F.col("_starts"), F.col(date), longest)

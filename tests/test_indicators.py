@@ -86,7 +86,7 @@ def indicators_by_loop(bars: list[tuple], windows: IndicatorWindows) -> list[tup
         max_size=120,
     ),
     windows=st.builds(
-        IndicatorWindows, st.lists(st.integers(1, 12), max_size=2), st.integers(1, 6)
+        IndicatorWindows, st.lists(st.integers(1, 30), max_size=3), st.integers(1, 6)
     ),
 )
 def test_cutting_series_into_pieces_changes_no_value(spark, scaled_down, bars, windows):

@@ -48,6 +48,7 @@ def test_cutting_a_hot_symbol_adds_neither_a_scan_nor_a_shuffle(plan_of, scaled_
     plan = plan_of(indicators.technical_indicators)
     assert "_piece" in plan
     assert (shuffles(plan), plan.count("FileScan"), plan.count("Sort ")) == (1, 1, 1)
+    assert plan.count("Window [") == 2
 
 
 def test_a_hot_symbol_is_reduced_to_days_before_it_reaches_one_task(plan_of, configure):
