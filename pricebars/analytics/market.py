@@ -171,14 +171,14 @@ def active_symbols(bars: DataFrame, precision_bits: int = 14) -> DataFrame:
     """
     # Hashing first lets the empty string count, which the sketch would skip.
     sketch = F.hll_sketch_agg(F.xxhash64("symbol"), precision_bits)
+    # The estimate of a sketch that was never merged depends on the order of its rows.
+    merged = F.hll_union_agg("symbols")
+    estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
     return (
         bars.where(F.col("date").isNotNull() & (F.col("volume") > 0))
         .groupBy("date")
         .agg(F.count("*").alias("bars"), sketch.alias("symbols"))
         .select(each_period("day", "month", "year"), "bars", "symbols")
         .groupBy("grain", "period_start")
-        .agg(
-            F.sum("bars").alias("num_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("symbols")).alias("approx_symbols"),
-        )
+        .agg(F.sum("bars").alias("num_rows"), estimate.alias("approx_symbols"))
     )

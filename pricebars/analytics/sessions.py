@@ -101,7 +101,7 @@ def resample(bars: DataFrame, grains: tuple[str, ...] = ("week", "month")) -> Da
             F.max(usable_price(F.col("high"))).alias("high"),
             F.min(usable_price(F.col("low"))).alias("low"),
             F.max_by("close", "date").alias("close"),
-            F.sum(traded_volume(F.col("volume"))).alias("volume"),
+            F.try_sum(traded_volume(F.col("volume"))).alias("volume"),
             F.count("*").alias("num_bars"),
         )
         .withColumn("period_return", step_return("close", in_order))

@@ -6,7 +6,7 @@ Spark's casts alone accept too much: ``2024`` would be a date and ``12d`` a pric
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"^\d{4}-\d{1,2}-\d{1,2}(?:[ T]|$)"
+_DATE = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}(?:[ T]|$)"
 _NUMBER = r"^\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:nan|infinity|inf))\s*+$"
 
 

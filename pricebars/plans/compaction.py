@@ -22,7 +22,7 @@ def year_inventory(compacted: DataFrame) -> DataFrame:
         F.count("*").alias("num_rows"),
         F.count_distinct("symbol").alias("num_symbols"),
         *date_span(),
-        F.sum("volume").alias("total_volume"),
+        F.try_sum("volume").alias("total_volume"),
         F.avg("close").alias("avg_close"),
     )
     files = compacted.groupBy(F.col("year").alias("folder")).agg(

@@ -90,19 +90,22 @@ def refresh_by_month(
     Finished batches are skipped. A batch is named after its month and content, so a month that has
     received more updates since is applied again.
     """
-    month = F.date_format(F.col("received_at").cast("date"), "yyyy-MM")
+    received_at = F.col("received_at")
     months = (
         updates.where(F.col("date").isNotNull())
-        .groupBy(month.alias("month"))
+        .groupBy(F.trunc(received_at.cast("date"), "month").alias("start"))
         .agg(F.count("*").alias("size"), F.max("update_id").alias("last_id"))
+        .withColumn("end", F.add_months("start", 1))
     )
     applied = []
-    for row in sorted(months.collect()):
-        batch = f"{row.month}_{row.size}_{row.last_id}"
+    for month in sorted(months.collect()):
+        batch = f"{month.start:%Y-%m}_{month.size}_{month.last_id}"
         if table.has_batch(batch):
             log.info("batch %s was applied before", batch)
             continue
-        refresh_indicators(table, updates.where(month == row.month), batch, windows)
+        start, end = (F.lit(day).cast("timestamp_ntz") for day in (month.start, month.end))
+        received = updates.where((received_at >= start) & (received_at < end))
+        refresh_indicators(table, received, batch, windows)
         applied.append(batch)
     return applied
 

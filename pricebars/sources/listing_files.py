@@ -30,7 +30,9 @@ def scan_listings(spark: SparkSession, path: str) -> DataFrame:
     # Records that span lines make a file unsplittable, so they are allowed only if there are any.
     open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
     spans_lines = not spark.read.text(pattern).where(open_quote).isEmpty()
-    return spark.read.csv(pattern, header=True, escape='"', multiLine=spans_lines)
+    # When Spark's parser skips a quoted field, it can lose track of quotes and shift the rest.
+    reader = spark.read.option("columnPruning", False)
+    return reader.csv(pattern, header=True, escape='"', multiLine=spans_lines)
 
 
 def known_columns(scanned: DataFrame) -> DataFrame:

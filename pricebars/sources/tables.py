@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pricebars.schema import TABLE_SCHEMAS
 from pricebars.sources import filesystem
 
+# By default a file stream skips files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, with its declared schema if it has one."""
@@ -20,6 +23,6 @@ def stream_table(
     pattern = filesystem.join(filesystem.literal(data_dir), f"{{{name}.parquet}}")
     return (
         spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("maxBytesPerTrigger", bytes_per_batch)
+        .options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE)
         .parquet(pattern)
     )

@@ -11,6 +11,7 @@ from pricebars.sources import filesystem
 from pricebars.sources.csv_files import relative_path
 from pricebars.sources.datasets import write_batch
 from pricebars.sources.price_files import CSV_NAMES, price_texts
+from pricebars.sources.tables import ANY_FILE_AGE
 
 _BAR_TABLE_SCHEMA = f"file_path string, {BAR_SCHEMA}"
 
@@ -21,7 +22,7 @@ def watch_folder(spark: SparkSession, path: str, files_per_batch: int = 100_000)
         recursiveFileLookup=True,
         pathGlobFilter=CSV_NAMES,
         maxFilesPerTrigger=files_per_batch,
-        maxFileAge="36500d",
+        maxFileAge=ANY_FILE_AGE,
     ).text(filesystem.literal(path), wholetext=True)
     file_path = relative_path(F.col("_metadata.file_path"), filesystem.absolute_path(spark, path))
     return texts.select(file_path.alias("file_path"), F.col("value").alias("file_text"))

@@ -1,11 +1,13 @@
 """Sketch-based reports stay within their error bounds."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from pricebars.analytics.market import QUANTILES
+from pricebars.analytics.market import QUANTILES, active_symbols
 from pricebars.queries import cross_section
 from tests import brute_force
 from tests.comparing import run_sql
+from tests.samples import day
 
 
 def test_return_quantiles_are_real_returns_near_their_rank(spark, data_dir):
@@ -35,3 +37,13 @@ def test_active_symbols_are_close_to_the_exact_counts(spark, data_dir):
         assert list(row[:3]) == exact_part
         assert row.approx_symbols >= 1
         assert abs(row.approx_symbols - symbols) <= max(2, 0.05 * symbols)
+
+
+def test_repeats_and_partitioning_do_not_move_a_large_estimate(spark):
+    bars = spark.range(20_000, numPartitions=1).withColumns(
+        {"symbol": F.col("id").cast("string"), "date": F.lit(day(0)), "volume": F.lit(1)}
+    )
+    repeated = bars.union(bars.repartition(3))
+    once, twice = (active_symbols(rows).collect() for rows in (bars, repeated))
+    (estimate,) = {row.approx_symbols for row in once + twice}
+    assert abs(estimate - 20_000) < 0.05 * 20_000

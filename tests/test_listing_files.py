@@ -1,5 +1,9 @@
 """Reading listing files from disk. The listings are made up for the tests."""
 
+import csv
+import io
+from itertools import product
+
 import pytest
 
 from pricebars.plans.salvage import load_listing_extracts
@@ -25,6 +29,15 @@ def test_known_columns_keep_their_text_and_absent_ones_are_left_out(spark, tmp_p
     assert_rows(listings, expected)
 
 
+def test_quotes_in_a_dropped_column_do_not_shift_the_others(spark, tmp_path):
+    texts = ["".join(chars) for size in range(3) for chars in product('A,"', repeat=size)]
+    rows = list(product(texts, repeat=3))
+    file = io.StringIO()
+    csv.writer(file, quoting=csv.QUOTE_ALL).writerows([("Note", "Symbol", "ETF"), *rows])
+    expected = [(symbol or None, etf or None) for _, symbol, etf in rows]
+    assert_rows(load(spark, tmp_path, file.getvalue()), expected)
+
+
 def test_a_quoted_name_may_span_lines(spark, tmp_path):
     listings = load(spark, tmp_path, 'Symbol,Security Name\nA,"two\nlines"\nB,one\n')
     assert_rows(listings, [("A", "two\nlines"), ("B", "one")])

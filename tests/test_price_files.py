@@ -142,7 +142,7 @@ PARSED_VALUES = {
     parsing.parse_date: {
         "2024-1-2": JAN_2,
         "2024-01-02T23:59:00Z": JAN_2,
-        **dict.fromkeys(["2024", "2024-01", "2023-02-29", "24-01-02", "2024-01-02x"]),
+        **dict.fromkeys(["2024", "2024-01", "2023-02-29", "24-01-02", "2024-01-02x", "0000-1-1"]),
     },
     parsing.parse_number: {
         "-1.5e2": -150.0,

@@ -1,5 +1,6 @@
 """Streams give the same tables across shuffled batches, restarts and replayed batches."""
 
+import os
 import random
 from types import SimpleNamespace
 
@@ -44,7 +45,10 @@ def test_batches_restarts_and_replays_do_not_matter(
     order = random.Random(0).sample(range(len(feed)), len(feed))
 
     def deliver(part):
-        pq.write_table(feed.take(order[part::3]), landing / f"{feed_name}.parquet/{part}.parquet")
+        """Land a third of the feed, in a file that looks a year older than the one before."""
+        path = landing / f"{feed_name}.parquet/{part}.parquet"
+        pq.write_table(feed.take(order[part::3]), path)
+        os.utime(path, (0, path.stat().st_mtime - part * 365 * 86_400))
 
     deliver(0)
     query(spark, str(landing), output)
