@@ -98,7 +98,10 @@ def with_rank(rows: DataFrame, series: Series, rank: str, size: str) -> DataFram
 
 
 def last_rows(rows: DataFrame, series: Series, count: int) -> DataFrame:
-    """The last ``count`` rows of each series. Spark trims each task's rows before the shuffle."""
+    """The last ``count`` rows of each series.
+
+    For a count of up to 1,000, Spark trims each task's rows before the shuffle.
+    """
     newest_first = Window.partitionBy(*series.keys).orderBy(*map(F.desc_nulls_last, series.order))
     aged = rows.withColumn("_age", F.row_number().over(newest_first))
     return aged.where(F.col("_age") <= count).drop("_age")

@@ -46,23 +46,35 @@ def merge_price_updates(
 ) -> None:
     """Let the highest ``update_id`` of each symbol and date win. Undated updates are set aside."""
     write_batch(updates.where(F.col("date").isNull()), quarantine_path, batch)
-    stored = (
-        narrowed_to(table.versions(), updates.select(*DAY_KEY))
-        .groupBy(*DAY_KEY)
-        .agg(
-            F.max("update_id").alias("stored_id"),
-            F.bool_or(F.col("action") != "inserted").alias("was_there_at_start"),
-        )
-    )
     changes = (
         newest_bars(updates, "update_id")
-        .join(stored, list(DAY_KEY), "left")
+        .join(_stored_state(table, updates), list(DAY_KEY), "left")
         .where(F.col("stored_id").isNull() | (F.col("update_id") > F.col("stored_id")))
         .withColumn("action", F.when(F.col("was_there_at_start"), "updated").otherwise("inserted"))
     )
     table.upsert(changes, batch)
 
 
+def _stored_state(table: KeyedTable, updates: DataFrame) -> DataFrame:
+    """What the table knows of the updates' keys: ``stored_id`` and ``was_there_at_start``.
+
+    A bar that an earlier update inserted counts for the same as no bar. Saying so in the scan lets
+    Parquet's statistics skip the files of past batches, so a stream does not slow down as it grows.
+    """
+    lowest_id, first_day = updates.agg(F.min("update_id"), F.unix_date(F.min("date"))).first()
+    can_matter = (F.col("update_id") >= lowest_id) | (F.col("action") != "inserted")
+    in_reach = F.col("date") >= F.date_from_unix_date(F.lit(first_day))
+    versions = table.versions().where(in_reach & can_matter)
+    return (
+        narrowed_to(versions, updates.select(*DAY_KEY))
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.max("update_id").alias("stored_id"),
+            F.bool_or(F.col("action") != "inserted").alias("was_there_at_start"),
+        )
+    )
+
+
 def start_listing_table(table: KeyedTable, listings: DataFrame) -> None:
     """Fill the table from raw ``listings``, repeats included, unless an earlier run has."""
     if not table.exists():

@@ -95,7 +95,6 @@ def refresh_by_month(
         updates.where(F.col("date").isNotNull())
         .groupBy(F.trunc(received_at.cast("date"), "month").alias("start"))
         .agg(F.count("*").alias("size"), F.max("update_id").alias("last_id"))
-        .withColumn("end", F.add_months("start", 1))
     )
     applied = []
     for month in sorted(months.collect()):
@@ -103,7 +102,8 @@ def refresh_by_month(
         if table.has_batch(batch):
             log.info("batch %s was applied before", batch)
             continue
-        start, end = (F.lit(day).cast("timestamp_ntz") for day in (month.start, month.end))
+        start = F.lit(month.start.isoformat()).cast("timestamp_ntz")
+        end = start + F.make_ym_interval(months=F.lit(1))
         received = updates.where((received_at >= start) & (received_at < end))
         refresh_indicators(table, received, batch, windows)
         applied.append(batch)
