@@ -5,9 +5,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pricebars import settings
+from pricebars.operators import versions
 from pricebars.operators.joins import fits_broadcast, lookup_join
 from pricebars.operators.search import with_count_at_most
 from pricebars.operators.series import Series, over_trailing_rows, with_rank
+from pricebars.queries.inputs import raw_bars
 from tests.comparing import assert_rows, assert_same_rows
 
 ROWS = 30_000
@@ -48,6 +50,17 @@ def test_cuts_work_for_any_type_of_order(spark, scaled_down, kind):
     assert_same_rows(over_trailing_rows(rows, BY_TICK, 1, compute), compute(rows, BY_TICK.window()))
 
 
+@pytest.mark.parametrize("listed_at_most", [5, 0])
+def test_newest_bars_do_not_depend_on_which_symbols_are_hot(
+    spark, awkward_dir, configure, monkeypatch, listed_at_most
+):
+    configure({settings.MIN_PIECE_ROWS.key: 700})
+    monkeypatch.setattr(versions, "MAX_HOT_SYMBOLS", listed_at_most)
+    bars = raw_bars(spark, awkward_dir)
+    expected = versions.newest_bars(bars).drop("bar_id")
+    assert_same_rows(versions.newest_bars_by_symbol(bars), expected)
+
+
 def test_ranks_equal_row_numbers(spark, either_limits):
     rows = skewed(spark, None)
     expected = rows.withColumns(
