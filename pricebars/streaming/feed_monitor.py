@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars.functions.numeric import is_usable_price
+from pricebars.operators.joins import narrowed_to
 from pricebars.operators.listings import with_exchange
 from pricebars.sources import filesystem
 from pricebars.sources.datasets import clustered_by
@@ -43,7 +44,7 @@ class FeedMonitor:
         with filesystem.batched_listing(self.spark):
             ledger = self.spark.read.load(folders, "parquet", entries.schema, basePath=ledger_path)
         hours = self.spark.createDataFrame(touched)
-        self.table.upsert(self._count(ledger.join(hours, ["day", "hour"], "left_semi")), batch)
+        self.table.upsert(self._count(narrowed_to(ledger, hours)), batch)
 
     def counts(self) -> DataFrame:
         """The counts of every hour so far."""

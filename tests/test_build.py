@@ -4,7 +4,7 @@ import logging
 
 import pytest
 
-from pricebars import cli
+from pricebars import build_dataset, cli
 from pricebars.schema import BAR_COLUMNS, LISTING_COLUMNS, LISTING_HEADERS
 from pricebars.validation import InputError
 from tests.comparing import assert_rows, assert_same_rows
@@ -55,6 +55,16 @@ def test_extra_columns_reach_the_dataset_on_request(run, tmp_path, either_limits
     assert_rows(dataset.select("symbol", "`Div. Paid`"), [("X", "0.5")])
 
 
+def test_all_paths_may_be_on_another_file_system(spark, tmp_path, configure, either_limits):
+    write_files(tmp_path, INPUTS)
+    root = "viewfs://cluster/data"
+    mount = {"fs.viewfs.mounttable.cluster.link./data": tmp_path.as_uri()}
+    configure(mount | {"fs.viewfs.impl.disable.cache": "true"})
+    result = build_dataset(spark, f"{root}/stocks", f"{root}/listings.csv", f"{root}/out")
+    assert result.summary.collect() == [("0050", 1, 9, None), ("A", 6, 4, 0.125)]
+    assert (tmp_path / "out" / "symbol=0050").is_dir()
+
+
 def test_a_rerun_replaces_what_a_stopped_run_left(run, tmp_path):
     first = run().dataset.toArrow()
     write_files(tmp_path / "out", {"symbol=GONE/part.parquet": "torn", "_temporary/0/x": ""})
