@@ -1,25 +1,16 @@
-"""Symbols that move together: an exact matrix of the most traded, and a search among all."""
-
-import math
-from functools import partial
+"""The covariance and correlation matrix of the most traded symbols."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebars import settings
 from pricebars.functions.numeric import MIN_VARIANCE, traded_volume
-from pricebars.functions.ragged import flat, on_calendar
 from pricebars.operators.daily import daily_bars, daily_returns, pack_histories
-from pricebars.operators.joins import lookup_join
-from pricebars.operators.tiles import compare_in_tiles
-from pricebars.sources.scratch import materialize
 
+# The sums, over two symbols' common days, of 1, their returns a and b, and the products of those.
 _SUMS = ("days", "a", "b", "aa", "bb", "ab")
-_SKETCH_WORDS = 4
-_DATES_PER_BLOCK = 1024
 
 
 def most_traded(bars: DataFrame, count: int) -> DataFrame:
@@ -37,7 +28,7 @@ def liquid_matrix(bars: DataFrame, size: int = 200, min_days: int = 60) -> DataF
 
     Each year's returns form a small matrix whose products give the sums for all pairs at once.
     """
-    symbols = sorted(row.symbol for row in most_traded(bars, size).collect())
+    symbols = [row.symbol for row in most_traded(bars, size).collect()]
     schema = "symbol_a string, symbol_b string, " + ", ".join(f"{name} double" for name in _SUMS)
     sums = (
         daily_returns(bars.where(F.col("symbol").isin(symbols)), clipped=True)
@@ -73,100 +64,3 @@ def _pair_sums(returns: pa.Table) -> pa.Table:
     a, b = np.nonzero(np.triu(days, 1))
     pairs = {"symbol_a": symbols.take(a), "symbol_b": symbols.take(b)}
     return pa.table(pairs | {name: matrix[a, b] for name, matrix in sums.items()})
-
-
-def similar_pairs(
-    bars: DataFrame, threshold: float = 0.9, min_moves: int = 60, miss_rate: float = 0.001
-) -> DataFrame:
-    """The pairs of symbols whose vectors of returns by date have a cosine of ``threshold`` or more.
-
-    Random hyperplanes (Charikar, 2002) put similar vectors in common buckets, and only those are
-    compared, exactly. So no pair is false; one at the threshold is missed with the probability
-    ``miss_rate``, and closer ones less often.
-    """
-    moves = daily_returns(bars, clipped=True).where(F.col("return_1d") != 0)
-    packed = pack_histories(moves, "return_1d").where(F.size("date") >= min_moves)
-    vectors = materialize(packed.withColumnRenamed("symbol", "item"), "vectors")
-
-    # Longer bucket keys keep chance collisions rare as symbols grow; more bands make up for them.
-    differs = math.acos(threshold) / math.pi
-    bits = min(max(vectors.count().bit_length() + 4, 12), 30)
-    bands = math.ceil(-math.log(miss_rate) / (1 - differs) ** bits)
-    signed = vectors.select("item", _signature(bands, bits).alias("signature"))
-    signed = materialize(signed.select("item", "signature.*"), "signatures")
-
-    return compare_in_tiles(
-        vectors,
-        materialize(_promising_memberships(signed, differs), "memberships"),
-        partial(_similar_in_tiles, threshold=threshold),
-        "symbol_a string, symbol_b string, similarity double",
-    )
-
-
-def _signature(bands: int, bits: int) -> Column:
-    """A vector's sides of many hyperplanes, as one bucket per band and as a short ``sketch``."""
-    sketch_bits = 64 * _SKETCH_WORDS
-    width = sketch_bits + bands * bits
-
-    def normals_on(day: int) -> np.ndarray:
-        # Seeding by date gives every task the same hyperplanes without sharing a calendar.
-        return np.random.default_rng(day % (1 << 32)).standard_normal(width, dtype=np.float32)
-
-    @F.arrow_udf("buckets array<bigint>, sketch array<bigint>")
-    def sign(dates: pa.Array, returns: pa.Array) -> pa.Array:
-        calendar = np.unique(flat(dates))
-        heights = np.zeros((len(dates), width), dtype=np.float32)
-        for block in np.array_split(calendar, 1 + len(calendar) // _DATES_PER_BLOCK):
-            normals = np.array([normals_on(day) for day in block.astype(np.int64)])
-            heights += on_calendar(dates, returns, block).astype(np.float32) @ normals
-        above = heights > 0
-        sketch = np.packbits(above[:, :sketch_bits], axis=1).view(np.int64)
-        place_values = 1 << np.arange(bits, dtype=np.int32)
-        keys = above[:, sketch_bits:].reshape(-1, bands, bits) @ place_values
-        buckets = keys + (np.arange(bands) << bits)
-        return pa.StructArray.from_arrays([list(buckets), list(sketch)], ["buckets", "sketch"])
-
-    return sign("date", "return_1d")
-
-
-def _promising_memberships(signed: DataFrame, differs: float) -> DataFrame:
-    """``item`` and ``bucket``, unless the sketches show that nothing in the bucket is close.
-
-    The test is a semi join, so it makes no pairs. Crowded buckets skip it and are kept whole.
-    """
-    members = signed.select("item", "sketch", F.explode("buckets").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("crowd"))
-    crowded = crowded.where(F.col("crowd") > settings.TILE_SIZE.of(signed.sparkSession))
-    marked = lookup_join(members, materialize(crowded, "crowds"), ["bucket"], spread_by=["item"])
-
-    sparse = marked.where(F.col("crowd").isNull())
-    others = sparse.toDF(*(f"other_{name}" for name in sparse.columns))
-    distance = sum(
-        F.bit_count(F.get("sketch", word).bitwiseXOR(F.get("other_sketch", word)))
-        for word in range(_SKETCH_WORDS)
-    )
-    expected = 64 * _SKETCH_WORDS * differs
-    is_close = distance <= expected + 4.5 * math.sqrt(expected * (1 - differs))
-    neighbours = [F.col("bucket") == F.col("other_bucket"), F.col("item") != F.col("other_item")]
-    promising = sparse.join(others, [*neighbours, is_close], "left_semi")
-    return promising.unionByName(marked.where(F.col("crowd").isNotNull())).select("item", "bucket")
-
-
-def _similar_in_tiles(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
-    calendar = np.union1d(flat(left["date"]), flat(right["date"]))
-
-    def unit_vectors(tile: pa.Table) -> np.ndarray:
-        vectors = on_calendar(tile["date"], tile["return_1d"], calendar)
-        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-    cosines = unit_vectors(left) @ unit_vectors(right).T
-    wanted = cosines >= threshold
-    a, b = np.nonzero(np.triu(wanted, 1) if left is right else wanted)
-    ends = left["item"].take(a), right["item"].take(b)
-    return pa.table(
-        {
-            "symbol_a": pc.min_element_wise(*ends),
-            "symbol_b": pc.max_element_wise(*ends),
-            "similarity": np.minimum(cosines[a, b], 1.0),
-        }
-    )

@@ -104,20 +104,23 @@ def segment_rollup(bars: DataFrame, listings: DataFrame, window: int = 20) -> Da
         F.try_divide(total(f"{column}_sum"), total(f"{column}_count")).alias(name)
         for name, column in measures.items()
     ]
-    rolled = (
+    grouped_by = [
+        F.when(F.col("depth") > index, F.col(name)).alias(name)
+        for index, name in enumerate(SEGMENT_COLUMNS)
+    ]
+    # This blank row gives a grand total even without bars, which ``rollup`` would not.
+    blank = bars.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("depth"))
+    return (
         per_symbol.join(segments, "symbol", "left")
-        .rollup(*SEGMENT_COLUMNS)
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(SEGMENT_COLUMNS)))))
+        .unionByName(blank, allowMissingColumns=True)
+        .groupBy("depth", *grouped_by)
         .agg(
-            (len(SEGMENT_COLUMNS) - F.bit_count(F.grouping_id())).alias("depth"),
-            total("bars").alias("num_rows"),
+            F.coalesce(total("bars"), F.lit(0)).alias("num_rows"),
             F.count_distinct("symbol").alias("num_symbols"),
             *means,
         )
     )
-    # Spark's rollup of no rows has no grand total.
-    top = bars.sparkSession.range(1).select(F.lit(0).alias("depth"))
-    rolled = rolled.join(top, "depth", "full").fillna(0, ["num_rows", "num_symbols"])
-    return rolled.select("depth", *SEGMENT_COLUMNS, "num_rows", "num_symbols", *measures)
 
 
 def momentum_fifths(bars: DataFrame, months: int = 6) -> DataFrame:

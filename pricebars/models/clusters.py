@@ -12,6 +12,7 @@ from pricebars.operators.daily import daily_bars, with_returns
 from pricebars.sources.scratch import materialize
 
 FEATURES = ("mean_return", "volatility", "log_volume")
+MIN_TASKS = 4
 SYMBOLS_PER_TASK = 250_000
 
 
@@ -41,7 +42,7 @@ def cluster_by_risk(bars: DataFrame, clusters: int = 5) -> DataFrame:
     point = array_to_vector(F.array(*moments.standardised().values()))
     points = profiles.withColumn("features", point)
     # The start is drawn per partition, so reruns agree only if the rows are laid out alike.
-    tasks = 1 + moments.count // SYMBOLS_PER_TASK
+    tasks = max(MIN_TASKS, moments.count // SYMBOLS_PER_TASK)
     laid_out = points.repartition(tasks, "symbol").sortWithinPartitions("symbol")
     model = KMeans(k=clusters, seed=0, initSteps=clusters, maxIter=100, tol=1e-3).fit(laid_out)
 

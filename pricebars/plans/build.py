@@ -65,13 +65,13 @@ def build_dataset(
         datasets.write_table(rows, table, output_path)
 
     dataset = datasets.read_by_symbol(spark, output_path, rows.schema)
-    reports.register_view(dataset)
-    per_symbol = materialize(reports.summary(spark, windows), "summary")
+    view = reports.register_view(dataset)
+    per_symbol = materialize(reports.summary(view, windows), "summary")
     result = BuildResult(
         dataset=dataset,
         ingested=prices.counts,
         enriched=reports.log_counts("enriched", per_symbol),
-        preview=reports.preview(spark, windows, BY_VALUES, symbols=per_symbol),
+        preview=reports.preview(view, windows, BY_VALUES, symbols=per_symbol),
         summary=per_symbol.orderBy("symbol"),
     )
     _log_head("preview", result.preview)

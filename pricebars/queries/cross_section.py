@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricebars.analytics import copies, correlation, market, risk
+from pricebars.analytics import copies, correlation, lookalikes, market, risk
 from pricebars.queries.inputs import (
     CLIPPED_RETURNS_SQL,
     DAILY_BARS_SQL,
@@ -139,7 +139,7 @@ JOIN (SELECT symbol, count(*) AS num_links FROM links GROUP BY symbol) USING (sy
 
 def approx_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs among all symbols whose returns move almost alike, such as share classes."""
-    return correlation.similar_pairs(raw_bars(spark, data_dir))
+    return lookalikes.similar_pairs(raw_bars(spark, data_dir))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

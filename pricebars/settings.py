@@ -1,4 +1,4 @@
-"""Tuning knobs, read from the session. They change how a job runs, never what it returns."""
+"""Tuning knobs, read from the session. They change how a job runs, not what it computes."""
 
 from dataclasses import dataclass
 

@@ -44,6 +44,10 @@ def test_number_of_shuffles(plan_of, query):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_the_rollup_uses_equi_joins_only(plan_of):
+    assert not re.search("Cartesian|NestedLoop", plan_of(enriched.listing_segment_rollup))
+
+
 def test_cutting_a_hot_symbol_adds_neither_a_scan_nor_a_shuffle(plan_of, scaled_down):
     plan = plan_of(indicators.technical_indicators)
     assert "_piece" in plan
