@@ -9,7 +9,7 @@ from pricebars.plans.salvage import parse_leniently, rejects
 from pricebars.schema import BAR_SCHEMA
 from pricebars.sources import filesystem
 from pricebars.sources.csv_files import relative_path
-from pricebars.sources.datasets import write_batch
+from pricebars.sources.datasets import read_parquet, write_batch
 from pricebars.sources.price_files import CSV_NAMES, price_texts
 from pricebars.sources.tables import ANY_FILE_AGE
 
@@ -44,5 +44,6 @@ class FileIngest:
     def bars(self) -> DataFrame:
         """All bars ingested so far, each with the path of its file."""
         folder = filesystem.join(self.path, "bars")
-        paths = [filesystem.literal(folder)] if filesystem.exists(self.spark, folder) else []
-        return self.spark.read.schema(_BAR_TABLE_SCHEMA).parquet(*paths).drop("batch")
+        if not filesystem.exists(self.spark, folder):
+            return self.spark.createDataFrame([], _BAR_TABLE_SCHEMA)
+        return read_parquet(self.spark, folder, _BAR_TABLE_SCHEMA).drop("batch")
