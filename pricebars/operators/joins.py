@@ -50,11 +50,15 @@ def lookup_join(
     salts = _salts_of_hot_keys(facts, keys)
     if salts is None:
         return facts.join(lookup.hint("merge"), keys, how)
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        # Structs with null fields are equal, so a hot null key is dealt out too.
+        marked = rows.join(salts, F.struct(*keys) == F.col("_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
     count = F.coalesce("_salts", F.lit(1))
-    own_salt = F.pmod(F.xxhash64(*(spread_by or quoted(facts.columns))), count)
-    every_salt = F.explode(F.sequence(F.lit(0), count - 1))
-    dealt = facts.join(salts, keys, "left").withColumn("_salt", own_salt).drop("_salts")
-    copied = lookup.join(salts, keys, "left").withColumn("_salt", every_salt).drop("_salts")
+    dealt = salted(facts, F.pmod(F.xxhash64(*(spread_by or quoted(facts.columns))), count))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -107,9 +111,9 @@ def _salts_of_hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
         return None
     fraction = min(1.0, MIN_SAMPLES_PER_PIECE / piece_rows)
     hot = (
-        facts.select(*keys)
+        facts.select(F.struct(*keys).alias("_key"))
         .sample(fraction, seed=0)
-        .groupBy(*keys)
+        .groupBy("_key")
         .agg(F.ceil(F.count("*") / (fraction * piece_rows)).alias("_salts"))
         .where(F.col("_salts") > 1)
     )

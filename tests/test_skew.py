@@ -80,10 +80,12 @@ def test_lookup_join_equals_a_plain_join(spark, either_limits, how):
     assert_same_rows(lookup_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
-def test_a_hot_key_is_dealt_over_tasks_if_the_lookup_is_large(spark, scaled_down, configure):
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_a_hot_key_is_dealt_out_if_the_lookup_is_large(spark, scaled_down, configure, hot_key):
     configure({"spark.sql.adaptive.enabled": "false"})
-    joined = lookup_join(skewed(spark, -1), spark.range(-1, 200).toDF("key"), ["key"])
-    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == -1)).collect()
+    joined = lookup_join(skewed(spark, hot_key), spark.range(-1, 200).toDF("key"), ["key"])
+    is_hot = F.col("key").eqNullSafe(hot_key)
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(is_hot)).collect()
     assert max(hot_rows for _, hot_rows in per_task) < ROWS / 3 / 2
 
 
