@@ -2,7 +2,23 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 
 def quoted(names: Iterable[str]) -> list[str]:
     """The names in backticks, so that Spark does not read a dot as access to a field."""
     return ["`" + name.replace("`", "``") + "`" for name in names]
+
+
+def column(name: str) -> Column:
+    """The column of exactly this name, whatever characters it holds."""
+    return F.col(*quoted([name]))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``rows`` has it."""
+    taken = {present.lower() for present in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -39,13 +39,26 @@ def lookup_join(
 ) -> DataFrame:
     """A left, inner, semi or anti join on ``keys`` that no hot key of ``facts`` can stall.
 
-    A lookup measured as small is broadcast. Otherwise the hot keys' facts are dealt over several
-    tasks by a hash of ``spread_by`` (default: all columns), and their lookup rows sent to each.
+    A lookup measured as small is broadcast; any other goes through ``salted_join``.
     """
-    keys = list(keys)
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, how, spread_by)
+
 
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Like ``lookup_join``, for a lookup that grows with ``facts`` and is never broadcast.
+
+    The hot keys' facts are dealt over several tasks by a hash of ``spread_by`` (default: all
+    columns), and their lookup rows sent to each.
+    """
+    keys = list(keys)
     # The hint stops Spark from broadcasting a lookup that only looks small because it compresses.
     salts = _salts_of_hot_keys(facts, keys)
     if salts is None:

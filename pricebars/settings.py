@@ -1,5 +1,7 @@
 """Tuning knobs, read from the session. They change how a job runs, not what it computes."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -25,5 +27,18 @@ MIN_PIECE_ROWS = Setting("spark.pricebars.minPieceRows", 50_000)
 # A CSV file larger than this is read in splits by several tasks instead of whole by one.
 WHOLE_FILE_BYTES = Setting("spark.pricebars.wholeFileBytes", 8 << 20)
 
-# Symbols per tile when whole histories are compared with each other.
+# Items per tile when they are compared with each other, as whole histories are.
 TILE_SIZE = Setting("spark.pricebars.tileSize", 512)
+
+
+@contextmanager
+def session_default(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Give one of Spark's own settings a value for a while, unless the caller has set it."""
+    is_configured = spark.conf.get(key, None) is not None
+    if not is_configured:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if not is_configured:
+            spark.conf.unset(key)

@@ -1,12 +1,13 @@
 """Questions about paths, answered by the Hadoop file system that Spark itself would use."""
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from pricebars.settings import session_default
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -60,14 +61,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark list many folders in one task per core, not one per folder, unless configured."""
-    is_configured = spark.conf.get(_LISTING_TASKS, None) is not None
-    if not is_configured:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        if not is_configured:
-            spark.conf.unset(_LISTING_TASKS)
+    return session_default(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)

@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricebars.settings import session_default
 from pricebars.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -36,9 +41,32 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a cache, the table cuts the lineage, outlives lost executors and lets later steps read
     only the columns they need. It is removed when the application ends.
     """
-    spark = rows.sparkSession
+    return _store(rows, fresh_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A fresh path in the shared folder. What is written there is removed when the block ends."""
     path = fresh_folder(spark, purpose)
-    rows.write.parquet(path, mode="errorifexists")
-    store, created = filesystem.resolve(spark, path)
+    try:
+        yield path
+    finally:
+        store, created = filesystem.resolve(spark, path)
+        store.delete(created, True)
+
+
+@contextmanager
+def temporary(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a large table whose space is given back when the block ends."""
+    with working_folder(rows.sparkSession, purpose) as path:
+        yield _store(rows, path)
+
+
+def _store(rows: DataFrame, fresh_path: str) -> DataFrame:
+    spark = rows.sparkSession
+    # Once the table is written, nothing reads the shuffles that led to it.
+    with session_default(spark, _FREE_SHUFFLE_FILES, True):
+        rows.write.parquet(fresh_path, mode="errorifexists")
+    store, created = filesystem.resolve(spark, fresh_path)
     store.deleteOnExit(created)
-    return spark.read.schema(rows.schema).parquet(filesystem.literal(path))
+    return spark.read.schema(rows.schema).parquet(filesystem.literal(fresh_path))
