@@ -11,7 +11,7 @@ from pricebars.functions.ragged import flat, on_calendar
 from pricebars.operators.components import with_component
 from pricebars.operators.daily import daily_bars
 from pricebars.operators.joins import lookup_join
-from pricebars.operators.tiles import compare_in_tiles
+from pricebars.operators.tiles import compare_in_tiles, summarize_links
 from pricebars.sources.scratch import materialize
 
 _BAR_CONTENT = ["date", "open", "high", "low", "close", "volume"]
@@ -92,24 +92,4 @@ def _link_tiles(left: pa.Table, right: pa.Table, min_shared: int) -> pa.Table:
     linked = np.zeros((len(left), len(right)), dtype=bool)
     for index, row in enumerate(left_bars):
         linked[index] = np.count_nonzero(right_bars == row, axis=1) >= min_shared
-
-    if left is right:
-        np.fill_diagonal(linked, False)
-        items, links = left["item"], linked @ left["copies"].to_numpy()
-    else:
-        items = pa.concat_tables([left, right])["item"]
-        links = np.append(linked @ right["copies"].to_numpy(), left["copies"].to_numpy() @ linked)
-    lefts, rights = np.nonzero(linked)
-    roots = _roots(len(items), lefts, rights + len(items) - len(right))
-    return pa.table({"item": items, "root": items.take(roots), "links": links}).filter(links > 0)
-
-
-def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``size`` nodes, the least one that the edges ``a``-``b`` connect it to."""
-    roots = np.arange(size)
-    while (roots[a] != roots[b]).any():
-        least = np.minimum(roots[a], roots[b])
-        np.minimum.at(roots, np.append(roots[a], roots[b]), np.append(least, least))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
+    return summarize_links(left, right, linked)

@@ -7,9 +7,10 @@ A task gets two tiles at a time and compares them as matrices.
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebars import settings
@@ -22,16 +23,22 @@ def compare_in_tiles(
     memberships: DataFrame,
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
+    places: Column | float = 1,
 ) -> DataFrame:
     """Call ``compare(left, right)`` on tiles of ``items``, and gather the rows that it returns.
 
     ``items`` has a unique ``item`` column, and ``memberships`` has ``item`` and ``bucket``; both
     are read several times. Two items that share a bucket meet in exactly one call, and no two
     items in more than one. A tile may be empty. When a tile meets itself, ``left is right``.
+    Items of unequal size say how many of a tile's ``places`` they take.
     """
+    tile_size = settings.TILE_SIZE.of(items.sparkSession)
     districts = _districts(memberships)
-    borders = _borders(memberships, districts)
-    visits = lookup_join(items.join(districts, "item"), borders, ["district"], "inner", ["item"])
+    settled = items.join(districts, "item")
+    tiles = F.ceil(F.sum(F.lit(places)) / tile_size)
+    sizes = settled.groupBy("district").agg(tiles.alias("tiles"))
+    borders = _borders(memberships, districts, sizes, tile_size)
+    visits = lookup_join(settled, borders, ["district"], "inner", ["item"])
     visits = visits.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("other_tiles") - 1)))
 
     own = F.array("district", F.pmod(F.hash("item"), "tiles"))
@@ -51,6 +58,34 @@ def compare_in_tiles(
     return meetings.groupBy("meeting").applyInArrow(meet, schema)
 
 
+def summarize_links(left: pa.Table, right: pa.Table, linked: np.ndarray) -> pa.Table:
+    """Boil a matrix of links between two tiles down to one row per linked item.
+
+    The tiles have the columns ``item`` and ``copies``. The result has ``item``, a ``root`` that it
+    is connected to, and ``links``: the copies in the other tile that it is linked with.
+    """
+    if left is right:
+        np.fill_diagonal(linked, False)
+        items, links = left["item"], linked @ left["copies"].to_numpy()
+    else:
+        items = pa.concat_tables([left, right])["item"]
+        links = np.append(linked @ right["copies"].to_numpy(), left["copies"].to_numpy() @ linked)
+    lefts, rights = np.nonzero(linked)
+    roots = _roots(len(items), lefts, rights + len(items) - len(right))
+    return pa.table({"item": items, "root": items.take(roots), "links": links}).filter(links > 0)
+
+
+def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``size`` nodes, the least one that the edges ``a``-``b`` connect it to."""
+    roots = np.arange(size)
+    while (roots[a] != roots[b]).any():
+        least = np.minimum(roots[a], roots[b])
+        np.minimum.at(roots, np.append(roots[a], roots[b]), np.append(least, least))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _districts(memberships: DataFrame) -> DataFrame:
     """Each item's ``district``: the least hash of any item with which it shares a bucket.
 
@@ -61,22 +96,40 @@ def _districts(memberships: DataFrame) -> DataFrame:
     return materialize(offers.groupBy("item").agg(F.min("least").alias("district")), "districts")
 
 
-def _borders(memberships: DataFrame, districts: DataFrame) -> DataFrame:
+def _borders(
+    memberships: DataFrame, districts: DataFrame, sizes: DataFrame, tile_size: int
+) -> DataFrame:
     """The districts that share a bucket, each with itself too, and their numbers of tiles."""
-    tile_size = settings.TILE_SIZE.of(districts.sparkSession)
-    sizes = districts.groupBy("district").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    spans = (
-        memberships.join(districts, "item")
-        .groupBy("bucket")
-        .agg(F.sort_array(F.collect_set("district")).alias("districts"))
-        .select("districts")
-        .distinct()
+    neighbours = (
+        _span_tiles(memberships.join(districts, "item"), tile_size)
+        .select(F.explode("districts").alias("district"), "others")
+        .select("district", F.explode("others").alias("other_district"))
     )
     borders = (
-        spans.withColumn("district", F.explode("districts"))
-        .select("district", F.explode("districts").alias("other_district"))
+        neighbours.union(sizes.select("district", "district"))
         .distinct()
         .join(sizes, "district")
         .join(sizes.toDF("other_district", "other_tiles"), "other_district")
     )
     return materialize(borders, "borders")
+
+
+def _span_tiles(placed: DataFrame, tile_size: int) -> DataFrame:
+    """Pairs of lists, ``districts`` and ``others``, that cover each bucket of several districts.
+
+    A bucket's districts are tiled as items are, so no row and no task holds more than a tile's
+    worth, however many districts the bucket spans.
+    """
+    spans = materialize(placed.select("bucket", "district").distinct(), "spans")
+    wide = spans.groupBy("bucket").count().where(F.col("count") > 1)
+    wide = wide.select("bucket", F.ceil(F.col("count") / tile_size).alias("parts"))
+    lists = (
+        lookup_join(spans, materialize(wide, "wide-buckets"), ["bucket"], "inner", ["district"])
+        .groupBy("bucket", "parts", F.pmod(F.hash("district"), "parts").alias("part"))
+        .agg(F.sort_array(F.collect_list("district")).alias("districts"))
+        .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("bucket", "part", "other_part", "districts")
+    )
+    mirrored = lists.toDF("bucket", "other_part", "part", "others")
+    pairs = lists.join(mirrored, ["bucket", "part", "other_part"])
+    return pairs.select("districts", "others").distinct()
