@@ -28,6 +28,7 @@ def parse_options(argv: Sequence[str] | None = None) -> argparse.Namespace:
     option("--vol-window", default=DEFAULT_WINDOWS.volatility, type=int, help="rows of returns")
     option("--file-glob", help="read the files that match this, instead of all CSV files")
     option("--keep-extra-columns", action="store_true", help="keep columns beyond the seven")
+    option("--multi-line-listings", action="store_true", help="let quoted fields span lines")
     option("--table", help="also register the dataset in the catalog under this name")
     option("--app-name", default="pricebars", help="the name that the cluster shows")
     options = parser.parse_args(argv)
@@ -48,6 +49,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> BuildResult:
         options.windows,
         file_glob=options.file_glob,
         keep_extra_columns=options.keep_extra_columns,
+        multi_line_listings=options.multi_line_listings,
         table=options.table,
     )
 

@@ -22,3 +22,10 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def sql_text(text: str) -> str:
+    """``text`` as a string literal of Spark SQL."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    # Spark would replace ${name} by a setting's value.
+    return "'" + escaped.replace("$", "\\u0024") + "'"

@@ -6,12 +6,18 @@ Spark's casts alone accept too much: ``2024`` would be a date and ``12d`` a pric
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}(?:[ T]|$)"
+# A time of day, with optional seconds, fraction, half of the day and zone.
+TIME_SUFFIX = (
+    r"(?: +|T)(?:[01]?\d|2[0-3]):[0-5]\d(?::(?:[0-5]\d|60)(?:\.\d+)?)?(?: ?[AP]M)?"
+    r"(?: ?(?:Z|UTC|[A-Z]{2,3}T))?(?: ?[+-](?:0\d|1[0-8])(?::?[0-5]\d)?)?"
+)
+
+_DATE = rf"^(?!0000)\d{{4}}-\d\d?-\d\d?(?:\z|{TIME_SUFFIX}\z)"
 _NUMBER = r"^\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:nan|infinity|inf))\s*+$"
 
 
 def parse_date(text: Column) -> Column:
-    """A real year-month-day, padded or not. A time suffix is dropped."""
+    """A real year-month-day, padded or not. A real time after it is dropped."""
     return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 

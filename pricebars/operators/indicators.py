@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from pricebars.functions.names import quoted
+from pricebars.functions.names import column, quoted, unused_name
 from pricebars.functions.numeric import simple_return
 from pricebars.operators.frames import trailing, with_moving_means
 from pricebars.operators.series import Series, last_rows, over_trailing_rows
@@ -68,30 +68,38 @@ class IndicatorWindows:
 DEFAULT_WINDOWS = IndicatorWindows()
 
 
+def bar_series(bars: DataFrame) -> Series:
+    """By symbol and date, then by ``bar_id`` if there is one, so that even a hot day can be cut."""
+    return BY_DATE_AND_LOAD_ORDER if "bar_id" in bars.columns else BY_DATE
+
+
 def step_return(price: str, window: WindowSpec) -> Column:
     """The return since the previous row."""
-    return simple_return(F.col(price), F.lag(price).over(window))
+    return simple_return(column(price), F.lag(column(price)).over(window))
 
 
-def with_previous(rows: DataFrame, column: str, name: str, series: Series = BY_DATE) -> DataFrame:
-    """Add the previous row's ``column`` as ``name``. Nulls are not skipped."""
-    require_columns(rows, [*series.keys, *series.order, column])
+def with_previous(rows: DataFrame, value: str, name: str, series: Series | None = None) -> DataFrame:
+    """Add the previous row's ``value`` as ``name``. Nulls are not skipped."""
+    series = series or bar_series(rows)
+    require_columns(rows, [*series.keys, *series.order, value])
+    previous = F.lag(column(value))
     return over_trailing_rows(
-        rows, series, 1, lambda part, window: part.withColumn(name, F.lag(column).over(window))
+        rows, series, 1, lambda part, window: part.withColumn(name, previous.over(window))
     )
 
 
 def with_indicators(
     rows: DataFrame,
     windows: IndicatorWindows = DEFAULT_WINDOWS,
-    series: Series = BY_DATE,
+    series: Series | None = None,
     price: str = "close",
 ) -> DataFrame:
     """Add ``return_1d``, ``vol_<n>d`` and each ``ma_<n>``, keeping all rows and columns.
 
     A series of any length is safe: long ones are cut into pieces, which a sample of the key and
-    order columns finds when this function is called.
+    order columns finds when this function is called. ``series`` defaults to ``bar_series``.
     """
+    series = series or bar_series(rows)
     require_columns(rows, [*series.keys, *series.order, price])
     return over_trailing_rows(
         rows,
@@ -109,16 +117,20 @@ def indicators_over(
 ) -> DataFrame:
     """The indicators over one plain window, for series known to be short, such as daily bars."""
     volatility = F.stddev_pop(RETURN_COLUMN).over(trailing(window, windows.volatility))
-    rows = rows.withColumn(RETURN_COLUMN, step_return(price, window))
-    rows = with_moving_means(rows, window, price, windows.mean_lengths)
-    kept = quoted(name for name in rows.columns if name not in windows.columns)
+    kept = quoted(name for name in rows.columns if name.lower() not in windows.columns)
+    # The price may have the name of a result, which would then replace it too early.
+    own_price = unused_name(rows, "_price")
+    rows = rows.select(*quoted(rows.columns), column(price).alias(own_price))
+    rows = rows.withColumn(RETURN_COLUMN, step_return(own_price, window))
+    rows = with_moving_means(rows, window, own_price, windows.mean_lengths)
     return rows.withColumn(windows.volatility_column, volatility).select(*kept, *windows.columns)
 
 
 def latest_indicators(
-    rows: DataFrame, windows: IndicatorWindows = DEFAULT_WINDOWS, series: Series = BY_DATE
+    rows: DataFrame, windows: IndicatorWindows = DEFAULT_WINDOWS, series: Series | None = None
 ) -> DataFrame:
     """The last row of each series with its indicators. Only the rows they rest on are shuffled."""
+    series = series or bar_series(rows)
     window = series.window()
     tails = indicators_over(last_rows(rows, series, windows.lookback + 1), window, windows)
     is_last = F.lead(F.lit(False), 1, True).over(window)

@@ -9,16 +9,21 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricebars import settings
+from pricebars.functions.names import quoted
 from pricebars.operators.search import with_count_at_most
+from pricebars.sources.scratch import materialize
 
 # These bound the sample and the broadcast table of cuts, whatever the size of the input.
 MAX_PIECES = 1 << 15
 MAX_SAMPLE_ROWS = 1 << 24
 
+# A sample larger than this is itself cut into pieces to be sorted. The sample of that is smaller.
+MAX_SORTED_SAMPLE_ROWS = 1 << 21
+
 PIECES_PER_TASK = 4
 MIN_SAMPLES_PER_PIECE = 50
 SAMPLES_PER_OVERLAP_ROW = 20
@@ -28,21 +33,29 @@ SAMPLES_PER_OVERLAP_ROW = 20
 class Series:
     """Rows with equal ``keys``, ascending by ``order`` with nulls first.
 
-    Rows that tie on the whole order are never cut apart, so it should end in a unique column.
+    Rows that tie on the whole order are never cut apart, so it should end in a unique column. A
+    caller who knows that no series is longer than ``longest`` may spare the sample by saying so.
     """
 
     keys: Sequence[str] = ("symbol",)
     order: Sequence[str] = ("date",)
+    longest: int | None = None
+
+    def window(self, *more_keys: str | Column) -> WindowSpec:
+        return Window.partitionBy(*quoted(self.keys), *more_keys).orderBy(*quoted(self.order))
 
-    def window(self, *more_keys: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *more_keys).orderBy(*self.order)
+    def key(self) -> Column:
+        return F.struct(*quoted(self.keys))
+
+    def position(self) -> Column:
+        return F.struct(*quoted(self.order))
 
 
 def rows_per_piece(spark: SparkSession, total_rows: int, max_pieces: int = MAX_PIECES) -> int:
     """How many rows of one key a task should get out of an input of ``total_rows``."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = max(1, min(PIECES_PER_TASK * tasks, max_pieces))
-    return max(settings.MIN_PIECE_ROWS.of(spark), total_rows // pieces, 1)
+    fair_share = total_rows // (PIECES_PER_TASK * _shuffle_partitions(spark))
+    wanted = min(fair_share, settings.MAX_PIECE_ROWS.of(spark))
+    return max(wanted, settings.MIN_PIECE_ROWS.of(spark), total_rows // max(max_pieces, 1), 1)
 
 
 def over_trailing_rows(
@@ -77,7 +90,7 @@ def with_rank(rows: DataFrame, series: Series, rank: str, size: str) -> DataFram
         number = F.row_number().over(series.window()).cast("bigint")
         return rows.withColumns({rank: number, size: F.count("*").over(whole)})
 
-    key = F.struct(*series.keys)
+    key = series.key()
     pieces = Window.partitionBy("_key")
     earlier = pieces.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -93,18 +106,30 @@ def with_rank(rows: DataFrame, series: Series, rank: str, size: str) -> DataFram
     return (
         located.withColumn(rank, F.row_number().over(series.window("_marks_passed")))
         .join(offsets, (key == F.col("_key")) & (F.col("_marks_passed") == F.col("_piece")))
-        .select(*rows.columns, (F.col(rank) + F.col("_offset")).alias(rank), size)
+        .select(*quoted(rows.columns), (F.col(rank) + F.col("_offset")).alias(rank), size)
     )
 
 
 def last_rows(rows: DataFrame, series: Series, count: int) -> DataFrame:
     """The last ``count`` rows of each series.
 
-    For a count of up to 1,000, Spark trims each task's rows before the shuffle.
+    Up to a limit, 1,000 by default, Spark trims each task's rows before the shuffle. For a larger
+    count each series is first dealt over the tasks and trimmed there, to the same effect.
     """
-    newest_first = Window.partitionBy(*series.keys).orderBy(*map(F.desc_nulls_last, series.order))
-    aged = rows.withColumn("_age", F.row_number().over(newest_first))
-    return aged.where(F.col("_age") <= count).drop("_age")
+
+    def trimmed(some: DataFrame, *more_keys: Column) -> DataFrame:
+        newest_first = series.window(*more_keys).orderBy(*map(F.desc, quoted(series.order)))
+        aged = some.withColumn("_age", F.row_number().over(newest_first))
+        return aged.where(F.col("_age") <= count).drop("_age")
+
+    spark = rows.sparkSession
+    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = trimmed(rows, F.pmod(F.hash(series.position()), F.lit(_shuffle_partitions(spark))))
+    return trimmed(rows)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _locate(rows: DataFrame, series: Series, overlap: int) -> DataFrame | None:
@@ -114,6 +139,8 @@ def _locate(rows: DataFrame, series: Series, overlap: int) -> DataFrame | None:
     ``2p`` thus means piece ``p``, and an odd one that the next piece needs the row as well. Gives
     ``None`` if no series is long enough to be cut.
     """
+    if series.longest is not None and series.longest <= rows_per_piece(rows.sparkSession, 0):
+        return None
     marks = _sample_marks(rows, series, overlap)
     if marks is None:
         return None
@@ -122,10 +149,10 @@ def _locate(rows: DataFrame, series: Series, overlap: int) -> DataFrame | None:
     if frozen.num_rows == 0:
         return None
     table = rows.sparkSession.createDataFrame(frozen, marks.schema)
-    marked = rows.join(F.broadcast(table), F.struct(*series.keys) == F.col("_key"), "left")
+    marked = rows.join(F.broadcast(table), series.key() == F.col("_key"), "left")
     most_marks = pc.max(pc.list_value_length(frozen["_marks"])).as_py()
     return with_count_at_most(
-        marked, "_marks_passed", F.col("_marks"), F.struct(*series.order), most_marks
+        marked, "_marks_passed", F.col("_marks"), series.position(), most_marks
     ).drop("_key", "_marks")
 
 
@@ -143,14 +170,16 @@ def _sample_marks(rows: DataFrame, series: Series, overlap: int) -> DataFrame |
     if total <= max(piece_rows, stride):
         return None
 
-    sample = rows.select(
-        F.struct(*series.keys).alias("_key"), F.struct(*series.order).alias("_mark")
-    ).sample(min(1.0, stride / piece_rows), seed=0)
-    number = F.dense_rank().over(Window.partitionBy("_key").orderBy("_mark")) - 1
-    ends_at_cut = F.col("number") + F.col("samples_to_cut")
+    fraction = min(1.0, stride / piece_rows)
+    marks = rows.select(series.key().alias("_key"), series.position().alias("_mark"))
+    sample, in_order = marks.sample(fraction, seed=0), Series(("_key",), ("_mark",))
+    if total * fraction > MAX_SORTED_SAMPLE_ROWS:
+        ranked = with_rank(materialize(sample.distinct(), "sample"), in_order, "rank", "size")
+    else:
+        ranked = sample.withColumn("rank", F.dense_rank().over(in_order.window()))
+    ends_at_cut = F.col("rank") - 1 + F.col("samples_to_cut")
     return (
-        sample.withColumn("number", number)
-        .select("*", F.posexplode(F.lit([overlap, 0])).alias("is_cut", "samples_to_cut"))
+        ranked.select("*", F.posexplode(F.lit([overlap, 0])).alias("is_cut", "samples_to_cut"))
         .where((ends_at_cut % stride == 0) & (ends_at_cut > 0))
         .distinct()
         .groupBy("_key")

@@ -3,7 +3,8 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from pricebars.operators import reports
 from pricebars.operators.enrichment import enrich
@@ -20,7 +21,6 @@ log = logging.getLogger(__name__)
 
 # Bars of one date are ordered by their values, so the order of files and lines does not matter.
 BY_VALUES = Series(("symbol",), BAR_COLUMNS)
-_BY_VALUES_THEN_ID = Series(("symbol",), (*BAR_COLUMNS, "bar_id"))
 
 LOGGED_ROWS = 20
 
@@ -45,6 +45,7 @@ def build_dataset(
     *,
     file_glob: str | None = None,
     keep_extra_columns: bool = False,
+    multi_line_listings: bool = False,
     table: str | None = None,
 ) -> BuildResult:
     """Validate both inputs, add indicators and listings, and publish Parquet by symbol.
@@ -57,20 +58,25 @@ def build_dataset(
         if filesystem.lies_within(spark, path, output_path):
             raise InputError(f"replacing {output_path} would destroy the input {path}")
     prices = load_prices(spark, prices_path, file_glob, keep_extra_columns)
-    listings = load_listings(spark, listings_path)
-    rows = enrich(prices.bars, listings, windows, _BY_VALUES_THEN_ID).drop("bar_id")
+    if prices.counts.num_rows == 0:
+        raise InputError(f"the price files in {prices_path} have no rows")
+    listings = load_listings(spark, listings_path, multi_line_listings)
+    series = Series(BY_VALUES.keys, (*BY_VALUES.order, "bar_id"), prices.longest)
+    rows = enrich(prices.bars, listings, windows, series).drop("bar_id")
+    log.info("enriched schema:\n%s", rows.schema.treeString().rstrip())
     if table is None:
-        datasets.write_by_symbol(rows, output_path)
+        datasets.write_by_symbol(rows, output_path, allow_empty=True)
     else:
         datasets.write_table(rows, table, output_path)
 
     dataset = datasets.read_by_symbol(spark, output_path, rows.schema)
     view = reports.register_view(dataset)
-    per_symbol = materialize(reports.summary(view, windows), "summary")
+    totals, measures = Observation(), (F.sum("num_rows").alias("rows"), F.count("*").alias("symbols"))
+    per_symbol = materialize(reports.summary(view, windows).observe(totals, *measures), "summary")
     result = BuildResult(
         dataset=dataset,
         ingested=prices.counts,
-        enriched=reports.log_counts("enriched", per_symbol),
+        enriched=reports.log_counts("enriched", reports.Counts(*totals.get.values())),
         preview=reports.preview(view, windows, BY_VALUES, symbols=per_symbol),
         summary=per_symbol.orderBy("symbol"),
     )

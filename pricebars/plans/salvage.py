@@ -25,7 +25,7 @@ def rejects(files: CsvFiles, parsed: DataFrame) -> dict[str, DataFrame]:
 
 def load_prices_leniently(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:
     """The bars of all price files below ``path``. The ``rejects`` go to the quarantine."""
-    folder = CsvFolder(spark, path, price_files.CSV_NAMES, recursive=True)
+    folder = CsvFolder(spark, path, price_files.PRICE_NAMES, recursive=True)
     parsed = materialize(parse_leniently(folder), "bars")
     for name, rows in rejects(folder, parsed).items():
         datasets.write_plain(rows, filesystem.join(quarantine_path, name))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricebars.functions.parsing import TIME_SUFFIX
 from pricebars.schema import BAR_COLUMNS
 from pricebars.sources import price_files
 from pricebars.sources.csv_files import CsvTexts
@@ -74,7 +75,8 @@ def typed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_files.parse_bars(fields, lenient=True).select("file_path", "symbol", *BAR_COLUMNS)
 
 
-DATE_VALUE_SQL = r"TRY_CAST(regexp_extract(date, '^(\d{4}-\d\d?-\d\d?)([ T]|$)', 1) AS DATE)"
+DATE_VALUE_SQL = rf"""
+TRY_CAST(regexp_extract(date, '^(\d{{4}}-\d\d?-\d\d?)({TIME_SUFFIX})?$', 1) AS DATE)"""
 
 TYPED_PRICES_SQL = f"""
 SELECT file_path, symbol, {DATE_VALUE_SQL} AS date,

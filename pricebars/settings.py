@@ -24,7 +24,10 @@ BROADCAST_BYTES = Setting("spark.pricebars.broadcastBytes", 64 << 20)
 # The rows of one key are never cut into pieces smaller than this.
 MIN_PIECE_ROWS = Setting("spark.pricebars.minPieceRows", 50_000)
 
-# A CSV file larger than this is read in splits by several tasks instead of whole by one.
+# Nor are they left in pieces larger than this, however few shuffle partitions the session has.
+MAX_PIECE_ROWS = Setting("spark.pricebars.maxPieceRows", 2_000_000)
+
+# A CSV file is read in splits of this size, so several tasks share a larger one.
 WHOLE_FILE_BYTES = Setting("spark.pricebars.wholeFileBytes", 8 << 20)
 
 # Items per tile when they are compared with each other, as whole histories are.

@@ -10,16 +10,14 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pricebars import settings
 from pricebars.functions import csv_text
-from pricebars.operators.joins import lookup_join
-from pricebars.sources import filesystem
+from pricebars.operators.series import Series, with_rank
+from pricebars.sources import text_files
 from pricebars.sources.scratch import materialize
-from pricebars.validation import InputError
+from pricebars.sources.text_files import NameRule
 
 _ALL_THE_REST = 1 << 30
 
@@ -89,110 +87,47 @@ class CsvTexts:
         return csv_text.split_fields(csv_text.first_line(F.col("file_text"))).alias("header")
 
 
-class CsvFolder:
-    """The CSV files of a folder whose names match ``name_glob``. Paths are relative to it.
+class ListedCsv:
+    """The stored CSV files that a DataFrame from ``text_files.list_files`` names.
 
-    Names that start with a dot or an underscore are hidden, as everywhere in Spark. A small file
-    is read whole, which keeps header and lines together and needs no join. A large one is read in
-    splits by many tasks, and its lines are joined to its header.
+    The list is computed once, each header is read once from the start of its file, and the rest of
+    a file only when its records are. Records also have a ``line_id``, which rises with the file's
+    path and then with the line's place in it.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, name_glob: str = "*", recursive: bool = False
-    ) -> None:
-        if not filesystem.is_folder(spark, path):
-            raise InputError(f"no such folder: {path}")
-        self.spark = spark
-        self.path = path
-        self.name_glob = name_glob
-        self.recursive = recursive
-        self._absolute_path = filesystem.absolute_path(spark, path)
-
-    @cached_property
-    def paths(self) -> DataFrame:
-        """``file_path`` of every file. Scans skip zero-byte files; Spark's listing does not."""
-        listed = pa.table({"uri": pa.array(self._whole_texts.inputFiles(), pa.string())})
-        return self._selected(self.spark.createDataFrame(listed), "uri").select("file_path")
-
-    def sizes(self) -> DataFrame:
-        """``file_path`` and ``size_bytes`` of every file. No content is read."""
-        entries = self._reader().format("binaryFile").load(filesystem.literal(self.path))
-        sized = self._selected(entries).select("file_path", F.col("length").alias("size_bytes"))
-        return self.paths.join(sized, "file_path", "left").fillna(0, ["size_bytes"])
+    def __init__(self, listed: DataFrame) -> None:
+        totals = Observation()
+        measures = F.count("*").alias("count"), F.sum("size_bytes").alias("bytes")
+        self.files = materialize(listed.observe(totals, *measures), "files")
+        self.count, self._bytes = totals.get["count"], totals.get["bytes"] or 0
 
     def headers(self) -> DataFrame:
-        found = self._small_files.headers()
-        if self._has_large_files:
-            found = found.unionByName(self._large_headers)
-        header = F.coalesce("header", F.array(F.lit(""))).alias("header")
-        return self.paths.join(found, "file_path", "left").select("file_path", header)
+        return self._manifest.select("file_path", "header")
 
     def records(self, layout: Layout) -> DataFrame:
-        records = self._small_files.records(layout)
-        if self._has_large_files:
-            records = records.unionByName(self._large_records(layout))
-        return records
-
-    def _reader(self) -> DataFrameReader:
-        # The recursive lookup also stops Spark from taking a subfolder like rev=1 for a partition.
-        return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=self.name_glob)
-
-    def _selected(self, scan: DataFrame, uri: str = "_metadata.file_path") -> DataFrame:
-        """Add ``file_path`` and keep the wanted files. Spark applies this before it opens any."""
-        relative = relative_path(F.col(uri), self._absolute_path)
-        wanted = r"(^|/)[^/_.][^/]*$" if self.recursive else r"^[^/_.][^/]*$"
-        return scan.where(relative.rlike(wanted)).withColumn("file_path", relative)
-
-    def _is_large(self) -> Column:
-        return F.col("_metadata.file_size") > settings.WHOLE_FILE_BYTES.of(self.spark)
-
-    @cached_property
-    def _whole_texts(self) -> DataFrame:
-        return self._reader().text(filesystem.literal(self.path), wholetext=True)
-
-    @cached_property
-    def _small_files(self) -> CsvTexts:
-        texts = self._selected(self._whole_texts.where(~self._is_large()))
-        return CsvTexts(texts.select("file_path", F.col("value").alias("file_text")))
-
-    @cached_property
-    def _large_text(self) -> DataFrame:
-        return self._reader().text(filesystem.literal(self.path)).where(self._is_large())
-
-    @cached_property
-    def _has_large_files(self) -> bool:
-        return not self._selected(self._large_text).isEmpty()
+        positions = layout.positions(F.col("header")).alias("positions")
+        accepted = self._manifest.select(*self.files.columns, "body_start", "rank", positions)
+        lines = text_files.read_lines(accepted.dropna(), self.count, self._bytes)
+        line_id = F.shiftleft("rank", 63 - self.count.bit_length()) + F.col("offset")
+        return lines.select("file_path", "line", "positions", line_id.alias("line_id"))
 
     @cached_property
-    def _large_headers(self) -> DataFrame:
-        first_splits = self._large_text.where(F.col("_metadata.file_block_start") == 0)
-        headers = (
-            self._selected(first_splits)
-            .where(csv_text.first_line(F.col("value")) != "")
-            .withColumn("read_order", F.monotonically_increasing_id())
-            .groupBy("file_path")
-            .agg(F.min_by("value", "read_order").alias("line"))
-            .select("file_path", csv_text.split_fields(F.col("line")).alias("header"))
-        )
-        return materialize(headers, "headers")
+    def _manifest(self) -> DataFrame:
+        by_path = Series(("folder",), ("file_path",), longest=self.count)
+        ranked = with_rank(self.files, by_path, "rank", "files").drop("files")
+        header = csv_text.split_fields(F.col("first_line"))
+        peeked = text_files.with_first_line(ranked, self.count).withColumn("header", header)
+        return materialize(peeked.drop("first_line"), "headers")
 
-    def _large_records(self, layout: Layout) -> DataFrame:
-        # No line holds a line end, so with these options the CSV source leaves lines whole. What
-        # it adds to the text source is that it drops blank lines and exactly one header per file.
-        scan = self._reader().csv(
-            filesystem.literal(self.path), "line string", sep="\n", quote="\r", header=True
-        )
-        lines = self._selected(scan.where(self._is_large()))
-        positions = layout.positions(F.col("header")).alias("positions")
-        accepted = self._large_headers.select("file_path", positions).dropna()
-        return lookup_join(lines, accepted, ["file_path"], "inner")
 
+class CsvFolder(ListedCsv):
+    """The files in the folder ``path`` whose ``names`` fit. File paths are relative to it."""
 
-def relative_path(uri: Column, absolute_folder: str) -> Column:
-    """The plain path below a folder, from the percent-encoded URI that Spark gives a file."""
-    encoded = F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")
-    absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(absolute, F.lit(len(absolute_folder.rstrip("/")) + 2))
+    def __init__(
+        self, spark: SparkSession, path: str, names: NameRule = NameRule(), recursive: bool = False
+    ) -> None:
+        self.path = path
+        super().__init__(text_files.list_folder(spark, path, names, recursive))
 
 
 def times_supplied(header: Column, spellings: Sequence[str]) -> Column:

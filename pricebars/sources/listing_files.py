@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebars.functions.csv_text import split_fields
+from pricebars.functions.csv_text import first_line, split_fields
 from pricebars.functions.parsing import parse_number
 from pricebars.operators.listings import conform_listings
 from pricebars.schema import LISTING_HEADERS
@@ -21,38 +21,45 @@ def _has_key(header: Column) -> Column:
 EXTRACT_LAYOUT = Layout({name: (header,) for name, header in LISTING_HEADERS.items()}, _has_key)
 _ANY_LAYOUT = Layout({"symbol": (KEY_HEADER,)}, lambda header: F.lit(True))
 
+# A whole file in which every field that opens a quote closes it just before its end.
+_WELL_QUOTED = r'\A\uFEFF?+(?:(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)[,\r\n])*+\z'
 
-def scan_listings(spark: SparkSession, path: str) -> DataFrame:
-    """The listing CSV as text under its own headers. Blanks are kept; an empty field is null."""
+
+def scan_listings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The known columns of the listing CSV, as text. Blanks are kept; an empty field is null.
+
+    Columns are found by their exact header, and absent ones are left out. Each line is a record,
+    so a stray quote spoils only its own. With ``multi_line`` a quoted field may span lines; one task
+    then reads the file, and a quote that is not closed properly raises ``InputError``.
+    """
     if not filesystem.exists(spark, path):
         raise InputError(f"no such listing file: {path}")
-    pattern = filesystem.literal(path)
-    # Records that span lines make a file unsplittable, so they are allowed only if there are any.
-    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    spans_lines = not spark.read.text(pattern).where(open_quote).isEmpty()
+    pattern, line = filesystem.literal(path), first_line(F.col("value"))
+    if multi_line:
+        is_well_quoted = F.concat("value", F.lit("\n")).rlike(_WELL_QUOTED)
+        if not spark.read.text(pattern, wholetext=True).where(~is_well_quoted).isEmpty():
+            raise InputError(f"listing file {path} has a quote that is not closed properly")
+    first = spark.read.text(pattern).where(line != "").select(split_fields(line)).first()
+    header = first[0] if first else [""]
+
     # When Spark's parser skips a quoted field, it can lose track of quotes and shift the rest.
     reader = spark.read.option("columnPruning", False)
-    return reader.csv(pattern, header=True, escape='"', multiLine=spans_lines)
-
-
-def known_columns(scanned: DataFrame) -> DataFrame:
-    """Keep and rename the known headers. Absent ones are left out rather than filled with null."""
-    present = set(scanned.columns)
-    return scanned.select(
-        *(scanned[text].alias(name) for name, text in LISTING_HEADERS.items() if text in present)
-    )
+    # Spark would rename headers that differ only in case, so columns are bound by position.
+    schema = ", ".join(f"_{position} string" for position in range(len(header)))
+    scanned = reader.csv(pattern, schema, header=True, escape='"', multiLine=multi_line)
+    known = {name: header.index(text) for name, text in LISTING_HEADERS.items() if text in header}
+    return scanned.select(*(scanned[position].alias(name) for name, position in known.items()))
 
 
-def load_listings(spark: SparkSession, path: str) -> DataFrame:
+def load_listings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read and conform the listing CSV.
 
     Raises ``InputError`` if it has no row, no ``Symbol`` column, or a lot size that is no number.
     """
-    scanned = scan_listings(spark, path)
-    require_rows(scanned, f"listing file {path}")
-    if KEY_HEADER not in scanned.columns:
+    named = scan_listings(spark, path, multi_line)
+    require_rows(named, f"listing file {path}")
+    if "symbol" not in named.columns:
         raise InputError(f"listing file {path} has no column {KEY_HEADER}")
-    named = known_columns(scanned)
     if "round_lot_size" in named.columns:
         lot = F.col("round_lot_size")
         bad = named.where(lot.isNotNull() & parse_number(lot).isNull()).first()

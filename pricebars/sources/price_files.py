@@ -1,22 +1,23 @@
 """Price files: one CSV of daily bars per ticker, named after the ticker."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars.functions import csv_text, parsing
-from pricebars.operators.reports import Counts, log_counts, rows_per_symbol
+from pricebars.operators.reports import Counts, log_counts
 from pricebars.schema import BAR_COLUMNS, PRICE_COLUMNS, PRICE_HEADERS
 from pricebars.sources.csv_files import CsvFiles, CsvFolder, CsvTexts, Layout, times_supplied
 from pricebars.sources.scratch import materialize
+from pricebars.sources.text_files import NameRule
 from pricebars.validation import InputError
 
-CSV_NAMES = "*.[cC][sS][vV]"
-FILES_NAMED_IN_ERRORS = 20
+PRICE_NAMES = NameRule("*.[cC][sS][vV]", skip_prefixes=("_", "."))
+FINDINGS_NAMED_IN_ERRORS = 20
 
 
 def _supplies_each_column_once(header: Column) -> Column:
@@ -28,10 +29,14 @@ PRICE_LAYOUT = Layout(PRICE_HEADERS, _supplies_each_column_once)
 
 @dataclass(frozen=True)
 class LoadedPrices:
-    """Validated bars, each with a unique ``bar_id``, and their counts."""
+    """Validated bars, their counts, and the number of bars of the symbol that has most.
+
+    ``bar_id`` rises with the file's path, and then with the line's place in its file.
+    """
 
     bars: DataFrame
     counts: Counts
+    longest: int
 
 
 def price_folder(
@@ -39,10 +44,12 @@ def price_folder(
 ) -> CsvFolder:
     """The files in ``path`` that end in ``.csv`` in any case; there must be one.
 
-    A ``name_glob`` replaces that rule. It is case-sensitive and may match nothing.
+    A ``name_glob`` replaces that rule. It is case-sensitive and may match nothing. Either way, files
+    whose own name starts with a dot or an underscore are left out.
     """
-    folder = CsvFolder(spark, path, name_glob or CSV_NAMES, recursive)
-    if name_glob is None and folder.paths.isEmpty():
+    names = PRICE_NAMES._replace(glob=name_glob) if name_glob else PRICE_NAMES
+    folder = CsvFolder(spark, path, names, recursive)
+    if name_glob is None and folder.count == 0:
         raise InputError(f"no CSV file in {path}")
     return folder
 
@@ -61,7 +68,7 @@ def symbol_of(file_path: Column) -> Column:
 def manifest(folder: CsvFolder) -> DataFrame:
     """``file_path``, ``symbol`` and ``size_bytes`` of the files that a load would read."""
     symbol = symbol_of(F.col("file_path")).alias("symbol")
-    return folder.sizes().select("file_path", symbol, "size_bytes")
+    return folder.files.select("file_path", symbol, "size_bytes")
 
 
 def header_report(files: CsvFiles) -> DataFrame:
@@ -150,13 +157,21 @@ def load_prices(
     folder = price_folder(spark, path, name_glob)
     extra_columns = _check_headers(folder)
     kept = [name for name in extra_columns if keep_extra_columns and _is_free_name(name)]
-    parsed = parse_bars(read_fields(folder, kept))
-    parsed = materialize(parsed.withColumn("bar_id", F.monotonically_increasing_id()), "bars")
-    _check_values(parsed, path)
+    parsed = materialize(parse_bars(read_fields(folder, kept)), "bars")
+    per_symbol = parsed.groupBy("symbol").agg(F.count("*").alias("n"), F.count("line").alias("bad"))
+    totals = per_symbol.agg(F.sum("n"), F.count("*"), F.max("n"), F.sum("bad")).first()
+    num_rows, num_symbols, longest, bad_lines = (total or 0 for total in totals)
+    if bad_lines:
+        findings = malformed_values(parsed.where(F.col("line").isNotNull()))
+        raise _refusal(
+            f"malformed values in {path}",
+            findings.orderBy("file_path", "column_name"),
+            lambda row: f"{row.file_path} has {row.column_name} {row.example!r}",
+        )
 
     extras = [F.get("extra", index).alias(name) for index, name in enumerate(kept)]
-    bars = parsed.select("bar_id", "symbol", *BAR_COLUMNS, *extras)
-    return LoadedPrices(bars, log_counts("ingested", rows_per_symbol(bars)))
+    bars = parsed.select(F.col("line_id").alias("bar_id"), "symbol", *BAR_COLUMNS, *extras)
+    return LoadedPrices(bars, log_counts("ingested", Counts(num_rows, num_symbols)), longest)
 
 
 def _is_free_name(name: str) -> bool:
@@ -165,30 +180,25 @@ def _is_free_name(name: str) -> bool:
 
 def _check_headers(folder: CsvFolder) -> list[str]:
     """Raise on bad or disagreeing headers; else give the extra columns that all files share."""
-    bad_file = F.when(~F.col("passed"), F.col("file_path"))
-    findings = (
-        header_report(folder)
-        .groupBy(bad_file, "passed", "missing_columns", "doubled_columns", "extra_columns")
-        .agg(F.min("file_path").alias("file_path"))
-        .orderBy("passed", "file_path")
-        .take(FILES_NAMED_IN_ERRORS)
-    )
-    bad = [
-        f"{row.file_path} (missing: [{row.missing_columns}], doubled: [{row.doubled_columns}])"
-        for row in findings
-        if not row.passed
-    ]
-    if bad:
-        raise InputError(f"bad headers in {folder.path}: {'; '.join(bad)}")
-    if len(findings) > 1:
-        kinds = "; ".join(f"{row.file_path} has {row.extra_columns}" for row in findings)
-        raise InputError(f"files in {folder.path} differ in their extra columns: {kinds}")
-    return findings[0].extra_columns if findings else []
-
-
-def _check_values(parsed: DataFrame, path: str) -> None:
-    bad_lines = parsed.where(F.col("line").isNotNull())
-    findings = malformed_values(bad_lines).orderBy("file_path").take(FILES_NAMED_IN_ERRORS)
-    if findings:
-        bad = [f"{row.file_path} has {row.column_name} {row.example!r}" for row in findings]
-        raise InputError(f"malformed values in {path}: {'; '.join(bad)}")
+    report = header_report(folder)
+    kinds = report.groupBy("passed", "extra_columns").agg(F.min("file_path").alias("file_path"))
+    seen = kinds.orderBy("passed").take(2)
+    if seen and not seen[0].passed:
+        raise _refusal(
+            f"bad headers in {folder.path}",
+            report.where(~F.col("passed")).orderBy("file_path"),
+            "{0.file_path} (missing: [{0.missing_columns}], doubled: [{0.doubled_columns}])".format,
+        )
+    if len(seen) > 1:
+        raise _refusal(
+            f"files in {folder.path} differ in their extra columns",
+            kinds.orderBy("file_path"),
+            lambda row: f"{row.file_path} has {row.extra_columns}",
+        )
+    return seen[0].extra_columns if seen else []
+
+
+def _refusal(reason: str, findings: DataFrame, describe: Callable[[Row], str]) -> InputError:
+    """An error that names the first ``findings`` and says how many there are."""
+    named = [describe(row) for row in findings.take(FINDINGS_NAMED_IN_ERRORS)]
+    return InputError(f"{reason} ({len(named)} of {findings.count()} named): {'; '.join(named)}")

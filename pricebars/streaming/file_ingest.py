@@ -7,39 +7,40 @@ from pyspark.sql import functions as F
 
 from pricebars.plans.salvage import parse_leniently, rejects
 from pricebars.schema import BAR_SCHEMA
-from pricebars.sources import filesystem
-from pricebars.sources.csv_files import relative_path
+from pricebars.sources import filesystem, text_files
+from pricebars.sources.csv_files import CsvFiles, ListedCsv
 from pricebars.sources.datasets import read_parquet, write_batch
-from pricebars.sources.price_files import CSV_NAMES, price_texts
-from pricebars.sources.tables import ANY_FILE_AGE
+from pricebars.sources.price_files import PRICE_NAMES, price_texts
 
 _BAR_TABLE_SCHEMA = f"file_path string, {BAR_SCHEMA}"
 
 
-def watch_folder(spark: SparkSession, path: str, files_per_batch: int = 100_000) -> DataFrame:
-    """A stream of ``file_path`` and ``file_text`` of the CSV files that land below ``path``."""
-    texts = spark.readStream.options(
-        recursiveFileLookup=True,
-        pathGlobFilter=CSV_NAMES,
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge=ANY_FILE_AGE,
-    ).text(filesystem.literal(path), wholetext=True)
-    file_path = relative_path(F.col("_metadata.file_path"), filesystem.absolute_path(spark, path))
-    return texts.select(file_path.alias("file_path"), F.col("value").alias("file_text"))
+def watch_folder(spark: SparkSession, path: str) -> DataFrame:
+    """A stream that names each price file below ``path`` once, when it is first seen.
+
+    It finds the files that a batch load finds. Their content is not in the stream, so the job can
+    read a large one in splits. Files must land whole, for instance by a rename.
+    """
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    folders = ticks.select(F.lit(text_files.folder_uri(spark, path)).alias("folder"))
+    return text_files.list_files(folders, PRICE_NAMES, recursive=True).dropDuplicates(["file_path"])
 
 
 @dataclass(frozen=True)
 class FileIngest:
-    """Appends the bars of each landed file to a table. A bad file never stops the stream."""
+    """Appends the bars of each landed file to a table. A bad file never stops the stream.
+
+    Its input is ``watch_folder``, or any stream of ``file_path`` and ``file_text``.
+    """
 
     spark: SparkSession
     path: str
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        files = price_texts(rows)
-        parsed = write_batch(parse_leniently(files), filesystem.join(self.path, "bars"), batch)
-        for name, rejected in rejects(files, parsed).items():
-            write_batch(rejected, filesystem.join(self.path, "quarantine", name), batch)
+        if "file_text" in rows.columns:
+            self._ingest(price_texts(rows), batch)
+        elif (listed := ListedCsv(rows)).count:
+            self._ingest(listed, batch)
 
     def bars(self) -> DataFrame:
         """All bars ingested so far, each with the path of its file."""
@@ -47,3 +48,8 @@ class FileIngest:
         if not filesystem.exists(self.spark, folder):
             return self.spark.createDataFrame([], _BAR_TABLE_SCHEMA)
         return read_parquet(self.spark, folder, _BAR_TABLE_SCHEMA).drop("batch")
+
+    def _ingest(self, files: CsvFiles, batch: str) -> None:
+        parsed = write_batch(parse_leniently(files), filesystem.join(self.path, "bars"), batch)
+        for name, rejected in rejects(files, parsed).items():
+            write_batch(rejected, filesystem.join(self.path, "quarantine", name), batch)

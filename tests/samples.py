@@ -178,6 +178,7 @@ AWKWARD_PRICE_FILES = {
     "stocks/_X=.csv": "hidden",
     "stocks/.Y.csv": "hidden",
     "stocks/rev=1/OLD.csv": f"{HEADER}\n2020-01-02,1,1,1,1,1,1\n",
+    "_late/.x/HID.csv": f"{HEADER}\n2020-01-02 N/A,1,1,1,1,1,1\n",
     "inbox/1/ZERO.csv": "",
     "inbox/1/BLANK.csv": "\ufeff\n\n",
     "inbox/1/CAPS.csv": f"{HEADER.replace('Date', 'DATE')}\n2024-01-02,1,1,1,1,1,1\n",
@@ -195,3 +196,11 @@ AWKWARD_LISTING_FILES = {
     "meta/2020/header_only.csv": "Symbol,ETF\n \n",
     "meta/2020/zero.csv": "",
 }
+
+
+def corrupt_files(folder: Path, pattern: str, spare: Iterable[str]) -> None:
+    """Put a file that is not Parquet into each matching subfolder whose path ends in no ``spare``."""
+    others = [path for path in folder.glob(pattern) if not str(path).endswith(tuple(spare))]
+    assert others
+    for path in others:
+        write_files(path, {"torn.parquet": "corrupted for the test"})

@@ -41,6 +41,17 @@ def test_indicators_come_before_listings_multiply_rows(spark, run, caplog, eithe
     assert result.summary.collect() == [("0050", 1, 9, None), ("A", 6, 4, 0.125)]
     assert spark.sql("SELECT count(*) FROM prices_enriched").first()[0] == 7
     assert "enriched: 7 rows, 2 symbols" in caplog.text
+    assert "|-- vol_20d: double" in caplog.text
+
+
+def test_the_whole_run_takes_few_spark_jobs(spark, run):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "counted")
+    try:
+        run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("counted")) <= 25
 
 
 def test_reports_and_table_follow_the_options(spark, run):

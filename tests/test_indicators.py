@@ -13,6 +13,7 @@ from pricebars.operators.indicators import (
     IndicatorWindows,
     with_indicators,
 )
+from pricebars.operators.series import Series
 from tests.comparing import assert_rows, assert_same_rows
 from tests.samples import INF, NAN, bar, bars_frame, day, history_of
 
@@ -116,3 +117,10 @@ def test_a_window_list_drops_blanks_and_repeats():
 def test_bad_windows_are_refused(means, volatility):
     with pytest.raises(ValueError):
         IndicatorWindows.parse(means, volatility)
+
+
+@pytest.mark.parametrize("price", ["px.last", "return_1d", "ma_2", "_price", "a `b`"])
+def test_any_column_name_will_do(spark, scaled_down, price):
+    rows = spark.range(1, 101).selectExpr("1", "id", "2.0D * id").toDF("the.key", "t.1", price)
+    result = with_indicators(rows, IndicatorWindows((2,), 2), Series(["the.key"], ["t.1"]), price)
+    assert_rows(result.where("`t.1` = 2").select("return_1d", "ma_2"), [(1.0, 3.0)])

@@ -13,8 +13,9 @@ from tests.comparing import assert_rows
 from tests.samples import AWKWARD_LISTING_FILES, write_files
 
 
-def load(spark, folder, text):
-    return load_listings(spark, write_files(folder, {"listings.csv": text}) + "/listings.csv")
+def load(spark, folder, text, multi_line=False):
+    path = write_files(folder, {"listings.csv": text}) + "/listings.csv"
+    return load_listings(spark, path, multi_line)
 
 
 def test_known_columns_keep_their_text_and_absent_ones_are_left_out(spark, tmp_path):
@@ -38,9 +39,29 @@ def test_quotes_in_a_dropped_column_do_not_shift_the_others(spark, tmp_path):
     assert_rows(load(spark, tmp_path, file.getvalue()), expected)
 
 
-def test_a_quoted_name_may_span_lines(spark, tmp_path):
-    listings = load(spark, tmp_path, 'Symbol,Security Name\nA,"two\nlines"\nB,one\n')
-    assert_rows(listings, [("A", "two\nlines"), ("B", "one")])
+def test_a_quoted_name_may_span_lines_on_request(spark, tmp_path):
+    listings = load(spark, tmp_path, 'Symbol,Security Name\nA,"two\nlines"\nB,6" pipe', True)
+    assert_rows(listings, [("A", "two\nlines"), ("B", '6" pipe')])
+
+
+@pytest.mark.parametrize("last", ["Three", '"Three'])
+def test_a_stray_quote_swallows_no_listing(spark, tmp_path, last):
+    text = f'Symbol,Security Name,ETF\nA,"Broken name,N\nB,Two,N\nC,{last},Y\n'
+    assert_rows(load(spark, tmp_path, text).select("symbol"), [("A",), ("B",), ("C",)])
+    with pytest.raises(InputError, match="quote that is not closed"):
+        load(spark, tmp_path, text, multi_line=True)
+
+
+@pytest.mark.parametrize("text", ["Symbol,ETF,etf\nA,Y,x", "symbol,Symbol,ETF\nx,A,Y"])
+def test_a_header_in_another_case_is_just_unknown(spark, tmp_path, text):
+    assert_rows(load(spark, tmp_path, text).select("symbol", "is_etf"), [("A", "Y")])
+
+
+def test_extracts_with_hidden_names_are_read(spark, tmp_path):
+    files = {"_b.csv": "Symbol\nB", ".x/.c.csv": "Symbol\nC", "_empty": ""}
+    rows = load_listing_extracts(spark, write_files(tmp_path / "raw", files), f"{tmp_path}/aside")
+    assert_rows(rows.select("file_path", "symbol"), [("_b.csv", "B"), (".x/.c.csv", "C")])
+    assert_rows(spark.read.parquet(f"{tmp_path}/aside"), [("_empty", 0, "empty")])
 
 
 @pytest.mark.parametrize(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pricebars import settings
 from pricebars.functions import parsing
+from pricebars.operators.daily import daily_bars
 from pricebars.plans.salvage import load_prices_leniently
 from pricebars.sources.price_files import (
     header_report,
@@ -17,7 +18,7 @@ from pricebars.sources.price_files import (
     read_fields,
 )
 from pricebars.validation import InputError
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, assert_same_rows
 from tests.samples import AWKWARD_PRICE_FILES, HEADER, INF, NAN, write_files
 
 LINE = "2024-01-02,1,2,0.5,1.5,1.4,10"
@@ -56,6 +57,38 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, configure):
     assert fields.select(F.spark_partition_id()).distinct().count() > 5
 
 
+def test_rows_and_their_order_do_not_depend_on_the_size_of_splits(spark, tmp_path, configure):
+    def file_of(*closes):
+        return "\r\n".join([HEADER, *(f"2024-01-02,1,1,1,{close},1,1" for close in closes)])
+
+    folder = write_files(tmp_path, {"A.csv": file_of(*[7] * 40), "a.csv": file_of(*[6] * 9, 5)})
+    loads = []
+    for limit in (1 << 20, 500, 67):
+        configure({settings.WHOLE_FILE_BYTES.key: limit})
+        loads.append(load_prices(spark, folder).bars)
+        assert_same_rows(loads[-1], loads[0])
+    assert_rows(daily_bars(loads[-1]), [("A", JAN_2, 5.0)])
+
+
+def test_a_byte_order_mark_counts_only_at_the_very_start(spark, tmp_path, either_limits):
+    files = {"late.csv": f"\n\ufeff\n{GOOD}", "first.csv": f"\ufeff\n{' ' * 9_000}\n{GOOD}"}
+    fields = read_fields(price_folder(spark, write_files(tmp_path, files)))
+    assert_rows(fields.select("file_path", "close"), [("first.csv", "1.5")])
+
+
+def test_hidden_and_deep_folders_are_searched(spark, tmp_path):
+    found = ["A.csv", "a/A.csv", "_late/B.csv", ".x/C.csv", "1/_2/3/.4/5.csv/D.csv"]
+    write_files(tmp_path, dict.fromkeys([*found, "_late/_E.csv", "1/_2/3/.F.csv"], GOOD))
+    report = header_report(price_folder(spark, str(tmp_path), recursive=True))
+    assert_rows(report.select("file_path", "passed"), [(name, True) for name in found])
+
+
+@pytest.mark.parametrize("text", ["no header", GOOD.replace("1.5", "null")])
+def test_an_error_says_how_many_findings_there_are(spark, tmp_path, text):
+    with pytest.raises(InputError, match="20 of 23 named"):
+        load_prices(spark, write_files(tmp_path, {f"{n}.csv": text for n in range(23)}))
+
+
 def test_the_manifest_lists_empty_files_but_nothing_hidden_or_nested(spark, tmp_path):
     files = {"x.y.CSV": "\ufeffé", "p#q+r.csv": "", "_a.csv": "", "k=1/n.csv": "", "b.csv.bak": ""}
     folder = price_folder(spark, f"file://{write_files(tmp_path, files)}/")
@@ -111,7 +144,8 @@ def test_extra_columns_are_dropped_unless_asked_for(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("glob", "symbols"), [("[A-M]*.csv", "A"), ("*.txt", "C"), ("*.gz", "E"), ("none*", "")]
+    ("glob", "symbols"),
+    [("[A-M]*.csv", "A"), ("*.txt", "C"), ("*.gz", "E"), ("none*", ""), ("[^b].{csv,txt}", "AC")],
 )
 def test_only_files_that_match_the_glob_are_read(spark, tmp_path, glob, symbols):
     files = {"A.csv": GOOD, "b.csv": "broken", "C.txt": GOOD, "D.CSV": "broken", "_F=.txt": ""}
@@ -142,6 +176,9 @@ PARSED_VALUES = {
     parsing.parse_date: {
         "2024-1-2": JAN_2,
         "2024-01-02T23:59:00Z": JAN_2,
+        "2024-01-02 09:30:00.125-05:00": JAN_2,
+        "2024-01-02 4:00 PM EST": JAN_2,
+        **dict.fromkeys(["2024-01-02 N/A", "2024-01-03Total", "2024-01-04 99:99", "2024-1-2 1:00x"]),
         **dict.fromkeys(["2024", "2024-01", "2023-02-29", "24-01-02", "2024-01-02x", "0000-1-1"]),
     },
     parsing.parse_number: {

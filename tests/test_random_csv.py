@@ -1,4 +1,4 @@
-"""Both ways of reading CSV files agree with Python's ``csv`` module on random, made-up files."""
+"""Reading CSV files, whole or in splits, agrees with Python's ``csv`` module on random, made-up files."""
 
 import csv
 import io
@@ -45,4 +45,4 @@ def test_random_files_are_read_exactly(spark, tmp_path, either_limits):
         for name, (_, records) in files.items()
         for record in records
     ]
-    assert_rows(bound.drop("line"), expected)
+    assert_rows(bound.drop("line", "line_id"), expected)

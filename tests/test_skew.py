@@ -5,10 +5,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pricebars import settings
-from pricebars.operators import versions
+from pricebars.operators import series, tiles, versions
+from pricebars.operators.indicators import with_previous
 from pricebars.operators.joins import fits_broadcast, lookup_join
 from pricebars.operators.search import with_count_at_most
-from pricebars.operators.series import Series, over_trailing_rows, with_rank
+from pricebars.operators.series import Series, last_rows, over_trailing_rows, with_rank
 from pricebars.queries.inputs import raw_bars
 from tests.comparing import assert_rows, assert_same_rows
 
@@ -39,6 +40,48 @@ def test_a_hot_series_is_cut_into_small_pieces(spark, scaled_down, hot_key):
     assert_same_rows(result.drop("piece_rows"), compute(rows, BY_TICK.window()).drop("piece_rows"))
 
 
+def test_a_hot_day_is_cut_under_the_default_order(spark, scaled_down, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    one_day = {"symbol": F.lit("HOT"), "date": F.lit("2024-01-02").cast("date")}
+    bars = spark.range(ROWS).toDF("bar_id").withColumns(one_day)
+    result = with_previous(bars, "bar_id", "previous")
+    assert result.where(F.col("previous") == F.col("bar_id") - 1).count() == ROWS - 1
+    per_task = result.groupBy(F.spark_partition_id()).agg(F.count("previous")).collect()
+    assert max(rows for _, rows in per_task) < ROWS / 2
+
+
+def test_pieces_stay_small_however_few_the_shuffle_partitions(spark):
+    assert series.rows_per_piece(spark, 10**10) == settings.MAX_PIECE_ROWS.default
+
+
+def test_a_large_sample_is_sorted_in_pieces(spark, configure, monkeypatch):
+    configure({settings.MIN_PIECE_ROWS.key: 500})
+    monkeypatch.setattr(series, "MAX_SORTED_SAMPLE_ROWS", 3_000)
+    ranked = []
+    monkeypatch.setattr(series, "with_rank", lambda *given: ranked.append(1) or with_rank(*given))
+
+    def compute(rows, window):
+        return rows.withColumn("earlier", F.lag("id", 15).over(window))
+
+    rows = skewed(spark, -1)
+    assert_same_rows(over_trailing_rows(rows, BY_TICK, 15, compute), compute(rows, BY_TICK.window()))
+    assert ranked == [1]
+
+
+def test_a_long_tail_is_trimmed_in_many_tasks_first(spark, capsys):
+    tail = last_rows(skewed(spark, -1), BY_TICK, 1_100)
+    tail.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    assert_rows(tail.where("key = -1").select("id"), [(n,) for n in range(ROWS - 3_300, ROWS, 3)])
+
+
+def test_a_bucket_that_spans_many_districts_is_tiled(spark):
+    placed = spark.range(200).select(F.lit(0).alias("bucket"), F.col("id").alias("district"))
+    lists = tiles._span_tiles(placed, tile_size=10).collect()
+    assert max(len(row.districts) for row in lists) < 30
+    assert len({(a, b) for row in lists for a in row.districts for b in row.others}) == 200 * 200
+
+
 @pytest.mark.parametrize("kind", ["timestamp", "decimal(20, 3)", "float", "string"])
 def test_cuts_work_for_any_type_of_order(spark, scaled_down, kind):
     def compute(rows, window):
