@@ -3,7 +3,7 @@
 A text is a bag of hashed terms: its words, their shapes, and marks for line ends and repetition.
 Latent semantic analysis of the labelled examples reduces such a bag to a short vector. The examples'
 vectors are broadcast, every document is compared exactly with all of them, a block at a time, and
-its nearest examples vote in proportion to their cosine.
+its nearest examples vote with weights that rise steeply with their cosine.
 """
 
 from dataclasses import dataclass
@@ -24,6 +24,10 @@ WORD_TERMS = 1024
 SHAPE_TERMS = 1021
 TERMS = WORD_TERMS + SHAPE_TERMS + 3
 
+# A vote weighs its cosine to this power. Otherwise a rare kind of junk, with a few close examples,
+# would be outvoted by many distant ones.
+SHARPNESS = 8
+
 _PHRASE_WORDS = 3
 _POWER_ITERATIONS = 6
 
@@ -106,7 +110,7 @@ def vote(cosines: np.ndarray, labels: np.ndarray, neighbours: int) -> np.ndarray
     if len(labels) > neighbours:
         least = np.partition(cosines, -neighbours)[:, [-neighbours]] - 10.0**-_DECIMALS
     rows, voters = np.nonzero(cosines > np.maximum(least, 0))
-    weights = cosines[rows, voters]
+    weights = cosines[rows, voters] ** SHARPNESS
     total, good = (np.bincount(rows, w, len(cosines)) for w in (weights, weights * labels[voters]))
     return np.divide(good, total, out=np.full(len(cosines), 0.5), where=total > 0).round(_DECIMALS)
 
