@@ -24,6 +24,9 @@ _TRIAL_QUERIES = 16
 _FIRST_SHARE = 0.9
 _LEAST_RADIUS = 1e-3
 
+# A sorted array is read in this many pages, so that a vector's page fits into a byte.
+_PAGES = 255
+
 
 def approximate_neighbours(
     corpus: DataFrame,
@@ -87,10 +90,11 @@ class CollisionIndex:
         self._limit = np.abs(projected).max() + 1
         self._shifts = 2 * self._limit * np.arange(projections)[:, None]
         self._sorted = (np.sort(projected) + self._shifts).ravel()
-        self._positions = np.empty(projected.shape, np.min_scalar_type(len(vectors)))
-        np.put_along_axis(self._positions, np.argsort(projected), np.arange(len(vectors)), axis=1)
+        self._page_size = len(vectors) // _PAGES + 1
+        self._pages, order = np.empty(projected.shape, np.uint8), np.argsort(projected)
+        np.put_along_axis(self._pages, order, np.arange(len(vectors)) // self._page_size, axis=1)
 
-        trials = vectors[np.argsort(self._positions[0])[:: len(vectors) // _TRIAL_QUERIES + 1]]
+        trials = vectors[order[0, :: len(vectors) // _TRIAL_QUERIES + 1]]
         needed = [self._distance(trial, kth_best(vectors @ trial, k + 1)) for trial in trials]
         self._first_radius = max(_FIRST_SHARE * np.median(needed), _LEAST_RADIUS)
 
@@ -111,14 +115,15 @@ class CollisionIndex:
         return rows, scores
 
     def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
-        """In how many of the windows each vector lies."""
-        arrays, size = self._positions.shape
+        """In how many of the windows, widened to whole pages, each vector lies."""
+        arrays, size = self._pages.shape
         reach = _HALF_WIDTH * radius
         edges = np.clip(centres + [-reach, reach], -self._limit, self._limit) + self._shifts
         windows = np.searchsorted(self._sorted, edges) - size * np.arange(arrays)[:, None]
-        first, end = windows.astype(self._positions.dtype).T[:, :, None]
-        # Positions are unsigned, so those before a window wrap around and fail the same test.
-        inside = self._positions - first < end - first
+        pages = (windows + [0, self._page_size - 1]) // self._page_size
+        first, end = pages.astype(np.uint8).T[:, :, None]
+        # Page numbers are unsigned, so those before a window wrap around and fail the same test.
+        inside = self._pages - first < end - first
         return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(arrays))
 
     def _distance(self, query: np.ndarray, score: float) -> float:
