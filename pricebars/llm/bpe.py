@@ -7,6 +7,7 @@ chunks. As cuts fall inside words, the text around each join is encoded again, o
 windows, until both ends of the window agree with the draft.
 """
 
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -86,14 +87,13 @@ def decode(rows: DataFrame, tokenizer_path: str, *, ids: str = "ids") -> DataFra
     """
     definition = rows.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
-    def run(batches):
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = ChunkCodec(definition.value)
         return (codec.decode(batch) for batch in batches)
 
     size = Tokenizer.from_str(definition.value).get_vocab_size()
     known = F.filter(F.coalesce(column(ids), F.array()), lambda token: token.between(0, size - 1))
-    function = F.arrow_udf(run, "string", F.ArrowUDFType.SCALAR_ITER)
-    return rows.withColumn("decoded", function(known.cast("array<int>")))
+    return rows.withColumn("decoded", F.arrow_udf(run, "string")(known.cast("array<int>")))
 
 
 def encode_shared_chunks(

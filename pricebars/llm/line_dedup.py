@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebars.functions.names import column
+from pricebars.functions.names import column, sql_text
 from pricebars.llm.rows import digest, packed, row_digest, unpacked
 from pricebars.operators.joins import lookup_join
 from pricebars.sources import filesystem
@@ -108,11 +108,10 @@ class LineIndex:
 
     def _read(self, run: Run) -> DataFrame:
         if run not in self._opened:
-            location = run.path.replace("\\", "\\\\").replace("'", "\\'")
             with self._table_name() as table:
                 self._spark.sql(
                     f"CREATE TABLE {table} ({_RUN_SCHEMA}) USING parquet CLUSTERED BY (hash) "
-                    f"SORTED BY (hash) INTO {run.buckets} BUCKETS LOCATION '{location}'"
+                    f"SORTED BY (hash) INTO {run.buckets} BUCKETS LOCATION {sql_text(run.path)}"
                 )
                 self._opened[run] = self._spark.table(table)
         return self._opened[run]
