@@ -85,14 +85,14 @@ class CollisionIndex:
         directions = np.random.default_rng(seed).standard_normal((projections, lifted.shape[1]))
         self._directions = directions[:, :-1]
 
-        # Each array is shifted clear of the others, so one binary search serves them all.
         projected = directions @ lifted.T
+        page_size, order = len(vectors) // _PAGES + 1, np.argsort(projected)
+        self._pages = np.empty(projected.shape, np.uint8)
+        np.put_along_axis(self._pages, order, np.arange(len(vectors)) // page_size, axis=1)
+        # Each array is shifted clear of the others, so one binary search serves them all.
         self._limit = np.abs(projected).max() + 1
         self._shifts = 2 * self._limit * np.arange(projections)[:, None]
-        self._sorted = (np.sort(projected) + self._shifts).ravel()
-        self._page_size = len(vectors) // _PAGES + 1
-        self._pages, order = np.empty(projected.shape, np.uint8), np.argsort(projected)
-        np.put_along_axis(self._pages, order, np.arange(len(vectors)) // self._page_size, axis=1)
+        self._page_starts = np.take_along_axis(projected, order[:, ::page_size], 1) + self._shifts
 
         trials = vectors[order[0, :: len(vectors) // _TRIAL_QUERIES + 1]]
         needed = [self._distance(trial, kth_best(vectors @ trial, k + 1)) for trial in trials]
@@ -116,12 +116,11 @@ class CollisionIndex:
 
     def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
         """In how many of the windows, widened to whole pages, each vector lies."""
-        arrays, size = self._pages.shape
+        arrays, pages = self._page_starts.shape
         reach = _HALF_WIDTH * radius
         edges = np.clip(centres + [-reach, reach], -self._limit, self._limit) + self._shifts
-        windows = np.searchsorted(self._sorted, edges) - size * np.arange(arrays)[:, None]
-        pages = (windows + [0, self._page_size - 1]) // self._page_size
-        first, end = pages.astype(np.uint8).T[:, :, None]
+        started = np.searchsorted(self._page_starts.ravel(), edges).T - pages * np.arange(arrays)
+        first, end = np.maximum(started - [[1], [0]], 0).astype(np.uint8)[:, :, None]
         # Page numbers are unsigned, so those before a window wrap around and fail the same test.
         inside = self._pages - first < end - first
         return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(arrays))
