@@ -99,7 +99,7 @@ class Mix:
         self._doc_id, self._text, self._length = doc_id, text, recipe.block_words
 
         alike = self._rows.groupBy("identity", "id", "source", "size", "lot").count()
-        sized = materialize(_numbered(alike, "identity", "count", "copy"), "mix-sizes")
+        sized = materialize(_numbered(alike, ["identity"], "count", "copy"), "mix-sizes")
         totals = _per_source(sized.groupBy("source").agg(F.sum("size"), F.count("*")))
         targets = recipe.targets({name: size for name, size, _ in totals})
         sources = [
@@ -221,7 +221,7 @@ def _draw(sources: DataFrame, blocks: list[int], recipe: Recipe) -> DataFrame:
             "slots": F.sum("count").over(in_shard),
         }
     )
-    slots = _numbered(counts, "shard", "count", "step").join(sources, "number")
+    slots = _numbered(counts, ["shard", "number"], "count", "step").join(sources, "number")
 
     size, length, seed = F.col("source_size"), recipe.block_words, F.lit(recipe.seed)
     turn, per_epoch = F.col("start") + F.col("step"), _div(size + length - 1, length)
@@ -271,12 +271,14 @@ def _with_start(rows: DataFrame, section: Column, order: Sequence[str], amount:
     return rows.join(bases, keys).withColumn("start", start)
 
 
-def _numbered(rows: DataFrame, key: str, count: str, name: str) -> DataFrame:
+def _numbered(rows: DataFrame, keys: Sequence[str], count: str, name: str) -> DataFrame:
     """Each row ``count`` times, numbered from 0. A large count is spread over tasks."""
     last, step = F.col(count) - 1, F.col(name)
+    # Left to itself, Spark would size the tasks by the few rows that are about to be multiplied.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.withColumn(name, F.explode(F.sequence(F.lit(0), last, F.lit(_ROWS_PER_STEP))))
-        .repartition(key, name)
+        .repartition(tasks, *keys, name)
         .withColumn(name, F.explode(F.sequence(step, F.least(step + _ROWS_PER_STEP - 1, last))))
         .drop(count)
     )
