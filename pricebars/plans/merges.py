@@ -12,22 +12,23 @@ from pricebars.operators.listings import conform_listings, daily_notices, is_usa
 from pricebars.operators.versions import newest_bars, newest_rows
 from pricebars.schema import BAR_SCHEMA, DAY_KEY, LISTING_SCHEMA
 from pricebars.sources.datasets import write_batch
-from pricebars.sources.keyed_table import KeyedTable
+from pricebars.sources.keyed_table import KeyedTable, by_month, by_symbol_bucket
 
 
 def price_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One bar per symbol and date.
+    """One bar per symbol and date, partitioned by month.
 
     ``update_id`` is that of the update that supplied the bar. ``action`` compares the bar with the
     starting table: kept, updated or inserted.
     """
-    return KeyedTable(spark, path, f"{BAR_SCHEMA}, update_id bigint, action string", DAY_KEY)
+    schema = f"{BAR_SCHEMA}, update_id bigint, action string"
+    return KeyedTable(spark, path, schema, DAY_KEY, by_month("date"))
 
 
 def listing_table(spark: SparkSession, path: str) -> KeyedTable:
     """Listings, with the date and number of the notice that supplied them, if one did."""
     schema = f"{LISTING_SCHEMA}, effective_date date, change_id bigint"
-    return KeyedTable(spark, path, schema, ("symbol",))
+    return KeyedTable(spark, path, schema, ("symbol",), by_symbol_bucket())
 
 
 def not_updated(bars: DataFrame) -> DataFrame:
@@ -58,13 +59,12 @@ def merge_price_updates(
 def _stored_state(table: KeyedTable, updates: DataFrame) -> DataFrame:
     """What the table knows of the updates' keys: ``stored_id`` and ``was_there_at_start``.
 
-    A bar that an earlier update inserted counts for the same as no bar. Saying so in the scan lets
-    Parquet's statistics skip the files of past batches, so a stream does not slow down as it grows.
+    Only the updates' months are read. A bar that an earlier update inserted counts for the same as
+    no bar. Saying so in the scan lets Parquet's statistics skip the files of past batches.
     """
-    lowest_id, first_day = updates.agg(F.min("update_id"), F.unix_date(F.min("date"))).first()
+    lowest_id = updates.agg(F.min("update_id")).first()[0]
     can_matter = (F.col("update_id") >= lowest_id) | (F.col("action") != "inserted")
-    in_reach = F.col("date") >= F.date_from_unix_date(F.lit(first_day))
-    versions = table.versions().where(in_reach & can_matter)
+    versions = table.versions(table.partitions_of(updates)).where(can_matter)
     return (
         narrowed_to(versions, updates.select(*DAY_KEY))
         .groupBy(*DAY_KEY)
@@ -91,9 +91,10 @@ def merge_listing_notices(
     """Let each symbol's latest notice replace all its rows. Unusable notices are set aside."""
     write_batch(notices.where(~is_usable_notice()), quarantine_path, batch)
     version = F.struct("effective_date", "change_id")
-    notified = table.read().where(F.col("change_id").isNotNull())
+    usable = daily_notices(notices)
+    notified = table.read(table.partitions_of(usable)).where(F.col("change_id").isNotNull())
     changes = (
-        newest_rows(daily_notices(notices), ("symbol",), "effective_date")
+        newest_rows(usable, ("symbol",), "effective_date")
         .join(notified.select("symbol", version.alias("stored")), "symbol", "left")
         .where(F.col("stored").isNull() | (version > F.col("stored")))
     )

@@ -20,18 +20,21 @@ from pricebars.operators.versions import last_of_each_day, newest_bars, newest_b
 from pricebars.plans.merges import not_updated
 from pricebars.schema import DAY_KEY
 from pricebars.sources.datasets import replace_dates
-from pricebars.sources.keyed_table import KeyedTable
+from pricebars.sources.keyed_table import KeyedTable, Partitioning, by_symbol_bucket
 from pricebars.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
 def indicator_table(
-    spark: SparkSession, path: str, windows: IndicatorWindows = DEFAULT_WINDOWS
+    spark: SparkSession,
+    path: str,
+    windows: IndicatorWindows = DEFAULT_WINDOWS,
+    buckets: Partitioning = by_symbol_bucket(),
 ) -> KeyedTable:
-    """The close of each symbol and date, with its indicators."""
+    """The close of each symbol and date, with its indicators, in ``buckets`` of whole symbols."""
     schema = f"symbol string, date date, close double, update_id bigint, {windows.schema}"
-    return KeyedTable(spark, path, schema, DAY_KEY)
+    return KeyedTable(spark, path, schema, DAY_KEY, buckets)
 
 
 def starting_closes(bars: DataFrame) -> DataFrame:
@@ -66,15 +69,15 @@ def refresh_indicators(
 ) -> None:
     """Apply one batch of updates.
 
-    Only the symbols that it touches are shuffled, and of their rows only those whose frames reach a
-    changed close are recomputed and written.
+    Only the buckets that it touches are read, and only its symbols shuffled. Of their rows, those
+    whose frames reach a changed close are recomputed and written.
     """
     reach = windows.lookback
     changes = F.col("changes_so_far")
     out_of_reach = F.lag(changes, reach + 1, 0).over(history())
     change_ahead = F.coalesce(F.lead(changes, reach).over(history()) > changes, F.lit(True))
     around_changes = (
-        overlay_updates(table.versions(), updates)
+        overlay_updates(table.versions(table.partitions_of(updates)), updates)
         .withColumn("changes_so_far", F.count_if("is_new").over(so_far()))
         .withColumns({"is_stale": changes > out_of_reach, "warms_up": change_ahead})
         .where(F.col("is_stale") | F.col("warms_up"))

@@ -1,18 +1,25 @@
 """Published Parquet datasets, partitioned by symbol, by date or by year."""
 
 import datetime
+import logging
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricebars.functions.names import quoted
-from pricebars.operators.joins import lookup_join
+from pricebars.functions.names import quoted, sql_text
+from pricebars.settings import session_default
 from pricebars.sources import filesystem
-from pricebars.validation import require_rows
+from pricebars.validation import InputError, require_rows
 
-# Up to this many wanted symbols are spelled out in the scan's partition filter.
-MAX_LISTED_SYMBOLS = 10_000
+log = logging.getLogger(__name__)
+
+# Spark's name for the partition folder of null and of the empty text.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# The writer option that puts a _SUCCESS file into a finished folder on any cluster.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def read_parquet(
@@ -24,12 +31,17 @@ def read_parquet(
         return reader.parquet(filesystem.literal(path))
 
 
-def clustered_by(rows: DataFrame, column: str) -> DataFrame:
+def clustered_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Bring the rows of each partition folder together, so that it gets few files.
 
     Unlike ``repartition``, the hint lets Spark deal a very large folder over several tasks.
     """
-    return rows.hint("rebalance", column)
+    return rows.hint("rebalance", *columns)
+
+
+def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep Spark from giving a small write to one task, which would fill its folders in turn."""
+    return session_default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
 
 
 def write_by_symbol(rows: DataFrame, path: str, allow_empty: bool = False) -> None:
@@ -46,9 +58,16 @@ def write_by_symbol(rows: DataFrame, path: str, allow_empty: bool = False) -> No
 def write_table(rows: DataFrame, name: str, path: str | None = None) -> None:
     """Like ``write_by_symbol``, but also create or replace the catalog table ``name``.
 
-    Without a ``path`` the files go to the catalog's warehouse.
+    Without a ``path`` the files go to the catalog's warehouse. Logs a warning if that catalog ends
+    with the session.
     """
     require_rows(rows, f"the dataset for table {name}")
+    if _is_in_memory_catalog(rows.sparkSession, name):
+        log.warning(
+            "table %s will be forgotten when this session ends, though its files stay; to keep it, "
+            "use a lasting catalog, such as spark.sql.catalogImplementation=hive",
+            name,
+        )
     writer = _replacing_all(rows, "symbol")
     if path is not None:
         writer = writer.option("path", filesystem.qualified(rows.sparkSession, path))
@@ -56,6 +75,30 @@ def write_table(rows: DataFrame, name: str, path: str | None = None) -> None:
         writer.saveAsTable(name)
 
 
+def register_table(spark: SparkSession, path: str, name: str) -> None:
+    """Make the dataset at ``path`` the catalog table ``name``, with no data file touched.
+
+    An earlier registration is replaced. A table whose files the catalog owns is not, as dropping
+    it would delete them.
+    """
+    columns = read_by_symbol(spark, path).schema.toNullable().toDDL()
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise InputError(f"{name} exists already, and is not an external table")
+    location = sql_text(filesystem.qualified(spark, path))
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (symbol) LOCATION {location}"
+    )
+    spark.catalog.recoverPartitions(name)
+
+
+def replace_symbols(rows: DataFrame, path: str) -> None:
+    """Replace the folders of the symbols in ``rows``, and leave all others alone."""
+    writer = clustered_by(rows, "symbol").write.option("partitionOverwriteMode", "dynamic")
+    with on_all_cores(rows.sparkSession):
+        writer.parquet(path, mode="overwrite", partitionBy="symbol")
+
+
 def read_by_symbol(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a dataset partitioned by symbol. Symbols keep their text: ``0050`` is not 50."""
     if schema is None:
@@ -72,13 +115,22 @@ def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
 def only_symbols(dataset: DataFrame, symbols: DataFrame) -> DataFrame:
     """The rows of the ``symbols``, without opening the files of any other.
 
-    A list too long to spell out is joined, and left to Spark's dynamic partition pruning.
+    The wanted symbols are matched with the dataset's folders, and those that have one are spelled
+    out in the scan's partition filter. So that list is never longer than the one that Spark keeps
+    of the folders anyway. ``dataset`` must be read from Parquet partitioned by symbol.
     """
-    wanted = symbols.select("symbol").distinct()
-    listed = wanted.take(MAX_LISTED_SYMBOLS + 1)
-    if len(listed) <= MAX_LISTED_SYMBOLS:
-        return dataset.where(F.col("symbol").isin([row.symbol for row in listed]))
-    return lookup_join(dataset, wanted, ["symbol"], "left_semi").select(*quoted(dataset.columns))
+    name = F.regexp_extract("uri", "/symbol=([^/]*)/[^/]*$", 1)
+    # A symbol is escaped once to name its folder, and the path once more to make a URI.
+    for _ in range(2):
+        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    symbol = (
+        F.when(name == "", F.raise_error("the dataset is not partitioned by symbol"))
+        .when(name == NULL_PARTITION, "")
+        .otherwise(name)
+    )
+    stored = filesystem.input_files(dataset).select(symbol.alias("symbol"))
+    listed = stored.intersect(symbols.select("symbol")).toArrow()["symbol"].to_pylist()
+    return dataset.where(f"symbol IN ({', '.join(map(sql_text, listed))})" if listed else "false")
 
 
 def write_by_year(rows: DataFrame, path: str) -> DataFrame:
@@ -116,7 +168,7 @@ def replace_dates(
 
 def write_plain(rows: DataFrame, path: str) -> DataFrame:
     """Replace everything at ``path`` with ``rows``, unpartitioned, and read them back."""
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.option(MARK_SUCCESS, True).parquet(path, mode="overwrite")
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
@@ -133,3 +185,9 @@ def _replacing_all(rows: DataFrame, partition: str) -> DataFrameWriter:
 def _with_exact_symbols(stored: DataFrame) -> DataFrame:
     # Spark files the empty string under the folder for null, and a bar's symbol is never null.
     return stored.fillna("", ["symbol"])
+
+
+def _is_in_memory_catalog(spark: SparkSession, table: str) -> bool:
+    catalogs = {table.split(".")[0], spark.catalog.currentCatalog()}
+    is_plugged_in = any(spark.conf.get(f"spark.sql.catalog.{name}", None) for name in catalogs)
+    return not is_plugged_in and spark.conf.get("spark.sql.catalogImplementation") == "in-memory"

@@ -4,7 +4,7 @@ import re
 from contextlib import AbstractContextManager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pricebars.settings import session_default
 
@@ -61,6 +61,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that ``scan`` reads. The list stays in the JVM, which has it."""
+    spark = scan.sparkSession
+    java = spark._jvm
+    uris = java.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark list many folders in one task per core, not one per folder, unless configured."""
     return session_default(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)

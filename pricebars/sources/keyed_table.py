@@ -1,23 +1,42 @@
-"""A Parquet table that takes upserts without being rewritten.
+"""A partitioned Parquet table that takes upserts at the cost of what they touch.
 
-The table is a snapshot folder, followed by one folder of changed rows per batch. A folder counts
-only once Spark has put its ``_SUCCESS`` marker in it, so a batch is applied whole or not at all,
-and what a stopped run leaves behind is ignored. Nothing is changed in place or deleted, so readers
-are never disturbed. There must be only one writer at a time.
+The table is a snapshot folder, followed by one folder of changed rows per batch, each with ordinary
+Parquet partitions inside. A folder counts only once Spark has put its ``_SUCCESS`` marker in it, so
+a batch is applied whole or not at all, and what a stopped run leaves behind is ignored. Compaction
+writes a folder that replaces only the partitions that had changes. Nothing is changed in place or
+deleted, so readers are never disturbed. There must be only one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars.operators.versions import newest_rows
 from pricebars.sources import filesystem
+from pricebars.sources.datasets import MARK_SUCCESS, NULL_PARTITION, clustered_by, on_all_cores
 
-_FOLDER_NAME = re.compile(r"(\d+)-(snapshot|changes)-([\w.-]+)")
+_FOLDER_NAME = re.compile(r"(\d+)-(snapshot|compacted|changes)-([\w.-]+)")
+
+
+class Partitioning(NamedTuple):
+    """The name of a partition column, and how to compute it from a row's key."""
+
+    name: str
+    value: Callable[[], Column]
+
+
+def by_month(date: str) -> Partitioning:
+    """A partition per calendar month, for batches that touch few dates."""
+    return Partitioning("month", lambda: F.year(date) * 100 + F.month(date))
+
+
+def by_symbol_bucket(buckets: int = 16) -> Partitioning:
+    """Partitions by a hash of the symbol, for batches that need few symbols' whole histories."""
+    return Partitioning(f"bucket_of_{buckets}", lambda: F.pmod(F.hash("symbol"), F.lit(buckets)))
 
 
 class _Folder(NamedTuple):
@@ -27,14 +46,23 @@ class _Folder(NamedTuple):
     batch: str
 
 
+class _Part(NamedTuple):
+    """One partition within one folder."""
+
+    path: str
+    partition: str
+    is_change: bool
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at ``path``. After ``compact_after`` batches it gets a new snapshot."""
+    """The table at ``path``. It is compacted once more than ``compact_after`` batches wait."""
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
+    partitioning: Partitioning
     compact_after: int = 64
 
     def exists(self) -> bool:
@@ -44,6 +72,12 @@ class KeyedTable:
         """Whether a batch of this name has been applied."""
         return any(self._is_complete(folder) for folder in self._folders() if folder.batch == batch)
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong in. The calendar or the buckets bound them."""
+        value = F.coalesce(self.partitioning.value().cast("string"), F.lit(NULL_PARTITION))
+        found = rows.select(value).distinct().collect()
+        return {f"{self.partitioning.name}={row[0]}" for row in found}
+
     def replace(self, rows: DataFrame, batch: str = "initial") -> None:
         """Make ``rows`` the whole table. Keys may repeat or be null here."""
         self._write(rows, "snapshot", batch)
@@ -51,52 +85,63 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Let ``rows``, one per key, replace all stored rows with their keys, or be inserted."""
         self._write(rows, "changes", batch)
-        if len(self._live_folders()) > self.compact_after:
+        if sum(folder.kind == "changes" for folder in self._live_folders()) > self.compact_after:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot. Earlier folders are not read any more."""
-        self.replace(self.read(), "compacted")
+        """Rewrite the partitions that have changes, so that those need not be read any more."""
+        changed = {part.partition for part in self._live_parts() if part.is_change}
+        self._write(self.read(changed), "compacted", "partitions")
 
     def obsolete_folders(self) -> list[str]:
-        """The folders before the latest snapshot, for a retention job to remove.
+        """The folders and partitions that are not read any more, for a retention job to remove.
 
         Removing them also forgets their batches, whose replay a merge must then tolerate.
         """
-        oldest_live = min((folder.number for folder in self._live_folders()), default=0)
-        return [folder.path for folder in self._folders() if folder.number < oldest_live]
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        live = self._live_folders()
-        rows = self._scan([folder for folder in live if folder.kind == "snapshot"])
-        batches = [folder for folder in live if folder.kind == "changes"]
-        if batches:
-            changes = self._scan(batches)
-            newest = newest_rows(changes, self.keys, "_folder") if len(batches) > 1 else changes
-            rows = newest.unionByName(rows.join(changes, list(self.keys), "left_anti"))
+        live, needed = self._live_folders(), {part.path for part in self._live_parts()}
+        newest = max((folder.number for folder in live), default=0)
+        passed = [old.path for old in self._folders() if old.number < newest and old not in live]
+        parts = (part.path for folder in live for part in self._parts(folder))
+        return sorted([*passed, *(path for path in parts if path not in needed)])
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all or some ``partitions``. Only those with changes are joined."""
+        parts = self._live_parts(partitions)
+        changed = {part.partition for part in parts if part.is_change}
+        rows = self._scan([part for part in parts if part.partition not in changed])
+        if changed:
+            batches = [part for part in parts if part.is_change]
+            bases = [part for part in parts if part.partition in changed and not part.is_change]
+            changes = newest = self._scan(batches)
+            if len(batches) > len(changed):
+                newest = newest_rows(changes, self.keys, "_folder")
+            unchanged = self._scan(bases).join(changes, list(self.keys), "left_anti")
+            rows = rows.unionByName(newest).unionByName(unchanged)
         return rows.drop("_folder")
 
-    def versions(self) -> DataFrame:
+    def versions(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, along with replaced ones that no compaction has dropped yet.
 
         This is a plain scan. A merge that picks each key's newest version anyway needs no more.
         """
-        return self._scan(self._live_folders()).drop("_folder")
+        return self._scan(self._live_parts(partitions)).drop("_folder")
 
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
+    def _scan(self, parts: list[_Part]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _folder int")
-        return reader.parquet(*(filesystem.literal(folder.path) for folder in folders))
+        with filesystem.batched_listing(self.spark):
+            return reader.parquet(*(filesystem.literal(part.path) for part in parts))
 
     def _write(self, rows: DataFrame, kind: str, batch: str) -> None:
         number = 1 + max((folder.number for folder in self._folders()), default=0)
         name = f"{number:08d}-{kind}-{batch}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a batch name holds only letters, digits and . _ -, unlike {batch!r}")
-        columns = self._scan([]).columns
-        writer = rows.withColumn("_folder", F.lit(number)).select(*columns).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(filesystem.join(self.path, name))
+        partition, value = self.partitioning
+        rows = rows.withColumn("_folder", F.lit(number)).select(*self._scan([]).columns)
+        writer = clustered_by(rows.withColumn(partition, value()), partition).write
+        writer = writer.option(MARK_SUCCESS, True)
+        with on_all_cores(rows.sparkSession):
+            writer.parquet(filesystem.join(self.path, name), partitionBy=partition)
 
     def _folders(self) -> list[_Folder]:
         names = map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
@@ -110,10 +155,30 @@ class KeyedTable:
         return filesystem.exists(self.spark, filesystem.join(folder.path, "_SUCCESS"))
 
     def _live_folders(self) -> list[_Folder]:
-        """The complete folders back to the latest snapshot."""
-        live = []
-        for folder in filter(self._is_complete, reversed(self._folders())):
-            live.append(folder)
-            if folder.kind == "snapshot":
-                break
+        """The complete folders from the newest back to a snapshot, but for compacted changes."""
+        live, is_compacted = [], False
+        for folder in reversed(self._folders()):
+            if not (is_compacted and folder.kind == "changes") and self._is_complete(folder):
+                live.append(folder)
+                is_compacted |= folder.kind == "compacted"
+                if folder.kind == "snapshot":
+                    break
         return live
+
+    def _parts(self, folder: _Folder) -> list[_Part]:
+        children = filesystem.child_names(self.spark, folder.path)
+        names = [name for name in children if not name.startswith((".", "_"))]
+        if not all(name.startswith(f"{self.partitioning.name}=") for name in names):
+            raise ValueError(f"{folder.path} is not partitioned by {self.partitioning.name}")
+        is_change = folder.kind == "changes"
+        return [_Part(filesystem.join(folder.path, name), name, is_change) for name in names]
+
+    def _live_parts(self, partitions: Collection[str] | None = None) -> list[_Part]:
+        """Each partition's changes, back to the latest folder that holds all of it."""
+        live, complete = [], set()
+        for part in (part for folder in self._live_folders() for part in self._parts(folder)):
+            if part.partition not in complete:
+                live.append(part)
+                if not part.is_change:
+                    complete.add(part.partition)
+        return [part for part in live if partitions is None or part.partition in partitions]

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars.functions.numeric import is_usable_price
-from pricebars.operators.joins import narrowed_to
 from pricebars.operators.listings import with_exchange
 from pricebars.sources import filesystem
-from pricebars.sources.datasets import clustered_by
-from pricebars.sources.keyed_table import KeyedTable
+from pricebars.sources.datasets import clustered_by, on_all_cores
+from pricebars.sources.keyed_table import KeyedTable, by_month
 
 _COUNTS_SCHEMA = (
     "hour_start timestamp_ntz, listing_exchange string, num_updates bigint, num_symbols bigint, "
@@ -20,7 +19,7 @@ class FeedMonitor:
     """Counts distinct updates, symbols, late bars and unusable bars per hour and exchange.
 
     Exact distinct counts with no limit on lateness would make streaming state grow for ever.
-    Instead each batch is appended to a ledger partitioned by day of receipt, and the hours that it
+    Instead each batch is appended to a ledger partitioned by hour of receipt, and the hours that it
     touches are counted again from there. Repeats and replays fall away in that count.
     """
 
@@ -29,22 +28,23 @@ class FeedMonitor:
         self.path = path
         self.listings = listings
         keys = ("hour_start", "listing_exchange")
-        self.table = KeyedTable(spark, filesystem.join(path, "hourly"), _COUNTS_SCHEMA, keys)
+        folder = filesystem.join(path, "hourly")
+        self.table = KeyedTable(spark, folder, _COUNTS_SCHEMA, keys, by_month("hour_start"))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         entries = _ledger_entries(rows)
-        touched = entries.select("day", "hour").distinct().toArrow()
-        if touched.num_rows == 0:
+        touched = entries.select(F.col("day").cast("string"), "hour").distinct().collect()
+        if not touched:
             return
-        ledger_path = filesystem.join(self.path, "ledger")
-        clustered_by(entries, "day").write.parquet(ledger_path, mode="append", partitionBy="day")
+        ledger_path, by_hour = filesystem.join(self.path, "ledger"), ["day", "hour"]
+        with on_all_cores(entries.sparkSession):
+            clustered_by(entries, *by_hour).write.parquet(ledger_path, "append", by_hour)
 
-        days = touched["day"].unique().cast("string").to_pylist()
-        folders = [filesystem.literal(filesystem.join(ledger_path, f"day={day}")) for day in days]
+        root = filesystem.literal(ledger_path)
+        folders = [filesystem.join(root, f"day={day}", f"hour={hour}") for day, hour in touched]
         with filesystem.batched_listing(self.spark):
             ledger = self.spark.read.load(folders, "parquet", entries.schema, basePath=ledger_path)
-        hours = self.spark.createDataFrame(touched)
-        self.table.upsert(self._count(narrowed_to(ledger, hours)), batch)
+        self.table.upsert(self._count(ledger), batch)
 
     def counts(self) -> DataFrame:
         """The counts of every hour so far."""

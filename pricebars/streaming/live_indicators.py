@@ -14,18 +14,23 @@ from pricebars.operators.series import last_rows
 from pricebars.operators.versions import newest_values
 from pricebars.plans.refresh import overlay_updates, starting_closes
 from pricebars.sources import filesystem
-from pricebars.sources.keyed_table import KeyedTable
+from pricebars.sources.keyed_table import KeyedTable, Partitioning, by_symbol_bucket
 
 
 class LiveIndicators:
     """Keeps one row per symbol: its latest indicators and the few bars that they rest on.
 
     Bars are replaced but never removed, so one that has left that tail can never matter again.
-    The state thus has a fixed size per symbol, and corrections of any age are still exact.
+    The state thus has a fixed size per symbol, and corrections of any age are still exact. A batch
+    reads only the ``buckets`` of its own symbols.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, windows: IndicatorWindows = DEFAULT_WINDOWS
+        self,
+        spark: SparkSession,
+        path: str,
+        windows: IndicatorWindows = DEFAULT_WINDOWS,
+        buckets: Partitioning = by_symbol_bucket(),
     ) -> None:
         self.path = path
         self.windows = windows
@@ -33,7 +38,8 @@ class LiveIndicators:
             f"symbol string, date date, close double, {windows.schema}, is_live boolean, "
             "tail array<struct<date: date, close: double, update_id: bigint>>"
         )
-        self.table = KeyedTable(spark, filesystem.join(path, "indicators"), schema, ("symbol",))
+        folder = filesystem.join(path, "indicators")
+        self.table = KeyedTable(spark, folder, schema, ("symbol",), buckets)
 
     def warm_up(self, bars: DataFrame) -> None:
         """Start from a history of raw bars, unless an earlier run has."""
@@ -41,7 +47,7 @@ class LiveIndicators:
             self.table.replace(self._state(starting_closes(bars), is_live=False))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        tails = self.table.read().select("symbol", F.inline("tail"))
+        tails = self.table.read(self.table.partitions_of(rows)).select("symbol", F.inline("tail"))
         self.table.upsert(self._state(overlay_updates(tails, rows), is_live=True), batch)
 
     def current(self) -> DataFrame:

@@ -199,7 +199,7 @@ AWKWARD_LISTING_FILES = {
 
 
 def corrupt_files(folder: Path, pattern: str, spare: Iterable[str]) -> None:
-    """Put a file that is not Parquet into each matching subfolder whose path ends in no ``spare``."""
+    """Put a file that is not Parquet into each matching subfolder, but for those to ``spare``."""
     others = [path for path in folder.glob(pattern) if not str(path).endswith(tuple(spare))]
     assert others
     for path in others:

@@ -1,6 +1,7 @@
 """Merges give the same table however the feed is batched, ordered, repeated or interrupted."""
 
 import datetime
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -8,8 +9,9 @@ from pricebars.plans import merges, refresh
 from pricebars.queries import audits, notices, updates
 from pricebars.queries.inputs import raw_bars
 from pricebars.sources.tables import read_table
+from pricebars.streaming.live_indicators import LiveIndicators
 from tests.comparing import assert_rows, assert_same_rows, run_sql
-from tests.samples import bar, bars_frame, day, frame, history_of
+from tests.samples import bar, bars_frame, corrupt_files, day, frame, history_of
 
 BATCH_ORDER = (2, 0, 1, 0)
 
@@ -65,7 +67,42 @@ def test_a_correction_rewrites_only_the_rows_whose_frames_reach_it(spark, tmp_pa
 
     written = spark.read.parquet(f"{tmp_path}/*-fix").select("symbol", "date", "ma_50")
     assert_rows(written, [("A", day(number), 2.0) for number in range(100, 150)])
-    assert spark.read.parquet(f"{tmp_path}/*-repeat").isEmpty()
+    assert table.has_batch("repeat") and not list(tmp_path.glob("*-repeat/**/*.parquet"))
+
+
+def five_symbols(spark):
+    return bars_frame(spark, [row for symbol in "ABCDE" for row in history_of(symbol, [1.0] * 99)])
+
+
+def old_correction_and_new_day(spark):
+    received = datetime.datetime(2025, 1, 1)
+    rows = [(1, received, *bar("A", day(0), 2.0)), (2, received, *bar("A", day(99), 3.0))]
+    return frame(spark, "price_updates", rows)
+
+
+def test_a_merge_opens_only_the_months_that_it_touches(spark, tmp_path, either_limits):
+    table = replace(merges.price_table(spark, f"{tmp_path}/prices"), compact_after=0)
+    merges.start_price_table(table, five_symbols(spark))
+    touched = ["month=202301", "month=202305"]
+    corrupt_files(tmp_path, "prices/*/month=*", touched)
+    merges.merge_price_updates(table, old_correction_and_new_day(spark), f"{tmp_path}/aside", "1")
+    changed = table.read(touched).where("action != 'kept'").select("close", "action")
+    assert_rows(changed, [(2.0, "updated"), (3.0, "inserted")])
+
+
+def test_indicators_are_refreshed_from_the_touched_buckets_alone(spark, tmp_path):
+    table = refresh.indicator_table(spark, f"{tmp_path}/all")
+    live = LiveIndicators(spark, str(tmp_path))
+    refresh.start_indicator_table(table, five_symbols(spark))
+    live.warm_up(five_symbols(spark))
+    feed = old_correction_and_new_day(spark)
+    touched = table.partitions_of(feed)
+    corrupt_files(tmp_path, "*/*/bucket_of_*", touched)
+    refresh.refresh_indicators(table, feed, "1")
+    live.apply(feed, "1")
+    for stored in (table, live.table):
+        newest = stored.read(touched).where(F.col("date") == day(99))
+        assert_rows(newest.select("symbol", "return_1d", "ma_20"), [("A", 2.0, 1.1)])
 
 
 def test_deduplication_accounts_for_every_row(spark, awkward_dir, tmp_path):

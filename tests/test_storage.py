@@ -1,16 +1,17 @@
 """Published datasets, keyed tables and working folders."""
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from pricebars.plans.refresh import backfill
-from pricebars.sources import datasets, scratch
-from pricebars.sources.keyed_table import KeyedTable
+from pricebars.sources import datasets, filesystem, scratch
+from pricebars.sources.keyed_table import KeyedTable, Partitioning, by_symbol_bucket
 from pricebars.validation import InputError
 from tests.comparing import assert_rows, assert_same_rows
-from tests.samples import bar, bars_frame, day, history_of, write_files
+from tests.samples import bar, bars_frame, corrupt_files, day, history_of, write_files
 
 
 def one_bar_each(spark, *symbols):
@@ -38,16 +39,35 @@ def test_publishing_a_table_again_replaces_it(spark, tmp_path, external):
     assert_rows(spark.sql(f"SHOW PARTITIONS {name}"), [("symbol=0050",), ("symbol=B.B",)])
 
 
-@pytest.mark.parametrize("listed_at_most", [10, 0])
-def test_other_symbols_files_are_not_opened(spark, tmp_path, monkeypatch, listed_at_most):
-    monkeypatch.setattr(datasets, "MAX_LISTED_SYMBOLS", listed_at_most)
-    bars = datasets.write_plain(one_bar_each(spark, "A", "B"), str(tmp_path / "bars"))
-    datasets.write_by_symbol(bars, str(tmp_path / "out"))
-    # Reading this file, corrupted for the test, would fail the query.
-    write_files(tmp_path / "out", {"symbol=B/torn.parquet": "not Parquet"})
-    stored = datasets.read_by_symbol(spark, str(tmp_path / "out"), bars.schema)
-    wanted = bars.where(F.col("bar_id") == 0)
-    assert_same_rows(datasets.only_symbols(stored, wanted), wanted)
+def test_registering_and_dropping_leave_the_files_alone(spark, tmp_path):
+    bars = one_bar_each(spark, "0050", "007")
+    datasets.write_by_symbol(bars, str(tmp_path))
+    files = {path: path.stat().st_mtime for path in tmp_path.rglob("*")}
+    for _ in range(2):
+        datasets.register_table(spark, str(tmp_path), "reopened")
+    assert_same_rows(spark.table("reopened").select(*bars.columns), bars)
+    spark.sql("DROP TABLE reopened")
+    assert {path: path.stat().st_mtime for path in tmp_path.rglob("*")} == files
+
+    datasets.write_table(bars, "owned")
+    with pytest.raises(InputError, match="not an external table"):
+        datasets.register_table(spark, str(tmp_path), "owned")
+
+
+def test_a_table_that_ends_with_the_session_is_warned_of(spark, caplog):
+    datasets.write_table(one_bar_each(spark, "A"), "short_lived")
+    assert "short_lived will be forgotten" in caplog.text
+
+
+def test_other_symbols_files_are_not_opened(spark, tmp_path, either_limits):
+    bars = one_bar_each(spark, "0", "it's \\ ${env:HOME}", "C#+=/%41 é", "", "B")
+    datasets.write_by_symbol(bars, str(tmp_path))
+    corrupt_files(tmp_path, "symbol=B", spare=[])
+    stored = datasets.read_by_symbol(spark, str(tmp_path), bars.schema)
+    expected = bars.where(F.col("symbol") != "B")
+    wanted = expected.select("symbol").union(spark.range(10_001).select(F.col("id").cast("string")))
+    assert_same_rows(datasets.only_symbols(stored, wanted), expected)
+    assert datasets.only_symbols(stored, wanted.limit(0)).isEmpty()
 
 
 def test_a_backfill_replaces_its_range_and_nothing_else(spark, tmp_path):
@@ -62,7 +82,8 @@ def test_a_backfill_replaces_its_range_and_nothing_else(spark, tmp_path):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), "key string, value int", ["key"], 3)
+    by_key = Partitioning("code", lambda: F.ascii("key"))
+    return KeyedTable(spark, str(tmp_path / "table"), "key string, value int", ["key"], by_key, 3)
 
 
 def rows_of(table, *rows):
@@ -97,6 +118,31 @@ def test_compaction_keeps_the_rows_and_the_record_of_batches(table):
     assert [path[-2:] for path in table.obsolete_folders()] == ["b0", "b1", "b2", "b3"]
 
 
+def test_compaction_rewrites_only_the_partitions_with_changes(table, tmp_path):
+    table.replace(rows_of(table, ("a", 1), ("aa", 2), ("b", 3), (None, 4)))
+    table.upsert(rows_of(table, ("a", 5)), "feed")
+    table.compact()
+    table.upsert(rows_of(table, ("c", 6)), "later")
+    table.compact()
+    compacted = sorted(tmp_path.glob("table/*-compacted-*/code=*"))
+    assert [path.name for path in compacted] == ["code=97", "code=99"]
+    assert_rows(table.read(), [("a", 5), ("aa", 2), ("b", 3), (None, 4), ("c", 6)])
+    obsolete = [path.rpartition("-")[2] for path in table.obsolete_folders()]
+    assert obsolete == ["initial/code=97", "feed", "later"]
+
+
+def test_a_table_cannot_be_opened_with_other_partitions(table):
+    table.replace(rows_of(table, ("a", 1)))
+    with pytest.raises(ValueError, match="not partitioned by bucket_of_4"):
+        replace(table, partitioning=by_symbol_bucket(4)).read()
+
+
+def test_a_temporary_table_is_gone_after_its_block(spark):
+    with scratch.temporary(spark.range(3), "numbers") as stored:
+        assert stored.count() == 3
+    assert not any(filesystem.exists(spark, name) for name in stored.inputFiles())
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3), "numbers")
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in stored.inputFiles())
