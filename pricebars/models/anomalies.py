@@ -38,10 +38,11 @@ VARIANCE_FLOOR = 0.05
 def score_bars(bars: DataFrame, threshold: float = 10.0) -> DataFrame:
     """The ``score`` of every bar that breaks no fixed rule, and the feature most at fault.
 
-    Bars that score above ``threshold`` get a ``review_rank``, 1 for the most suspect. The model is
-    fitted again without its own suspects, so that gross errors do not hide smaller ones.
+    Bars that score above ``threshold`` get a ``review_rank``, 1 for the most suspect. A bar that a
+    later load ``is_replaced`` by does no more harm, so it ranks behind all current ones. The model
+    is fitted again without its own suspects, so that gross errors do not hide smaller ones.
     """
-    described = materialize(_describe(bars.where(~breaks_a_rule())), "features")
+    described = materialize(_describe(bars), "features")
     normal = Moments.of(described, FEATURES)
     for _ in range(2):
         normal = Moments.of(described.where(_distance(normal) <= threshold), FEATURES)
@@ -55,13 +56,14 @@ def score_bars(bars: DataFrame, threshold: float = 10.0) -> DataFrame:
         "bar_id",
         *DAY_KEY,
         "close",
+        "is_replaced",
         _distance(normal).alias("score"),
         F.greatest(*faults).feature.alias("main_reason"),
     )
     is_suspect = F.col("score") > threshold
     scored = scored.withColumn("is_suspect", is_suspect)
     suspects = scored.where(is_suspect).withColumn("trust", -F.col("score"))
-    worst_first = Series(("is_suspect",), ("trust", "bar_id"))
+    worst_first = Series(("is_suspect",), ("is_replaced", "trust", "bar_id"))
     queue = with_rank(materialize(suspects, "suspects"), worst_first, "review_rank", "size")
     others = scored.where(~is_suspect)
     return queue.drop("trust", "size").unionByName(others, allowMissingColumns=True)
@@ -79,9 +81,11 @@ def _distance(normal: Moments) -> Column:
 
 
 def _describe(bars: DataFrame) -> DataFrame:
-    """The features of each bar. Price differences are in units of the surrounding volatility."""
-    surroundings = materialize(_surroundings(bars), "surroundings")
-    joined = lookup_join(_with_logs(bars), surroundings, DAY_KEY, "inner", ["bar_id"])
+    """The features of each sound bar. Price differences are in units of the volatility nearby."""
+    sound = bars.where(~breaks_a_rule())
+    last_loads = bars.groupBy(*DAY_KEY).agg(F.max("bar_id").alias("last_load"))
+    surroundings = materialize(_surroundings(sound).join(last_loads, list(DAY_KEY)), "surroundings")
+    joined = lookup_join(_with_logs(sound), surroundings, DAY_KEY, "inner", ["bar_id"])
     volatility = F.col("volatility")
     features = (
         _beyond("log_close", "close") / volatility,
@@ -92,7 +96,8 @@ def _describe(bars: DataFrame) -> DataFrame:
         F.when(F.col("volume") > 0, _beyond("log_volume", "volume")).otherwise(0.0),
     )
     named = (feature.alias(name) for name, feature in zip(FEATURES, features))
-    return joined.select("bar_id", *DAY_KEY, "close", *named)
+    is_replaced = (F.col("bar_id") < F.col("last_load")).alias("is_replaced")
+    return joined.select("bar_id", *DAY_KEY, "close", is_replaced, *named)
 
 
 def _surroundings(bars: DataFrame) -> DataFrame:

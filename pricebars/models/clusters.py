@@ -44,7 +44,10 @@ def cluster_by_risk(bars: DataFrame, clusters: int = 5) -> DataFrame:
     # The start is drawn per partition, so reruns agree only if the rows are laid out alike.
     tasks = max(MIN_TASKS, moments.count // SYMBOLS_PER_TASK)
     laid_out = points.repartition(tasks, "symbol").sortWithinPartitions("symbol")
-    model = KMeans(k=clusters, seed=0, initSteps=clusters, maxIter=100, tol=1e-3).fit(laid_out)
+    # Every pass lowers the cost, so the centres come to rest without a limit on passes.
+    unlimited = np.iinfo(np.int32).max
+    method = KMeans(k=clusters, seed=0, initSteps=clusters, maxIter=unlimited, tol=1e-3)
+    model = method.fit(laid_out)
 
     volatilities = [centre[FEATURES.index("volatility")] for centre in model.clusterCenters()]
     numbers = F.lit(np.argsort(np.argsort(volatilities)).tolist())

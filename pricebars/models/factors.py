@@ -5,7 +5,6 @@ Symbols grow without bound but dates do not, so the rows stay on the executors,
 with ``X'X``, which have a row per date, are summed and collected.
 """
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,10 +16,7 @@ from pricebars.functions.ragged import on_calendar
 from pricebars.operators.daily import daily_returns, pack_histories
 from pricebars.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 SPARE_VECTORS = 29
-MAX_PASSES = 20
 TOLERANCE = 1e-6
 
 # A factor weaker than this share of the first is rounding noise: the matrix has a lower rank.
@@ -73,11 +69,12 @@ def _strongest(
     """The greatest eigenvalues of ``X'X`` and their vectors, by block Krylov iteration.
 
     Each pass over the data adds a block of vectors to a basis (Musco and Musco, 2015), until the
-    best vectors within that basis are eigenvectors up to ``TOLERANCE``.
+    best vectors within that basis are eigenvectors up to ``TOLERANCE``. At the latest that is so
+    when the basis spans all dates.
     """
     basis = images = np.empty((len(calendar), 0))
     block = np.random.default_rng(0).standard_normal((len(calendar), count + SPARE_VECTORS))
-    for _ in range(MAX_PASSES):
+    while True:
         fresh = np.linalg.qr(np.hstack([basis, block])).Q[:, basis.shape[1] :]
         block = _gram_times(matrix, calendar, fresh)
         basis, images = np.hstack([basis, fresh]), np.hstack([images, block])
@@ -87,10 +84,7 @@ def _strongest(
         values, mixes = values[kept], mixes[:, kept]
         errors = np.linalg.norm(images @ mixes - basis @ mixes * values, axis=0) / values
         if errors.max() < TOLERANCE or basis.shape[1] == len(calendar):
-            break
-    else:
-        log.warning("factors still have a relative residual of %.1e", errors.max())
-    return values, basis @ mixes
+            return values, basis @ mixes
 
 
 def _gram_times(matrix: DataFrame, calendar: np.ndarray, vectors: np.ndarray) -> np.ndarray:

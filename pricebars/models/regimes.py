@@ -1,8 +1,10 @@
 """Calm and turbulent periods, as the two states of a hidden Markov model.
 
-Each daily bar shows two signs of unrest: the size of its return, and the volatility of its last
-few returns. Both are measured against the symbol's own usual volatility, so that one model, fitted
-by the Baum-Welch algorithm, serves all symbols.
+A state shows only in the variance of a day's return, measured against the symbol's own usual
+volatility so that one model serves all symbols. The rolling volatility up to the day before sets
+the odds of changing state. It is no evidence of its own: its windows overlap, so it would make any
+series seem to have lasting states. The model is fitted by the Baum-Welch algorithm, and used only
+if it explains the returns better than independent draws do.
 """
 
 from collections.abc import Iterator
@@ -12,12 +14,14 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricebars.functions.numeric import MIN_VOLATILITY
 from pricebars.functions.ragged import Ragged, flat
 from pricebars.operators.daily import (
     daily_bars,
+    history,
     last_bars,
     pack_histories,
     typical_size,
@@ -27,112 +31,123 @@ from pricebars.operators.daily import (
 from pricebars.schema import DAY_KEY
 from pricebars.sources.scratch import materialize
 
-SIGNS = ("move", "unrest")
 CALM, TURBULENT = 0, 1
 
-# Halts and bad ticks would claim a state of their own if ratios to the usual level had no bounds.
-RATIO_FLOOR = 0.25
-RATIO_CEILING = 4.0
+# Bad ticks would claim a state of their own if moves had no bound, in usual volatilities.
+MOVE_CEILING = 5.0
 
-MIN_SIGN_VARIANCE = 0.01
+# The earlier volatility, in usual volatilities, falls into one of three levels.
+LEVEL_BOUNDS = (1.0, 2.0)
+
+MIN_MOVE_VARIANCE = 0.01
 MIN_GAIN_PER_BAR = 2e-4
 
 
 @dataclass(frozen=True)
 class RegimeModel:
-    """Transition probabilities, and the mean and variance of each sign in each state."""
+    """A matrix of transition probabilities per level, and the variance of moves in each state."""
 
     transitions: np.ndarray
-    means: np.ndarray
     variances: np.ndarray
 
 
 FIRST_GUESS = RegimeModel(
-    transitions=np.array([[0.97, 0.03], [0.08, 0.92]]),
-    means=np.array([[-0.2, 0.1], [0.4, 0.7]]),
-    variances=np.array([[0.35, 0.1], [0.5, 0.1]]),
+    transitions=np.array([[[0.98, 0.02], [0.05, 0.95]]] * (len(LEVEL_BOUNDS) + 1)),
+    variances=np.array([0.9, 5.0]),
 )
 
 
-def label_regimes(bars: DataFrame, window: int = 5, max_passes: int = 25) -> DataFrame:
+def label_regimes(bars: DataFrame, window: int = 5) -> DataFrame:
     """Each daily bar's ``regime`` and its probability of being turbulent.
 
-    The labels describe history: each uses the bars after it as well as those before.
+    The labels describe history: each uses the bars after it as well as those before. If the returns
+    show no lasting states, all bars are calm.
     """
     signs = materialize(_signs_by_symbol(bars, window), "signs")
-    model = fit_regimes(signs, max_passes)
+    model = fit_regimes(signs)
 
     @F.arrow_udf("array<double>")
-    def turbulence(move: pa.Array, unrest: pa.Array) -> pa.Array:
+    def turbulence(move: pa.Array, level: pa.Array) -> pa.Array:
         shape = Ragged.of(move)
-        states, _, _ = _infer_states(model, np.column_stack([flat(move), flat(unrest)]), shape)
+        states, _, _ = _infer_states(model, _evidence(model, flat(move)), flat(level), shape)
         return shape.lists(states[:, TURBULENT])
 
-    probability = turbulence(*SIGNS).alias("prob_turbulent")
-    rows = unpack_histories(signs.select(*DAY_KEY, "return_1d", f"vol_{window}d", probability))
+    all_calm = F.array_repeat(F.lit(0.0), F.size("date"))
+    probability = (turbulence("move", "level") if model else all_calm).alias("prob_turbulent")
+    packed = signs.select(*DAY_KEY, "return_1d", f"vol_{window}d", probability)
     regime = F.when(F.col("prob_turbulent") > 0.5, "turbulent").otherwise("calm")
-    return rows.withColumn("regime", regime)
+    return unpack_histories(packed).withColumn("regime", regime)
+
 
+def fit_regimes(signs: DataFrame) -> RegimeModel | None:
+    """Fit the model until its likelihood stops rising; ``None`` if two states do not beat one.
 
-def fit_regimes(signs: DataFrame, max_passes: int = 25) -> RegimeModel:
-    """Fit the model to arrays of signs. Each pass sums a few statistics over all histories."""
+    Each pass sums a few statistics over all histories. The likelihood is bounded and must rise by
+    a fixed step, so the passes end.
+    """
     model, likelihood = FIRST_GUESS, -np.inf
-    for _ in range(max_passes):
-        sums = _expected_sums(signs, model)
-        if not sums:
-            break
-        # A little weight on the first guess keeps a state defined that no bar is in.
-        weights = sums["weights"][:, None] + 1
-        means = (sums["signs"].reshape(2, -1) + FIRST_GUESS.means) / weights
-        squares = sums["squares"].reshape(2, -1) + FIRST_GUESS.means**2 + FIRST_GUESS.variances
-        switches = sums["switches"].reshape(2, 2) + FIRST_GUESS.transitions
-        calm_first = np.argsort(means.sum(axis=1))
+    while sums := _expected_sums(signs, model):
+        gain, likelihood = sums["likelihood"][0] - likelihood, sums["likelihood"][0]
+        if gain <= MIN_GAIN_PER_BAR * (sums["weights"].sum() + 1):
+            return model if _beats_independent_draws(sums) else None
+        # A little weight on the first guess keeps a state or level defined that no bar is in.
+        variances = (sums["squares"] + FIRST_GUESS.variances) / (sums["weights"] + 1)
+        switches = sums["switches"].reshape(-1, 2, 2) + FIRST_GUESS.transitions
+        calm_first = np.argsort(variances)
+        switches = switches[:, calm_first][:, :, calm_first]
         model = RegimeModel(
-            (switches / switches.sum(axis=1, keepdims=True))[np.ix_(calm_first, calm_first)],
-            means[calm_first],
-            np.maximum(squares / weights - means**2, MIN_SIGN_VARIANCE)[calm_first],
+            switches / switches.sum(axis=2, keepdims=True),
+            np.maximum(variances[calm_first], MIN_MOVE_VARIANCE),
         )
-        previous, likelihood = likelihood, sums["likelihood"][0] / weights.sum()
-        if likelihood - previous < MIN_GAIN_PER_BAR:
-            break
-    return model
+    return None
 
 
-def _signs_by_symbol(bars: DataFrame, window: int) -> DataFrame:
-    name = f"vol_{window}d"
+def _beats_independent_draws(sums: dict[str, np.ndarray]) -> bool:
+    """By Schwarz's criterion, whether the model beats one Gaussian, and its two without memory."""
+    count = sums["weights"].sum()
+    if count < 2:
+        return False
+    one_state = -0.5 * count * (1 + np.log(sums["squares"].sum() / count))
+    more_parameters = 1 + FIRST_GUESS.transitions.size // 2
+    penalty = 0.5 * more_parameters * np.log(count)
+    return sums["likelihood"][0] - penalty > max(one_state, *sums["without_memory"])
 
-    def against_usual(size: Column) -> Column:
-        ratio = F.coalesce(F.try_divide(size, "usual"), F.lit(0.0))
-        return F.when(size.isNotNull(), F.log(RATIO_FLOOR + F.least(ratio, F.lit(RATIO_CEILING))))
 
+def _signs_by_symbol(bars: DataFrame, window: int) -> DataFrame:
+    """Per bar, the ``move``, null for a halt or a first bar, and the ``level`` the day before."""
+    name, size, usual = f"vol_{window}d", F.abs("return_1d"), F.col("usual")
+    is_evidence = (size > MIN_VOLATILITY) & usual.isNotNull()
+    earlier = F.coalesce(F.lag(name).over(history()) / usual, F.lit(1.0))
     measured = (
         with_returns(daily_bars(bars), clipped=True)
         .withColumn(name, F.stddev_pop("return_1d").over(last_bars(window)))
         .withColumn("usual", typical_size(F.col(name)))
-        .withColumn("move", against_usual(F.abs("return_1d")))
-        .withColumn("unrest", against_usual(F.col(name)))
+        .withColumn("move", F.when(is_evidence, F.least(size / usual, F.lit(MOVE_CEILING))))
+        .withColumn("level", sum((earlier >= bound).cast("int") for bound in LEVEL_BOUNDS))
     )
-    return pack_histories(measured, "return_1d", name, *SIGNS)
+    return pack_histories(measured, "return_1d", name, "move", "level")
 
 
 def _expected_sums(signs: DataFrame, model: RegimeModel) -> dict[str, np.ndarray]:
+    mixtures = [(1 - share, share) for share in (0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.75)]
+
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.column_stack([flat(batch[name]) for name in SIGNS])
-            states, switches, likelihood = _infer_states(model, values, Ragged.of(batch[0]))
-            seen = ~np.isnan(values).any(axis=1)
+            moves, levels, shape = *map(flat, batch.columns), Ragged.of(batch["move"])
+            evidence, seen = _evidence(model, moves), ~np.isnan(moves)
+            states, switches, likelihood = _infer_states(model, evidence, levels, shape)
             sums = {
                 "weights": states[seen].sum(axis=0),
-                "signs": states[seen].T @ values[seen],
-                "squares": states[seen].T @ values[seen] ** 2,
+                "squares": states[seen].T @ moves[seen] ** 2,
                 "switches": switches,
                 "likelihood": likelihood,
+                "without_memory": [np.log(evidence @ mixture).sum() for mixture in mixtures],
             }
             flattened = [np.ravel(total) for total in sums.values()]
             yield pa.record_batch({"name": list(sums), "values": flattened})
 
     totals = (
-        signs.select(*SIGNS)
+        signs.select("move", "level")
         .mapInArrow(partial_sums, "name string, values array<double>")
         .select("name", F.posexplode("values"))
         .groupBy("name", "pos")
@@ -145,31 +160,40 @@ def _expected_sums(signs: DataFrame, model: RegimeModel) -> dict[str, np.ndarray
     }
 
 
+def _evidence(model: RegimeModel, moves: np.ndarray) -> np.ndarray:
+    """Each state's density at each move, up to a constant; 1 where there is no move."""
+    densities = np.exp(-0.5 * moves[:, None] ** 2 / model.variances) / np.sqrt(model.variances)
+    return np.nan_to_num(densities, nan=1.0) + 1e-300
+
+
 def _infer_states(
-    model: RegimeModel, values: np.ndarray, shape: Ragged
+    model: RegimeModel, evidence: np.ndarray, levels: np.ndarray, shape: Ragged
 ) -> tuple[np.ndarray, np.ndarray, float]:
-    """Each bar's state probabilities, the expected transition counts and the log likelihood.
+    """Each bar's state probabilities, the expected transitions per level and the log likelihood.
 
     This is the forward-backward algorithm, stepping through all histories of a batch at once.
     """
-    deviations = (values[:, None, :] - model.means) ** 2 / model.variances
-    evidence = np.exp(-0.5 * np.nansum(deviations + np.log(model.variances), axis=2)) + 1e-300
-    starts = shape.starts
+    starts, transitions = shape.starts, model.transitions[levels]
     steps = [starts[shape.lengths > step] + step for step in range(shape.lengths.max())]
 
-    switch_rates = model.transitions[[TURBULENT, CALM], [CALM, TURBULENT]]
+    switch_rates = FIRST_GUESS.transitions[0, [TURBULENT, CALM], [CALM, TURBULENT]]
+    prior = switch_rates / switch_rates.sum()
     forward, scale = np.empty_like(evidence), np.empty((len(evidence), 1))
     for step, bars in enumerate(steps):
-        prior = forward[bars - 1] @ model.transitions if step else switch_rates / switch_rates.sum()
+        if step:
+            prior = np.einsum("bi,bij->bj", forward[bars - 1], transitions[bars])
         joint = prior * evidence[bars]
         scale[bars] = total = joint.sum(axis=1, keepdims=True)
         forward[bars] = joint / total
 
-    evidence /= scale
-    backward = np.ones_like(evidence)
+    scaled, backward = evidence / scale, np.ones_like(evidence)
     for bars in reversed(steps[1:]):
-        backward[bars - 1] = (evidence[bars] * backward[bars]) @ model.transitions.T
-
-    later = np.flatnonzero(shape.positions > 0)
-    switches = model.transitions * (forward[later - 1].T @ (evidence * backward)[later])
+        ahead = scaled[bars] * backward[bars]
+        backward[bars - 1] = np.einsum("bij,bj->bi", transitions[bars], ahead)
+
+    onward, is_later = scaled * backward, shape.positions > 0
+    switches = np.empty_like(model.transitions)
+    for level, matrix in enumerate(model.transitions):
+        bars = np.flatnonzero(is_later & (levels == level))
+        switches[level] = matrix * (forward[bars - 1].T @ onward[bars])
     return np.minimum(forward * backward, 1.0), switches, np.log(scale).sum()

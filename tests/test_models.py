@@ -201,6 +201,15 @@ def test_regimes_recover_planted_turbulence_at_any_level_of_volatility(spark):
     assert np.mean([labels[key] == state for key, state in truth.items()]) > 0.9
 
 
+@pytest.mark.parametrize("tails", [np.inf, 3], ids=["gaussian", "heavy tails"])
+def test_independent_returns_have_no_turbulent_periods(spark, tails):
+    rng = np.random.default_rng(10)
+    returns = 0.01 * rng.standard_t(min(tails, 1e9), (20, 500))
+    bars = [row for n, own in enumerate(returns) for row in history_of(f"S{n}", closes_from(own))]
+    rows = regimes.label_regimes(bars_frame(spark, bars)).toPandas()
+    assert len(rows) == len(bars) and (rows.regime == "calm").all()
+
+
 def test_every_daily_bar_gets_a_regime(spark, data_dir):
     rows = learning.volatility_regimes(spark, data_dir).toPandas()
     daily = brute_force.daily_bars(data_dir)
@@ -235,6 +244,14 @@ def test_planted_errors_lead_the_review_queue_and_a_split_is_not_in_it(spark):
     assert set(rows.index) == set(range(len(bars))) - {2000}
 
 
+def test_replaced_bars_queue_behind_current_ones(spark):
+    bars = history_of("A", closes_from(np.random.default_rng(11).normal(0, 0.01, 999)))
+    replaced, current = bar("A", day(100), 5_000.0), bar("A", day(500), 3 * bars[500][5])
+    rows = anomalies.score_bars(bars_frame(spark, [replaced, *bars[:500], current, *bars[501:]]))
+    queue = rows.where("is_suspect").select("review_rank", "date", "is_replaced")
+    assert_rows(queue, [(1, day(500), False), (2, day(100), True)])
+
+
 def test_anomaly_scores_are_finite_and_suspects_rare(spark, data_dir):
     rows = learning.bad_bar_scores(spark, data_dir).toPandas()
     assert rows.bar_id.is_unique and np.isfinite(rows.score).all()
