@@ -17,7 +17,7 @@ from pricebars.operators.daily import (
     with_returns,
 )
 from pricebars.operators.joins import narrowed_to
-from pricebars.operators.versions import newest_bars
+from pricebars.operators.versions import newest_bars, newest_values
 from pricebars.schema import DAY_KEY, PRICE_COLUMNS, VALUE_COLUMNS
 
 # A move counts as undone if the closes before and after it have a ratio inside these bounds.
@@ -55,17 +55,20 @@ def deduplicate(bars: DataFrame) -> DataFrame:
 
     ``conflicting`` says whether any two of them differ. Null differs from every value.
     """
-    values = F.struct(*VALUE_COLUMNS)
+    # Aggregates of single numbers, unlike those of a struct, need no sort.
+    differs = [
+        ~F.min(name).eqNullSafe(F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+        for name in VALUE_COLUMNS
+    ]
     return (
         bars.where(F.col("date").isNotNull())
         .groupBy(*DAY_KEY)
         .agg(
-            F.max("bar_id").alias("bar_id"),
-            F.max_by(values, "bar_id").alias("newest"),
+            *newest_values("bar_id", VALUE_COLUMNS),
             F.count("*").alias("versions"),
-            (F.min(values) != F.max(values)).alias("conflicting"),
+            _any(differs).alias("conflicting"),
         )
-        .select("bar_id", *DAY_KEY, "newest.*", "versions", "conflicting")
+        .select("bar_id", *DAY_KEY, *VALUE_COLUMNS, "versions", "conflicting")
     )
 
 

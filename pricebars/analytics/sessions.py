@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricebars.functions.dates import each_period, is_weekend
-from pricebars.functions.numeric import is_usable_price, traded_volume, usable_price
+from pricebars.functions.numeric import checked_sum, is_usable_price, traded_volume, usable_price
 from pricebars.operators.daily import daily_bars, history
 from pricebars.operators.indicators import DEFAULT_WINDOWS, IndicatorWindows, step_return
 from pricebars.operators.joins import broadcast_calendar
@@ -101,7 +101,7 @@ def resample(bars: DataFrame, grains: tuple[str, ...] = ("week", "month")) -> Da
             F.max(usable_price(F.col("high"))).alias("high"),
             F.min(usable_price(F.col("low"))).alias("low"),
             F.max_by("close", "date").alias("close"),
-            F.try_sum(traded_volume(F.col("volume"))).alias("volume"),
+            checked_sum(traded_volume(F.col("volume"))).alias("volume"),
             F.count("*").alias("num_bars"),
         )
         .withColumn("period_return", step_return("close", in_order))

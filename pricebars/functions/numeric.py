@@ -46,3 +46,9 @@ def clip(value: Column, limit: float) -> Column:
 def clearly_above(value: Column, level: Column) -> Column:
     """Whether ``value`` exceeds a positive ``level`` by more than rounding error."""
     return value > level * ROUNDING_MARGIN
+
+
+def checked_sum(value: Column | str) -> Column:
+    """The sum of integers, which fails the job on overflow even where ANSI mode is off."""
+    overflow = F.when(F.count(value) > 0, F.raise_error("a sum does not fit into 64 bits"))
+    return F.coalesce(F.try_sum(value), overflow)

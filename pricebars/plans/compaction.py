@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricebars.functions.numeric import checked_sum
 from pricebars.operators.reports import date_span
 from pricebars.sources.datasets import write_by_year
 
@@ -22,7 +23,7 @@ def year_inventory(compacted: DataFrame) -> DataFrame:
         F.count("*").alias("num_rows"),
         F.count_distinct("symbol").alias("num_symbols"),
         *date_span(),
-        F.try_sum("volume").alias("total_volume"),
+        checked_sum("volume").alias("total_volume"),
         F.avg("close").alias("avg_close"),
     )
     files = compacted.groupBy(F.col("year").alias("folder")).agg(

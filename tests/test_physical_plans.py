@@ -5,7 +5,9 @@ import re
 import pytest
 
 from pricebars import settings
+from pricebars.analytics import quality
 from pricebars.queries import audits, cross_section, enriched, indicators, notices, trends
+from pricebars.queries.inputs import raw_bars
 
 SHUFFLES = {
     indicators.technical_indicators: 1,
@@ -85,3 +87,8 @@ def test_the_preview_filters_symbols_in_the_scan(plan_of):
 def test_the_point_in_time_join_does_not_shuffle_bars(plan_of):
     above_lookup = plan_of(notices.enrich_point_in_time).split("BroadcastExchange")[0]
     assert "bar_id" in above_lookup and shuffles(above_lookup) == 0
+
+
+def test_daily_versions_are_compared_without_a_sort(plan_of):
+    plan = plan_of(lambda spark, data_dir: quality.deduplicate(raw_bars(spark, data_dir)))
+    assert "HashAggregate" in plan and "Sort" not in plan

@@ -4,6 +4,7 @@ import datetime
 import logging
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from pricebars.analytics import market, quality, risk, sessions, trend
@@ -101,3 +102,11 @@ def test_enrichment_reports_its_counts_and_refuses_to_be_empty(spark, caplog):
     assert "enriched: 3 rows, 2 symbols" in caplog.text
     with pytest.raises(InputError):
         enrich_checked(bars.where(F.lit(False)), listings)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_volume_that_overflows_fails_the_job(spark, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    bars = bars_frame(spark, [bar("A", day(number), 1.0, 1 << 62) for number in range(2)])
+    with pytest.raises(SparkRuntimeException, match="does not fit into 64 bits"):
+        sessions.resample(bars).collect()
