@@ -171,8 +171,8 @@ def _sample_marks(rows: DataFrame, series: Series, overlap: int) -> DataFrame |
         return None
 
     fraction = min(1.0, stride / piece_rows)
-    marks = rows.select(series.key().alias("_key"), series.position().alias("_mark"))
-    sample, in_order = marks.sample(fraction, seed=0), Series(("_key",), ("_mark",))
+    marks = rows.select(series.key().alias("_series"), series.position().alias("_mark"))
+    sample, in_order = marks.sample(fraction, seed=0), Series(("_series",), ("_mark",))
     if total * fraction > MAX_SORTED_SAMPLE_ROWS:
         ranked = with_rank(materialize(sample.distinct(), "sample"), in_order, "rank", "size")
     else:
@@ -182,7 +182,7 @@ def _sample_marks(rows: DataFrame, series: Series, overlap: int) -> DataFrame |
         ranked.select("*", F.posexplode(F.lit([overlap, 0])).alias("is_cut", "samples_to_cut"))
         .where((ends_at_cut % stride == 0) & (ends_at_cut > 0))
         .distinct()
-        .groupBy("_key")
+        .groupBy(F.col("_series").alias("_key"))
         .agg(F.sort_array(F.collect_list("_mark")).alias("_marks"))
         .where(F.size("_marks") > 1)
     )

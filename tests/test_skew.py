@@ -64,7 +64,8 @@ def test_a_large_sample_is_sorted_in_pieces(spark, configure, monkeypatch):
         return rows.withColumn("earlier", F.lag("id", 15).over(window))
 
     rows = skewed(spark, -1)
-    assert_same_rows(over_trailing_rows(rows, BY_TICK, 15, compute), compute(rows, BY_TICK.window()))
+    expected = compute(rows, BY_TICK.window())
+    assert_same_rows(over_trailing_rows(rows, BY_TICK, 15, compute), expected)
     assert ranked == [1]
 
 
