@@ -74,13 +74,18 @@ def yearly_profile(bars: DataFrame, tail_one_in: int = 20) -> DataFrame:
     )
 
 
+def with_market_return(returns: DataFrame) -> DataFrame:
+    """Add ``market_return``, the mean of all symbols' returns on the same date."""
+    market = returns.groupBy("date").agg(F.avg("return_1d").alias("market_return"))
+    return returns.join(broadcast_calendar(market), "date")
+
+
 def market_betas(bars: DataFrame, window: int = 60) -> DataFrame:
     """Beta to, and correlation with, the mean return of all symbols over ``window`` returns."""
-    returns = daily_returns(bars, clipped=True)
-    market = returns.groupBy("date").agg(F.avg("return_1d").alias("market_return"))
+    returns = with_market_return(daily_returns(bars, clipped=True))
     own, common = F.col("return_1d"), F.col("market_return")
     terms = {"x": own, "y": common, "xx": own * own, "yy": common * common, "xy": own * common}
-    paired = with_bar_number(returns.join(broadcast_calendar(market), "date").withColumns(terms))
+    paired = with_bar_number(returns.withColumns(terms))
     sums = with_frames(paired, history(), {name: Frame(SUM, name, window) for name in terms})
 
     x, y, xx, yy, xy = (F.col(name) / window for name in terms)

@@ -78,7 +78,9 @@ def step_return(price: str, window: WindowSpec) -> Column:
     return simple_return(column(price), F.lag(column(price)).over(window))
 
 
-def with_previous(rows: DataFrame, value: str, name: str, series: Series | None = None) -> DataFrame:
+def with_previous(
+    rows: DataFrame, value: str, name: str, series: Series | None = None
+) -> DataFrame:
     """Add the previous row's ``value`` as ``name``. Nulls are not skipped."""
     series = series or bar_series(rows)
     require_columns(rows, [*series.keys, *series.order, value])

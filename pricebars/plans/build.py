@@ -71,12 +71,13 @@ def build_dataset(
 
     dataset = datasets.read_by_symbol(spark, output_path, rows.schema)
     view = reports.register_view(dataset)
-    totals, measures = Observation(), (F.sum("num_rows").alias("rows"), F.count("*").alias("symbols"))
+    totals = Observation()
+    measures = F.sum("num_rows").alias("num_rows"), F.count("*").alias("num_symbols")
     per_symbol = materialize(reports.summary(view, windows).observe(totals, *measures), "summary")
     result = BuildResult(
         dataset=dataset,
         ingested=prices.counts,
-        enriched=reports.log_counts("enriched", reports.Counts(*totals.get.values())),
+        enriched=reports.log_counts("enriched", reports.Counts(**totals.get)),
         preview=reports.preview(view, windows, BY_VALUES, symbols=per_symbol),
         summary=per_symbol.orderBy("symbol"),
     )

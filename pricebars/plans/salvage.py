@@ -1,5 +1,7 @@
 """Loads of unchecked downloads: what can be read is kept, the rest is set aside with a reason."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,14 @@ def parse_leniently(files: CsvFiles) -> DataFrame:
     return price_files.parse_bars(price_files.read_fields(files), lenient=True)
 
 
-def rejects(files: CsvFiles, parsed: DataFrame) -> dict[str, DataFrame]:
+def rejects(
+    files: CsvFiles, parsed: DataFrame, reasons: Sequence[str] = ("malformed",)
+) -> dict[str, DataFrame]:
     """The tables of a quarantine: the skipped ``files``, and the ``lines`` with bad values."""
     report = price_files.header_report(files)
     return {
         "files": report.where(~F.col("passed")).drop("passed", "extra_columns"),
-        "lines": parsed.where(F.col("line").isNotNull()).select("file_path", "line", "malformed"),
+        "lines": parsed.where(F.col("line").isNotNull()).select("file_path", "line", *reasons),
     }
 
 

@@ -4,7 +4,8 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +13,8 @@ from pricebars import queries
 from pricebars.cli import run_in_own_session
 
 
-def available_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``(spark, data_dir)`` in this package, by name."""
-    names = (module.name for module in pkgutil.iter_modules(queries.__path__))
-    modules = (importlib.import_module(f".{name}", queries.__name__) for name in names)
+def available_queries(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of ``(spark, data_dir)`` in ``modules``, by name."""
     return {
         name: function
         for module in modules
@@ -26,10 +25,14 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def parse_options(argv: Sequence[str] | None = None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(prog="pricebars.queries", description="Run one query.")
+def parse_options(
+    argv: Sequence[str] | None = None, package: ModuleType = queries
+) -> argparse.Namespace:
+    names = (module.name for module in pkgutil.iter_modules(package.__path__))
+    modules = (importlib.import_module(f".{name}", package.__name__) for name in names)
+    parser = argparse.ArgumentParser(prog=package.__name__, description="Run one query.")
     commands = parser.add_subparsers(dest="name", required=True, metavar="QUERY")
-    for name, query in available_queries().items():
+    for name, query in available_queries(modules).items():
         purpose = inspect.getdoc(query)
         command = commands.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
         command.set_defaults(query=query, output_dir=None)
@@ -50,6 +53,6 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    options = parse_options(argv)
+def main(argv: Sequence[str] | None = None, package: ModuleType = queries) -> int:
+    options = parse_options(argv, package)
     return run_in_own_session(f"pricebars {options.name}", lambda spark: run(spark, options))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricebars.analytics.events import event_study, listing_changes
 from pricebars.operators.listings import attach_listings_as_of, validity_periods
 from pricebars.plans import merges
-from pricebars.queries.inputs import ATTRIBUTES_SQL, LISTINGS_SQL, raw_bars
+from pricebars.queries.inputs import ATTRIBUTES_SQL, CLIPPED_RETURNS_SQL, LISTINGS_SQL, raw_bars
 from pricebars.sources import filesystem
 from pricebars.sources.scratch import fresh_folder
 from pricebars.sources.tables import read_table
@@ -65,3 +66,35 @@ SELECT bar_id, bar.symbol, date, close, change_id, effective_date, listing_excha
 FROM price_bars AS bar LEFT JOIN ({DAILY_NOTICES_SQL}) AS notice
      ON notice.symbol = bar.symbol AND effective_date <= date
 QUALIFY row_number() OVER (PARTITION BY bar_id ORDER BY effective_date DESC) = 1"""
+
+
+def listing_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abnormal returns in the ten bars around a change of exchange or financial status."""
+    events = listing_changes(read_table(spark, data_dir, "listing_updates"))
+    return event_study(raw_bars(spark, data_dir), events)
+
+
+LISTING_EVENT_STUDY_SQL = f"""
+WITH returns AS (
+    SELECT symbol, date, return_1d - avg(return_1d) OVER (PARTITION BY date) AS abnormal,
+           row_number() OVER (PARTITION BY symbol ORDER BY date) AS number
+    FROM ({CLIPPED_RETURNS_SQL})),
+events AS (
+    SELECT * FROM (
+        SELECT symbol, valid_from,
+               unnest(['listing_exchange', 'financial_status']) AS changed_field,
+               unnest([listing_exchange, financial_status]) AS new_value
+        FROM ({LISTING_HISTORY_SQL}))
+    QUALIFY new_value <> lag(new_value)
+        OVER (PARTITION BY symbol, changed_field ORDER BY valid_from)),
+anchored AS (
+    SELECT events.*, min(number) AS anchor
+    FROM events JOIN returns USING (symbol) WHERE date >= valid_from GROUP BY ALL),
+windows AS (
+    SELECT *, (number - anchor)::INT AS bar_offset, count(*) OVER event AS size,
+           sum(abnormal) OVER (event ORDER BY number) AS cumulative
+    FROM anchored JOIN returns USING (symbol) WHERE abs(number - anchor) <= 10
+    WINDOW event AS (PARTITION BY symbol, valid_from, changed_field))
+SELECT changed_field, new_value, bar_offset, count(*) AS num_events, avg(abnormal) AS mean_abnormal,
+       avg(cumulative) AS mean_cumulative, stddev_pop(cumulative) AS stddev_cumulative
+FROM windows WHERE size = 21 GROUP BY ALL"""

@@ -61,13 +61,15 @@ def price_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.select("file_path", *BAR_COLUMNS)
 
 
-PRICE_FIELDS_SQL = f"""
-SELECT file_path, {", ".join(
+NUMBERED_FIELDS_SQL = f"""
+SELECT file_path, line_number, {", ".join(
     f"nullif(trim(fields[list_position(names, '{name}')]), '') AS {name}" for name in BAR_COLUMNS
 )}
 FROM ({csv_lines_sql("price_files")}) JOIN ({HEADER_NAMES_SQL}) USING (file_path)
 WHERE line_number > 1 AND file_path IN (SELECT file_path FROM ({HEADER_REPORT_SQL}) WHERE passed)"""
 
+PRICE_FIELDS_SQL = f"SELECT * EXCLUDE (line_number) FROM ({NUMBERED_FIELDS_SQL})"
+
 
 def typed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line as a typed bar, with null for each value that is malformed."""
@@ -78,11 +80,13 @@ def typed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 DATE_VALUE_SQL = rf"""
 TRY_CAST(regexp_extract(date, '^(\d{{4}}-\d\d?-\d\d?)({TIME_SUFFIX})?$', 1) AS DATE)"""
 
-TYPED_PRICES_SQL = f"""
-SELECT file_path, symbol, {DATE_VALUE_SQL} AS date,
+NUMBERED_PRICES_SQL = f"""
+SELECT file_path, line_number, symbol, {DATE_VALUE_SQL} AS date,
        TRY_CAST(COLUMNS('^(open|high|low|close|adj_close)$') AS DOUBLE),
        TRY_CAST(trunc(TRY_CAST(volume AS DECIMAL(38, 18))) AS BIGINT) AS volume
-FROM ({PRICE_FIELDS_SQL}) JOIN ({FILE_SYMBOLS_SQL}) USING (file_path)"""
+FROM ({NUMBERED_FIELDS_SQL}) JOIN ({FILE_SYMBOLS_SQL}) USING (file_path)"""
+
+TYPED_PRICES_SQL = f"SELECT * EXCLUDE (line_number) FROM ({NUMBERED_PRICES_SQL})"
 
 
 def malformed_value_report(spark: SparkSession, data_dir: str) -> DataFrame:

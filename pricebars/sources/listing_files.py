@@ -28,8 +28,8 @@ _WELL_QUOTED = r'\A\uFEFF?+(?:(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)[,\r\n])*+\z'
 def scan_listings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The known columns of the listing CSV, as text. Blanks are kept; an empty field is null.
 
-    Columns are found by their exact header, and absent ones are left out. Each line is a record,
-    so a stray quote spoils only its own. With ``multi_line`` a quoted field may span lines; one task
+    Columns are found by their exact header, and absent ones are left out. Each line is a record, so
+    a stray quote spoils only its own. With ``multi_line`` a quoted field may span lines; one task
     then reads the file, and a quote that is not closed properly raises ``InputError``.
     """
     if not filesystem.exists(spark, path):

@@ -44,8 +44,8 @@ def price_folder(
 ) -> CsvFolder:
     """The files in ``path`` that end in ``.csv`` in any case; there must be one.
 
-    A ``name_glob`` replaces that rule. It is case-sensitive and may match nothing. Either way, files
-    whose own name starts with a dot or an underscore are left out.
+    A ``name_glob`` replaces that rule. It is case-sensitive and may match nothing. Either way,
+    files whose own name starts with a dot or an underscore are left out.
     """
     names = PRICE_NAMES._replace(glob=name_glob) if name_glob else PRICE_NAMES
     folder = CsvFolder(spark, path, names, recursive)

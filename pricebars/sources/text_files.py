@@ -2,8 +2,8 @@
 
 Spark's own file sources keep the list of files on the machine that starts the job, and silently
 skip empty files and names that start with a dot or an underscore. Here the list is a DataFrame like
-any other, and hides nothing. Tasks reach the files through Arrow, which knows local disks, HDFS, S3,
-Google Cloud Storage and Azure. A ``viewfs`` mount is resolved to its target first.
+any other, and hides nothing. Tasks reach the files through Arrow, which knows local disks, HDFS,
+S3, Google Cloud Storage and Azure. A ``viewfs`` mount is resolved to its target first.
 """
 
 import codecs

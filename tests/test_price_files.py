@@ -178,7 +178,8 @@ PARSED_VALUES = {
         "2024-01-02T23:59:00Z": JAN_2,
         "2024-01-02 09:30:00.125-05:00": JAN_2,
         "2024-01-02 4:00 PM EST": JAN_2,
-        **dict.fromkeys(["2024-01-02 N/A", "2024-01-03Total", "2024-01-04 99:99", "2024-1-2 1:00x"]),
+        **dict.fromkeys(["2024-01-02 N/A", "2024-01-03Total", "2024-01-04 99:99"]),
+        "2024-01-02 09:30x": None,
         **dict.fromkeys(["2024", "2024-01", "2023-02-29", "24-01-02", "2024-01-02x", "0000-1-1"]),
     },
     parsing.parse_number: {

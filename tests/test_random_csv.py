@@ -1,4 +1,4 @@
-"""Reading CSV files, whole or in splits, agrees with Python's ``csv`` module on random, made-up files."""
+"""Read whole or in splits, random made-up files give what Python's ``csv`` module wrote."""
 
 import csv
 import io
