@@ -7,12 +7,13 @@ chunks. As cuts fall inside words, the text around each join is encoded again, o
 windows, until both ends of the window agree with the draft.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,12 @@ from tokenizers import Tokenizer
 from pricebars.functions.names import column
 from pricebars.llm.texts import as_list, buffers, cut_at, with_text_columns
 from pricebars.llm.vocabulary import (
+    LOOKUP_BYTES,
     WordCache,
     encode_each,
+    load_tokenizer,
     pack,
+    plain_speller,
     read_definition,
     regroup,
     unpack,
@@ -77,7 +81,7 @@ def encode(
         return kernel
 
     schema = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
-    return with_text_columns(docs, text, start_kernel, schema)
+    return with_text_columns(docs, text, start_kernel, schema, LOOKUP_BYTES)
 
 
 def decode(rows: DataFrame, tokenizer_path: str, *, ids: str = "ids") -> DataFrame:
@@ -99,7 +103,7 @@ def decode(rows: DataFrame, tokenizer_path: str, *, ids: str = "ids") -> DataFra
 def encode_shared_chunks(
     texts: DataFrame, definition: Broadcast, chunk_bytes: int, shared_bytes: int
 ) -> pa.Table:
-    """Each widely shared ``chunk`` with the packed ids of its ``words``.
+    """The 128-bit ``digest`` of each widely shared chunk, with the packed ids of its ``words``.
 
     The chunks add up to at most ``shared_bytes``. Only their hashes are shuffled to be counted, and
     a second scan fetches the text of those that made it.
@@ -113,7 +117,7 @@ def encode_shared_chunks(
 
     def start_encoder():
         codec = ChunkCodec(definition.value)
-        return lambda batch: [codec.encode_chunks(batch)]
+        return lambda batch: [pa.array(chunk_digests(batch)), codec.encode_chunks(batch)]
 
     chunks = (
         with_text_columns(texts, "text", lambda: cut, "chunks array<string>")
@@ -127,8 +131,14 @@ def encode_shared_chunks(
         chosen = census.where(F.col("rank") > _cut_off(census, shared_bytes))
         keys = ["hash", "bytes"]
         shared = lookup_join(chunks, chosen.select(*keys), keys, "left_semi").dropDuplicates(keys)
-        encoded = with_text_columns(shared, "chunk", start_encoder, "words array<binary>")
-        return encoded.select("chunk", "words").toArrow().combine_chunks()
+        schema = "digest binary, words array<binary>"
+        encoded = with_text_columns(shared, "chunk", start_encoder, schema, LOOKUP_BYTES)
+        return encoded.select("digest", "words").toArrow().combine_chunks()
+
+
+def chunk_digests(chunks: pa.StringArray) -> list[bytes]:
+    """128 bits that stand for each chunk."""
+    return list(map(xxhash.xxh3_128_digest, as_list(chunks.cast(pa.binary()))))
 
 
 def chunk_bounds(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int) -> np.ndarray:
@@ -148,12 +158,12 @@ class ChunkCodec:
     """Encodes and decodes the texts of one task."""
 
     def __init__(self, definition: str, chunk_bytes: int = 512, shared: pa.Table | None = None):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        self._words = WordCache(lambda words: encode_each(tokenizer, words))
+        self._tokenizer = load_tokenizer(definition)
+        self._words = WordCache(_word_encoder(self._tokenizer))
         self._chunk_bytes = chunk_bytes
         self._shared = shared
-        chunks = as_list(shared["chunk"]) if shared else []
-        self._places = {chunk: place for place, chunk in enumerate(chunks)}
+        digests = as_list(shared["digest"]) if shared else []
+        self._places = {digest: place for place, digest in enumerate(digests)}
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text."""
@@ -188,7 +198,8 @@ class ChunkCodec:
     def _draft(self, chunks: pa.StringArray) -> pa.ListArray:
         """Like ``encode_chunks``, but shared chunks are looked up and repeats encoded once."""
         coded = pc.dictionary_encode(chunks)
-        places = np.array([self._places.get(chunk, -1) for chunk in as_list(coded.dictionary)], int)
+        digests = chunk_digests(coded.dictionary)
+        places = np.array([self._places.get(digest, -1) for digest in digests], int)
         is_shared = places >= 0
         encoded = self.encode_chunks(coded.dictionary.filter(~is_shared))
         if is_shared.any():
@@ -228,6 +239,19 @@ class ChunkCodec:
         return regroup(draft, bounds, offsets)
 
 
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], Iterator[list[int]]]:
+    spell, merge = plain_speller(tokenizer), tokenizer.model.tokenize
+
+    def encode_words(words: list[str]) -> Iterator[list[int]]:
+        pieces = list(map(spell, words))
+        others = [word for word, piece in zip(words, pieces) if not piece]
+        of_others = iter(encode_each(tokenizer, others))
+        for piece in pieces:
+            yield [token.id for token in merge(piece)] if piece else next(of_others)
+
+    return encode_words
+
+
 def _windows(
     bounds: np.ndarray, offsets: np.ndarray, joins: np.ndarray, reach: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -15,20 +15,24 @@ from pricebars.functions.ragged import Ragged
 
 Kernel = Callable[[pa.StringArray], Sequence[pa.Array | np.ndarray]]
 
-# A kernel sees about this much at a time, which bounds its memory. A text is never cut.
-SLICE_BYTES = 1 << 20
-SLICE_ROWS = 512
+# Kernels also need memory per row, so a shorter text counts as this long when slices are cut.
+_MIN_ROW_BYTES = 2048
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def with_text_columns(
-    rows: DataFrame, text: str, start_kernel: Callable[[], Kernel], schema: str
+    rows: DataFrame,
+    text: str,
+    start_kernel: Callable[[], Kernel],
+    schema: str,
+    slice_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Add the columns of ``schema``, which a kernel computes from slices of the column ``text``.
 
-    ``start_kernel`` is called once per task. Only the texts leave the JVM. The kernel sees null as
-    the empty text, and U+FFFD for bytes that are not UTF-8. Results replace columns of their name.
+    ``start_kernel`` is called once per task. Only the texts leave the JVM. The kernel gets whole
+    texts, about ``slice_bytes`` at a time, which bounds its memory. It sees null as the empty text,
+    and U+FFFD for bytes that are not UTF-8. Results replace columns of their name.
     """
     result_type = T.StructType.fromDDL(schema)
     names = result_type.names
@@ -37,7 +41,7 @@ def with_text_columns(
         kernel = None
         for batch in batches:
             kernel = kernel or start_kernel()
-            for texts in _slices(batch):
+            for texts in _slices(batch, slice_bytes):
                 yield pa.StructArray.from_arrays(list(kernel(texts)), names)
 
     # Spark would run a deterministic function a second time for a filter on its result.
@@ -95,8 +99,8 @@ def hash_shingles(words: np.ndarray, shape: Ragged, width: int) -> tuple[np.ndar
     return hashes[(remaining >= width) | (positions == 0)], Ragged(counts)
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.StringArray]:
-    sizes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES // SLICE_ROWS)
-    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES, prepend=-1))
+def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.StringArray]:
+    sizes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), _MIN_ROW_BYTES)
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(texts)]):
         yield texts[start:end].fill_null("").cast(pa.string())

@@ -6,8 +6,10 @@ from a to z. The supported tokenizers treat the two sides of such a place indepe
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Sequence
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,15 @@ WHITE_SPACE = (
     "\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-# What a task may spend on remembering words, and what Python spends on an entry besides its bytes.
-CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 130
+# What a task may spend on remembering words, and how much text it looks up at a time.
+CACHE_BYTES = 32 << 20
+LOOKUP_BYTES = 3 << 20
 
+# The Latin letters of which a plain word consists.
+_LETTERS = "".join(
+    letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x130)]) if letter.isalpha()
+)
+_WORDS_PER_CALL = 4096
 _WHITE_SPACE_BYTES = np.array([int.from_bytes(blank.encode()) for blank in WHITE_SPACE])
 _PROBE = "It's  one of the 12 345 items.\nNext:\n\n\tin the  end,\r\n(e.g. caf\xe9) \xa0 a.com "
 
@@ -56,16 +63,51 @@ def read_definition(path: str) -> str:
 
     whole, *words = encode_each(tokenizer, [_PROBE, *_words(_PROBE)])
     takes_more = any(
-        token["rstrip"] or len(_words(f"a{token['content']}")) > 1 for token in parts["added_tokens"]
+        token["rstrip"] or len(_words(f"a{token['content']}")) > 1
+        for token in parts["added_tokens"]
     )
     if takes_more or whole != sum(words, []):
         raise ValueError(f"the tokens of {path} reach across words")
     return definition
 
 
+def load_tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer for a task. Spark runs one task per core, so it gets no threads of its own."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Tokenizer.from_str(definition)
+
+
+def plain_speller(tokenizer: Tokenizer) -> Callable[[str], str | None]:
+    """A function that gives the one piece which BPE sees of a plain word, and ``None`` of others.
+
+    Most words are just letters after a space, and normalising and splitting them costs several
+    times more than merging. So the tokenizer is asked once how it spells each letter. If it does
+    not keep all of them together in a word, no word counts as plain.
+    """
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        splitter = tokenizer.pre_tokenizer
+        return [piece for piece, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
+
+    spelling = {letter: "".join(pieces(letter)) for letter in _LETTERS}
+    table = str.maketrans(spelling | {" ": "".join(pieces(" a")).removesuffix(spelling["a"])})
+    is_plain = re.compile(f" ?[{_LETTERS}]+").fullmatch
+    trials = [f" {_LETTERS}", _LETTERS[::-1]]
+    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    is_one_piece = all(pieces(word) == [word.translate(table)] for word in trials)
+    if not is_one_piece or any(map(is_plain, specials)):
+        return lambda word: None
+    return lambda word: is_plain(word) and word.translate(table)
+
+
 def encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
     """The ids of each text on its own."""
-    return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    calls = (
+        tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        for some in batched(texts, _WORDS_PER_CALL)
+    )
+    return [found.ids for found in chain.from_iterable(calls)]
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -101,26 +143,32 @@ def regroup(packed: pa.BinaryArray, bounds: np.ndarray, wanted: np.ndarray) -> p
 
 
 class WordCache:
-    """Remembers the integers that ``compute`` gives for each word, and starts afresh when full."""
+    """Remembers the integers that ``compute`` gives for each word. It gets new words in order.
+
+    When full, the cache keeps the half that it met first, which holds the frequent words.
+    """
 
     def __init__(self, compute: Callable[[list[str]], Iterable[Sequence[int]]]):
         self._compute = compute
-        self._known: dict[str, bytes] = {}
-        self._bytes = 0
+        self._words, self._results = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def look_up(self, words: pa.StringArray) -> pa.BinaryArray:
         """The packed integers of each word."""
-        known = self._known
-        if self._bytes > CACHE_BYTES:
-            known.clear()
-            self._bytes = 0
-        coded = pc.dictionary_encode(words)
-        distinct = as_list(coded.dictionary)
-        new = [word for word in distinct if word not in known]
-        results = list(map(pack, self._compute(new)))
-        known.update(zip(new, results, strict=True))
-        self._bytes += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, results))
-        return pa.array([known[word] for word in distinct], pa.binary()).take(coded.indices)
+        while self._words and self._words.nbytes + self._results.nbytes > CACHE_BYTES:
+            half = len(self._words) // 2
+            self._words, self._results = self._words[:half], self._results[:half]
+        known = len(self._words)
+        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
+        new = coded.dictionary[known:]
+        order = pc.sort_indices(new).to_numpy()
+        calls = (
+            self._compute(as_list(new.take(order[start : start + _WORDS_PER_CALL])))
+            for start in range(0, len(new), _WORDS_PER_CALL)
+        )
+        results = pa.array(map(pack, chain.from_iterable(calls)), pa.binary())
+        self._words = coded.dictionary
+        self._results = pa.concat_arrays([self._results, results.take(np.argsort(order))])
+        return self._results.take(coded.indices[known:])
 
 
 def _words(text: str) -> list[str]:
