@@ -1,9 +1,9 @@
 """The exact number of BPE tokens in every prefix of a text, by dynamic programming.
 
 A sequence of tokens is what BPE makes of its bytes if, and only if, each neighbouring pair is what
-BPE makes of that pair's bytes. So a prefix's encoding is that of a shorter prefix plus the one token
-that may follow it, and one pass from the left gives all counts. Stored beside the text, they answer
-any question about truncation or budgets with an array lookup.
+BPE makes of that pair's bytes. So a prefix's encoding is that of a shorter prefix plus the one
+token that may follow it, and one pass from the left gives all counts. Stored beside the text, they
+answer any question about truncation or budgets with an array lookup.
 """
 
 import json
@@ -16,13 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pricebars.functions.ragged import Ragged, flat
 from pricebars.llm.texts import buffers, cut_at, with_text_columns
 from pricebars.llm.vocabulary import (
+    LOOKUP_BYTES,
     WHITE_SPACE,
     WordCache,
+    load_tokenizer,
+    plain_speller,
     read_definition,
     regroup,
     unpack,
@@ -32,12 +34,9 @@ from pricebars.llm.vocabulary import (
 # The endings that byte-level tokenizers split off as one piece only once they are complete.
 _CONTRACTIONS = ("'re", "'ve", "'ll")
 
-# Most words are one piece, in which only the space is spelled differently.
-_PLAIN_WORD = re.compile(" ?[A-Za-z]+")
-_SPACE = "\u0120"
-
 _BLANK_RUN = re.compile(f"[{WHITE_SPACE}]{{2,}}")
 _CACHED_PAIRS = 1 << 17
+_MAX_SHARED_BYTES = 32
 
 
 def with_prefix_counts(docs: DataFrame, tokenizer_path: str, *, text: str = "text") -> DataFrame:
@@ -60,7 +59,7 @@ def with_prefix_counts(docs: DataFrame, tokenizer_path: str, *, text: str = "tex
         words = WordCache(lambda new: map(counter.steps, new))
         return lambda texts: [prefix_counts(texts, words)]
 
-    return with_text_columns(docs, text, start_kernel, "prefix_tokens array<int>")
+    return with_text_columns(docs, text, start_kernel, "prefix_tokens array<int>", LOOKUP_BYTES)
 
 
 def tokens_in_prefix(counts: Column, characters: Column | int) -> Column:
@@ -100,7 +99,7 @@ class PrefixCounter:
     """Counts the tokens of all prefixes of one word."""
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
+        tokenizer = load_tokenizer(definition)
         model = tokenizer.model
         specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         longest_first = sorted(specials, key=len, reverse=True)
@@ -114,13 +113,15 @@ class PrefixCounter:
             return [found.value for found in model.tokenize(previous + token)] == expected
 
         self._may_follow = may_follow
+        self._spell = plain_speller(tokenizer)
+        # The table of the last piece: per prefix, the last token, the count and its change.
+        self._piece, self._last_tokens, self._counts, self._steps = "", [""], [0], []
 
     def steps(self, word: str) -> list[int]:
         """By how much each character changes the count."""
-        if _PLAIN_WORD.fullmatch(word) and not self._special.search(word):
-            counts = self._piece(word.replace(" ", _SPACE), 0)
-        else:
-            counts = self._any_word(word)
+        if piece := self._spell(word):
+            return self._piece_steps(piece, word)
+        counts = self._any_word(word)
         return list(map(sub, counts, [0, *counts]))
 
     def _any_word(self, word: str) -> list[int]:
@@ -136,24 +137,37 @@ class PrefixCounter:
         """The counts, from ``before`` on, after each character of a text without special tokens."""
         counts = [before]
         for piece, (start, end) in self._split(text):
-            found = self._piece(piece, counts[-1])
-            if len(piece) > end - start:
-                ends = accumulate(len(character.encode()) for character in text[start:end])
-                found = [found[position - 1] for position in ends]
-            elif piece in _CONTRACTIONS:
-                found[1] = found[0] + 1
-            counts += found
+            counts[-1:] = accumulate(self._piece_steps(piece, text[start:end]), initial=counts[-1])
+            if piece in _CONTRACTIONS:
+                counts[-2] = counts[-3] + 1
         # White space gives up its last character to what follows, but not at the end of a prefix.
         for run in _BLANK_RUN.finditer(text):
             if run.end() < len(text):
                 counts[run.end()] = self._ordinary(run.group(), counts[run.start()])[-1]
         return counts[1:]
 
-    def _piece(self, piece: str, before: int) -> list[int]:
-        """The counts, from ``before`` on, after each byte of a piece that BPE merges freely."""
+    def _piece_steps(self, piece: str, text: str) -> list[int]:
+        """The steps of the characters of ``text``, which BPE sees as the bytes of one ``piece``."""
+        steps = self._fill_table(piece)
+        if len(piece) == len(text):
+            return steps.copy()
+        merged = []
+        for byte, step in zip(text.encode(), steps):
+            merged.append(step + merged.pop() if 0x80 <= byte < 0xC0 else step)
+        return merged
+
+    def _fill_table(self, piece: str) -> list[int]:
+        """The step of each byte. Rows for the prefix that the last piece shares are kept."""
         vocabulary, may_follow = self._vocabulary, self._may_follow
-        last_tokens, counts, start, token = [""], [before], 0, ""
-        for position, byte in enumerate(piece):
+        last_tokens, counts, steps = self._last_tokens, self._counts, self._steps
+        shared = self._piece[:_MAX_SHARED_BYTES]
+        while not piece.startswith(shared):
+            shared = shared[:-1]
+        done, self._piece = len(shared), piece
+        del last_tokens[done + 1 :], counts[done + 1 :], steps[done:]
+        token = last_tokens[done]
+        start = done - len(token)
+        for position, byte in enumerate(piece[done:], done):
             # Most often the last token grows by the byte, or the byte starts a new one.
             if (longer := token + byte) in vocabulary and may_follow(last_tokens[start], longer):
                 token = longer
@@ -168,7 +182,8 @@ class PrefixCounter:
                     raise ValueError(f"the vocabulary cannot spell {byte!r}")
             last_tokens.append(token)
             counts.append(counts[start] + 1)
-        return counts[1:]
+            steps.append(counts[-1] - counts[-2])
+        return steps
 
 
 def _is_plain_byte_level(parts: dict) -> bool:
