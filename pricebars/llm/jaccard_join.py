@@ -214,7 +214,7 @@ def _links(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_prefixes(held: DataFrame, counts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per set, the shingles ``shared`` with any other, rarest first, and those in its ``prefix``."""
+    """Per set, the shingles ``shared`` with others, rarest first, and those in its ``prefix``."""
     private = F.col("size") - F.size("shared")
     length = (similarity.prefix_length(F.col("size")) - private).cast("int")
     in_order = F.sort_array(F.collect_list(F.struct("count", "shingle"))).shingle

@@ -23,6 +23,7 @@ from pricebars.functions.names import column, sql_text
 from pricebars.llm.rows import digest, packed, row_digest, unpacked
 from pricebars.operators.joins import lookup_join
 from pricebars.sources import filesystem
+from pricebars.sources.datasets import MARK_SUCCESS
 from pricebars.sources.scratch import materialize, temporary, working_folder
 
 _RUN_NAME = re.compile(r"batches-(\d+)-(\d+)-buckets-(\d+)-[0-9a-f]+")
@@ -101,7 +102,7 @@ class LineIndex:
         name = f"batches-{first}-{last}-buckets-{buckets}-{uuid.uuid4().hex}"
         run = Run(first, last, buckets, filesystem.join(self._folder, name))
         writer = rows.write.bucketBy(buckets, "hash").sortBy("hash")
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = writer.option(MARK_SUCCESS, True)
         with self._table_name() as table:
             writer.saveAsTable(table, "parquet", path=run.path)
         return run

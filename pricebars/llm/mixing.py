@@ -197,9 +197,11 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 
     def one_round(place: Column, number: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, number), size) - place, size)
-        return F.when(F.xxhash64(key, number, F.greatest(place, partner)) < 0, partner).otherwise(place)
+        swaps = F.xxhash64(key, number, F.greatest(place, partner)) < 0
+        return F.when(swaps, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index.cast("bigint"), one_round)
+    rounds = F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS))
+    return F.aggregate(rounds, index.cast("bigint"), one_round)
 
 
 def _lay_out(sized: DataFrame, sources: DataFrame, documents: int) -> DataFrame:
@@ -213,7 +215,7 @@ def _lay_out(sized: DataFrame, sources: DataFrame, documents: int) -> DataFrame:
 
 
 def _draw(sources: DataFrame, blocks: list[int], recipe: Recipe) -> DataFrame:
-    """Per ``shard`` and ``slot``: a source's ``number``, ``epoch``, ``block`` and its ``length``."""
+    """Per ``shard`` and ``slot``: a source's ``number``, ``epoch``, ``block`` and ``length``."""
     in_shard = Window.partitionBy("shard")
     counts = _counts_per_shard(sources, blocks, recipe).withColumns(
         {

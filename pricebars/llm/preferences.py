@@ -69,8 +69,8 @@ def format_preferences(
     below that limit, which is all in ordinary data, make the single part 0.
 
     Rows with a null id or an unknown side belong to no pair. A null turn number sorts first, a null
-    role is ``unknown`` and a null text empty. Repeated rows count once; other rows that share a turn
-    number all stay, ordered by role and text. Other columns are ignored.
+    role is ``unknown`` and a null text empty. Repeated rows count once; other rows that share a
+    turn number all stay, ordered by role and text. Other columns are ignored.
     """
     require_columns(turns, ["conv_id", "side", "turn", "role", "text"])
     if turns_per_part < 1:
@@ -94,7 +94,8 @@ def format_preferences(
     completions = []
     for side in SIDES:
         rest = F.slice(side, F.col("prompt_turns") + 1, F.size(side))
-        completions += [template.render(rest).alias(side), template.mask(rest).alias(f"{side}_mask")]
+        completions.append(template.render(rest).alias(side))
+        completions.append(template.mask(rest).alias(f"{side}_mask"))
     prompt = template.render(F.slice(SIDES[0], 1, F.col("prompt_turns"))).alias("prompt")
     return parts.withColumn("prompt_turns", shared).select(
         "conv_id", "part", "prompt_turns", prompt, *completions

@@ -1,9 +1,9 @@
 """A quality score from the labels of each document's nearest neighbours.
 
 A text is a bag of hashed terms: its words, their shapes, and marks for line ends and repetition.
-Latent semantic analysis of the labelled examples reduces such a bag to a short vector. The examples'
-vectors are broadcast, every document is compared exactly with all of them, a block at a time, and
-its nearest examples vote with weights that rise steeply with their cosine.
+Latent semantic analysis of the labelled examples reduces such a bag to a short vector. The
+examples' vectors are broadcast, every document is compared exactly with all of them, a block at a
+time, and its nearest examples vote with weights that rise steeply with their cosine.
 """
 
 from dataclasses import dataclass

@@ -39,7 +39,7 @@ def unpacked(rows: DataFrame, results: Mapping[str, Column] | None = None) -> Da
 
 
 def sample_per_label(rows: DataFrame, value: str, limit: int) -> DataFrame:
-    """For each non-null ``label``, at most ``limit`` different values, each with a ``place`` from 1.
+    """Per non-null ``label``, at most ``limit`` different values, each with a ``place`` from 1.
 
     Lots are drawn by a hash of the column ``value``, so the sample does not depend on how the rows
     are split. Rows with no chance are filtered out where they are read; only the rest is shuffled.

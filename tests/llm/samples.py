@@ -11,9 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 # Fragments that tokenizers and line keys treat in special ways.
 AWKWARD_FRAGMENTS = [
-    *[" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\xa0", "　", "\x85", "\x1c", "​"],
+    *[" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b"],
+    *["\xa0", "\u3000", "\x85", "\x1c", "\u200b"],
     *["'", "'ll", "'re", "'s", "l", "the", "ing", "a", "The", "12", "3", ".", ",", "!!", "===="],
-    *["\xe9", "é", "İ", "Σ", "日本", "\U0001f600", "\0", "aaaa"],
+    *["\xe9", "e\u0301", "\u0130", "\u03a3", "日本", "\U0001f600", "\0", "aaaa"],
     *["<|endoftext|>", "<|startoftext|>", "<|", "|>"],
 ]
 

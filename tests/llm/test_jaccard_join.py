@@ -55,7 +55,7 @@ def tangled_corpus():
     return list(zip(rng.sample(range(1_000), len(texts)), map(" ".join, texts)))
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(1, 0.3), Similarity(3, 1)], ids=str)
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(1, 0.3), Similarity(3, 1)])
 def test_every_link_is_found(spark, similarity):
     rows = tangled_corpus()
     assert tuples(jaccard_join(documents(spark, rows), similarity)) == brute_force(rows, similarity)

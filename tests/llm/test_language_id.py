@@ -90,5 +90,6 @@ def test_the_query_is_accurate_and_blind_to_held_out_labels(spark, sample_dir, t
     assert len(held_out) > 150 and np.mean([row.lang == row.lang_pred for row in held_out]) > 0.97
 
     relabelled = F.when(queries.is_held_out(), "zz").otherwise(F.col("lang"))
-    docs.withColumn("lang", relabelled).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = docs.withColumn("lang", relabelled).repartition(3)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(queries.document_languages(spark, str(tmp_path)), found)

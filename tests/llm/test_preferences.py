@@ -76,7 +76,8 @@ def test_odd_rows(spark):
         *pair(0, hello, hello) * 3,
         *pair(1, hello, []),
         *pair(2, [(None, None), ("user", long + "a")], [(None, ""), ("user", long + "b")]),
-        *[(3, "chosen", 0, "user", "b"), (3, "chosen", 0, "user", "a"), (3, "chosen", None, "z", "")],
+        *[(3, "chosen", 0, "user", "b"), (3, "chosen", 0, "user", "a")],
+        (3, "chosen", None, "z", ""),
         *[(3, "rejected", None, "z", ""), (3, "rejected", 0, "user", "a")],
         *[*pair(None, hello, hello), (4, None, 0, "user", "hi"), (4, "other", 0, "user", "hi")],
     ]

@@ -47,7 +47,7 @@ def test_every_prefix_of_awkward_texts(check):
 
 def test_white_space_means_what_the_tokenizer_takes_it_to(check):
     candidates = [chr(code) for code in range(sys.maxunicode + 1) if chr(code).isspace()]
-    check([f"a{blank}\n\n{blank} {blank}b" for blank in [*candidates, "᠎", "﻿"]])
+    check([f"a{blank}\n\n{blank} {blank}b" for blank in [*candidates, "\u180e", "\ufeff"]])
 
 
 @settings(deadline=None, database=None)
