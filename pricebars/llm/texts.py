@@ -1,6 +1,7 @@
 """Running numpy kernels over a text column, and the string handling that they share."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,9 @@ def with_text_columns(
         for batch in batches:
             kernel = kernel or start_kernel()
             for texts in _slices(batch, slice_bytes):
-                yield pa.StructArray.from_arrays(list(kernel(texts)), names)
+                with _unpooled_memory():
+                    results = pa.StructArray.from_arrays(list(kernel(texts)), names)
+                yield results
 
     # Spark would run a deterministic function a second time for a filter on its result.
     function = F.arrow_udf(run, result_type).asNondeterministic()
@@ -99,6 +102,17 @@ def hash_shingles(words: np.ndarray, shape: Ragged, width: int) -> tuple[np.ndar
     return hashes[(remaining >= width) | (positions == 0)], Ragged(counts)
 
 
+@contextmanager
+def _unpooled_memory() -> Iterator[None]:
+    """Have Arrow share numpy's allocator. Two pools would each hold on to their own peak."""
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+
+
 def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.StringArray]:
     sizes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), _MIN_ROW_BYTES)
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1))

@@ -28,7 +28,7 @@ WHITE_SPACE = (
 
 # What a task may spend on remembering words, and how much text it looks up at a time.
 CACHE_BYTES = 32 << 20
-LOOKUP_BYTES = 3 << 20
+LOOKUP_BYTES = 2 << 20
 
 # The Latin letters of which a plain word consists.
 _LETTERS = "".join(
