@@ -18,7 +18,7 @@ def parse_options(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(
         prog="pricebars",
         description="Turn per-ticker CSV files and a listing file into enriched Parquet.",
-        epilog="Paths may be URIs of any file system that Spark can reach.",
+        epilog="Paths may be URIs, such as hdfs://... or s3a://...",
     )
     option = parser.add_argument
     option("--prices-path", required=True, help="folder of <ticker>.csv files")
