@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,9 +91,14 @@ class LineIndex:
             merged = self._union(level).repartition(buckets, "hash")
             runs[-self._fanout :] = [self._write(merged, level[0].first, number, buckets)]
 
-    def repeats(self, lines: DataFrame) -> DataFrame:
-        """Those of the added ``lines`` that another document held first."""
-        return lines.join(self._union(self.runs()), ["hash", "holder"], "left_anti")
+    def first_holders(self, lines: DataFrame | None = None) -> DataFrame:
+        """All entries, or those of some added ``lines``, which leaves the runs unshuffled."""
+        if lines is None:
+            return self._union(self.runs())
+        runs = self.runs()
+        wanted = lines.select("hash").distinct().repartition(runs[0].buckets, "hash").hint("merge")
+        found = (self._read(run).join(wanted, "hash", "left_semi") for run in runs)
+        return reduce(DataFrame.union, found)
 
     def _union(self, runs: list[Run]) -> DataFrame:
         paths = (filesystem.literal(run.path) for run in runs)
@@ -157,7 +163,7 @@ def drop_common_lines(
         index = LineIndex(spark, folder)
         for batch in _by_falling_id(lines, batches):
             index.add(batch)
-        repeats = materialize(index.repeats(lines), "repeated-lines")
+        repeats = _repeats(lines, index.first_holders())
 
     later_holders = repeats.groupBy("hash").agg(F.count_distinct("holder").alias("count"))
     common = later_holders.where(F.col("count") >= min_documents - 1).select("hash")
@@ -181,7 +187,7 @@ def drop_seen_lines(
     rows = _identified(batch, doc_id, text)
     with temporary(_line_hashes(rows, min_length), "line-hashes") as lines:
         index.add(lines)
-        return _without_lines(rows, materialize(index.repeats(lines), "repeated-lines"), text)
+        return _without_lines(rows, _repeats(lines, index.first_holders(lines)), text)
 
 
 def line_key(line: Column) -> Column:
@@ -219,6 +225,11 @@ def _by_falling_id(lines: DataFrame, batches: int) -> list[DataFrame]:
     return [lines.where(is_reached & ~is_earlier) for is_earlier, is_reached in ranges]
 
 
+def _repeats(lines: DataFrame, first_holders: DataFrame) -> DataFrame:
+    """The lines that another document held first. With the holder in the key, no line is hot."""
+    return materialize(lines.join(first_holders, ["hash", "holder"], "left_anti"), "repeated-lines")
+
+
 def _without_lines(rows: DataFrame, dropped: DataFrame, text: str) -> DataFrame:
     positions = dropped.groupBy("identity").agg(F.collect_set("position").alias("dropped"))
     original = F.col("row").getField(text)

@@ -108,6 +108,10 @@ def test_runs_are_merge_joined_without_being_shuffled(spark, tmp_path, monkeypat
     assert len(re.findall("SortMergeJoin .*LeftAnti", plan)) == plan.count("Bucketed: true") == 2
     assert plan.count("Exchange") == 1
 
+    index.first_holders(hashes(spark, 0, 30, 2)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Bucketed: true") == plan.count("Exchange") == plan.count("Range (") == 3
+
 
 def test_a_lasting_index_survives_replays_and_stopped_writes(spark, tmp_path):
     def add(*rows):
