@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from pricebars.sources import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHORT_LIVED: ContextVar[list[str]] = ContextVar("short-lived tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +43,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a cache, the table cuts the lineage, outlives lost executors and lets later steps read
     only the columns they need. It is removed when the application ends.
     """
-    return _store(rows, fresh_folder(rows.sparkSession, purpose))
+    path = fresh_folder(rows.sparkSession, purpose)
+    _SHORT_LIVED.get([]).append(path)
+    return _store(rows, path)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``materialize`` stores inside the block as soon as the block ends."""
+    made: list[str] = []
+    outer = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(outer)
+        for path in made:
+            _remove(spark, path)
 
 
 @contextmanager
@@ -51,8 +68,7 @@ def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        store, created = filesystem.resolve(spark, path)
-        store.delete(created, True)
+        _remove(spark, path)
 
 
 @contextmanager
@@ -70,3 +86,9 @@ def _store(rows: DataFrame, fresh_path: str) -> DataFrame:
     store, created = filesystem.resolve(spark, fresh_path)
     store.deleteOnExit(created)
     return spark.read.schema(rows.schema).parquet(filesystem.literal(fresh_path))
+
+
+def _remove(spark: SparkSession, fresh_path: str) -> None:
+    store, created = filesystem.resolve(spark, fresh_path)
+    store.cancelDeleteOnExit(created)
+    store.delete(created, True)

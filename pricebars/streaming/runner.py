@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pricebars.sources import filesystem
+from pricebars.sources.scratch import short_lived_tables
 
 
 class StreamJob(Protocol):
@@ -19,9 +20,14 @@ class StreamJob(Protocol):
 
 def start(job: StreamJob, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Feed ``stream`` to ``job`` every ``interval``; without one, stop once it has caught up."""
+
+    def take_in(rows: DataFrame, number: int) -> None:
+        with short_lived_tables(rows.sparkSession):
+            job.apply(rows, str(number))
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: job.apply(rows, str(number)))
+        stream.writeStream.foreachBatch(take_in)
         .option("checkpointLocation", filesystem.join(job.path, "checkpoint"))
         .trigger(**trigger)
         .start()

@@ -35,6 +35,7 @@ def spark(tmp_path_factory):
         # These two only add a fixed cost to each of the many tiny queries.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
         # A zone with daylight saving shows up any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

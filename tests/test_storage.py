@@ -138,9 +138,12 @@ def test_a_table_cannot_be_opened_with_other_partitions(table):
 
 
 def test_a_temporary_table_is_gone_after_its_block(spark):
-    with scratch.temporary(spark.range(3), "numbers") as stored:
-        assert stored.count() == 3
-    assert not any(filesystem.exists(spark, name) for name in stored.inputFiles())
+    earlier = scratch.materialize(spark.range(3), "numbers")
+    with scratch.temporary(earlier, "numbers") as first, scratch.short_lived_tables(spark):
+        both = first.union(scratch.materialize(first, "numbers"))
+        assert both.count() == 6
+    assert not any(filesystem.exists(spark, name) for name in both.inputFiles())
+    assert earlier.count() == 3
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
