@@ -148,9 +148,9 @@ def _classes(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) ->
     nodes = materialize(nodes, "linked-texts")
     first = F.min(F.struct(F.isnull("id"), F.struct("id", "digest").alias("key"))).key
     keepers = materialize(nodes.groupBy("component").agg(first.alias("keeper")), "keepers")
-    verdicts = lookup_join(nodes, keepers, ["component"], "inner", ["item"])
-    verdicts = verdicts.select("digest", "keeper", "n_links")
-    return lookup_join(members, verdicts, ["digest"], "left", ["row"]).select(
+    placed = lookup_join(nodes, keepers, ["component"], "inner", ["item"])
+    placed = placed.select("digest", "keeper", "n_links")
+    return lookup_join(members, placed, ["digest"], "left", ["row"]).select(
         "id",
         "digest",
         "keeper",

@@ -5,7 +5,7 @@ n-grams of a text's words. A machine for two related languages sees only those t
 weights go to what tells them apart.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -38,6 +38,9 @@ FAMILIES = {
 FEATURE_BITS = 13
 FEATURES = 1 << FEATURE_BITS
 
+# N-grams are counted this many bytes at a time, so that a very long text needs no more memory.
+STEP_BYTES = 2 << 20
+
 # With FEATURES weights of four bytes each, this bounds the broadcast model at 128 MB.
 MAX_MACHINES = 4096
 
@@ -127,15 +130,13 @@ def decide(families: list[list[str]], margins: np.ndarray) -> tuple[np.ndarray,
 def gram_features(texts: pa.StringArray) -> np.ndarray:
     """A unit vector per text: the square roots of its words' shares of each hashed n-gram."""
     data, offsets = buffers(pc.binary_join_element_wise(pc.utf8_lower(texts), " ", ""))
-    in_word = (data - np.uint8(ord("a")) < 26) | (data >= 0x80)
-    letters = (data * in_word).astype(np.uint32)
-    cells = np.repeat(np.arange(len(texts)) << FEATURE_BITS, np.diff(offsets))
-    counts, grams = np.zeros(len(texts) * FEATURES), np.zeros_like(letters)
-    for multiplier in _GRAM_HASHES:
-        # A gram takes in the byte before it, unless a word starts there.
-        grams = letters | np.roll(grams * in_word, 1) << 8
-        hashed = grams * multiplier >> 32 - FEATURE_BITS
-        counts += np.bincount(cells + hashed, minlength=len(counts))
+    counts = np.zeros(len(texts) * FEATURES)
+    for start in range(0, len(data), STEP_BYTES):
+        lead = min(start, len(_GRAM_HASHES))
+        lengths = np.diff(offsets.clip(start, start + STEP_BYTES))
+        cells = np.repeat(np.arange(len(texts)) << FEATURE_BITS, lengths)
+        for hashed in _hashed_grams(data[start - lead : start + STEP_BYTES]):
+            counts += np.bincount(cells + hashed[lead:], minlength=len(counts))
     counts = counts.reshape(len(texts), FEATURES)
     counts[:, 0] = 0
     counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
@@ -163,6 +164,17 @@ def fit_svm(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _hashed_grams(data: np.ndarray) -> Iterator[np.ndarray]:
+    """For each length, the feature of the n-gram that ends at each byte; 0 outside words."""
+    in_word = (data - np.uint8(ord("a")) < 26) | (data >= 0x80)
+    letters = (data * in_word).astype(np.uint32)
+    grams = np.zeros_like(letters)
+    for multiplier in _GRAM_HASHES:
+        # A gram takes in the byte before it, unless a word starts there.
+        grams = letters | np.append(np.uint32(0), (grams * in_word)[:-1]) << 8
+        yield grams * multiplier >> 32 - FEATURE_BITS
+
+
 def _tournament(margins: np.ndarray, players: int) -> tuple[np.ndarray, np.ndarray]:
     """Per row, the player with the most wins, and that player's least margin."""
     wins = np.zeros((len(margins), players))

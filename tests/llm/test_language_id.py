@@ -56,8 +56,11 @@ def test_the_machine_minimises_the_squared_hinge_loss():
     assert all(loss(weights) < loss(weights + step) for step in 0.05 * rng.standard_normal((50, 6)))
 
 
-def test_features_do_not_depend_on_neighbouring_rows():
-    together = language_id.gram_features(pa.array(["Abc d\xc9", "", "xy-z", "12"]))
+def test_features_depend_on_neither_neighbouring_rows_nor_steps(monkeypatch):
+    texts = pa.array(["Abcdefghijk d\xc9", "", "xy-z", "12"])
+    together = language_id.gram_features(texts)
+    monkeypatch.setattr(language_id, "STEP_BYTES", 5)
+    assert np.array_equal(together, language_id.gram_features(texts))
     assert np.array_equal(together[2], language_id.gram_features(pa.array(["XY, z!"]))[0])
     assert np.allclose(np.linalg.norm(together, axis=1), [1, 0, 1, 0])
 
