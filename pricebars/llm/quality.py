@@ -18,6 +18,7 @@ from pricebars.functions.names import column
 from pricebars.functions.ragged import Ragged, flat
 from pricebars.llm.rows import row_digest, sample_per_label
 from pricebars.llm.texts import buffers, hash_shingles, hash_words, split_words, with_text_columns
+from pricebars.sources.scratch import materialize
 
 # The columns of the term matrix: hashed words, hashed shapes, then three marks.
 WORD_TERMS = 1024
@@ -65,8 +66,8 @@ def fit_quality_model(
     marks = labels.select(key, column(label).cast("double").alias("label"))
     # The sample is drawn from digests, so that no text is shuffled.
     labelled = texts.select("id", "row").join(marks.where("label IN (0, 1)").distinct(), "id")
-    chosen = sample_per_label(labelled.drop("id"), "row", max_examples)
-    sample = texts.toDF("id", "row", "text").join(F.broadcast(chosen), "row")
+    chosen = sample_per_label(materialize(labelled.drop("id"), "labelled"), "row", max_examples)
+    sample = texts.toDF("id", "row", "text").join(F.broadcast(materialize(chosen, "chosen")), "row")
 
     def kernel(batch: pa.StringArray) -> list[pa.Array]:
         values = term_weights(batch).astype(np.float32).ravel()
