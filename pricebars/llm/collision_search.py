@@ -11,7 +11,6 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pricebars.llm.vectors import finite_vectors, inner_products, kth_best, search_in_blocks
 
@@ -52,9 +51,8 @@ def approximate_neighbours(
     """
     if projections < 1 or not 0 < recall < 1:
         raise ValueError("projections must be at least 1, and recall between 0 and 1")
-    has_direction = F.exists("vector", lambda value: value != 0)
     corpus, queries = (
-        finite_vectors(rows, vec_id, vector).where(has_direction) for rows in (corpus, queries)
+        finite_vectors(rows, vec_id, vector, allow_zero=False) for rows in (corpus, queries)
     )
     build = partial(CollisionIndex, k=k, projections=projections, recall=recall, seed=seed)
     return search_in_blocks(corpus, queries, k, build)

@@ -24,7 +24,7 @@ class Index(Protocol):
         """Some ``allowed`` rows that include the best ``k`` found, and their exact scores."""
 
 
-def finite_vectors(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
+def finite_vectors(rows: DataFrame, vec_id: str, vector: str, allow_zero: bool = True) -> DataFrame:
     """The ``vec_id`` and ``vector``, in doubles, of the rows that can take part in a search.
 
     Rows with a null id or vector, or a null or non-finite component, are left out. An id that comes
@@ -32,8 +32,9 @@ def finite_vectors(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     """
     values = column(vector).cast("array<double>")
     is_finite = F.forall(values, lambda value: F.abs(value) < float("inf"))
+    is_allowed = F.lit(allow_zero) | F.exists(values, lambda value: value != 0)
     return (
-        rows.where(column(vec_id).isNotNull() & is_finite)
+        rows.where(column(vec_id).isNotNull() & is_finite & is_allowed)
         .groupBy(column(vec_id).cast("bigint").alias("vec_id"))
         .agg(F.min(values).alias("vector"))
     )

@@ -116,6 +116,11 @@ def test_odd_rows_and_ties(spark, search, expected):
     assert search(corpus.limit(0), asked).isEmpty() and search(corpus, asked.limit(0)).isEmpty()
 
 
+def test_a_zero_vector_does_not_hide_another_of_its_id(spark):
+    corpus = frame(spark, [(0, [1.0]), (1, [0.0]), (1, [2.0])], SCHEMA)
+    assert_rows(approximate_neighbours(corpus, corpus), [(0, 1, 1, 2.0), (1, 1, 0, 2.0)])
+
+
 def test_scores_never_wrap_around():
     with pytest.raises(OverflowError):
         PivotTable(np.array([[1 << 32, 1]]), 2)
