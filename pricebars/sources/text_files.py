@@ -10,12 +10,13 @@ import codecs
 import fnmatch
 import math
 import re
+import string
 from collections.abc import Iterator
 from contextlib import closing
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from pricebars import settings
 from pricebars.sources import filesystem
 from pricebars.validation import InputError
 
+SCHEMES = ("file", "hdfs", "s3", "s3a", "s3n", "gs", "abfs", "abfss")
 COMPRESSED_ENDINGS = (".gz", ".bz2", ".zst", ".lz4")
 FILES_PER_TASK = 1_000
 
@@ -56,7 +58,10 @@ def folder_uri(spark: SparkSession, path: str) -> str:
     store, location = filesystem.resolve(spark, path)
     if not store.isDirectory(location):
         raise InputError(f"no such folder: {path}")
-    return store.resolvePath(location).toUri().toString()
+    uri = store.resolvePath(location).toUri()
+    if uri.getScheme() not in SCHEMES:
+        raise InputError(f"{path} is on none of the file systems {', '.join(SCHEMES)}")
+    return quote(uri.toString(), safe=string.punctuation)
 
 
 def list_folder(spark: SparkSession, path: str, names: NameRule, recursive: bool) -> DataFrame:
