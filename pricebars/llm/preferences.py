@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebars.operators.joins import lookup_join
+from pricebars.operators.series import Series, with_rank
 from pricebars.sources.scratch import materialize
 from pricebars.validation import require_columns
 
@@ -61,35 +62,38 @@ def format_preferences(
     """Turn rows of ``conv_id, side, turn, role, text`` into one training example per pair.
 
     ``side`` is ``chosen`` or ``rejected``. The result has ``conv_id``, ``part``, ``prompt_turns``,
-    ``prompt``, and for each side its completion and ``<side>_mask``. Turns are the same if number,
-    role and text are. Equal conversations are all prompt; a missing side has an empty completion.
+    ``prompt``, and for each side its completion and ``<side>_mask``. ``turn`` only gives the order;
+    turns are the same if role and text are. Equal conversations are all prompt, and a missing side
+    has an empty completion.
 
-    No task ever holds a runaway conversation. Each range of ``turns_per_part`` turn numbers is a
-    ``part`` and a row, and joining the parts' texts in order gives the whole ones. Turn numbers
-    below that limit, which is all in ordinary data, make the single part 0.
+    No task ever holds a runaway conversation. Every ``turns_per_part`` turns make a ``part`` and a
+    row, and joining the parts' texts in order gives the whole ones. An ordinary pair is one row.
 
     Rows with a null id or an unknown side belong to no pair. A null turn number sorts first, a null
     role is ``unknown`` and a null text empty. Repeated rows count once; other rows that share a
-    turn number all stay, ordered by role and text. Other columns are ignored.
+    turn number all stay, ordered by role and a hash of the text. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     require_columns(turns, ["conv_id", "side", "turn", "role", "text"])
     if turns_per_part < 1:
         raise ValueError(f"turns_per_part must be at least 1, not {turns_per_part}")
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    part = F.call_function("div", F.greatest("turn", F.lit(0)), F.lit(turns_per_part))
     rows = turns.where(F.col("conv_id").isNotNull() & F.col("side").isin(*SIDES)).select(
         "conv_id",
         "side",
-        part.alias("part"),
-        F.struct("turn", role.alias("role"), text.alias("text")).alias("content"),
+        F.struct("turn", role.alias("role"), F.md5(text).alias("tie_break")).alias("order"),
+        F.struct(role.alias("role"), text.alias("text")).alias("content"),
     )
 
-    # Only a conversation of several parts needs to be told whether an earlier one has forked.
-    long_ids = materialize(rows.where("part > 0").select("conv_id").distinct(), "long-pairs")
-    forked = _parts(lookup_join(rows, long_ids, ["conv_id"], "left_semi")).where("forks")
-    first_forks = materialize(forked.groupBy("conv_id").agg(F.min("part").alias("fork")), "forks")
+    # Only long pairs need their turns numbered, and their parts told where the first fork is.
+    lengths = rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
+    long_ids = materialize(lengths.select("conv_id"), "long-pairs")
+    short = lookup_join(rows, long_ids, ["conv_id"], "left_anti").withColumn("part", F.lit(0))
+    long = _cut_into_parts(lookup_join(rows, long_ids, ["conv_id"], "left_semi"), turns_per_part)
+    forks = _compared(long).where("forks").groupBy("conv_id").agg(F.min("part").alias("fork"))
+    parts = _compared(short.unionByName(long))
+    parts = lookup_join(parts, materialize(forks, "forks"), ["conv_id"], "left", ["part"])
     shared = F.when(F.col("fork") < F.col("part"), 0).otherwise(F.col("shared"))
-    parts = lookup_join(_parts(rows), first_forks, ["conv_id"], "left", ["part"])
 
     completions = []
     for side in SIDES:
@@ -102,10 +106,18 @@ def format_preferences(
     )
 
 
-def _parts(rows: DataFrame) -> DataFrame:
+def _cut_into_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    in_order = Series(("conv_id", "side"), ("order",))
+    ranked = with_rank(materialize(rows.distinct(), "long-turns"), in_order, "rank", "turns")
+    part = F.call_function("div", F.col("rank") - 1, F.lit(turns_per_part))
+    return ranked.select(*rows.columns, part.alias("part"))
+
+
+def _compared(rows: DataFrame) -> DataFrame:
     """Per part: each side's turns, how many are ``shared`` at its start, and if it ``forks``."""
+    turn = F.struct("order", "content")
     sides = (
-        F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("content")))).alias(side)
+        F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).content.alias(side)
         for side in SIDES
     )
     is_same = F.array_append(F.zip_with(*SIDES, lambda a, b: a.eqNullSafe(b)), False)

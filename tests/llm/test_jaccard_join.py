@@ -92,7 +92,7 @@ def odd_rows():
         (31, " ".join(numbers)),
         (30, " ".join(["changed", *numbers[1_000:]])),
         (32, " ".join(numbers[:100_000])),
-        *[(40, "twice the very same row")] * 2,
+        *[(40, "always the very same row")] * 30,
         (40, "another text under that id"),
         (None, "a B c"),
         *[(None, "no id at all")] * 2,
@@ -106,7 +106,7 @@ def test_odd_rows_and_a_tie_with_the_threshold(spark):
     assert {(21, 16, 20, 1), (22, 15, 22, 0), (31, 149_996, 30, 1), (None, 1, 6, 1)} <= set(found)
 
 
-def test_one_row_of_each_component_stays(spark):
+def test_one_row_of_each_component_stays(spark, scaled_down):
     docs = with_clashes(documents(spark, odd_rows()), "digest", "keeper", "stays")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

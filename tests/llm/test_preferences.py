@@ -90,3 +90,11 @@ def test_odd_rows(spark):
         (3, "[z]. [user]a. ", "[user]b. ", ""),
     ]
     assert format_preferences(turns.limit(0)).collect() == []
+
+
+def test_parts_count_turns_whatever_their_numbers(spark):
+    far_apart = [(0, side, n * 10**9 + len(side), "user", "x") for side in SIDES for n in range(3)]
+    all_tied = [(1, side, None, "user", str(n)) for side in SIDES for n in range(10)]
+    found = format_preferences(frame(spark, far_apart + all_tied * 2, SCHEMA), PLAIN, 4)
+    expected = [(0, 0, 3), (1, 0, 4), (1, 1, 4), (1, 2, 2)]
+    assert tuples(found.select("conv_id", "part", "prompt_turns")) == expected
