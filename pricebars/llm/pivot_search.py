@@ -6,6 +6,7 @@ inner product. Vectors are scored in the order of that cap, until it falls below
 """
 
 from functools import partial
+from itertools import count, takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -54,7 +55,7 @@ class PivotTable:
     def __init__(self, vectors: np.ndarray, pivots: int):
         points = vectors.astype(float)
         self._squares = _squared_lengths(points)
-        self._integers, self._floats = vectors, vectors.astype(np.float32)
+        self._vectors = vectors.astype(np.min_scalar_type(-1 - np.abs(vectors).max(initial=0)))
         self._longest = np.sqrt(self._squares.max())
         chosen, distances, nearest = [], [], np.sqrt(self._squares)
         for _ in range(pivots):
@@ -68,18 +69,20 @@ class PivotTable:
 
         Rows are scored in steps that double, so at most twice as many as one by one.
         """
-        caps = self._caps(query.astype(float))
-        order = np.argsort(-caps)
-        order = order[allowed[order]]
+        rows = np.flatnonzero(allowed)
+        caps = self._caps(query.astype(float))[rows]
+        starts = [0, *takewhile(lambda start: start < len(rows), (k << step for step in count()))]
+        # The order within a step does not matter, so a partial sort is enough.
+        order = np.argpartition(-caps, starts)
         # Single precision is much faster, and exact as long as no sum can reach 2 ** 24.
         is_small = (self._longest + 1) * (np.linalg.norm(query) + 1) < 2**24
-        vectors = self._floats if is_small else self._integers
-        query = query.astype(vectors.dtype)
-        scores = np.zeros(0, np.int64)
-        while len(scores) < len(order) and caps[order[len(scores)]] >= kth_best(scores, k):
-            rows = order[len(scores) : max(2 * len(scores), k)]
-            scores = np.append(scores, (vectors.take(rows, axis=0) @ query).astype(np.int64))
-        return order[: len(scores)], scores
+        kind = np.float32 if is_small else np.int64
+        query, scores = query.astype(kind), np.zeros(0, kind)
+        for step in np.split(order, starts[1:]):
+            if len(scores) and caps[step[0]] < kth_best(scores, k):
+                break
+            scores = np.append(scores, self._vectors.take(rows[step], axis=0).astype(kind) @ query)
+        return rows[order[: len(scores)]], scores.astype(np.int64)
 
     def _caps(self, query: np.ndarray) -> np.ndarray:
         """For each vector, a number that its inner product with ``query`` cannot exceed."""
