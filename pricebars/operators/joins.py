@@ -1,6 +1,7 @@
 """Joins of a large, skewed table with a lookup table that may or may not be small."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ from pricebars.sources.scratch import materialize
 
 _WORD_BYTES = 8
 
+# A row of a Bloom filter has a header, a word's number and its 64 bits. A key sets three of them.
+_FILTER_ROW_BYTES = 3 * _WORD_BYTES
+_BITS_PER_KEY = 3
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and tell whether they are small enough to copy to every executor."""
@@ -59,26 +64,38 @@ def salted_join(
     columns), and their lookup rows sent to each.
     """
     keys = list(keys)
-    # The hint stops Spark from broadcasting a lookup that only looks small because it compresses.
-    salts = _salts_of_hot_keys(facts, keys)
-    if salts is None:
-        return facts.join(lookup.hint("merge"), keys, how)
+    return _join_with_salts(facts, lookup, keys, how, spread_by, _salts_of_hot_keys(facts, keys))
 
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        # Structs with null fields are equal, so a hot null key is dealt out too.
-        marked = rows.join(salts, F.struct(*keys) == F.col("_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
-    count = F.coalesce("_salts", F.lit(1))
-    dealt = salted(facts, F.pmod(F.xxhash64(*(spread_by or quoted(facts.columns))), count))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+def sparse_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Like ``lookup_join``, for wide facts of which only a minority has a match.
+
+    If the lookup is too large to broadcast, a Bloom filter of its keys is broadcast instead, and
+    the facts that it rules out are never shuffled. Left and anti joins then read ``facts`` twice.
+    """
+    keys = list(keys)
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
+    likely, ruled_out = _screened(facts, lookup.select(*keys))
+    joined = _join_with_salts(likely, lookup, keys, how, spread_by, _salts_of_hot_keys(facts, keys))
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(ruled_out, allowMissingColumns=True)
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Ahead of a join, drop the rows that match none of ``wanted``, if that takes no shuffle."""
+    """Ahead of a join, drop rows that match none of ``wanted``, without shuffling them.
+
+    If ``wanted`` is too large to broadcast, a Bloom filter stands in, and some such rows stay.
+    """
     if not fits_broadcast(wanted):
-        return rows
+        return _screened(rows, wanted)[0]
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi").select(*quoted(rows.columns))
 
 
@@ -112,6 +129,51 @@ def as_of_join(
     return found.select(*kept, current).select(*kept, "_current.*")
 
 
+def _join_with_salts(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    spread_by: Sequence[str] | None,
+    salts: DataFrame | None,
+) -> DataFrame:
+    # The hint stops Spark from broadcasting a lookup that only looks small because it compresses.
+    if salts is None:
+        return facts.join(lookup.hint("merge"), keys, how)
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        # Structs with null fields are equal, so a hot null key is dealt out too.
+        marked = rows.join(salts, F.struct(*keys) == F.col("_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+    count = F.coalesce("_salts", F.lit(1))
+    dealt = salted(facts, F.pmod(F.xxhash64(*(spread_by or quoted(facts.columns))), count))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _screened(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match one of ``wanted``, and those that cannot, by a Bloom filter.
+
+    The filter never outgrows the broadcast limit. Under the default limit it lets about 3% of the
+    other rows through at 20 million keys, and ever more beyond that.
+    """
+    keys = wanted.columns
+    if rows.select(*keys).dtypes != wanted.dtypes:
+        # Equal values of different types have different hashes.
+        return rows, rows.limit(0)
+    words = max(settings.BROADCAST_BYTES.of(rows.sparkSession) // _FILTER_ROW_BYTES, 1)
+    hashed = F.xxhash64(*keys)
+    places = (F.pmod(F.hash(hashed, F.lit(seed)), F.lit(64)) for seed in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    word, mask = F.pmod(hashed, F.lit(words)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = rows.join(F.broadcast(materialize(bloom, "bloom")), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return tuple(marked.where(test).drop("_word", "_bits") for test in (passes, ~passes))
+
+
 def _salts_of_hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
     """Into how many ``_salts`` to deal each hot key, or ``None`` if no key is hot.
 

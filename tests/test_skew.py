@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pricebars import settings
 from pricebars.operators import series, tiles, versions
 from pricebars.operators.indicators import with_previous
-from pricebars.operators.joins import fits_broadcast, lookup_join
+from pricebars.operators.joins import fits_broadcast, lookup_join, narrowed_to, sparse_join
 from pricebars.operators.search import with_count_at_most
 from pricebars.operators.series import Series, last_rows, over_trailing_rows, with_rank
 from pricebars.queries.inputs import raw_bars
@@ -133,6 +133,27 @@ def test_a_hot_key_is_dealt_out_if_the_lookup_is_large(spark, scaled_down, confi
     assert max(hot_rows for _, hot_rows in per_task) < ROWS / 3 / 2
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_sparse_join_equals_a_plain_join(spark, scaled_down, how):
+    facts = skewed(spark, -1).union(skewed(spark, None))
+    entries = [(-1, "a"), (-1, "b"), (5, "c"), (5, "c"), (None, "d"), (999, "e")]
+    lookup = spark.createDataFrame(entries, "key bigint, label string")
+    assert_same_rows(sparse_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
+
+
+def test_keys_too_many_to_broadcast_still_narrow_a_table(spark, configure):
+    configure({settings.BROADCAST_BYTES.key: 4_000})
+    rows, wanted = spark.range(ROWS), spark.range(0, ROWS, 30)
+    assert not fits_broadcast(wanted)
+    kept = {row.id for row in narrowed_to(rows, wanted).collect()}
+    assert kept >= set(range(0, ROWS, 30)) and len(kept) < ROWS / 10
+
+
+def test_keys_of_another_type_lose_no_match(spark, scaled_down):
+    wanted = spark.range(3).select(F.col("id").cast("int"))
+    assert_rows(narrowed_to(spark.range(100), wanted).where("id < 3"), [(0,), (1,), (2,)])
+
+
 def test_broadcast_size_counts_text_and_arrays(spark, configure):
     configure({settings.BROADCAST_BYTES.key: 5_000})
     ten = spark.range(10)
