@@ -2,8 +2,9 @@
 
 Each hash function is one random projection, kept as a sorted array. A vector collides with a query
 if it lies in a window centred on the query's own projection. Widening the windows stands for
-rehashing at a larger radius, with no new tables. Vectors that collide often enough are verified,
-and the search ends once the k best of them lie within the radius.
+rehashing at a larger radius: the entries they gain are added to the counts, with no new tables.
+Vectors that collide often enough are verified, and the search ends once the k best of them lie
+within the radius.
 """
 
 import math
@@ -12,20 +13,24 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
+from pricebars.functions.ragged import Ragged
 from pricebars.llm.vectors import finite_vectors, inner_products, kth_best, search_in_blocks
 
 # Half a window's width in radii, and the most by which the radius grows in a round.
 _HALF_WIDTH = 1.5
 _GROWTH = 1.5
 
-# The first radius lies a little below what a few of the indexed vectors would need as queries.
+# The first radius is the median of what a few of the indexed vectors would need as queries.
 _TRIAL_QUERIES = 16
-_FIRST_SHARE = 0.9
 _LEAST_RADIUS = 1e-3
 
 # A sorted array is read in this many pages, so that a vector's page fits into a byte.
 _PAGES = 255
 
+# If the windows gain over this share of all pages at once, it is cheaper to test every vector's
+# page numbers than to read those pages. The counts are the same.
+_WIDE_STEP = 0.06
+
 
 def approximate_neighbours(
     corpus: DataFrame,
@@ -85,6 +90,10 @@ class CollisionIndex:
 
         projected = directions @ lifted.T
         page_size, order = len(vectors) // _PAGES + 1, np.argsort(projected)
+        # The last page of each array is filled up with a row that does not exist.
+        filling = [(0, 0), (0, -len(vectors) % page_size)]
+        entries = np.pad(order, filling, constant_values=len(vectors)).reshape(-1, page_size)
+        self._entries = entries.astype(np.min_scalar_type(len(vectors)))
         self._pages = np.empty(projected.shape, np.uint8)
         np.put_along_axis(self._pages, order, np.arange(len(vectors)) // page_size, axis=1)
         # Each array is shifted clear of the others, so one binary search serves them all.
@@ -94,15 +103,19 @@ class CollisionIndex:
 
         trials = vectors[order[0, :: len(vectors) // _TRIAL_QUERIES + 1]]
         needed = [self._distance(trial, kth_best(vectors @ trial, k + 1)) for trial in trials]
-        self._first_radius = max(_FIRST_SHARE * np.median(needed), _LEAST_RADIUS)
+        self._first_radius = max(np.median(needed), _LEAST_RADIUS)
 
     def search(self, query: np.ndarray, k: int, allowed: np.ndarray) -> tuple[np.ndarray, ...]:
         """The ``allowed`` rows that were verified for ``query``, and their inner products."""
         centres = (self._directions @ (query / np.linalg.norm(query)))[:, None]
         waiting, rows, scores = allowed.copy(), np.zeros(0, int), np.zeros(0)
+        counts = np.zeros(len(allowed), np.min_scalar_type(len(centres)))
         radius = self._first_radius
+        windows = self._windows(centres, radius)
+        covered = windows[[0, 0]]
         while waiting.any():
-            new = np.flatnonzero(waiting & (self._collisions(centres, radius) >= self._threshold))
+            counts = self._expanded(counts, covered, windows)
+            new = np.flatnonzero(waiting & (counts >= self._threshold))
             waiting[new] = False
             rows = np.append(rows, new)
             scores = np.append(scores, inner_products(self._vectors.take(new, axis=0), query))
@@ -110,18 +123,31 @@ class CollisionIndex:
             if not needed > radius:
                 break
             radius = min(_GROWTH * radius, needed)
+            covered, windows = windows, self._windows(centres, radius)
         return rows, scores
 
-    def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
-        """In how many of the windows, widened to whole pages, each vector lies."""
+    def _windows(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """For each sorted array, the first page that its window touches, and the first beyond."""
         arrays, pages = self._page_starts.shape
         reach = _HALF_WIDTH * radius
         edges = np.clip(centres + [-reach, reach], -self._limit, self._limit) + self._shifts
         started = np.searchsorted(self._page_starts.ravel(), edges).T - pages * np.arange(arrays)
-        first, end = np.maximum(started - [[1], [0]], 0).astype(np.uint8)[:, :, None]
-        # Page numbers are unsigned, so those before a window wrap around and fail the same test.
-        inside = self._pages - first < end - first
-        return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(arrays))
+        return np.maximum(started - [[1], [0]], 0)
+
+    def _expanded(self, counts: np.ndarray, covered: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Each vector's collisions in ``windows``, given its ``counts`` in the ``covered`` part."""
+        starts, ends = np.append(windows[0], covered[1]), np.append(covered[0], windows[1])
+        gained = Ragged(ends - starts)
+        if gained.lengths.sum() > _WIDE_STEP * len(self._entries):
+            first, end = windows.astype(np.uint8)[:, :, None]
+            # Page numbers are unsigned, so those before a window wrap around and fail the test too.
+            inside = self._pages - first < end - first
+            return inside.view(np.uint8).sum(axis=0, dtype=counts.dtype)
+        arrays, pages = self._page_starts.shape
+        starts += pages * (np.arange(2 * arrays) % arrays)
+        entries = self._entries.take(np.repeat(starts, gained.lengths) + gained.positions, axis=0)
+        added = np.bincount(entries.ravel(), minlength=len(counts) + 1)
+        return counts + added[:-1].astype(counts.dtype)
 
     def _distance(self, query: np.ndarray, score: float) -> float:
         """How far from the query, on the sphere, a vector with this inner product lies."""
