@@ -6,7 +6,6 @@ inner product. Vectors are scored in the order of that cap, until it falls below
 """
 
 from functools import partial
-from itertools import count, takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,6 +16,12 @@ from pricebars.llm.vectors import finite_vectors, kth_best, search_in_blocks
 # Bounds are loosened by this share of the vectors' lengths, which covers all their rounding.
 _SLACK = 1e-5
 
+# The table holds distances in this many steps of the shard's diameter, so each takes two bytes.
+_LEVELS = np.iinfo(np.int16).max
+
+# Each step of a search multiplies the number of scored rows by this.
+_GROWTH = 3
+
 
 def exact_top_k(
     corpus: DataFrame,
@@ -41,7 +46,7 @@ def exact_top_k(
     """
     if pivots < 1:
         raise ValueError(f"pivots must be at least 1, not {pivots}")
-    quantized = F.transform("vector", lambda value: F.floor(value * scale))
+    quantized = F.transform("vector", lambda value: F.floor(value.cast("double") * scale))
     corpus, queries = (
         finite_vectors(rows, vec_id, vector).withColumn("vector", quantized)
         for rows in (corpus, queries)
@@ -62,37 +67,42 @@ class PivotTable:
             chosen.append(points[nearest.argmax()])
             distances.append(np.linalg.norm(points - chosen[-1], axis=1))
             nearest = np.minimum(nearest, distances[-1])
-        self._pivots, self._distances = np.array(chosen), np.array(distances, np.float32)
+        self._unit = (2 * self._longest + 1) / _LEVELS
+        self._pivots, self._distances = np.array(chosen), self._in_units(np.array(distances))
 
     def search(self, query: np.ndarray, k: int, allowed: np.ndarray) -> tuple[np.ndarray, ...]:
         """The ``allowed`` rows that could not be ruled out, and their inner products.
 
-        Rows are scored in steps that double, so at most twice as many as one by one.
+        Rows are scored in growing steps, so at most three times as many as one by one.
         """
         rows = np.flatnonzero(allowed)
         caps = self._caps(query.astype(float))[rows]
-        starts = [0, *takewhile(lambda start: start < len(rows), (k << step for step in count()))]
-        # The order within a step does not matter, so a partial sort is enough.
-        order = np.argpartition(-caps, starts)
+        order = np.argsort(-caps)
+        rows, caps = rows[order], caps[order]
         # Single precision is much faster, and exact as long as no sum can reach 2 ** 24.
         is_small = (self._longest + 1) * (np.linalg.norm(query) + 1) < 2**24
         kind = np.float32 if is_small else np.int64
         query, scores = query.astype(kind), np.zeros(0, kind)
-        for step in np.split(order, starts[1:]):
-            if len(scores) and caps[step[0]] < kth_best(scores, k):
-                break
-            scores = np.append(scores, self._vectors.take(rows[step], axis=0).astype(kind) @ query)
-        return rows[order[: len(scores)]], scores.astype(np.int64)
+        while (done := len(scores)) < len(rows) and caps[done] >= kth_best(scores, k):
+            step = self._vectors.take(rows[done : max(_GROWTH * done, k)], axis=0)
+            scores = np.append(scores, step.astype(kind) @ query)
+        return rows[:done], scores.astype(np.int64)
 
     def _caps(self, query: np.ndarray) -> np.ndarray:
         """For each vector, a number that its inner product with ``query`` cannot exceed."""
         square = _squared_lengths(query)
         slack = _SLACK * (self._longest + np.sqrt(square))
-        own = np.linalg.norm(self._pivots - query, axis=1).astype(np.float32)
+        own = self._in_units(np.linalg.norm(self._pivots - query, axis=1))
         gaps = self._distances - own[:, None]
-        least_distance = np.maximum(np.abs(gaps, out=gaps).max(axis=0) - slack, 0)
+        # Both distances were rounded down, which can widen their gap by less than one unit.
+        widest = np.abs(gaps, out=gaps).max(axis=0) - 1
+        least_distance = np.maximum(widest * self._unit - slack, 0)
         return (self._squares + square - least_distance**2) / 2 + slack**2
 
+    def _in_units(self, distances: np.ndarray) -> np.ndarray:
+        """A query beyond the diameter counts as nearer than it is, which only loosens bounds."""
+        return np.minimum(distances / self._unit, _LEVELS).astype(np.int16)
+
 
 def _squared_lengths(points: np.ndarray) -> np.ndarray:
     squares = np.square(points).sum(axis=-1)
