@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 from pricebars.functions.names import column
 from pricebars.functions.ragged import flat
 from pricebars.settings import Setting
+from pricebars.sources.scratch import materialize
 
-# A task indexes about this many vectors, and answers about this many queries from that index.
-SHARD_VECTORS = Setting("spark.pricebars.llm.shardVectors", 8192)
-BLOCK_QUERIES = Setting("spark.pricebars.llm.blockQueries", 8192)
+# A task indexes a shard of vectors of about this size, and answers as large a block of queries.
+SHARD_BYTES = Setting("spark.pricebars.llm.shardBytes", 64 << 20)
+
+# A vector counts with this much per component, and this much for its entries in an index.
+_VALUE_BYTES = 8
+_INDEX_BYTES = 1024
+
+# Blocks are made smaller to keep all cores busy, but fewer queries would not repay an index.
+_MIN_BLOCK_QUERIES = 512
 
 
 class Index(Protocol):
@@ -25,12 +32,15 @@ class Index(Protocol):
 
 
 def finite_vectors(rows: DataFrame, vec_id: str, vector: str, allow_zero: bool = True) -> DataFrame:
-    """The ``vec_id`` and ``vector``, in doubles, of the rows that can take part in a search.
+    """The ``vec_id`` and ``vector`` of the rows that can take part in a search.
 
     Rows with a null id or vector, or a null or non-finite component, are left out. An id that comes
-    with several vectors keeps the one that sorts first.
+    with several vectors keeps the one that sorts first. Floats stay floats, which halves what is
+    shuffled; all other numbers become doubles.
     """
-    values = column(vector).cast("array<double>")
+    values = column(vector)
+    if rows.select(values).dtypes[0][1] != "array<float>":
+        values = values.cast("array<double>")
     is_finite = F.forall(values, lambda value: F.abs(value) < float("inf"))
     is_allowed = F.lit(allow_zero) | F.exists(values, lambda value: value != 0)
     return (
@@ -48,15 +58,16 @@ def search_in_blocks(
     Both inputs have a unique ``vec_id`` and a ``vector``. They are split by a hash of the id, so
     equal vectors do not crowd one task. Every block of queries visits every shard, and only ``k``
     rows per query leave it. A query meets the vectors of its own length, except that of its own id.
-    Ties go to the smaller id.
+    Ties go to the smaller id. An index gets 64-bit integers or doubles, and scores in that type.
+
+    Shards depend only on the data, so the size of the cluster changes no approximate result.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    spark = corpus.sparkSession
-    parts = {
-        "shard": corpus.count() // SHARD_VECTORS.of(spark) + 1,
-        "block": queries.count() // BLOCK_QUERIES.of(spark) + 1,
-    }
+    corpus, queries = materialize(corpus, "vectors"), materialize(queries, "query-vectors")
+    parts = dict(zip(("shard", "block"), shards_and_blocks(corpus, queries)))
+    is_integer = dict(corpus.dtypes)["vector"] == "array<bigint>"
+    score_type, kind = ("bigint", np.int64) if is_integer else ("double", np.float64)
 
     def cells(rows: DataFrame, own: str, other: str):
         return (
@@ -68,17 +79,16 @@ def search_in_blocks(
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-        found = [(ids[:0], ids[:0], flat(shard["vector"])[:0])]
+        found = [(ids[:0], ids[:0], np.zeros(0, kind))]
         if len(shard) and len(block):
-            index = build_index(_matrix(shard))
-            for query_id, query in zip(query_ids, _matrix(block)):
+            index = build_index(_matrix(shard, kind))
+            for query_id, query in zip(query_ids, _matrix(block, kind)):
                 rows, scores = index.search(query, k, ids != query_id)
                 best = np.flatnonzero(scores >= kth_best(scores, k))
                 best = best[np.lexsort((ids[rows[best]], -scores[best]))[:k]]
                 found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
-    score_type = corpus.schema["vector"].dataType.elementType.simpleString()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
         cells(corpus, "shard", "block")
@@ -89,6 +99,19 @@ def search_in_blocks(
     )
 
 
+def shards_and_blocks(corpus: DataFrame, queries: DataFrame) -> tuple[int, int]:
+    """Into how many parts to split either side.
+
+    Each side is copied once per part of the other, so parts are as large as a task's memory allows.
+    """
+    spark = corpus.sparkSession
+    size = F.sum(F.size("vector").cast("bigint") * _VALUE_BYTES + _INDEX_BYTES)
+    parts = F.ceil(F.coalesce(size, F.lit(1)) / SHARD_BYTES.of(spark))
+    (shards,), (blocks, count) = corpus.agg(parts).first(), queries.agg(parts, F.count("*")).first()
+    for_all_cores = spark.sparkContext.defaultParallelism // shards
+    return shards, max(blocks, min(for_all_cores, count // _MIN_BLOCK_QUERIES))
+
+
 def kth_best(scores: np.ndarray, k: int) -> float:
     """The score that a row must reach to be among the best ``k``."""
     return np.partition(scores, -k)[-k] if len(scores) >= k else -np.inf
@@ -99,6 +122,6 @@ def inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.einsum("ij,j->i", vectors, query)
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    values = flat(rows["vector"])
+def _matrix(rows: pa.Table, kind: type) -> np.ndarray:
+    values = flat(rows["vector"]).astype(kind, copy=False)
     return values.reshape(len(rows), len(values) // len(rows))

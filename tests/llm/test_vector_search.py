@@ -3,8 +3,9 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from pricebars.llm import queries, vectors
+from pricebars.llm import collision_search, queries, vectors
 from pricebars.llm.collision_search import CollisionIndex, approximate_neighbours
 from pricebars.llm.pivot_search import PivotTable, exact_top_k
 from tests.comparing import assert_rows, assert_same_rows, run_sql
@@ -16,7 +17,7 @@ NAN, INF = float("nan"), float("inf")
 
 @pytest.fixture
 def small_cells(configure):
-    configure({vectors.SHARD_VECTORS.key: 150, vectors.BLOCK_QUERIES.key: 16})
+    configure({vectors.SHARD_BYTES.key: 60_000})
 
 
 def brute_force(ids, matrix, is_query, k):
@@ -80,6 +81,37 @@ def test_both_indexes_skip_most_of_clustered_data():
         assert np.mean([np.isin(*pair).mean() for pair in zip(best, scored)]) >= 0.95
 
 
+@pytest.mark.parametrize("rows", [1, 30, 255, 1_001])
+def test_growing_the_windows_equals_counting_afresh(monkeypatch, rows):
+    points, allowed = clustered(rows), np.ones(rows, bool)
+    index = CollisionIndex(points, 10, 40, 0.95, 0)
+    asked, verified = [*points[:10], *clustered(10, seed=1)], []
+    for wide_step in (-1, 1):
+        monkeypatch.setattr(collision_search, "_WIDE_STEP", wide_step)
+        verified.append([index.search(query, 10, allowed)[0].tolist() for query in asked])
+    assert verified[0] == verified[1]
+
+
+def test_shards_are_sized_by_bytes_rather_than_rows(spark, configure):
+    configure({vectors.SHARD_BYTES.key: 1_000_000})
+    short, long = (
+        spark.range(400).select(F.array_repeat(F.lit(1.0), length).alias("vector"))
+        for length in (8, 1_000)
+    )
+    assert vectors.shards_and_blocks(short, short) == (1, 1)
+    assert vectors.shards_and_blocks(long, long.limit(200)) == (4, 2)
+
+
+@pytest.mark.parametrize("stretch", [0, 1, 10_000])
+def test_pivot_bounds_hold_for_queries_of_any_length(stretch):
+    line = np.arange(-500, 500)[:, None] * [97, 0] + [0, 1]
+    table = PivotTable(line, 4)
+    for query in stretch * line[::37]:
+        rows, scores = table.search(query, 5, np.ones(len(line), bool))
+        assert sorted(scores)[-5:] == sorted(line @ query)[-5:]
+        assert scores.tolist() == (line[rows] @ query).tolist()
+
+
 ODD_VECTORS = [
     (0, [1.0, 0.0]),
     (0, [1.0, 0.0]),
