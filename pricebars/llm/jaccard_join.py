@@ -25,7 +25,7 @@ from pricebars.functions.ragged import Ragged, flat
 from pricebars.llm.rows import digest, packed, unpacked
 from pricebars.llm.texts import hash_shingles, hash_words, split_words, with_text_columns
 from pricebars.operators.components import with_component
-from pricebars.operators.joins import lookup_join, salted_join
+from pricebars.operators.joins import lookup_join, salted_join, sparse_join
 from pricebars.operators.tiles import compare_in_tiles, summarize_links
 from pricebars.sources.scratch import materialize, temporary
 
@@ -112,8 +112,8 @@ def drop_near_duplicates(
     exceptions = materialize(exceptions, "near-duplicates")
     rows = packed(docs, id=column(doc_id), digest=digest(column(text))).select("row", key)
     repeated = exceptions.where("stays").select("key")
-    plain = lookup_join(rows, exceptions.select("key"), ["key"], "left_anti", ["key"])
-    once = lookup_join(rows, repeated, ["key"], "left_semi", ["key"]).dropDuplicates(["key"])
+    plain = sparse_join(rows, exceptions.select("key"), ["key"], "left_anti", ["key"])
+    once = sparse_join(rows, repeated, ["key"], "left_semi", ["key"]).dropDuplicates(["key"])
     return unpacked(plain.unionByName(once))
 
 
@@ -136,7 +136,7 @@ def _classes(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) ->
     texts = texts.toDF("id", "digest", "text")
     members, suspects = _screen(texts, similarity)
 
-    wanted = lookup_join(texts, suspects.drop("id"), ["digest"], "inner", ["id"])
+    wanted = sparse_join(texts, suspects.drop("id"), ["digest"], "inner", ["id"])
     sets = _with_shingles(wanted.select("item", "copies", "text").distinct(), similarity)
     with temporary(sets.drop("text"), "shingle-sets") as stored:
         links = _links(stored, similarity)
