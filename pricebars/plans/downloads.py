@@ -16,7 +16,7 @@ from pricebars.operators.indicators import DEFAULT_WINDOWS, IndicatorWindows, in
 from pricebars.operators.listings import attach_listings
 from pricebars.operators.versions import newest_rows
 from pricebars.plans.salvage import rejects
-from pricebars.schema import BAR_COLUMNS, BAR_SCHEMA, DAY_KEY
+from pricebars.schema import BAR_COLUMNS, BAR_SCHEMA, DAY_KEY, VALUE_COLUMNS
 from pricebars.sources import datasets, filesystem, price_files, text_files
 from pricebars.sources.csv_files import CsvFolder, ListedCsv
 from pricebars.sources.scratch import materialize
@@ -108,8 +108,10 @@ class PublishedPrices:
         return usable.select(*_KEPT_COLUMNS, "line_id")
 
     def _enriched(self, bars: DataFrame, is_download: Column) -> DataFrame:
-        ranked = bars.withColumn("version", F.struct(is_download, "file_path", "line_id"))
-        winners = newest_rows(ranked, DAY_KEY, "version").select(*_KEPT_COLUMNS)
+        # The values ride in the version, or each of them would be shuffled with a copy of it.
+        version = F.struct(is_download.alias("is_download"), "file_path", "line_id", *VALUE_COLUMNS)
+        newest = newest_rows(bars.select(*DAY_KEY, version.alias("version")), DAY_KEY, "version")
+        winners = newest.select(*DAY_KEY, "version.*").select(*_KEPT_COLUMNS)
         return attach_listings(indicators_over(winners, history(), self.windows), self.listings)
 
     def _prefix(self, folder: str) -> str:

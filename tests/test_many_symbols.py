@@ -5,9 +5,13 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from pricebars.operators.listings import conform_listings
+from pricebars.plans.downloads import PublishedPrices
 from pricebars.sources import datasets
 from tests.comparing import assert_rows, assert_same_rows
-from tests.samples import bar, bars_frame, day, history_of
+from tests.samples import HEADER, bar, bars_frame, day, frame, history_of, listing, write_files
+
+PRICE_FILE = f"{HEADER}\n2024-01-02,1,1,1,9,1,1"
 
 
 def files_by_folder(dataset):
@@ -45,3 +49,14 @@ def test_a_write_that_fails_leaves_the_older_dataset_and_nothing_else(spark, tmp
         datasets.write_by_symbol(failing, f"{tmp_path}/out")
     assert [path.name for path in tmp_path.iterdir()] == ["out"]
     assert_same_rows(datasets.read_by_symbol(spark, f"{tmp_path}/out", bars.schema), bars)
+
+
+def test_a_merge_leaves_one_file_per_symbol(spark, tmp_path):
+    files = dict.fromkeys(["stocks/A.csv", "stocks/B.csv"], PRICE_FILE)
+    write_files(tmp_path, files | {"inbox/A.csv": f"{HEADER}\n2024-01-02,,1,1,3,1,1"})
+    listings = conform_listings(frame(spark, "listings", [listing("A")]))
+    prices = PublishedPrices(f"{tmp_path}/out", f"{tmp_path}/state", listings)
+    prices.start(f"{tmp_path}/stocks")
+    prices.merge(f"{tmp_path}/inbox")
+    assert files_by_folder(tmp_path / "out") == {"symbol=A": 1, "symbol=B": 1}
+    assert_rows(prices.read().select("symbol", "open", "close"), [("A", None, 3), ("B", 1, 9)])
