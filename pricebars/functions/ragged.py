@@ -32,6 +32,11 @@ class Ragged:
         """For each value, its index in its list."""
         return np.arange(self.lengths.sum()) - np.repeat(self.starts, self.lengths)
 
+    def slices(self, size: int) -> list[slice]:
+        """All lists in runs, each with fewer than ``size`` values before its last list."""
+        firsts = np.flatnonzero(np.diff(self.starts // size, prepend=-1)).tolist()
+        return list(map(slice, firsts, [*firsts[1:], len(self.lengths)]))
+
     def lists(self, values: np.ndarray) -> pa.Array:
         """Flat values as a list column of this shape."""
         offsets = np.append(self.starts, len(values)).astype(np.int32)

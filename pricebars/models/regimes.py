@@ -7,7 +7,7 @@ series seem to have lasting states. The model is fitted by the Baum-Welch algori
 if it explains the returns better than independent draws do.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricebars import settings
 from pricebars.functions.numeric import MIN_VOLATILITY
 from pricebars.functions.ragged import Ragged, flat
 from pricebars.operators.daily import (
@@ -65,12 +66,13 @@ def label_regimes(bars: DataFrame, window: int = 5) -> DataFrame:
     """
     signs = materialize(_signs_by_symbol(bars, window), "signs")
     model = fit_regimes(signs)
+    size = settings.TASK_ROWS.of(bars.sparkSession)
 
     @F.arrow_udf("array<double>")
-    def turbulence(move: pa.Array, level: pa.Array) -> pa.Array:
-        shape = Ragged.of(move)
-        states, _, _ = _infer_states(model, _evidence(model, flat(move)), flat(level), shape)
-        return shape.lists(states[:, TURBULENT])
+    def turbulence(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for moves, levels, shape in _few_at_a_time(batches, size):
+            states, _, _ = _infer_states(model, _evidence(model, moves), levels, shape)
+            yield shape.lists(states[:, TURBULENT])
 
     all_calm = F.array_repeat(F.lit(0.0), F.size("date"))
     probability = (turbulence("move", "level") if model else all_calm).alias("prob_turbulent")
@@ -130,10 +132,10 @@ def _signs_by_symbol(bars: DataFrame, window: int) -> DataFrame:
 
 def _expected_sums(signs: DataFrame, model: RegimeModel) -> dict[str, np.ndarray]:
     mixtures = [(1 - share, share) for share in (0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.75)]
+    size = settings.TASK_ROWS.of(signs.sparkSession)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            moves, levels, shape = *map(flat, batch.columns), Ragged.of(batch["move"])
+        for moves, levels, shape in _few_at_a_time((batch.columns for batch in batches), size):
             evidence, seen = _evidence(model, moves), ~np.isnan(moves)
             states, switches, likelihood = _infer_states(model, evidence, levels, shape)
             sums = {
@@ -160,6 +162,18 @@ def _expected_sums(signs: DataFrame, model: RegimeModel) -> dict[str, np.ndarray
     }
 
 
+def _few_at_a_time(
+    batches: Iterator[Sequence[pa.Array]], size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, Ragged]]:
+    """The moves, levels and shape of as many whole histories as have about ``size`` bars.
+
+    A batch may hold thousands of histories, and inference needs some twenty times their space.
+    """
+    for moves, levels in batches:
+        for some in Ragged.of(moves).slices(size):
+            yield flat(moves[some]), flat(levels[some]), Ragged.of(moves[some])
+
+
 def _evidence(model: RegimeModel, moves: np.ndarray) -> np.ndarray:
     """Each state's density at each move, up to a constant; 1 where there is no move."""
     densities = np.exp(-0.5 * moves[:, None] ** 2 / model.variances) / np.sqrt(model.variances)
@@ -171,7 +185,7 @@ def _infer_states(
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """Each bar's state probabilities, the expected transitions per level and the log likelihood.
 
-    This is the forward-backward algorithm, stepping through all histories of a batch at once.
+    This is the forward-backward algorithm, stepping through all the given histories at once.
     """
     starts, transitions = shape.starts, model.transitions[levels]
     steps = [starts[shape.lengths > step] + step for step in range(shape.lengths.max())]

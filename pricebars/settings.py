@@ -27,6 +27,9 @@ MIN_PIECE_ROWS = Setting("spark.pricebars.minPieceRows", 50_000)
 # Nor are they left in pieces larger than this, however few shuffle partitions the session has.
 MAX_PIECE_ROWS = Setting("spark.pricebars.maxPieceRows", 2_000_000)
 
+# About how many bars a task works on at a time where it holds whole histories or all their days.
+TASK_ROWS = Setting("spark.pricebars.taskRows", 250_000)
+
 # A CSV file is read in splits of this size, so several tasks share a larger one.
 WHOLE_FILE_BYTES = Setting("spark.pricebars.wholeFileBytes", 8 << 20)
 
