@@ -1,5 +1,6 @@
 """Picking the newest of several versions of a row."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,14 +43,14 @@ def newest_bars_by_symbol(bars: DataFrame, columns: Sequence[str] = VALUE_COLUMN
 
     Aggregating by day and then regrouping by symbol would shuffle the table twice. Only hot symbols
     need that, to shrink to a row per day before they reach one task. All others are shuffled once.
+    A task gets about ``TASK_ROWS`` bars, which also bounds what later steps hand to Python at once.
     """
     rows = bars.where(F.col("date").isNotNull()).select(*DAY_KEY, *columns, "bar_id")
-    hot = _hot_symbols(bars)
-    if hot:
-        is_hot = F.col("symbol").isin(hot) if len(hot) <= MAX_HOT_SYMBOLS else F.lit(True)
+    is_hot, count = _sample_sizes(bars)
+    if is_hot is not None:
         others = rows.where(~is_hot.eqNullSafe(True))
         rows = others.unionByName(newest_rows(rows.where(is_hot), DAY_KEY, "bar_id"))
-    return last_of_each_day(rows, "bar_id").drop("bar_id")
+    return last_of_each_day(_in_small_tasks(rows, count), "bar_id").drop("bar_id")
 
 
 def last_of_each_day(rows: DataFrame, *order: str | Column) -> DataFrame:
@@ -62,10 +63,27 @@ def last_of_each_day(rows: DataFrame, *order: str | Column) -> DataFrame:
     return rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
 
 
-def _hot_symbols(bars: DataFrame) -> list[str]:
-    """The symbols that a sample shows to have too many rows for one task."""
+def _sample_sizes(bars: DataFrame) -> tuple[Column | None, int]:
+    """From a sample: whether a bar's symbol has too many rows for one task, and the number of bars.
+
+    The condition is ``None`` if no symbol has, and the number 0 if all of them together have not.
+    """
     limit = settings.MIN_PIECE_ROWS.of(bars.sparkSession)
     fraction = min(1.0, MIN_SAMPLES_PER_PIECE / limit)
-    counts = bars.select("symbol").sample(fraction, seed=0).groupBy("symbol").count()
-    hot = counts.where(F.col("count") > limit * fraction).orderBy("symbol")
-    return [row.symbol for row in hot.take(MAX_HOT_SYMBOLS + 1)]
+    sample = bars.select("symbol").sample(fraction, seed=0)
+    counts = sample.rollup("symbol").agg(F.count("*").alias("n"), F.grouping("symbol").alias("all"))
+    large = counts.where(F.col("n") > limit * fraction).orderBy(F.desc("all"), "symbol")
+    if not (found := large.take(MAX_HOT_SYMBOLS + 2)):
+        return None, 0
+    hot = [row.symbol for row in found[1:]]
+    is_hot = F.col("symbol").isin(hot) if len(hot) <= MAX_HOT_SYMBOLS else F.lit(True)
+    return is_hot if hot else None, round(found[0].n / fraction)
+
+
+def _in_small_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """Shuffle about ``count`` rows by symbol, so that more rows make more tasks, not larger."""
+    spark = rows.sparkSession
+    tasks = math.ceil(count / settings.TASK_ROWS.of(spark))
+    if tasks <= 1:
+        return rows
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), "symbol")

@@ -1,12 +1,16 @@
 """What a task holds at a time does not grow with the number of symbols."""
 
 import numpy as np
+import pytest
 
 from pricebars import settings
+from pricebars.analytics import smoothing
 from pricebars.models import regimes
 from tests.comparing import assert_same_rows
 from tests.samples import bars_frame, closes_from, history_of
 
+SMALL_TASKS = {settings.TASK_ROWS.key: 150, settings.MIN_PIECE_ROWS.key: 50}
+
 
 def test_regimes_are_inferred_for_a_few_histories_at_a_time(spark, configure, monkeypatch):
     returns = np.random.default_rng(0).normal(size=(6, 120)) * np.repeat([0.005, 0.04, 0.005], 40)
@@ -23,3 +27,33 @@ def test_regimes_are_inferred_for_a_few_histories_at_a_time(spark, configure, mo
     configure({settings.TASK_ROWS.key: 200})
     monkeypatch.setattr(regimes, "_infer_states", bounded)
     assert_same_rows(regimes.label_regimes(bars), expected)
+
+
+@pytest.fixture
+def many_histories(spark):
+    """Sixty symbols of 20 bars, and a hot one whose 20 days were each loaded five times."""
+    loads = [(f"S{n}", n) for n in range(60)] + [("HOT", n) for n in range(5)]
+    closes = np.random.default_rng(0).uniform(1, 9, (60, 20)).tolist()
+    return bars_frame(spark, [row for name, n in loads for row in history_of(name, closes[n])])
+
+
+@pytest.fixture
+def limit_smoothing(configure, monkeypatch):
+    smooth = smoothing._smooth
+
+    def bounded(values, *others, **options):
+        if len(values) > 400:
+            raise MemoryError(f"{len(values)} values at once")
+        return smooth(values, *others, **options)
+
+    def apply():
+        configure(SMALL_TASKS)
+        monkeypatch.setattr(smoothing, "_smooth", bounded)
+
+    return apply
+
+
+def test_strength_is_smoothed_for_a_few_histories_at_a_time(many_histories, limit_smoothing):
+    expected = smoothing.strength_and_range(many_histories).toArrow()
+    limit_smoothing()
+    assert_same_rows(smoothing.strength_and_range(many_histories), expected)
