@@ -22,8 +22,8 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
     @F.arrow_udf(_struct_of_arrays(names))
     def averages(closes: pa.Array) -> pa.Array:
         shape = Ragged.of(closes)
-        positions = shape.positions
-        quick, steady = (_smooth(flat(closes), positions, 2 / (span + 1)) for span in (fast, slow))
+        values, positions = flat(closes), shape.positions
+        quick, steady = (_smooth(values, positions, 2 / (span + 1)) for span in (fast, slow))
         spread = quick - steady
         lines = [quick, steady, spread, _smooth(spread, positions, 2 / (signal + 1))]
         return pa.StructArray.from_arrays([shape.lists(line) for line in lines], names)

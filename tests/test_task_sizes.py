@@ -57,3 +57,9 @@ def test_strength_is_smoothed_for_a_few_histories_at_a_time(many_histories, limi
     expected = smoothing.strength_and_range(many_histories).toArrow()
     limit_smoothing()
     assert_same_rows(smoothing.strength_and_range(many_histories), expected)
+
+
+def test_averages_are_smoothed_for_a_few_histories_at_a_time(many_histories, limit_smoothing):
+    expected = smoothing.macd(many_histories).toArrow()
+    limit_smoothing()
+    assert_same_rows(smoothing.macd(many_histories), expected)
