@@ -72,18 +72,25 @@ def write_table(rows: DataFrame, name: str, path: str | None = None) -> None:
     Without a ``path`` the files go to the catalog's warehouse. Logs a warning if that catalog ends
     with the session.
     """
-    require_rows(rows, f"the dataset for table {name}")
-    if _is_in_memory_catalog(rows.sparkSession, name):
+    spark = rows.sparkSession
+    if _is_in_memory_catalog(spark, name):
         log.warning(
             "table %s will be forgotten when this session ends, though its files stay; to keep it, "
             "use a lasting catalog, such as spark.sql.catalogImplementation=hive",
             name,
         )
-    writer = _replacing_all(rows, "symbol")
-    if path is not None:
-        writer = writer.option("path", filesystem.qualified(rows.sparkSession, path))
-    with filesystem.batched_listing(rows.sparkSession):
-        writer.saveAsTable(name)
+    location = {} if path is None else {"path": filesystem.qualified(spark, path)}
+    if path is None or not symbol_files.can_stage(rows, path):
+        require_rows(rows, f"the dataset for table {name}")
+        with filesystem.batched_listing(spark):
+            _replacing_all(rows, "symbol").saveAsTable(name, **location)
+        return
+    with symbol_files.staged(rows, path) as written:
+        if not written:
+            raise InputError(f"the dataset for table {name} has no rows")
+        _starting_afresh(rows).saveAsTable(name, **location)
+        symbol_files.publish(spark, written, path)
+    spark.catalog.recoverPartitions(name)
 
 
 def register_table(spark: SparkSession, path: str, name: str) -> None:
@@ -120,7 +127,7 @@ def read_by_symbol(spark: SparkSession, path: str, schema: T.StructType | None =
 
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table that ``write_table`` made."""
-    return _with_exact_symbols(spark.table(name))
+    return _with_exact_symbols(filesystem.with_files_listed(spark.table(name)))
 
 
 def only_symbols(dataset: DataFrame, symbols: DataFrame) -> DataFrame:

@@ -73,3 +73,13 @@ def input_files(scan: DataFrame) -> DataFrame:
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark list many folders in one task per core, not one per folder, unless configured."""
     return session_default(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
+def with_files_listed(table: DataFrame) -> DataFrame:
+    """List a catalog table's folders now, in batches, into Spark's cache of such lists.
+
+    Left to the first query, the listing would take a task per folder.
+    """
+    with batched_listing(table.sparkSession):
+        table._jdf.inputFiles()
+    return table

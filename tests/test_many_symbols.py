@@ -60,3 +60,16 @@ def test_a_merge_leaves_one_file_per_symbol(spark, tmp_path):
     prices.merge(f"{tmp_path}/inbox")
     assert files_by_folder(tmp_path / "out") == {"symbol=A": 1, "symbol=B": 1}
     assert_rows(prices.read().select("symbol", "open", "close"), [("A", None, 3), ("B", 1, 9)])
+
+
+def test_a_table_is_queried_without_a_task_per_symbol(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    count = 40 + 2 * context.defaultParallelism
+    bars = bars_frame(spark, [bar(f"S{n}", day(0), 1.0) for n in range(count)])
+    datasets.write_table(bars, "many_symbols", f"{tmp_path}/out")
+    assert list(files_by_folder(tmp_path / "out").values()) == [1] * count
+    earlier = set(tracker.getJobIdsForGroup())
+    stored = datasets.read_catalog_table(spark, "many_symbols")
+    assert_same_rows(stored.select(*bars.columns), bars)
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    assert max(tracker.getStageInfo(n).numTasks for job in jobs for n in job.stageIds) < count
