@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricebars.operators.listings import conform_listings
+from pricebars.plans.build import build_dataset
 from pricebars.plans.downloads import PublishedPrices
 from pricebars.sources import datasets
 from tests.comparing import assert_rows, assert_same_rows
@@ -73,3 +74,15 @@ def test_a_table_is_queried_without_a_task_per_symbol(spark, tmp_path):
     assert_same_rows(stored.select(*bars.columns), bars)
     jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
     assert max(tracker.getStageInfo(n).numTasks for job in jobs for n in job.stageIds) < count
+
+
+@pytest.fixture
+def inputs(tmp_path):
+    files = dict.fromkeys(["stocks/A.csv", "stocks/B.csv"], PRICE_FILE)
+    return write_files(tmp_path, files | {"listings.csv": "Symbol,ETF\nA,Y"})
+
+
+def test_the_main_job_makes_one_file_per_symbol(spark, inputs, tmp_path):
+    built = build_dataset(spark, f"{inputs}/stocks", f"{inputs}/listings.csv", f"{tmp_path}/out")
+    assert files_by_folder(tmp_path / "out") == {"symbol=A": 1, "symbol=B": 1}
+    assert_rows(built.dataset.select("symbol", "ma_20", "is_etf"), [("A", 9, "Y"), ("B", 9, None)])
