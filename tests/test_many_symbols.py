@@ -1,11 +1,13 @@
 """Datasets with a folder per symbol cost little per symbol. All rows and files are made up."""
 
 import math
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from pricebars.operators.listings import conform_listings
+from pricebars.operators.reports import column_profile
 from pricebars.plans.build import build_dataset
 from pricebars.plans.downloads import PublishedPrices
 from pricebars.sources import datasets
@@ -86,3 +88,16 @@ def test_the_main_job_makes_one_file_per_symbol(spark, inputs, tmp_path):
     built = build_dataset(spark, f"{inputs}/stocks", f"{inputs}/listings.csv", f"{tmp_path}/out")
     assert files_by_folder(tmp_path / "out") == {"symbol=A": 1, "symbol=B": 1}
     assert_rows(built.dataset.select("symbol", "ma_20", "is_etf"), [("A", 9, "Y"), ("B", 9, None)])
+
+
+def test_a_profile_opens_the_folder_once_and_hashes_ahead(spark, tmp_path, monkeypatch, capsys):
+    bars = bars_frame(spark, history_of("0050", [1.0, None, math.nan])).select("symbol", "close")
+    datasets.write_by_symbol(bars, f"{tmp_path}/out")
+    monkeypatch.setattr(datasets, "read_parquet", Mock(wraps=datasets.read_parquet))
+    datasets.register_table(spark, f"{tmp_path}/out", "profiled")
+    assert datasets.read_parquet.call_count == 1
+    profile = column_profile(datasets.read_catalog_table(spark, "profiled"), ["symbol"])
+    profile.explain()
+    assert "partial_hll_sketch_agg(hash_0" in capsys.readouterr().out
+    symbol = ("symbol", "string", True, 3, 0, 1, None, None)
+    assert_rows(profile, [symbol, ("close", "double", False, 3, 1, 2, 1.0, 1.0)])
