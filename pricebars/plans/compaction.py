@@ -1,6 +1,6 @@
 """Rewriting the many small files of a per-symbol dataset as few large ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricebars.functions.numeric import checked_sum
@@ -10,9 +10,11 @@ from pricebars.sources.datasets import write_by_year
 
 def compact_into_years(dataset: DataFrame, output_path: str) -> DataFrame:
     """Copy a stored dataset into one folder per year, check that no row is lost, and return it."""
-    compacted = write_by_year(dataset, output_path)
-    before, after = dataset.count(), compacted.count()
-    if before != after:
+    read = Observation()
+    compacted = write_by_year(dataset.observe(read, F.count("*").alias("rows")), output_path)
+    after = compacted.count()
+    # The small files are opened again only on a mismatch, as a repeated stage counts rows twice.
+    if (after == 0 or read.get.get("rows") != after) and (before := dataset.count()) != after:
         raise RuntimeError(f"{output_path} holds {after} rows, but its source holds {before}")
     return compacted
 

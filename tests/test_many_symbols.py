@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pricebars.operators.listings import conform_listings
 from pricebars.operators.reports import column_profile
+from pricebars.plans import compaction
 from pricebars.plans.build import build_dataset
 from pricebars.plans.downloads import PublishedPrices
 from pricebars.sources import datasets
@@ -101,3 +102,26 @@ def test_a_profile_opens_the_folder_once_and_hashes_ahead(spark, tmp_path, monke
     assert "partial_hll_sketch_agg(hash_0" in capsys.readouterr().out
     symbol = ("symbol", "string", True, 3, 0, 1, None, None)
     assert_rows(profile, [symbol, ("close", "double", False, 3, 1, 2, 1.0, 1.0)])
+
+
+def test_compaction_reads_its_source_once(spark, tmp_path):
+    bars, read = bars_frame(spark, history_of("A", [1.0] * 3)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    compacted = compaction.compact_into_years(bars.mapInArrow(counted, bars.schema), str(tmp_path))
+    assert read.value == 3
+    assert_same_rows(compacted.drop("year"), bars)
+    assert compaction.compact_into_years(bars.limit(0), str(tmp_path)).isEmpty()
+
+
+def test_compaction_notices_a_lost_row(spark, tmp_path, monkeypatch):
+    def lossy(rows, path):
+        return datasets.write_by_year(rows, path).where("close > 1")
+
+    monkeypatch.setattr(compaction, "write_by_year", lossy)
+    with pytest.raises(RuntimeError, match="holds 1 rows, but its source holds 2"):
+        compaction.compact_into_years(bars_frame(spark, history_of("A", [1.0, 2.0])), str(tmp_path))
