@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from pricebars import cli
 from pricebars.operators.listings import conform_listings
 from pricebars.operators.reports import column_profile
 from pricebars.plans import compaction
@@ -125,3 +126,11 @@ def test_compaction_notices_a_lost_row(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(compaction, "write_by_year", lossy)
     with pytest.raises(RuntimeError, match="holds 1 rows, but its source holds 2"):
         compaction.compact_into_years(bars_frame(spark, history_of("A", [1.0, 2.0])), str(tmp_path))
+
+
+def test_an_output_given_as_a_uri_gets_one_file_per_symbol(spark, inputs, tmp_path):
+    paths = {"prices": "stocks", "metadata": "listings.csv", "output": "new 100%/out"}
+    arguments = [f"--{kind}-path=file:{inputs}/{name}" for kind, name in paths.items()]
+    built = cli.run(spark, cli.parse_options([*arguments, "--ma-windows=5"]))
+    assert files_by_folder(tmp_path / paths["output"]) == {"symbol=A": 1, "symbol=B": 1}
+    assert_rows(built.dataset.select("symbol", "ma_5"), [("A", 9), ("B", 9)])
