@@ -123,18 +123,33 @@ def coverage(bars: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def stale_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
-    """Runs of at least ``min_bars`` daily bars with one close, which mark halted tickers."""
-    moved = ~F.col("close").eqNullSafe(F.lag("close").over(history()))
+    """Runs of at least ``min_bars`` daily bars with one close, which mark halted tickers.
+
+    A run is measured by running counts at its first and last bar. Grouping by run instead would
+    keep an entry in memory for nearly every bar, as most runs have just one.
+    """
+    close, starts, ends = F.col("close"), F.col("starts"), F.col("ends")
+    traded = F.when(F.col("volume") > 0, 1).otherwise(0)
+    before = F.struct("date", "bar_number", (F.col("traded") - traded).alias("traded"))
     return (
-        daily_bars(bars, "volume")
-        .withColumn("moved_on", F.when(moved, F.col("date")))
-        .withColumn("run_start", F.max("moved_on").over(so_far()))
-        .groupBy("symbol", "run_start")
-        .agg(
-            F.max("date").alias("run_end"),
-            F.count("*").alias("num_bars"),
-            F.max("close").alias("close"),
-            F.count_if(F.col("volume") > 0).alias("traded_bars"),
+        with_bar_number(daily_bars(bars, "volume"))
+        .withColumns(
+            {
+                "starts": ~close.eqNullSafe(F.lag(close).over(history())),
+                "ends": ~close.eqNullSafe(F.lead(close).over(history())),
+                "traded": F.sum(traded).over(so_far()),
+            }
+        )
+        .where(starts != ends if min_bars > 1 else starts | ends)
+        .withColumn("first", F.when(starts, before).otherwise(F.lag(before).over(history())))
+        .where(ends)
+        .select(
+            "symbol",
+            F.col("first.date").alias("run_start"),
+            F.col("date").alias("run_end"),
+            (F.col("bar_number") - F.col("first.bar_number") + 1).cast("bigint").alias("num_bars"),
+            close,
+            (F.col("traded") - F.col("first.traded")).alias("traded_bars"),
         )
         .where(F.col("num_bars") >= min_bars)
     )

@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from pricebars import settings
-from pricebars.analytics import smoothing
+from pricebars.analytics import quality, smoothing
 from pricebars.models import regimes
-from tests.comparing import assert_same_rows
-from tests.samples import bars_frame, closes_from, history_of
+from tests.comparing import assert_rows, assert_same_rows
+from tests.samples import bar, bars_frame, closes_from, day, history_of
 
 SMALL_TASKS = {settings.TASK_ROWS.key: 150, settings.MIN_PIECE_ROWS.key: 50}
 
@@ -63,3 +63,18 @@ def test_averages_are_smoothed_for_a_few_histories_at_a_time(many_histories, lim
     expected = smoothing.macd(many_histories).toArrow()
     limit_smoothing()
     assert_same_rows(smoothing.macd(many_histories), expected)
+
+
+@pytest.mark.parametrize("min_bars", [1, 2, 3])
+def test_stale_runs_need_no_table_of_all_runs(spark, capsys, min_bars):
+    days = [(1.0, 5), (1.0, None), (1.0, 7), (2.0, 1), (1.0, 0), (1.0, 3)]
+    bars = bars_frame(spark, [bar("A", day(n), *values) for n, values in enumerate(days)])
+    runs = quality.stale_runs(bars, min_bars)
+    runs.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    expected = [
+        ("A", day(0), day(2), 3, 1.0, 2),
+        ("A", day(3), day(3), 1, 2.0, 1),
+        ("A", day(4), day(5), 2, 1.0, 1),
+    ]
+    assert_rows(runs, [run for run in expected if run[3] >= min_bars])
