@@ -17,7 +17,7 @@ from pricebars.operators.daily import (
     with_returns,
 )
 from pricebars.operators.joins import narrowed_to
-from pricebars.operators.versions import newest_bars, newest_values
+from pricebars.operators.versions import aggregate_days, newest_bars, newest_values
 from pricebars.schema import DAY_KEY, PRICE_COLUMNS, VALUE_COLUMNS
 
 # A move counts as undone if the closes before and after it have a ratio inside these bounds.
@@ -60,16 +60,12 @@ def deduplicate(bars: DataFrame) -> DataFrame:
         ~F.min(name).eqNullSafe(F.max(name)) | F.count(name).between(1, F.count("*") - 1)
         for name in VALUE_COLUMNS
     ]
-    return (
-        bars.where(F.col("date").isNotNull())
-        .groupBy(*DAY_KEY)
-        .agg(
-            *newest_values("bar_id", VALUE_COLUMNS),
-            F.count("*").alias("versions"),
-            _any(differs).alias("conflicting"),
-        )
-        .select("bar_id", *DAY_KEY, *VALUE_COLUMNS, "versions", "conflicting")
-    )
+    return aggregate_days(
+        bars,
+        *newest_values("bar_id", VALUE_COLUMNS),
+        F.count("*").alias("versions"),
+        _any(differs).alias("conflicting"),
+    ).select("bar_id", *DAY_KEY, *VALUE_COLUMNS, "versions", "conflicting")
 
 
 def restatements(bars: DataFrame, updates: DataFrame) -> DataFrame:

@@ -53,6 +53,21 @@ def newest_bars_by_symbol(bars: DataFrame, columns: Sequence[str] = VALUE_COLUMN
     return last_of_each_day(_in_small_tasks(rows, count), "bar_id").drop("bar_id")
 
 
+def aggregate_days(bars: DataFrame, *aggregates: Column) -> DataFrame:
+    """The ``aggregates`` of each symbol and date. Undated rows are left out.
+
+    Most days have one bar, so aggregating before the shuffle would fill a table with all the rows
+    that a task reads, and make them wider. Only the rows of hot symbols are reduced there.
+    """
+    rows = bars.where(F.col("date").isNotNull())
+    is_hot, count = _sample_sizes(bars)
+    others = rows if is_hot is None else rows.where(~is_hot.eqNullSafe(True))
+    days = _in_small_tasks(others, count).groupBy(*DAY_KEY).agg(*aggregates)
+    if is_hot is None:
+        return days
+    return days.unionByName(rows.where(is_hot).groupBy(*DAY_KEY).agg(*aggregates))
+
+
 def last_of_each_day(rows: DataFrame, *order: str | Column) -> DataFrame:
     """The last row by ``order`` of each symbol and date, for dated rows without a hot symbol.
 

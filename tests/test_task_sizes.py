@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricebars import settings
 from pricebars.analytics import quality, smoothing
@@ -78,3 +79,11 @@ def test_stale_runs_need_no_table_of_all_runs(spark, capsys, min_bars):
         ("A", day(4), day(5), 2, 1.0, 1),
     ]
     assert_rows(runs, [run for run in expected if run[3] >= min_bars])
+
+
+def test_days_are_deduplicated_in_small_tasks(many_histories, configure):
+    expected = quality.deduplicate(many_histories).toArrow()
+    configure(SMALL_TASKS)
+    days = quality.deduplicate(many_histories).withColumn("task", F.spark_partition_id()).toArrow()
+    assert np.bincount(days["task"].to_numpy()).max() <= 400
+    assert_same_rows(days.drop_columns("task"), expected)
