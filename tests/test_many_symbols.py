@@ -12,6 +12,7 @@ from pricebars.operators.reports import column_profile
 from pricebars.plans import compaction
 from pricebars.plans.build import build_dataset
 from pricebars.plans.downloads import PublishedPrices
+from pricebars.queries.publishing import parquet_readback_query
 from pricebars.sources import datasets
 from tests.comparing import assert_rows, assert_same_rows
 from tests.samples import HEADER, bar, bars_frame, day, frame, history_of, listing, write_files
@@ -134,3 +135,13 @@ def test_an_output_given_as_a_uri_gets_one_file_per_symbol(spark, inputs, tmp_pa
     built = cli.run(spark, cli.parse_options([*arguments, "--ma-windows=5"]))
     assert files_by_folder(tmp_path / paths["output"]) == {"symbol=A": 1, "symbol=B": 1}
     assert_rows(built.dataset.select("symbol", "ma_5"), [("A", 9), ("B", 9)])
+
+
+def test_funds_are_read_back_from_one_file_per_symbol(spark, tmp_path):
+    bars = bars_frame(spark, history_of("0050", [1.0, 3.0]) + history_of("007", [2.0]))
+    bars.write.parquet(f"{tmp_path}/price_bars.parquet")
+    listings = frame(spark, "listings", [listing("0050", etf="Y"), listing("007")])
+    listings.write.parquet(f"{tmp_path}/listings.parquet")
+    funds = parquet_readback_query(spark, str(tmp_path), f"{tmp_path}/out", day(0).year)
+    assert files_by_folder(tmp_path / "out") == {"symbol=0050": 1, "symbol=007": 1}
+    assert_rows(funds.select("symbol", "ma_20"), [("0050", 1), ("0050", 2)])
