@@ -4,12 +4,12 @@ import datetime
 import logging
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricebars.functions.names import quoted, sql_text
-from pricebars.settings import session_default
+from pricebars.settings import scan_with_defaults, session_default
 from pricebars.sources import filesystem, symbol_files
 from pricebars.sources.symbol_files import NULL_PARTITION
 from pricebars.validation import InputError, require_rows
@@ -25,14 +25,23 @@ _NO_LOCAL_CHECKSUMS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# Spark counts every file as 4 MB more than it is, which makes a task of each 32 short histories.
+_MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "128k"}
+
+# On a mounted disk, handing a small read to another thread takes longer than the read itself.
+_DIRECT_READS = {"parquet.hadoop.vectored.io.enabled": "false"}
+
+# The end of a file's URI in a symbol's folder. Spark escapes only ASCII in such a folder's name.
+_SYMBOL_FILE = r"/symbol=(?:[^/%]|%(?!25)|%25[0-7]\p{XDigit})++/[^/=]+\z"
+
 
 def read_parquet(
-    spark: SparkSession, path: str, schema: T.StructType | str | None = None
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, **options: object
 ) -> DataFrame:
     """Read a folder of Parquet files. A ``schema`` also fixes the partition columns' types."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     with filesystem.batched_listing(spark):
-        return reader.parquet(filesystem.literal(path))
+        return reader.options(**options).parquet(filesystem.literal(path))
 
 
 def clustered_by(rows: DataFrame, *columns: str) -> DataFrame:
@@ -117,10 +126,14 @@ def replace_symbols(rows: DataFrame, path: str) -> None:
 
 
 def read_by_symbol(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a dataset partitioned by symbol. Symbols keep their text: ``0050`` is not 50."""
+    """Read a dataset partitioned by symbol. Symbols keep their text: ``0050`` is not 50.
+
+    A filter on the symbol keeps Spark from opening the files of any other.
+    """
     if schema is None:
         schema = _stored_schema(spark, path)
-    return _with_exact_symbols(read_parquet(spark, path, schema)).select(*quoted(schema.names))
+    stored = _read_symbol_folders(spark, path, schema)
+    return _with_exact_symbols(stored).select(*quoted(schema.names))
 
 
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
@@ -132,13 +145,10 @@ def only_symbols(dataset: DataFrame, symbols: DataFrame) -> DataFrame:
     """The rows of the ``symbols``, without opening the files of any other.
 
     The wanted symbols are matched with the dataset's folders, and those that have one are spelled
-    out in the scan's partition filter. So that list is never longer than the one that Spark keeps
-    of the folders anyway. ``dataset`` must be read from Parquet partitioned by symbol.
+    out in the scan's filter. So that list is never longer than the one that Spark keeps of the
+    folders anyway. ``dataset`` must be read from Parquet partitioned by symbol.
     """
-    name = F.regexp_extract("uri", "/symbol=([^/]*)/[^/]*$", 1)
-    # A symbol is escaped once to name its folder, and the path once more to make a URI.
-    for _ in range(2):
-        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    name = _unescaped(F.regexp_extract("uri", "/symbol=([^/]*)/[^/]*$", 1))
     symbol = (
         F.when(name == "", F.raise_error("the dataset is not partitioned by symbol"))
         .when(name == NULL_PARTITION, "")
@@ -198,8 +208,41 @@ def _replacing_all(rows: DataFrame, partition: str) -> DataFrameWriter:
     return writer.option("partitionOverwriteMode", "static")
 
 
+def _read_symbol_folders(
+    spark: SparkSession, path: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """Like ``read_parquet``, in a time that grows no faster than the number of symbols.
+
+    Spark's discovery of partitions runs on one core, and its time grows with the square of their
+    number. So the symbol is taken from each file's path instead. Only a layout other than plain
+    folders of symbols is left to that discovery.
+    """
+    is_mounted = filesystem.qualified(spark, path).startswith("file:")
+    depth = filesystem.absolute_path(spark, path).rstrip("/").count("/")
+    in_place = F.col("uri").rlike(f"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}{_SYMBOL_FILE}")
+
+    def read(session: SparkSession) -> DataFrame:
+        files = read_parquet(session, path, schema, recursiveFileLookup=True)
+        if not filesystem.input_files(files).where(~in_place).isEmpty():
+            return read_parquet(session, path, schema)
+        uri = files.metadataColumn("_metadata")["file_path"]
+        name = F.substring_index(F.substring_index(uri, "/symbol=", -1), "/", 1)
+        symbol = F.when(name.contains("%"), _unescaped(name)).when(name != NULL_PARTITION, name)
+        return files.withColumn("symbol", symbol.cast(dict(files.dtypes).get("symbol", "string")))
+
+    defaults = _MANY_FILES_PER_TASK | (_DIRECT_READS if is_mounted else {})
+    return scan_with_defaults(spark, defaults, read)
+
+
+def _unescaped(name: Column) -> Column:
+    # A symbol is escaped once to name its folder, and the path once more to make a URI.
+    for _ in range(2):
+        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return name
+
+
 def _stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    stored = read_parquet(spark, path).drop("symbol").schema
+    stored = _read_symbol_folders(spark, path).drop("symbol").schema
     return T.StructType([T.StructField("symbol", T.StringType()), *stored])
 
 

@@ -4,6 +4,7 @@ import math
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pricebars import cli
@@ -15,7 +16,17 @@ from pricebars.plans.downloads import PublishedPrices
 from pricebars.queries.publishing import parquet_readback_query
 from pricebars.sources import datasets
 from tests.comparing import assert_rows, assert_same_rows
-from tests.samples import HEADER, bar, bars_frame, day, frame, history_of, listing, write_files
+from tests.samples import (
+    HEADER,
+    bar,
+    bars_frame,
+    corrupt_files,
+    day,
+    frame,
+    history_of,
+    listing,
+    write_files,
+)
 
 PRICE_FILE = f"{HEADER}\n2024-01-02,1,1,1,9,1,1"
 
@@ -145,3 +156,45 @@ def test_funds_are_read_back_from_one_file_per_symbol(spark, tmp_path):
     funds = parquet_readback_query(spark, str(tmp_path), f"{tmp_path}/out", day(0).year)
     assert files_by_folder(tmp_path / "out") == {"symbol=0050": 1, "symbol=007": 1}
     assert_rows(funds.select("symbol", "ma_20"), [("0050", 1), ("0050", 2)])
+
+
+def test_symbols_are_read_and_skipped_without_discovering_partitions(spark, tmp_path):
+    punctuation = "".join(chr(code) for code in range(1, 128) if not chr(code).isalnum())
+    symbols = ["0050", "", "a+b", "a +%41", "x/symbol=y", "yé\u00a0", punctuation, "zz"]
+    bars = bars_frame(spark, [bar(symbol, day(0), 1.0) for symbol in symbols])
+    folder = tmp_path / "symbol=100% [new]"
+    datasets.write_by_symbol(bars, str(folder))
+    corrupt_files(folder, "symbol=zz", spare=[])
+    stored = datasets.read_by_symbol(spark, str(folder), bars.schema)
+    scan = stored._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert scan.relation().partitionSchema().isEmpty()
+    assert_same_rows(stored.where("symbol < 'z'"), bars.where("symbol < 'z'"))
+
+
+def test_a_task_reads_many_symbols_unless_the_session_says_otherwise(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.files.minPartitionNum": 1})
+    bars = bars_frame(spark, [bar(f"S{n}", day(0), 1.0) for n in range(20)])
+    datasets.write_by_symbol(bars, f"{tmp_path}/out")
+    settings = spark.conf.getAll
+    stored = datasets.read_by_symbol(spark, f"{tmp_path}/out")
+    assert stored.rdd.getNumPartitions() == 1
+    assert stored.sparkSession is spark and spark.conf.getAll == settings
+    assert not spark.catalog.listTables("global_temp", "scan_*")
+    configure({"spark.sql.files.openCostInBytes": "4m"})
+    assert datasets.read_by_symbol(spark, f"{tmp_path}/out").rdd.getNumPartitions() == 20
+
+
+def test_symbols_are_read_in_a_session_that_a_later_builder_has_changed(spark, tmp_path):
+    session = spark.newSession()
+    SparkSession(session.sparkContext, session._jsparkSession, {"spark.executor.memory": "3g"})
+    bars = bars_frame(spark, history_of("A", [1.0]))
+    datasets.write_by_symbol(bars, f"{tmp_path}/out")
+    assert session.conf.get("spark.executor.memory") == "3g"
+    assert_same_rows(datasets.read_by_symbol(session, f"{tmp_path}/out", bars.schema), bars)
+
+
+@pytest.mark.parametrize("folders", [["symbol"], ["symbol", "date"], ["date", "symbol"], []])
+def test_datasets_from_other_writers_keep_all_their_columns(spark, tmp_path, folders):
+    bars = bars_frame(spark, history_of("0050", [1.0, 2.0]) + history_of("B/1", [3.0]))
+    bars.write.parquet(f"{tmp_path}/out", partitionBy=folders)
+    assert_same_rows(datasets.read_by_symbol(spark, f"{tmp_path}/out").select(*bars.columns), bars)
