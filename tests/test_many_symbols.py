@@ -198,3 +198,38 @@ def test_datasets_from_other_writers_keep_all_their_columns(spark, tmp_path, fol
     bars = bars_frame(spark, history_of("0050", [1.0, 2.0]) + history_of("B/1", [3.0]))
     bars.write.parquet(f"{tmp_path}/out", partitionBy=folders)
     assert_same_rows(datasets.read_by_symbol(spark, f"{tmp_path}/out").select(*bars.columns), bars)
+
+
+@pytest.mark.parametrize(
+    "own, expected",
+    [({}, str(2**31 - 1)), ({"maxBytesPerBatch": 64}, "64"), ({"maxRecordsPerBatch": 10**6}, None)],
+)
+def test_a_write_measures_its_batches_only_on_request(
+    spark, tmp_path, configure, monkeypatch, own, expected
+):
+    configure({f"spark.sql.execution.arrow.{name}": value for name, value in own.items()})
+    bars = bars_frame(spark, history_of("A", [1.0, 2.0, 3.0]))
+    settings, collect, limits = spark.conf.getAll, type(bars).collect, []
+
+    def noting_the_limit(rows):
+        limits.append(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None))
+        return collect(rows)
+
+    monkeypatch.setattr(type(bars), "collect", noting_the_limit)
+    datasets.write_by_symbol(bars, f"{tmp_path}/out")
+    assert limits == [expected] and spark.conf.getAll == settings
+    assert_same_rows(datasets.read_by_symbol(spark, f"{tmp_path}/out", bars.schema), bars)
+
+
+def test_the_list_of_funds_goes_to_few_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.minPartitionNum": 1})
+    symbols = [f"S{n}" for n in range(100)]
+    bars = bars_frame(spark, [bar(symbol, day(0), 1.0) for symbol in [*symbols, "SHARE"]])
+    bars.write.parquet(f"{tmp_path}/price_bars.parquet")
+    listings = frame(spark, "listings", [listing(symbol, etf="Y") for symbol in symbols])
+    listings.write.parquet(f"{tmp_path}/listings.parquet")
+    funds = parquet_readback_query(spark, str(tmp_path), f"{tmp_path}/out", day(0).year)
+    (unwanted,) = (tmp_path / "out/symbol=SHARE").iterdir()
+    unwanted.write_text("corrupted for the test")
+    assert funds.rdd.getNumPartitions() == 1
+    assert_rows(funds.select("symbol"), [(symbol,) for symbol in symbols])
